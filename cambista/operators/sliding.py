@@ -11,6 +11,7 @@ slice is sent only the middle of its core.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cambista import settings
 from cambista.functions.times import Duration, bucket_index, micros
@@ -52,13 +54,11 @@ def trailing_median(
     if ordering.is_sliced:
         cores = _core_middles(moving.where(ordering.in_sliced_group()), piece, value, width)
         members = members.unionByName(cores, allowMissingColumns=True)
-    n_bundles = max(
-        math.ceil(ordering.n_rows / _BUNDLE_ROWS), 8 * settings.shuffle_partitions(rows.sparkSession)
-    )
-    slide = _slider([*piece, SLICE], value, micros(width), rows.columns)
-    return members.groupBy(F.pmod(F.xxhash64(*piece, SLICE), F.lit(n_bundles))).applyInArrow(
-        slide, f"{rows.schema.toNullable().toDDL()}, n_before BIGINT, median_before DOUBLE"
-    )
+    n_tasks = settings.shuffle_partitions(rows.sparkSession)
+    n_bundles = max(math.ceil(ordering.n_rows / _BUNDLE_ROWS), 8 * n_tasks)
+    schema = rows.schema.toNullable().add("n_before", "long").add("median_before", "double")
+    slide = _slider([*piece, SLICE], value, micros(width), to_arrow_schema(schema))
+    return members.groupBy(F.pmod(F.xxhash64(*piece, SLICE), n_bundles)).applyInArrow(slide, schema)
 
 
 def _in_both_buckets(rows: DataFrame, time: str, width: Duration) -> DataFrame:
@@ -97,7 +97,9 @@ def _core_middles(moving: DataFrame, piece: list[str], value: str, width: Durati
     )
 
 
-def _slider(piece: list[str], value: str, width: int, kept: list[str]):
+def _slider(
+    piece: list[str], value: str, width: int, schema: pa.Schema
+) -> Callable[[pa.Table], pa.Table]:
     """The function for one bundle. It is self-contained, so executors needn't have this package."""
 
     def slide(bundle: pa.Table) -> pa.Table:
@@ -114,10 +116,11 @@ def _slider(piece: list[str], value: str, width: int, kept: list[str]):
         n_omitted = np.maximum.reduceat(bundle["_n_omitted"].to_numpy(), starts_piece.nonzero()[0])
         n_before = window.count().to_numpy().astype("int64") + n_omitted[number]
         return (
-            bundle.select(kept)
+            bundle.select(schema.names[:-2])
             .append_column("n_before", pa.array(n_before))
             .append_column("median_before", pa.array(window.median(), from_pandas=True))
             .filter(enters)
+            .cast(schema)
         )
 
     return slide

@@ -1,0 +1,8 @@
+-- Below two million rows, a date gets one file.
+-- uses: convert_donations_backfill
+SELECT timestamp::DATE AS event_date, count(*) AS n_rows, min(timestamp) AS first_time,
+       max(timestamp) AS last_time,
+       coalesce(sum(amount_usd) FILTER (isfinite(amount_usd)), 0) AS total_usd,
+       1::BIGINT AS n_files
+FROM convert_donations_backfill
+GROUP BY event_date

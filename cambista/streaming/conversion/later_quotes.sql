@@ -1,0 +1,5 @@
+-- uses: decoded_quotes
+SELECT timestamp, provider, blue, mep
+FROM decoded_quotes
+WHERE epoch_us(received_at) > (SELECT (min(epoch_us(received_at)) + max(epoch_us(received_at))) // 2
+                               FROM raw_currency)

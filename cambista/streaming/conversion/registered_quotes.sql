@@ -1,0 +1,2 @@
+-- uses: decoded_quotes
+SELECT timestamp AS quote_time, provider, blue, message_id AS quote_message_id FROM decoded_quotes

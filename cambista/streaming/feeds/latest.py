@@ -11,46 +11,49 @@ from cambista.sources.tables import parquet_stream, table_path
 from cambista.sources.versioned import VersionedTable
 from cambista.streaming.backlog import run_backlog
 
-LATEST_RATES = "provider STRING, blue DOUBLE, blue_time TIMESTAMP, mep DOUBLE, mep_time TIMESTAMP"
+_QUOTE = "STRUCT<event_time: TIMESTAMP, quote_id: BIGINT, rate: DOUBLE>"
+LATEST_QUOTES = f"provider STRING, blue {_QUOTE}, mep {_QUOTE}"
 
 
-def latest_rates(market: DataFrame) -> DataFrame:
-    """Per provider, the usable `blue` and the usable `mep` with the greatest event time."""
+def latest_quotes(market: DataFrame) -> DataFrame:
+    """Per provider, the usable `blue` and the usable `mep` with the greatest time, then id."""
 
     def latest(rate: str) -> Column:
         quote = F.struct("event_time", "quote_id", F.col(f"rates.{rate}").alias("rate"))
-        return F.max(F.when(is_usable(f"rates.{rate}"), quote))
+        return F.max(F.when(is_usable(f"rates.{rate}"), quote)).alias(rate)
 
     has_rate = is_usable("rates.blue") | is_usable("rates.mep")
     return (
         market.where(F.col("provider").isNotNull() & F.col("event_time").isNotNull() & has_rate)
         .groupBy("provider")
-        .agg(
-            latest("blue")["rate"].alias("blue"),
-            latest("blue")["event_time"].alias("blue_time"),
-            latest("mep")["rate"].alias("mep"),
-            latest("mep")["event_time"].alias("mep_time"),
-        )
+        .agg(latest("blue"), latest("mep"))
     )
 
 
 def start_latest_rates(
     spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
-    """Upsert the `latest_rates` of the quotes landing in `source`; late or bad ones never win."""
+    """Keep each provider's current rates, from the quotes landing in `source`.
+
+    A stored rate gives way only to a usable one with a later event time, whenever that arrives.
+    """
     table = VersionedTable(spark, output)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if table.has_reached(batch_id):
-            # Spark commits the state of a repeated batch only if the batch is read.
-            changed.count()
-        table.upsert(changed, ["provider"], batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.accumulate(latest_quotes(batch), {"blue": F.max, "mep": F.max}, batch_id)
+
+    deliveries = parquet_stream(spark, source, schemas.MARKET_QUOTES)
+    return batch_sink(deliveries, upsert, checkpoint, trigger, [output])
+
 
-    current = latest_rates(parquet_stream(spark, source, schemas.MARKET_QUOTES))
-    return batch_sink(current, store, checkpoint, trigger, [output], output_mode="update")
+def read_latest_rates(spark: SparkSession, output: str) -> DataFrame:
+    """The stored rates and their times, as flat columns."""
+    stored = VersionedTable(spark, output).read(LATEST_QUOTES)
+    flat = stored.select("provider", "blue.rate", "blue.event_time", "mep.rate", "mep.event_time")
+    return flat.toDF("provider", "blue", "blue_time", "mep", "mep_time")
 
 
 def latest_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's current rates, at the end of the streamed market quotes."""
     output = run_backlog(spark, start_latest_rates, table_path(data_dir, "market_quotes"))
-    return VersionedTable(spark, output).read(LATEST_RATES)
+    return read_latest_rates(spark, output)
