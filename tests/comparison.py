@@ -4,7 +4,9 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cambista import schemas
@@ -12,6 +14,7 @@ from cambista.catalog import plain_sql
 from cambista.sources.tables import table_path
 
 RELATIVE_TOLERANCE = 1e-9
+ABSOLUTE_TOLERANCE = 1e-14
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -35,14 +38,14 @@ def as_table(result: DataFrame | pa.Table) -> pa.Table:
     """A result in Arrow, with its timestamps in UTC and without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
     ]
     return table.cast(pa.schema(fields))
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """The rows of a result, or of some of its columns, in a fixed order."""
+    """The rows of a small result, or of some of its columns, in a fixed order."""
     table = as_table(result)
     values = (table[name].to_pylist() for name in columns or table.column_names)
     return sorted(zip(*values), key=_sort_key)
@@ -57,10 +60,30 @@ def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both results have the same columns, types and rows."""
+    """Both results have the same columns and types, and the same rows as in `assert_rows`."""
     actual, expected = as_table(actual), as_table(expected)
     assert actual.schema == expected.schema
-    assert_rows(rows_of(actual), rows_of(expected))
+    assert actual.num_rows == expected.num_rows
+    actual, expected = _sorted_flat(actual), _sorted_flat(expected)
+    for name in actual.column_names:
+        differing = np.flatnonzero(~_same_values(actual[name], expected[name]))[:3]
+        got, wanted = (table.take(differing).to_pylist() for table in (actual, expected))
+        assert not got, f"{name} differs: {got} against {wanted}"
+
+
+def _sorted_flat(table: pa.Table) -> pa.Table:
+    while any(pa.types.is_struct(field.type) for field in table.schema):
+        table = table.flatten()
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def _same_values(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    same_nulls = pc.equal(left.is_null(), right.is_null()).to_numpy()
+    if pa.types.is_floating(left.type):
+        tolerances = RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE
+        return same_nulls & np.isclose(left.to_numpy(), right.to_numpy(), *tolerances, True)
+    return same_nulls & pc.equal(left, right).fill_null(True).to_numpy()
 
 
 def _same(left, right) -> bool:
@@ -68,7 +91,9 @@ def _same(left, right) -> bool:
         return True
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=RELATIVE_TOLERANCE, abs_tol=1e-14)
+        return both_nan or math.isclose(
+            left, right, rel_tol=RELATIVE_TOLERANCE, abs_tol=ABSOLUTE_TOLERANCE
+        )
     if isinstance(left, dict) and isinstance(right, dict):
         return _same(tuple(left.values()), tuple(right.values()))
     if isinstance(left, tuple) and isinstance(right, tuple):
