@@ -28,6 +28,11 @@ def _parse_object(text: ColumnOrName, data_type: str) -> Column:
         f"found ARRAY<{data_type}>, closed BOOLEAN",
         _STRICT_JSON,
     )
+    # As the argument of a lambda the envelope is parsed once, and not wherever it is mentioned.
+    return F.transform(F.array(envelope), _only_value)[0]
+
+
+def _only_value(envelope: Column) -> Column:
     complete = envelope["closed"] & (F.array_size(envelope["found"]) == 1)
     return F.when(complete, F.get(envelope["found"], 0))
 

@@ -80,9 +80,5 @@ def utc_week(time: ColumnOrName) -> Column:
 def within_age(
     fact_time: ColumnOrName, quote_time: ColumnOrName, max_age: Duration = "1 hour"
 ) -> Column:
-    """Whether the quote is neither later than the fact nor more than `max_age` older.
-
-    In a streaming join, these two bounds also tell Spark when it may forget a row.
-    """
-    quote_time = as_column(quote_time)
-    return as_column(fact_time).between(quote_time, quote_time + interval(max_age))
+    """Whether the quote is neither later than the fact nor more than `max_age` older."""
+    return micros_between(quote_time, fact_time).between(0, micros(max_age))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cambista.functions.times import Duration, interval, within_age
+from cambista.functions.times import Duration, interval
 from cambista.operators.lookup import salted_join
 from cambista.operators.temporal import BUCKET, MAX_QUOTE_AGE, with_buckets
 
@@ -62,6 +62,7 @@ def stateful_match(
         facts, quotes = with_buckets(facts, quotes, max_age, reach_next=True)
     else:
         raise ValueError(f"streams are paired by 'same_minute' or 'interval', not by {policy!r}")
-    in_range = within_age(FACT_CLOCK, QUOTE_CLOCK, max_age)
+    # Written as bounds on the watermarked columns, the range tells Spark when it may forget a row.
+    in_range = F.col(FACT_CLOCK).between(F.col(QUOTE_CLOCK), F.col(QUOTE_CLOCK) + interval(max_age))
     pairs = salted_join(facts, quotes, [BUCKET], F.lit(salts), condition=in_range)
     return pairs.drop(BUCKET, FACT_CLOCK, QUOTE_CLOCK)

@@ -192,8 +192,9 @@ class Ordering:
         rows = rows.withColumn(SLICE, F.lit(0))
         if not self.is_sliced:
             return rows
-        cuts = F.array(*(F.struct(*map(F.lit, cut)).cast(self._cut_type) for cut in self._cuts))
-        cuts = cuts.cast(ArrayType(self._cut_type))
+        # One text, which Spark folds into one constant, keeps the plan small with thousands of cuts.
+        listed = F.lit(f"[{','.join(cut.json for cut in self._cuts)}]")
+        cuts = F.sort_array(F.from_json(listed, ArrayType(self._cut_type)))
         rows = rows.withColumn("_position", self._position)
         # A binary search for the number of cuts at or before the row, one bit at a time.
         for bit in reversed(range(len(self._cuts).bit_length())):
@@ -234,6 +235,7 @@ class Ordering:
             positions.sample(step / slice_rows, seed=0)
             .orderBy(*positions.columns)
             .limit(2 * _SAMPLES_PER_SLICE * n_slices)
+            .select("group", F.to_json(F.struct("*")).alias("json"))
             .collect()
         )
         sampled_rows = Counter(position.group for position in sample)

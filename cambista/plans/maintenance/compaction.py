@@ -11,7 +11,7 @@ from cambista.operators.conversion import convert_donations
 from cambista.operators.lookup import lookup_join
 from cambista.plans.inputs import archives
 from cambista.sources.files import Location
-from cambista.sources.tables import parquet_scan
+from cambista.sources.tables import parquet_scan, write_table
 from cambista.sources.workspace import materialize, work_folder
 
 
@@ -33,14 +33,12 @@ def run_compaction(
     )
     # Where a row was read from tells copies apart, and is the same when a task is retried.
     scattered = dated.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    (
+    gathered = (
         lookup_join(scattered, materialize(files_needed), ["event_date"])
         .repartition("event_date", F.pmod("_place", "_n_files"))
         .select(dated.columns)
-        .write.partitionBy("event_date")
-        .parquet(output, mode="overwrite")
     )
-    return parquet_scan(spark, output, dated.schema)
+    return write_table(gathered, output, partition_by=["event_date"])
 
 
 def partition_report(compacted: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.cambista.broadcastBytes"
 MIN_SLICE_ROWS = "spark.cambista.minSliceRows"
 STREAM_SALTS = "spark.cambista.streamSalts"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -26,8 +27,10 @@ def stream_salts(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks among which a shuffle divides its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks to divide work among: as set, or else one per core of a local session."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def is_local(spark: SparkSession) -> bool:

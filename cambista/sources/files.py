@@ -20,6 +20,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
@@ -59,7 +67,7 @@ class Location:
 
     def create_json(self, content: Any) -> None:
         """Write a new file under a hidden name and rename it, so that none sees half of it."""
-        draft = Location(self.spark, self._path.getParent().toString()) / f".{uuid.uuid4().hex}"
+        draft = self.parent / f".{uuid.uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
             stream.write(json.dumps(content).encode())
@@ -78,8 +86,7 @@ class OwnFolder(Location):
     """A folder with a fresh random name: the only kind that this library ever removes."""
 
     def __init__(self, parent: Location, prefix: str):
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cambista import settings
 from cambista.sources.files import Location
-from cambista.sources.tables import parquet_scan
+from cambista.sources.tables import parquet_scan, write_table
 from cambista.sources.topics import Topic
 
 AVAILABLE_NOW = "available-now"
@@ -45,7 +45,10 @@ def _writer(stream: DataFrame, checkpoint: str, trigger: str | None) -> Iterator
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    defaults = {} if settings.is_local(spark) else dict(_CLUSTER_DEFAULTS)
+    # Spark can't merge the partitions of a stream's state later on, as it does those of a batch.
+    defaults = {settings.SHUFFLE_PARTITIONS: str(settings.shuffle_partitions(spark))}
+    if not settings.is_local(spark):
+        defaults |= _CLUSTER_DEFAULTS
     if Location(spark, checkpoint).is_on_local_disk():
         defaults |= _LOCAL_DISK_DEFAULTS
     with settings.session_defaults(spark, defaults):
@@ -111,9 +114,7 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
 
     A repeated batch replaces its own partition, so its rows are stored once.
     """
-    partition = f"{path}/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(partition)
-    return parquet_scan(rows.sparkSession, partition, rows.schema)
+    return write_table(rows, f"{path}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Parquet tables, read as batches or as streams."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cambista import schemas
-from cambista.sources.files import Location
+from cambista.sources.files import Location, OwnFolder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,7 +41,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_scan(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store rows as the Parquet table at `path`, in place of an earlier run's, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store rows as the Parquet table at `path`, in place of an earlier run's, and read it back.
+
+    Nothing is deleted. An earlier table stays readable until the new one is complete, and is then
+    kept beside it in a folder named ``_replaced-...``, which Spark's readers pass over.
+    """
+    target = Location(rows.sparkSession, path)
+    writer = rows.write.partitionBy(*partition_by)
+    if target.exists():
+        _require_table(target)
+        draft, replaced = OwnFolder(target.parent, "_draft"), OwnFolder(target.parent, "_replaced")
+        writer.parquet(draft.path)
+        replaced.make_folder()
+        target.move_to(replaced / target.name)
+        draft.move_to(target)
+    else:
+        writer.parquet(path)
     return parquet_scan(rows.sparkSession, path, rows.schema)
+
+
+def _require_table(folder: Location) -> None:
+    """Refuse a folder that holds anything but a batch's data files and partitions."""
+    is_table = all(name.startswith("part-") or "=" in name for name in folder.names())
+    if not is_table or (folder / "_spark_metadata").exists():
+        raise FileExistsError(f"{folder.path} is not a table that a batch job has written")
