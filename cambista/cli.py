@@ -89,7 +89,7 @@ COMMANDS: dict[str, Callable] = {
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all `COMMANDS`, with their docstrings as help."""
-    parser = argparse.ArgumentParser(prog="cambista", description="Value peso donations in dollars.")
+    parser = argparse.ArgumentParser("cambista", description="Value peso donations in dollars.")
     parser.add_argument("--master", help="where to run, unless spark-submit says so")
     parser.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"

@@ -10,6 +10,15 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
+# The groups hold what a text's outline keeps of each token.
+_OUTLINE_TOKEN = "|".join(
+    (
+        r'(")[^"\\\x00-\x1f]*+(")(?!\s*+:)',  # of a plain string value, its quotes
+        r'("(?:[^"\\]++|\\.)*+"?)',  # of a name or any other string, all
+        r"(?<=[:,\[\s])([1-9])\d*+(?:\.\d++)?(?=[,\]}\s])",  # of a plain number, its first digit
+    )
+)
+
 
 def parse_json(text: ColumnOrName, schema: str) -> Column:
     """Parse a flat or nested JSON object against the fields in `schema`, a DDL list.
@@ -42,6 +51,14 @@ def format_json(record: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
+def outline(text: ColumnOrName) -> Column:
+    """A JSON text with its plain values emptied, so that texts of one shape become equal.
+
+    Names and types stay, and so does whatever makes the text invalid.
+    """
+    return F.regexp_replace(text, _OUTLINE_TOKEN, "$1$2$3$4")
+
+
 def object_fields(text: ColumnOrName) -> Column:
     """The fields of a JSON object of unknown shape, as a map; null for any other text.
 

@@ -1,16 +1,18 @@
 """The least of many overlapping offers at every instant, without pairing offers with instants.
 
-Each offer is cut along a grid whose cells are no wider than the offer lasts and at least a
-sixteenth as wide. Every piece then touches an edge of its cell, and the pieces at one edge of one
-cell lie inside each other, so a running minimum from the longest to the shortest finds the few
-that are ever the least. What is left is one thin layer of disjoint periods per grid and edge, and a
-sweep along the time line takes the least across the layers.
+Most offers are undercut in each of their minutes by one that lasts that whole minute, and only need
+counting. Each of the others is cut along a grid whose cells are no wider than the offer lasts and
+at least a sixteenth as wide. Every piece then touches an edge of its cell, and the pieces at one
+edge of one cell lie inside each other, so a running minimum from the longest to the shortest finds
+the few that are ever the least. What is left is one thin layer of disjoint periods per grid and
+edge, and a sweep along the time line takes the least across the layers.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cambista.functions.times import floor_div
+from cambista.functions.times import floor_div, micros
+from cambista.operators.lookup import lookup_join
 from cambista.operators.ordered import Ordering, following, last_seen, running_min, running_sum
 from cambista.operators.periods import END, START
 from cambista.sources.workspace import materialize
@@ -19,10 +21,11 @@ from cambista.sources.workspace import materialize
 def lower_envelope(offers: DataFrame) -> DataFrame:
     """Disjoint periods, each with the least `offer` in force and the number `n_offers` in force.
 
-    The input has `START`, `END` and a sortable column `offer` that differs between its rows.
+    The input has `START`, `END` and a struct `offer` that differs between its rows. The struct's
+    first field is `price`, and the others break ties.
     """
     offers = materialize(offers.select(START, END, "offer"))
-    layers = _undominated(_pieces(offers))
+    layers = _undominated(_pieces(materialize(_contenders(offers))))
     entry = F.struct("layer", END, "offer")
     layer_changes = layers.select(F.inline(_at_both_ends("entry", entry, F.lit(None))))
     count_changes = (
@@ -35,6 +38,24 @@ def lower_envelope(offers: DataFrame) -> DataFrame:
     return materialize(_sweep(materialize(changes)))
 
 
+def _contenders(offers: DataFrame) -> DataFrame:
+    """The offers that, in some minute, are no dearer than all that last the whole of it."""
+    width, minute, price = micros("1 minute"), F.col("minute"), F.col("offer.price")
+    minutes = F.sequence(floor_div(START, width), floor_div(F.col(END) - 1, width))
+    spread = offers.withColumn("minute", F.explode(minutes))
+    ceilings = (
+        spread.where((F.col(START) <= minute * width) & (F.col(END) >= (minute + 1) * width))
+        .groupBy("minute")
+        .agg(F.min(price).alias("ceiling"))
+    )
+    return (
+        lookup_join(spread, materialize(ceilings), ["minute"], "left")
+        .where(price <= F.coalesce("ceiling", price))
+        .select(offers.columns)
+        .distinct()
+    )
+
+
 def _at_both_ends(name: str, at_start: Column, at_end: Column) -> Column:
     return F.array(
         F.struct(F.col(START).alias("at"), at_start.alias(name)),

@@ -192,7 +192,7 @@ class Ordering:
         rows = rows.withColumn(SLICE, F.lit(0))
         if not self.is_sliced:
             return rows
-        # One text, which Spark folds into one constant, keeps the plan small with thousands of cuts.
+        # One text, which Spark folds into a constant, keeps the plan small with thousands of cuts.
         listed = F.lit(f"[{','.join(cut.json for cut in self._cuts)}]")
         cuts = F.sort_array(F.from_json(listed, ArrayType(self._cut_type)))
         rows = rows.withColumn("_position", self._position)
@@ -226,8 +226,7 @@ class Ordering:
         """Sorted positions that part each oversized group into slices of half a task."""
         spark = positions.sparkSession
         n_slices = min(2 * settings.shuffle_partitions(spark), MAX_SLICES)
-        least_rows = settings.min_slice_rows(spark) if self.keys else 1
-        slice_rows = max(least_rows, math.ceil(self.n_rows / n_slices))
+        slice_rows = max(settings.min_slice_rows(spark), math.ceil(self.n_rows / n_slices))
         if self.n_rows < 2 * slice_rows:
             return []
         step = min(_SAMPLES_PER_SLICE, slice_rows)

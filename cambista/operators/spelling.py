@@ -9,6 +9,8 @@ pairs form, however alike the words are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cambista import settings
+
 # The kinds of match. A replaced character is identified by its position, from 1.
 _EQUAL, _TEXT_IS_LONGER, _WORD_IS_LONGER = 0, -1, -2
 _LONGEST_PLAIN_REMAINDER = 63
@@ -59,9 +61,12 @@ def _remainders(rows: DataFrame, column: str, longer: int, shorter: int) -> Data
         .otherwise(F.array(at))
     )
     left = F.col("left")
-    remainder = F.when(F.length(left) <= _LONGEST_PLAIN_REMAINDER, left).otherwise(F.sha2(left, 256))
+    is_short = F.length(left) <= _LONGEST_PLAIN_REMAINDER
+    remainder = F.when(is_short, left).otherwise(F.sha2(left, 256))
+    # Every character gives a row, which Spark doesn't foresee when it sizes the tasks.
     return (
-        rows.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(whole))))
+        rows.repartition(settings.shuffle_partitions(rows.sparkSession), column)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(whole))))
         .withColumn("left", F.when(at == 0, whole).otherwise(F.overlay(whole, F.lit(""), at, 1)))
         .select(column, remainder.alias("remainder"), F.explode(edits).alias("edit"))
     )

@@ -6,7 +6,8 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT *,
-       sum(day_usd) OVER (by_day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS week_usd,
+       sum(day_usd) OVER (by_day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+           AS week_usd,
        sum(day_usd) OVER by_day AS running_usd
 FROM days
 WINDOW by_day AS (PARTITION BY campaign_id ORDER BY event_date)

@@ -4,7 +4,8 @@ WITH launches AS (
            count(*) OVER (PARTITION BY date_trunc('week', opens_at)) AS n_campaigns
     FROM campaign_register
 ), days AS (
-    SELECT cohort_week, ((epoch_us(event_time) - epoch_us(opens_at)) // 86400000000)::INT AS age_days,
+    SELECT cohort_week,
+           ((epoch_us(event_time) - epoch_us(opens_at)) // 86400000000)::INT AS age_days,
            n_campaigns, count(DISTINCT campaign_id) AS n_active, sum(amount_usd) AS day_usd
     FROM valued_archive JOIN launches USING (campaign_id)
     WHERE event_time >= opens_at

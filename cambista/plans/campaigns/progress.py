@@ -72,7 +72,9 @@ def cohort_curves(valued: DataFrame, campaigns: DataFrame) -> DataFrame:
     days = (
         lookup_join(valued, launches, ["campaign_id"], condition=age >= 0)
         .groupBy(cohort_week, floor_div(age, micros("1 day")).cast("int").alias("age_days"))
-        .agg(F.count_distinct("campaign_id").alias("n_active"), F.sum("amount_usd").alias("day_usd"))
+        .agg(
+            F.count_distinct("campaign_id").alias("n_active"), F.sum("amount_usd").alias("day_usd")
+        )
     )
     sizes = launches.groupBy(cohort_week).agg(F.count("*").alias("n_campaigns"))
     raised = F.sum("day_usd").over(Window.partitionBy("cohort_week").orderBy("age_days"))

@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambista import settings
 from cambista.functions.columns import sum_or_zero
 from cambista.functions.money import is_finite
 from cambista.functions.times import utc_date
-from cambista.operators.conversion import convert_donations
 from cambista.operators.lookup import lookup_join
-from cambista.plans.inputs import archives
 from cambista.sources.files import Location
 from cambista.sources.tables import parquet_scan, write_table
-from cambista.sources.workspace import materialize, work_folder
+from cambista.sources.workspace import materialize
 
 
 def run_compaction(
     spark: SparkSession, source: str, output: str, rows_per_file: int = 2_000_000
 ) -> DataFrame:
-    """Copy a converted table to the new folder `output`, partitioned by the date of `timestamp`.
+    """Copy a converted table to the folder `output`, partitioned by the date of `timestamp`.
 
     Each date gets as many files as its rows need, so a busy day is written by many tasks and a
     quiet one by a single task. The source is only read, and stays whole if the job stops.
@@ -54,12 +51,3 @@ def partition_report(compacted: DataFrame) -> DataFrame:
             F.count_distinct("file_path").alias("n_files"),
         )
     )
-
-
-def compact_converted_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates of the backfilled table, after its many small files have been compacted."""
-    work = work_folder(spark, "compaction")
-    converted = convert_donations(*archives(spark, data_dir))
-    n_files = 4 * settings.shuffle_partitions(spark)
-    converted.repartition(n_files).write.parquet(f"{work}/appended")
-    return partition_report(run_compaction(spark, f"{work}/appended", f"{work}/compacted"))

@@ -37,11 +37,9 @@ def merge_into_ledger(ledger: VersionedTable, messages: DataFrame) -> None:
     """
     decoded = decode_donations(messages, keep=["message_id", "received_at"])
     incoming = last_deliveries(decoded, "message_id")
-    stored = ledger.read().select(
-        "donation_id",
-        F.struct(F.struct(CONTENT).alias("content"), "arrival", "outcome", "event_week").alias("old"),
-    )
-    was = F.col("old.outcome")
+    old = F.struct(F.struct(CONTENT).alias("content"), "arrival", "outcome", "event_week")
+    stored = ledger.read().select("donation_id", old.alias("old"))
+    was, was_in = F.col("old.outcome"), F.col("old.event_week").alias("was_in")
     outcome = (
         F.when(was.isNull() | (was == "inserted"), "inserted")
         .when((was != "updated") & F.struct(CONTENT).eqNullSafe(F.col("old.content")), "confirmed")
@@ -50,7 +48,7 @@ def merge_into_ledger(ledger: VersionedTable, messages: DataFrame) -> None:
     changes = materialize(
         incoming.join(stored, "donation_id", "left")
         .where(was.isNull() | (was == "kept") | (F.col("arrival") > F.col("old.arrival")))
-        .select(*incoming.columns, outcome.alias("outcome"), F.col("old.event_week").alias("was_in"))
+        .select(*incoming.columns, outcome.alias("outcome"), was_in)
     )
     moved = changes.where(F.col("was_in") != F.col("event_week")).select(
         "donation_id", F.col("was_in").alias("event_week")

@@ -4,7 +4,8 @@ WITH deliveries AS (
            donor_type, event_time
     FROM usable_archive
     UNION ALL
-    SELECT true, message_id, received_at, donation_id, campaign_id, amount_ars, donor_type, timestamp
+    SELECT true, message_id, received_at, donation_id, campaign_id, amount_ars, donor_type,
+           timestamp
     FROM decoded_donations
 ), last_of_each_source AS (
     SELECT *, struct_pack(campaign_id, amount_ars, donor_type, event_time) AS content

@@ -66,13 +66,10 @@ def _likeliest(shares: dict[str, float]) -> Column:
         lift = (counts[name] / shares[name] + added) / (n_gifts + added)
         return F.coalesce(F.ln(lift), F.lit(0.0))
 
-    options = [
-        F.struct(
-            sum((log_lift(feature, name) for feature in _PRIOR_GIFTS), math.log(share)).alias("score"),
-            F.lit(name).alias("name"),
-        )
-        for name, share in shares.items()
-    ]
+    def score(name: str) -> Column:
+        return sum((log_lift(feature, name) for feature in _PRIOR_GIFTS), math.log(shares[name]))
+
+    options = [F.struct(score(name).alias("score"), F.lit(name).alias("name")) for name in shares]
     return F.array_max(F.array(*options))["name"] if options else F.lit(None).cast("string")
 
 

@@ -91,5 +91,5 @@ def _fit_log_odds(training: DataFrame) -> Column:
 
 
 def goal_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For recent campaigns, the chance of reaching the goal as seen after their first three days."""
+    """For recent campaigns, the chance of reaching the goal, from their first three days."""
     return predict_goals(*archives(spark, data_dir), campaign_register(spark, data_dir))

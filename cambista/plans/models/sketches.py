@@ -36,11 +36,9 @@ def distinct_ids(donations: DataFrame) -> DataFrame:
     so_far = Ordering(days, [], ["received_date"]).scan(
         days, total=running(F.hll_union_agg, _union, "day")
     )
-    return so_far.join(weeks, "received_date").select(
-        "received_date",
-        "n_deliveries",
-        *(F.hll_sketch_estimate(span).alias(f"{span}_distinct") for span in ("day", "week", "total")),
-    )
+    spans = "day", "week", "total"
+    estimates = (F.hll_sketch_estimate(span).alias(f"{span}_distinct") for span in spans)
+    return so_far.join(weeks, "received_date").select("received_date", "n_deliveries", *estimates)
 
 
 def _union(sketch: Column, other: Column) -> Column:

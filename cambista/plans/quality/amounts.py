@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambista.functions.money import is_usable
+from cambista.functions.times import bucket_index
 from cambista.operators.lookup import lookup_join
 from cambista.operators.ordered import Ordering, running_sum
 from cambista.operators.quantiles import GROUP_SIZE, medians
@@ -60,28 +61,48 @@ def monetary_unit_sample(donations: DataFrame, n_points: int = 500) -> DataFrame
     """Lay all pesos end to end in arrival order, and pick the gifts at evenly spaced points.
 
     The arithmetic is on whole pesos in decimals, so the same archive always gives the same sample.
+    Totals per minute show where the points lie, and only the gifts of those minutes are sorted.
     """
-    amount = F.col("amount_ars")
-    # Doubles from 2**53 up are whole already, and may be too large for the long that ceil gives.
-    pesos = F.when(amount < 2.0**53, F.ceil(amount).cast("decimal(38, 0)")).otherwise(
-        amount.cast("decimal(38, 0)")
-    )
-    gifts = donations.where(is_usable(amount)).withColumn("pesos", pesos)
-    total = F.lit(gifts.agg(F.sum("pesos")).collect()[0][0] or 1)
-    laid_out = Ordering(gifts, [], ["received_at", "record_id"]).scan(
-        gifts, through=running_sum("pesos")
+    gifts = donations.where(is_usable("amount_ars")).select(
+        "record_id",
+        "campaign_id",
+        "amount_ars",
+        "received_at",
+        bucket_index("received_at", "1 minute").alias("minute"),
+        _whole_pesos(F.col("amount_ars")).alias("pesos"),
     )
+    minutes = materialize(gifts.groupBy("minute").agg(F.sum("pesos").alias("pesos")))
+    total = F.lit(minutes.agg(F.sum("pesos")).collect()[0][0] or 1)
 
     def points_before(position: Column) -> Column:
         # Point k lies at floor((2k + 1) * total / (2 * n_points)); this solves for k.
         return F.call_function("div", position * (2 * n_points) + total - 1, total * 2)
 
-    n_hits = points_before(F.col("through")) - points_before(F.col("through") - F.col("pesos"))
-    return laid_out.where(n_hits > 0).select(
-        "record_id", "campaign_id", "amount_ars", n_hits.cast("int").alias("n_hits")
+    start = F.col("end") - F.col("pesos")
+    n_hits = points_before(F.col("end")) - points_before(start)
+    # There are no more of these than points.
+    hit_minutes = (
+        Ordering(minutes, [], ["minute"])
+        .scan(minutes, end=running_sum("pesos"))
+        .where(n_hits > 0)
+        .select("minute", start.alias("minute_start"))
+    )
+    near = materialize(gifts.join(F.broadcast(hit_minutes), "minute"))
+    return (
+        Ordering(near, ["minute"], ["received_at", "record_id"])
+        .scan(near, end=running_sum("pesos"))
+        .withColumn("end", F.col("minute_start") + F.col("end"))
+        .where(n_hits > 0)
+        .select("record_id", "campaign_id", "amount_ars", n_hits.cast("int").alias("n_hits"))
     )
 
 
+def _whole_pesos(amount: Column) -> Column:
+    # Doubles from 2**53 up are whole already, and may be too large for the long that ceil gives.
+    whole = "decimal(38, 0)"
+    return F.when(amount < 2.0**53, F.ceil(amount).cast(whole)).otherwise(amount.cast(whole))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of archived donations for auditors; larger gifts are likelier in it."""
     return monetary_unit_sample(archived_donations(spark, data_dir))

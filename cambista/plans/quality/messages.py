@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from cambista import schemas
 from cambista.functions.money import is_finite
-from cambista.functions.payloads import field_types, nested_fields, object_fields
+from cambista.functions.payloads import field_types, nested_fields, object_fields, outline
 from cambista.functions.times import bucket_index, interval, micros_between
 from cambista.operators.lookup import lookup_join
 from cambista.operators.matching import DONATION_DELAY, QUOTE_DELAY
@@ -69,18 +69,26 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fields_in_use(messages: DataFrame, declared_schema: str) -> DataFrame:
-    """Each field name and JSON type that occurs in the messages, at the top or under `rates`."""
-    parsed = with_parsed(messages, "fields", object_fields(payload_text()))
+    """Each field name and JSON type that occurs in the messages, at the top or under `rates`.
+
+    Senders use few shapes, so messages are counted by outline and each outline is parsed once.
+    """
+    shapes = messages.groupBy(outline(payload_text()).alias("outline")).agg(
+        F.count("*").alias("n_messages"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+    )
+    parsed = with_parsed(shapes, "fields", object_fields("outline"))
     parsed = with_parsed(parsed, "rate_fields", nested_fields("fields", "rates"))
     rate_types = F.coalesce(field_types("rate_fields", prefix="rates."), F.array())
     declared = list(_declared_fields(StructType.fromDDL(declared_schema)))
     return (
-        parsed.select("received_at", F.inline(F.array_union(field_types("fields"), rate_types)))
+        parsed.select("*", F.inline(F.array_union(field_types("fields"), rate_types)))
         .groupBy("field_name", "json_type")
         .agg(
-            F.count("*").alias("n_messages"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
+            F.sum("n_messages").alias("n_messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("declared", F.concat_ws(" ", "json_type", "field_name").isin(declared))
     )

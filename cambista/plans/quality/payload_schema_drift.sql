@@ -17,7 +17,8 @@ WITH fields AS (
 SELECT topic, field_name, json_type, count(*) AS n_messages,
        min(received_at) AS first_seen, max(received_at) AS last_seen,
        CASE topic || ' ' || json_type
-           WHEN 'raw_donations string' THEN field_name IN ('donation_id', 'campaign_id', 'donor_type')
+           WHEN 'raw_donations string'
+               THEN field_name IN ('donation_id', 'campaign_id', 'donor_type')
            WHEN 'raw_donations number' THEN field_name IN ('amount_ars', 'timestamp')
            WHEN 'raw_currency string' THEN field_name = 'provider'
            WHEN 'raw_currency object' THEN field_name = 'rates'

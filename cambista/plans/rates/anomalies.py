@@ -19,7 +19,7 @@ LEAST_NEIGHBOURS = 3
 
 
 def with_run_starts(market: MarketSeries, quotes: DataFrame, continues: Column) -> DataFrame:
-    """Add `run_start`: the time of the provider's last quote so far that `continues` is false of."""
+    """Add `run_start`: the time of the provider's latest quote for which `continues` failed."""
     own_start = F.when(continues, None).otherwise(F.col("event_time"))
     return market.scan(quotes, run_start=running_max(own_start))
 

@@ -81,7 +81,8 @@ def rate_daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consensus_rates(market: MarketSeries, step: str = "5 minutes") -> DataFrame:
     """At every multiple of `step`, the median of the providers' latest quotes of the last hour."""
-    first, last = floor_div(F.col(START) - 1, micros(step)) + 1, floor_div(F.col(END) - 1, micros(step))
+    first = floor_div(F.col(START) - 1, micros(step)) + 1
+    last = floor_div(F.col(END) - 1, micros(step))
     votes = materialize(
         market.in_force(micros(MAX_QUOTE_AGE) + 1)
         .where(first <= last)

@@ -20,7 +20,7 @@ def at_best_offer(donations: DataFrame, market: MarketSeries) -> DataFrame:
     time line, so the work grows with donations plus quotes, not with donations times providers.
     """
     offer = F.struct(
-        "blue",
+        F.col("blue").alias("price"),
         (-F.col(START)).alias("earliness"),
         F.bitwise_not("quote_id").alias("inverted_id"),
         "provider",
@@ -31,8 +31,8 @@ def at_best_offer(donations: DataFrame, market: MarketSeries) -> DataFrame:
         "n_offers",
         F.bitwise_not("offer.inverted_id").alias("quote_id"),
         "offer.provider",
-        F.col("offer.blue").alias("best_blue"),
-        convert_amount("amount_ars", "offer.blue").alias("best_usd"),
+        F.col("offer.price").alias("best_blue"),
+        convert_amount("amount_ars", "offer.price").alias("best_usd"),
     )
 
 

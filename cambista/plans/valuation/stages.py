@@ -31,7 +31,8 @@ from cambista.sources.tables import read_table
 
 def response_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote that each successful poll of a provider gives."""
-    return flatten_struct(normalize_responses(read_table(spark, data_dir, "rate_responses")), "rates")
+    responses = read_table(spark, data_dir, "rate_responses")
+    return flatten_struct(normalize_responses(responses), "rates")
 
 
 def encoded_donations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def decoded_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def donations_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many archived donations share each clock minute, the key of the same-minute join."""
     minute = time_bucket("timestamp", "1 minute").alias("minute_start")
-    return archived_donations(spark, data_dir).groupBy(minute).agg(F.count("*").alias("n_donations"))
+    donations = archived_donations(spark, data_dir)
+    return donations.groupBy(minute).agg(F.count("*").alias("n_donations"))
 
 
 def _join_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

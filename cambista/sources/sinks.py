@@ -4,6 +4,7 @@ A `trigger` is `AVAILABLE_NOW` to work off the present input and stop, an interv
 ``"1 minute"`` between micro-batches, or None to start each as soon as the last has ended.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -72,16 +73,23 @@ def table_sink(
 ) -> StreamingQuery:
     """As `parquet_sink`, and register the folder in the catalog as the external table `name`.
 
-    An external table of that name is pointed at the folder, and its old files stay where they
-    are. Any other kind of table is refused, because dropping it would lose data.
+    An external table of that name that lies elsewhere is pointed at the folder, and its old files
+    stay where they are. Any other kind of table is refused, because dropping it would lose data.
     """
     spark = stream.sparkSession
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
+    location = Location(spark, path).uri()
+    if spark.catalog.tableExists(name) and _external_location(spark, name) != location:
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
     with _writer(stream, checkpoint, trigger) as writer:
-        return writer.format("parquet").option("path", Location(spark, path).uri()).toTable(name)
+        return writer.format("parquet").option("path", location).toTable(name)
+
+
+def _external_location(spark: SparkSession, name: str) -> str:
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name})
+    table = json.loads(described.first()[0])
+    if table.get("type") != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table")
+    return Location(spark, table["location"]).uri()
 
 
 def batch_sink(

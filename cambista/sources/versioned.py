@@ -38,10 +38,14 @@ class VersionedTable:
         self._partition_by = partition_by
         self._n_commits = 0
         self._last_needed: dict[OwnFolder, int] = {}
+        self._written_version: int | None = None
 
     @property
     def version(self) -> int | None:
         """The number of the latest change; None before the first."""
+        # The one writer knows it, and so a stream doesn't list ever more manifests in each batch.
+        if self._written_version is not None:
+            return self._written_version
         names = (self._root / "_versions").names()
         return max((int(name.removesuffix(".json")) for name in names), default=None)
 
@@ -140,6 +144,7 @@ class VersionedTable:
         folders = untouched | dict.fromkeys(folder.names() if by else [""], folder.name)
         manifest = {"schema": json.loads(rows.schema.json()), "folders": folders}
         self._manifest_file(version).create_json(manifest)
+        self._written_version = version
         self._tidy(folder, set(folders.values()))
 
     def _tidy(self, written: OwnFolder, current: set[str]) -> None:

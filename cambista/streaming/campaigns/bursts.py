@@ -93,6 +93,6 @@ def read_bursts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def giving_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed archive's bursts: five or more gifts to a campaign, ten minutes apart at most."""
+    """The streamed archive's bursts: runs of five or more gifts, at most ten minutes apart."""
     output = run_backlog(spark, start_bursts, table_path(data_dir, "donation_history"))
     return read_bursts(spark, output)

@@ -48,8 +48,8 @@ def start_heavy_campaigns(
             )
             table.replace(summary, batch_id)
 
-    deliveries = parquet_stream(spark, source, schemas.DONATION_HISTORY)
-    return batch_sink(deliveries.select("campaign_id").dropna(), merge, checkpoint, trigger, [output])
+    named = parquet_stream(spark, source, schemas.DONATION_HISTORY).select("campaign_id").dropna()
+    return batch_sink(named, merge, checkpoint, trigger, [output])
 
 
 def read_heavy_campaigns(spark: SparkSession, output: str, share: float = 0.01) -> DataFrame:

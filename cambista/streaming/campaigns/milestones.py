@@ -71,10 +71,9 @@ def _progress(donations: DataFrame, quotes: DataFrame, goals: DataFrame) -> Data
 
     def first_to_reach(percent: int) -> Column:
         is_news = (raised >= F.col("goal_usd") * percent / 100) & (F.col("announced") < percent)
-        milestone = F.struct(
-            F.lit(percent).alias("milestone"), "record_id", "received_at", raised.alias("raised_usd")
-        )
-        return F.min_by(milestone, F.when(is_news, F.struct(*arrival)))
+        milestone = F.lit(percent).alias("milestone")
+        announcement = F.struct(milestone, "record_id", "received_at", raised.alias("raised_usd"))
+        return F.min_by(announcement, F.when(is_news, F.struct(*arrival)))
 
     return summed.groupBy("campaign_id").agg(
         F.sum("amount_usd").alias("raised_usd"),

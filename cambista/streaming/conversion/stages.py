@@ -55,7 +55,8 @@ def streamed_response_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "publisher")
     topic = FolderTopic(f"{work}/topic").create(spark)
     source = table_path(data_dir, "rate_responses")
-    run_quote_publisher(spark, source, topic, f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    publisher = run_quote_publisher(spark, source, topic, f"{work}/checkpoint", AVAILABLE_NOW)
+    publisher.awaitTermination()
     return decode_quotes(topic.read(spark))
 
 

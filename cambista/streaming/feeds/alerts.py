@@ -57,8 +57,8 @@ def start_jump_alerts(
             .select("quote_id", "provider", "event_time", "blue", "previous_blue")
         )
         append_batch(jumps.withColumn("ratio", ratio), output, batch_id)
-        leading = quotes.groupBy("provider").agg(F.max_by(F.struct(batch.columns), lead).alias("row"))
-        leaders.replace(leading.select("row.*"), batch_id)
+        leading = F.max_by(F.struct(batch.columns), lead).alias("leading")
+        leaders.replace(quotes.groupBy("provider").agg(leading).select("leading.*"), batch_id)
 
     deliveries = sound_deliveries(parquet_stream(spark, source, schemas.MARKET_QUOTES))
     return batch_sink(deliveries.drop("mep"), advance, checkpoint, trigger, [output])
