@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cambista import schemas
@@ -34,6 +35,16 @@ def run_sql(data_dir: str, name: str) -> pa.Table:
         return connection.sql(plain_sql(name)).to_arrow_table()
 
 
+def plan_text(result: DataFrame) -> str:
+    """The physical plan of a result, as `explain` would print it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_table(data_dir: str, name: str) -> pa.Table:
+    """One of the input tables, read without Spark."""
+    return pq.read_table(table_path(data_dir, name))
+
+
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
     """A result in Arrow, with its timestamps in UTC and without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
