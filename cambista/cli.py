@@ -33,6 +33,7 @@ from cambista.streaming.conversion.asof import start_asof_conversion
 from cambista.streaming.conversion.inspection import inspect_output
 from cambista.streaming.conversion.job import start_conversion
 from cambista.streaming.conversion.live import start_live, stop_all
+from cambista.streaming.conversion.recovery import run_recovery
 from cambista.streaming.feeds.alerts import start_jump_alerts, start_silence_alerts
 from cambista.streaming.feeds.latest import start_latest_rates
 from cambista.streaming.topics.archive import start_archive
@@ -55,6 +56,12 @@ def show_table(spark: SparkSession, path: str, n_rows: int = 20) -> None:
     VersionedTable(spark, path).read().show(n_rows, truncate=40)
 
 
+def list_unused(spark: SparkSession, path: str) -> None:
+    """Print the folders that a versioned table no longer needs, so that you can remove them."""
+    for folder in VersionedTable(spark, path).unused_folders():
+        print(folder)
+
+
 COMMANDS: dict[str, Callable] = {
     "publish-quotes": run_quote_publisher,
     "publish-donations": run_donation_publisher,
@@ -63,6 +70,7 @@ COMMANDS: dict[str, Callable] = {
     "convert-asof": start_asof_conversion,
     "live": start_live,
     "inspect": inspect_output,
+    "recover": run_recovery,
     "backfill": run_backfill,
     "archive": start_archive,
     "dedupe": start_dedupe,
@@ -83,6 +91,7 @@ COMMANDS: dict[str, Callable] = {
     "jump-alerts": start_jump_alerts,
     "silence-alerts": start_silence_alerts,
     "show": show_table,
+    "unused": list_unused,
     "query": run_query,
 }
 
@@ -151,7 +160,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _await(queries: list[StreamingQuery]) -> None:
     try:
-        while not any(query.awaitTermination(timeout=1) for query in queries):
-            pass
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         stop_all(queries)

@@ -24,6 +24,8 @@ SLICE = "_slice"
 # These two bound the sample, the list of cuts and the table of summaries, whatever the input.
 MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 50
+# Slices reach tasks by their hash, which spreads many small ones more evenly than a few large.
+_SLICES_PER_TASK = 8
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -223,22 +225,25 @@ class Ordering:
         return summaries.select(*self.keys, SLICE, F.struct(*parts).alias("_outside"))
 
     def _choose_cuts(self, positions: DataFrame) -> list[Row]:
-        """Sorted positions that part each oversized group into slices of half a task."""
+        """Sorted positions that part into slices each group that would fill a task by itself."""
         spark = positions.sparkSession
-        n_slices = min(2 * settings.shuffle_partitions(spark), MAX_SLICES)
+        n_tasks = settings.shuffle_partitions(spark)
+        n_slices = min(_SLICES_PER_TASK * n_tasks, MAX_SLICES)
         slice_rows = max(settings.min_slice_rows(spark), math.ceil(self.n_rows / n_slices))
-        if self.n_rows < 2 * slice_rows:
+        oversized = max(2 * slice_rows, self.n_rows / n_tasks)
+        if self.n_rows < oversized:
             return []
         step = min(_SAMPLES_PER_SLICE, slice_rows)
+        fraction = step / slice_rows
         sample = (
-            positions.sample(step / slice_rows, seed=0)
+            positions.sample(fraction, seed=0)
             .orderBy(*positions.columns)
             .limit(2 * _SAMPLES_PER_SLICE * n_slices)
             .select("group", F.to_json(F.struct("*")).alias("json"))
             .collect()
         )
-        sampled_rows = Counter(position.group for position in sample)
-        return [cut for cut in sample[step::step] if sampled_rows[cut.group] >= 2 * step]
+        n_sampled = Counter(position.group for position in sample)
+        return [cut for cut in sample[step::step] if n_sampled[cut.group] >= oversized * fraction]
 
 
 def _sortable(rows: DataFrame, name: str) -> Column:

@@ -10,19 +10,20 @@ from cambista.operators.periods import END, START
 from cambista.sources.workspace import materialize
 
 
+def prevailing_rates(quotes: DataFrame) -> DataFrame:
+    """One usable `blue` per `quote_time`: that of the greatest provider, and then the greatest."""
+    winner = F.max(F.struct("provider", "blue"))
+    return usable_quotes(quotes).groupBy("quote_time").agg(winner["blue"].alias("blue"))
+
+
 def consecutive_quotes(quotes: DataFrame) -> DataFrame:
-    """One period from each usable quote to the next, however far apart they are.
+    """One period from each of the `prevailing_rates` to the next, however far apart they are.
 
     Its ends are `before_time`, `before_blue`, `after_time` and `after_blue`. The last quote's
-    period is its own instant, with that quote at both ends. Of the quotes of one instant, the one
-    with the greatest provider and then the greatest rate counts.
+    period is its own instant, with that quote at both ends.
     """
-    usable = usable_quotes(quotes)
-    points = usable.groupBy("quote_time").agg(
-        F.max(F.struct("provider", "blue"))["blue"].alias("blue")
-    )
-    linked = Ordering(usable, [], ["quote_time"]).scan(
-        points, next_time=following("quote_time"), next_blue=following("blue")
+    linked = Ordering(usable_quotes(quotes), [], ["quote_time"]).scan(
+        prevailing_rates(quotes), next_time=following("quote_time"), next_blue=following("blue")
     )
     start = F.unix_micros("quote_time")
     return materialize(

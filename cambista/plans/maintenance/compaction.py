@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambista import settings
 from cambista.functions.columns import sum_or_zero
 from cambista.functions.money import is_finite
 from cambista.functions.times import utc_date
@@ -17,22 +18,24 @@ def run_compaction(
 ) -> DataFrame:
     """Copy a converted table to the folder `output`, partitioned by the date of `timestamp`.
 
-    Each date gets as many files as its rows need, so a busy day is written by many tasks and a
-    quiet one by a single task. The source is only read, and stays whole if the job stops.
+    Each date gets up to as many files as its rows need, so a busy day is written by many tasks and
+    a quiet one by a single task. The source is only read, and stays whole if the job stops.
     """
     source_uri, output_uri = (Location(spark, path).uri() + "/" for path in (source, output))
     if source_uri.startswith(output_uri) or output_uri.startswith(source_uri):
         raise ValueError("a table can't be compacted into its own folder")
     table = parquet_scan(spark, source)
     dated = table.withColumn("event_date", utc_date("timestamp"))
-    files_needed = dated.groupBy("event_date").agg(
-        F.ceil(F.count("*") / rows_per_file).alias("_n_files")
+    files_needed = materialize(
+        dated.groupBy("event_date").agg(F.ceil(F.count("*") / rows_per_file).alias("_n_files"))
     )
+    n_files = files_needed.agg(F.sum("_n_files")).collect()[0][0] or 0
+    n_tasks = max(n_files, settings.shuffle_partitions(spark))
     # Where a row was read from tells copies apart, and is the same when a task is retried.
     scattered = dated.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     gathered = (
-        lookup_join(scattered, materialize(files_needed), ["event_date"])
-        .repartition("event_date", F.pmod("_place", "_n_files"))
+        lookup_join(scattered, files_needed, ["event_date"])
+        .repartition(n_tasks, "event_date", F.pmod("_place", "_n_files"))
         .select(dated.columns)
     )
     return write_table(gathered, output, partition_by=["event_date"])

@@ -58,7 +58,7 @@ def merge_into_ledger(ledger: VersionedTable, messages: DataFrame) -> None:
 
 def run_ledger(spark: SparkSession, archive: str, donations: Topic, output: str) -> DataFrame:
     """Merge the donation topic into the ledger at `output`, loading it from `archive` if new."""
-    ledger = VersionedTable(spark, output, partition_by="event_week")
+    ledger = VersionedTable(spark, output, partition_by="event_week", rebalance=False)
     if ledger.version is None:
         archived = as_decoded(parquet_scan(spark, archive, schemas.DONATION_HISTORY))
         opening = last_deliveries(archived, "record_id").withColumn("outcome", F.lit("kept"))

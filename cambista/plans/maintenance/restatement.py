@@ -56,7 +56,7 @@ def run_restatement(spark: SparkSession, data_dir: str, output: str) -> DataFram
     ``corrections``, merges them into the table and returns them; a repeated run finds none.
     """
     donations, quotes = archives(spark, data_dir)
-    table = VersionedTable(spark, f"{output}/values", partition_by="event_week")
+    table = VersionedTable(spark, f"{output}/values", partition_by="event_week", rebalance=False)
     if table.version is None:
         table.replace(booked_values(donations, quotes), version=0)
     version = table.version + 1

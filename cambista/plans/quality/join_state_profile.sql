@@ -1,0 +1,14 @@
+-- uses: timed_messages, batch_watermarks
+WITH counted AS (
+    SELECT b.batch_start, watermark_time,
+           count(message_id) FILTER (m.batch_start = b.batch_start) AS n_arrived,
+           count(message_id) FILTER ((event_time < watermark_time) IS NOT TRUE) AS n_waiting
+    FROM batch_watermarks b
+    LEFT JOIN (FROM timed_messages WHERE topic = 'raw_donations') m
+           ON m.batch_start <= b.batch_start
+    GROUP BY b.batch_start, watermark_time
+)
+SELECT batch_start, watermark_time, n_arrived,
+       lag(n_waiting, 1, 0) OVER (ORDER BY batch_start) + n_arrived - n_waiting AS n_released,
+       n_waiting
+FROM counted

@@ -1,19 +1,5 @@
--- uses: decoded_donations, decoded_quotes
-WITH messages AS (
-    SELECT 'raw_donations' AS topic, message_id, timestamp AS event_time,
-           date_trunc('hour', received_at) AS batch
-    FROM decoded_donations
-    UNION ALL
-    SELECT 'raw_currency', message_id, timestamp, date_trunc('hour', received_at)
-    FROM decoded_quotes
-), clocks AS (
-    SELECT b.batch,
-           max(event_time) FILTER (topic = 'raw_donations') - INTERVAL 5 MINUTE AS by_donations,
-           max(event_time) FILTER (topic = 'raw_currency') - INTERVAL 10 MINUTE AS by_quotes
-    FROM (SELECT DISTINCT batch FROM messages) b JOIN messages m ON m.batch < b.batch
-    GROUP BY b.batch
-)
-SELECT topic, message_id, event_time, least(by_donations, by_quotes) AS watermark_time,
+-- uses: timed_messages, batch_watermarks
+SELECT topic, message_id, event_time, watermark_time,
        epoch_us(watermark_time) - epoch_us(event_time) AS micros_behind
-FROM messages JOIN clocks USING (batch)
-WHERE event_time < by_donations AND event_time < by_quotes
+FROM timed_messages JOIN batch_watermarks USING (batch_start)
+WHERE event_time < watermark_time

@@ -1,4 +1,4 @@
-"""What is wrong with the raw messages: unreadable, late, or in another shape than declared."""
+"""What is wrong with the raw messages: unreadable, unsound or in another shape than declared."""
 
 from collections.abc import Callable, Iterator
 
@@ -9,9 +9,6 @@ from pyspark.sql.types import StringType, StructType
 from cambista import schemas
 from cambista.functions.money import is_finite
 from cambista.functions.payloads import field_types, nested_fields, object_fields, outline
-from cambista.functions.times import bucket_index, interval, micros_between
-from cambista.operators.lookup import lookup_join
-from cambista.operators.matching import DONATION_DELAY, QUOTE_DELAY
 from cambista.operators.messages import (
     both_topics,
     decode_donations,
@@ -19,11 +16,10 @@ from cambista.operators.messages import (
     payload_text,
     with_parsed,
 )
-from cambista.operators.ordered import Ordering, running_max
 from cambista.plans.inputs import raw_messages
 from cambista.sources.tables import write_table
 from cambista.sources.topics import Topic, stored_topics
-from cambista.sources.workspace import cached, materialize, work_folder
+from cambista.sources.workspace import cached, work_folder
 
 
 def rejection_reason(number: str) -> Column:
@@ -111,46 +107,3 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         fields_in_use(donations, schemas.DONATION_PAYLOAD),
         fields_in_use(quotes, schemas.QUOTE_PAYLOAD),
     )
-
-
-def behind_watermark(donations: DataFrame, quotes: DataFrame, batch: str = "1 hour") -> DataFrame:
-    """The messages that would be late if each `batch` of arrival time were one micro-batch."""
-    columns = [
-        "message_id",
-        F.col("timestamp").alias("event_time"),
-        bucket_index("received_at", batch).alias("batch"),
-    ]
-    keep = ["message_id", "received_at"]
-    times = both_topics(
-        decode_donations(donations, keep).select(columns),
-        decode_quotes(quotes, keep).select(columns),
-    )
-    times = materialize(times.dropna(subset="event_time"))
-
-    def clock(topic: str, delay: str) -> Column:
-        return F.max(F.when(F.col("topic") == topic, F.col("event_time"))) - interval(delay)
-
-    clocks = materialize(
-        times.groupBy("batch").agg(
-            clock(schemas.DONATION_TOPIC, DONATION_DELAY).alias("donation_clock"),
-            clock(schemas.QUOTE_TOPIC, QUOTE_DELAY).alias("quote_clock"),
-        )
-    )
-    watermarks = (
-        Ordering(clocks, [], ["batch"])
-        .scan(
-            clocks,
-            by_donations=running_max("donation_clock", include_row=False),
-            by_quotes=running_max("quote_clock", include_row=False),
-        )
-        .dropna(subset=["by_donations", "by_quotes"])
-        .select("batch", F.least("by_donations", "by_quotes").alias("watermark_time"))
-    )
-    behind = micros_between("event_time", "watermark_time")
-    late = lookup_join(times, materialize(watermarks), ["batch"], condition=behind > 0)
-    return late.drop("batch").withColumn("micros_behind", behind)
-
-
-def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that arrived behind the main job's watermark, so that they can be replayed."""
-    return behind_watermark(*raw_messages(spark, data_dir))

@@ -14,6 +14,7 @@ from cambista.sources.tables import write_table
 from cambista.sources.workspace import work_folder
 
 WIDE_GAP = 1.05
+SPIKE_WINDOW = "1 hour"
 PLAUSIBLE_RATIOS = (0.95, 1.05)
 LEAST_NEIGHBOURS = 3
 
@@ -73,21 +74,25 @@ def rate_gap_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_gap_episodes(market_series(spark, data_dir))
 
 
+def is_spike() -> Column:
+    """Whether `blue` is implausibly far from a `trailing_median` that rests on enough quotes."""
+    ratio = F.col("blue") / F.col("median_before")
+    return (F.col("n_before") >= LEAST_NEIGHBOURS) & ~ratio.between(*PLAUSIBLE_RATIOS)
+
+
 def spikes(market: MarketSeries) -> DataFrame:
     """Quotes that are implausibly far from the median of their provider's previous hour."""
     compared = trailing_median(
-        market.quotes.drop("mep"), "provider", "event_time", "blue", "1 hour", market.deliveries
+        market.quotes.drop("mep"), "provider", "event_time", "blue", SPIKE_WINDOW, market.deliveries
     )
-    ratio = F.col("blue") / F.col("median_before")
-    is_spike = (F.col("n_before") >= LEAST_NEIGHBOURS) & ~ratio.between(*PLAUSIBLE_RATIOS)
-    return compared.where(is_spike).select(
+    return compared.where(is_spike()).select(
         "quote_id",
         "provider",
         "event_time",
         "blue",
         F.col("n_before").alias("n_neighbours"),
         F.col("median_before").alias("median_blue"),
-        ratio.alias("ratio"),
+        (F.col("blue") / F.col("median_before")).alias("ratio"),
     )
 
 

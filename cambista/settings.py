@@ -39,6 +39,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The memory that the tasks of a local session share."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the user has set."""

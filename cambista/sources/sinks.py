@@ -21,13 +21,6 @@ AVAILABLE_NOW = "available-now"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# On a cluster, state is kept off the heap and checkpointed as a log of changes.
-_CLUSTER_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # On a local disk, Spark's usual checkpoint writer starts a shell process for every rename.
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -48,8 +41,6 @@ def _writer(stream: DataFrame, checkpoint: str, trigger: str | None) -> Iterator
         writer = writer.trigger(processingTime=trigger)
     # Spark can't merge the partitions of a stream's state later on, as it does those of a batch.
     defaults = {settings.SHUFFLE_PARTITIONS: str(settings.shuffle_partitions(spark))}
-    if not settings.is_local(spark):
-        defaults |= _CLUSTER_DEFAULTS
     if Location(spark, checkpoint).is_on_local_disk():
         defaults |= _LOCAL_DISK_DEFAULTS
     with settings.session_defaults(spark, defaults):

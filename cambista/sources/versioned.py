@@ -15,7 +15,9 @@ one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +29,27 @@ from cambista.sources.workspace import cached
 
 # Folders stay for this many versions after they are superseded, for the sake of running readers.
 _VERSIONS_KEPT = 10
+_WRITE_FOLDER = re.compile(r"write=(?P<version>-?\d+)-\w+")
 
 
 class VersionedTable:
-    """The table at `path`, optionally partitioned by a date column that is never null."""
+    """The table at `path`, optionally partitioned by a date column that is never null.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    `rebalance` gathers each small partition into one file and splits a large one over tasks. It
+    costs a shuffle, which isn't worth it where partitions are few and large.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
+    ):
         self._spark = spark
         self._root = Location(spark, path)
         self._partition_by = partition_by
+        self._rebalance = rebalance
         self._n_commits = 0
         self._last_needed: dict[OwnFolder, int] = {}
         self._written_version: int | None = None
@@ -74,19 +88,19 @@ class VersionedTable:
         """Insert rows or replace those with the same keys, after removing the `deleted` ones.
 
         Only the partitions that either names are read and rewritten, so a row that moves to
-        another partition must be among the deleted with its old one.
+        another partition must be among the deleted with its old one. Both are read several times,
+        so cache them if they are costly.
         """
         if self.has_reached(version):
             return
         named = list(dict.fromkeys([*keys, *filter(None, [self._partition_by])]))
-        with cached(rows):
-            outdated = rows.select(named)
-            if deleted is not None:
-                outdated = outdated.unionByName(deleted.select(named))
-            stored, untouched = self._touched_by(outdated)
-            if stored is not None:
-                rows = join_on(stored, outdated.select(*keys), keys, "left_anti").unionByName(rows)
-            self._commit(rows, untouched, version)
+        outdated = rows.select(named)
+        if deleted is not None:
+            outdated = outdated.unionByName(deleted.select(named))
+        stored, untouched = self._touched_by(outdated)
+        if stored is not None:
+            rows = join_on(stored, outdated.select(*keys), keys, "left_anti").unionByName(rows)
+        self._commit(rows, untouched, version)
 
     def accumulate(
         self,
@@ -102,7 +116,8 @@ class VersionedTable:
         if self.has_reached(version):
             return
         keys = [name for name in partials.columns if name not in merge]
-        with cached(partials) as rows:
+        is_read_twice = self._partition_by and self.version is not None
+        with cached(partials) if is_read_twice else nullcontext(partials) as rows:
             stored, untouched = self._touched_by(partials)
             if stored is not None:
                 totals = (aggregate(name).alias(name) for name, aggregate in merge.items())
@@ -110,6 +125,17 @@ class VersionedTable:
                 rows = merged.select(partials.columns)
             self._commit(rows, untouched, version)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and failed changes, which earlier runs have left behind."""
+        version = self.version
+        if version is None:
+            return []
+        in_use = set(self._manifest_file(version).read_json()["folders"].values())
+        writes = filter(None, map(_WRITE_FOLDER.fullmatch, set(self._root.names()) - in_use))
+        # A folder with a higher number may belong to a change that is being written right now.
+        finished = (write[0] for write in writes if int(write["version"]) <= version)
+        return sorted(f"{self._root.path}/{name}" for name in finished)
+
     def _manifest(self) -> dict | None:
         version = self.version
         return None if version is None else self._manifest_file(version).read_json()
@@ -139,8 +165,9 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, untouched: dict[str, str], version: int) -> None:
         folder = OwnFolder(self._root, f"write={version}")
         by = [self._partition_by] if self._partition_by else []
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        rows.hint("rebalance", *by).write.partitionBy(*by).parquet(folder.path)
+        if self._rebalance:
+            rows = rows.hint("rebalance", *by)
+        rows.write.partitionBy(*by).parquet(folder.path)
         folders = untouched | dict.fromkeys(folder.names() if by else [""], folder.name)
         manifest = {"schema": json.loads(rows.schema.json()), "folders": folders}
         self._manifest_file(version).create_json(manifest)

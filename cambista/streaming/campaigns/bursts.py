@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cambista import schemas
-from cambista.functions.times import bucket_index, micros, micros_between, utc_date
+from cambista.functions.times import bucket_index, interval, micros, micros_between, utc_date
 from cambista.operators.conversion import as_decoded, usable_donations
 from cambista.sources.sinks import batch_sink
 from cambista.sources.tables import parquet_stream, table_path
@@ -33,11 +33,9 @@ def start_bursts(
     table = VersionedTable(spark, output, partition_by="ended_on")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.min(F.unix_micros("timestamp"))).collect()[0][0]
-        if earliest is None:
-            return
-        reach = F.timestamp_micros(F.lit(earliest - micros(LONGEST_PAUSE)))
-        stored = table.read(RUNS).where(F.col("ended_on") >= utc_date(reach))
+        stored = table.read(RUNS)
+        if table.version is not None:
+            stored = _within_reach(stored, batch)
         with cached(_in_changed_runs(_short_spans(batch), stored)) as spans:
             runs = spans.groupBy("campaign_id", "run").agg(
                 F.min("started_at").alias("started_at"),
@@ -54,6 +52,17 @@ def start_bursts(
     return batch_sink(donations, extend, checkpoint, trigger, [output])
 
 
+def _within_reach(runs: DataFrame, donations: DataFrame) -> DataFrame:
+    """The runs that come within a pause of a date on which one of the donations was given."""
+    dates = donations.select(bucket_index("timestamp", "1 day")).distinct().collect()
+    days, pause = [day for (day,) in dates], interval(LONGEST_PAUSE)
+    first = bucket_index(F.col("started_at") - pause, "1 day")
+    last = bucket_index(F.col("ended_at") + pause, "1 day")
+    return runs.where(F.unix_date("ended_on") >= min(days, default=0) - 1).where(
+        F.exists(F.lit(days).cast("array<bigint>"), lambda day: day.between(first, last))
+    )
+
+
 def _short_spans(donations: DataFrame) -> DataFrame:
     """Fold donations that share a bucket as wide as the pause, and so surely share a run.
 

@@ -27,6 +27,7 @@ from cambista.sources.sinks import (
     batch_sink,
     read_batches,
 )
+from cambista.sources.state import state_store_for
 from cambista.sources.tables import parquet_stream
 from cambista.sources.topics import Topic, stored_topics
 from cambista.sources.versioned import VersionedTable
@@ -88,7 +89,8 @@ def start_asof_matching(
             handle(asof_join(waiting, known, how="left"), batch_id)
             last_quote.replace(known.orderBy(*map(F.desc, _QUOTE_COLUMNS)).limit(1), batch_id)
 
-    return batch_sink(released, match, checkpoint, trigger, outputs)
+    with state_store_for(spark, donations, quotes):
+        return batch_sink(released, match, checkpoint, trigger, outputs)
 
 
 def _behind_watermark(donations: DataFrame, quotes: DataFrame, end_marks: DataFrame) -> DataFrame:

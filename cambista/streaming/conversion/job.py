@@ -10,6 +10,7 @@ from cambista.operators.conversion import convert_donations
 from cambista.operators.messages import decode_donations, decode_quotes
 from cambista.sources.files import Location
 from cambista.sources.sinks import AVAILABLE_NOW, parquet_sink, table_sink
+from cambista.sources.state import state_store_for
 from cambista.sources.tables import parquet_scan
 from cambista.sources.topics import Topic, stored_topics
 from cambista.sources.workspace import work_folder
@@ -61,9 +62,10 @@ def start_conversion(
         keep=MESSAGE_IDS if keep_ids else (),
         salts=salts,
     )
-    if table:
-        return table_sink(converted, table, output, checkpoint, trigger)
-    return parquet_sink(converted, output, checkpoint, trigger)
+    with state_store_for(spark, donations, quotes):
+        if table:
+            return table_sink(converted, table, output, checkpoint, trigger)
+        return parquet_sink(converted, output, checkpoint, trigger)
 
 
 def read_converted(spark: SparkSession, output: str, ids: Sequence[str] = ()) -> DataFrame:

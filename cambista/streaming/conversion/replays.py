@@ -11,7 +11,7 @@ from cambista.functions.times import bucket_index, micros
 from cambista.operators.messages import decode_donations, decode_quotes
 from cambista.sources.instalments import Instalments, middle_arrival
 from cambista.sources.sinks import AVAILABLE_NOW
-from cambista.sources.topics import stored_topics
+from cambista.sources.topics import Topic, stored_topics
 from cambista.sources.workspace import work_folder
 from cambista.streaming.conversion.job import MESSAGE_IDS, read_converted, start_conversion
 
@@ -19,11 +19,13 @@ from cambista.streaming.conversion.job import MESSAGE_IDS, read_converted, start
 _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
-def replay_conversion(donations: DataFrame, quotes: DataFrame, work: str, **options) -> str:
+def replay_conversion(
+    donations: DataFrame, quotes: DataFrame, work: str, idle_run: bool = False, **options
+) -> str:
     """Feed messages to the main job by their number `instalment`, and return its output folder.
 
-    The job stops after each instalment and restarts from its checkpoint, and it restarts once
-    more at the end, with nothing new to read. `options` go to `start_conversion`.
+    The job stops after each instalment and restarts from its checkpoint. With `idle_run` it
+    restarts once more at the end, with nothing new to read. `options` go to `start_conversion`.
     """
     spark = donations.sparkSession
     feeds = Instalments(donations, f"{work}/donations"), Instalments(quotes, f"{work}/quotes")
@@ -34,11 +36,12 @@ def replay_conversion(donations: DataFrame, quotes: DataFrame, work: str, **opti
             query = start_conversion(spark, *arguments, AVAILABLE_NOW, table=None, **options)
         query.awaitTermination()
 
-    for number in sorted({number for feed in feeds for number in feed.numbers}):
+    for number in sorted({number for feed in feeds for number in feed.numbers} or {0}):
         for feed in feeds:
             feed.deliver(number)
         run()
-    run()
+    if idle_run:
+        run()
     return f"{work}/table"
 
 
@@ -61,15 +64,19 @@ def split_at_lagging_feed(
 def convert_donations_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's table after a stop while quotes lagged by a day: the same as without one."""
     messages = (topic.read(spark) for topic in stored_topics(data_dir))
-    output = replay_conversion(*split_at_lagging_feed(*messages), work_folder(spark, "restart"))
+    instalments = split_at_lagging_feed(*messages)
+    output = replay_conversion(*instalments, work_folder(spark, "restart"), idle_run=True)
     return read_converted(spark, output)
 
 
+def replay_by_day(spark: SparkSession, donations: Topic, quotes: Topic, work: str) -> str:
+    """Replay the topics with each UTC date's arrivals as one batch, keeping the messages' ids."""
+    day = bucket_index("received_at", "1 day")
+    by_day = (topic.read(spark).withColumn("instalment", day) for topic in (donations, quotes))
+    return replay_conversion(*by_day, work, keep_ids=True)
+
+
 def convert_with_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's pairs when each day's arrivals are one batch, so that stragglers drop out."""
-    by_day = (
-        topic.read(spark).withColumn("instalment", bucket_index("received_at", "1 day"))
-        for topic in stored_topics(data_dir)
-    )
-    output = replay_conversion(*by_day, work_folder(spark, "late-messages"), keep_ids=True)
+    output = replay_by_day(spark, *stored_topics(data_dir), work_folder(spark, "late-messages"))
     return read_converted(spark, output, MESSAGE_IDS)

@@ -8,7 +8,8 @@ from cambista.operators.matching import stateful_match, watermark_inputs
 from cambista.operators.messages import both_topics, decode_donations, decode_quotes
 from cambista.plans.valuation.policies import run_backfill
 from cambista.plans.valuation.stages import converted_messages
-from cambista.sources.sinks import AVAILABLE_NOW, parquet_sink, table_sink
+from cambista.sources.sinks import AVAILABLE_NOW, parquet_sink
+from cambista.sources.state import state_store_for
 from cambista.sources.tables import parquet_scan, table_path
 from cambista.sources.topics import FolderTopic, stored_topics
 from cambista.sources.workspace import work_folder
@@ -38,16 +39,16 @@ def replayed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(messages.drop("message_key", "message_value"))
 
 
-def later_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded quotes that a follower sees if it joins the topic halfway."""
-    _, quotes = stored_topics(data_dir)
-    return followed_from_middle(spark, quotes, "quotes")
+def later_donations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded donations that a follower sees if it joins the topic halfway."""
+    donations, _ = stored_topics(data_dir)
+    return followed_from_middle(spark, donations, "donations")
 
 
-def printed_quote_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of every quote message, as it passes through the console."""
-    _, quotes = stored_topics(data_dir)
-    return followed_from_start(spark, quotes, "text")
+def printed_donation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every donation message, as it passes through the console."""
+    donations, _ = stored_topics(data_dir)
+    return followed_from_start(spark, donations, "text")
 
 
 def streamed_response_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +67,10 @@ def appended_donations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(donations)
 
 
-def registered_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded quote stream, stored as the table ``decoded_rates`` and read back by name."""
-    _, quotes = _typed_streams(spark, data_dir)
-    work = work_folder(spark, "decoded-rates")
-    paths = f"{work}/table", f"{work}/checkpoint"
-    table_sink(quotes, "decoded_rates", *paths, AVAILABLE_NOW).awaitTermination()
-    return spark.table("decoded_rates")
+def registered_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's output, registered as the table ``donations_usd`` and read back by name."""
+    convert_stored_topics(spark, data_dir, table="donations_usd")
+    return spark.table("donations_usd")
 
 
 def watermarked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +88,8 @@ def watermarked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the streaming same-minute join pairs, valid or not."""
     pairs = stateful_match(*_typed_streams(spark, data_dir), salts=settings.stream_salts(spark))
-    return _stored(pairs.select("message_id", "timestamp", "quote_message_id", "quote_time"))
+    with state_store_for(spark, *stored_topics(data_dir)):
+        return _stored(pairs.select("message_id", "timestamp", "quote_message_id", "quote_time"))
 
 
 def output_at_bond_rate(spark: SparkSession, data_dir: str) -> DataFrame:

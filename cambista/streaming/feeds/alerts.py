@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cambista import schemas
 from cambista.functions.money import is_usable
-from cambista.functions.times import micros
+from cambista.functions.times import micros, utc_week
 from cambista.operators.market import sound_deliveries
 from cambista.operators.ordered import Ordering, following, running_max
 from cambista.sources.sinks import append_batch, batch_sink, read_batches
 from cambista.sources.tables import parquet_stream, table_path
 from cambista.sources.versioned import VersionedTable
+from cambista.sources.workspace import cached
 from cambista.streaming.backlog import run_backlog
 
 JUMP_UP, JUMP_DOWN = 1.02, 0.98
@@ -78,7 +79,7 @@ def start_silence_alerts(
     The clock is the latest arrival from anyone. An alert opens, without `resumed_at`, as soon as
     that clock has run on far enough, and it is closed if the provider comes back.
     """
-    alerts = VersionedTable(spark, output)
+    alerts = VersionedTable(spark, output, partition_by="week")
     last_signs = VersionedTable(spark, f"{checkpoint}/last-heard")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
@@ -93,8 +94,11 @@ def start_silence_alerts(
             signs.distinct(), resumed_at=following("last_heard")
         )
         length = F.coalesce(F.unix_micros("resumed_at"), F.lit(now)) - F.unix_micros("last_heard")
-        silences = spells.where(length > micros(LONGEST_SILENCE))
-        alerts.upsert(silences.select(*signs.columns, "resumed_at"), signs.columns, batch_id)
+        silences = spells.where(length > micros(LONGEST_SILENCE)).select(
+            *signs.columns, "resumed_at", utc_week("last_heard").alias("week")
+        )
+        with cached(silences):
+            alerts.upsert(silences, signs.columns, batch_id)
         latest = signs.groupBy("provider").agg(F.max("last_heard").alias("last_heard"))
         last_signs.replace(latest, batch_id)
 
@@ -105,4 +109,4 @@ def start_silence_alerts(
 def feed_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of over ten minutes without a usable quote from a provider, open ones too."""
     output = run_backlog(spark, start_silence_alerts, table_path(data_dir, "market_quotes"))
-    return VersionedTable(spark, output).read(SILENCES)
+    return VersionedTable(spark, output).read(SILENCES).drop("week")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cambista import schemas
 from cambista.functions.columns import has_text
 from cambista.sources.sinks import append_batch, batch_sink, read_batches
+from cambista.sources.state import state_store_for
 from cambista.sources.tables import parquet_stream, table_path
 from cambista.streaming.backlog import run_backlog
 
@@ -41,7 +42,8 @@ def start_dedupe(
     def store(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, output, batch_id)
 
-    return batch_sink(kept, store, checkpoint, trigger, [output], output_mode="update")
+    with state_store_for(spark, source):
+        return batch_sink(kept, store, checkpoint, trigger, [output], output_mode="update")
 
 
 def dedupe_donations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
