@@ -36,7 +36,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
 
 
 class _Dice(Random):
-    def mostly(self, usual, others: list, share: float = 0.12):
+    def mostly(self, usual, others, share: float = 0.12):
         return self.choice(others) if self.random() < share else usual
 
     def seconds(self) -> float:
@@ -117,7 +117,8 @@ def _quote_payload(dice: _Dice) -> dict:
 
 def _garbled(dice: _Dice, payload: dict) -> str | None:
     fields = [(dice.mostly(name, [name.upper()], 0.02), value) for name, value in payload.items()]
-    fields += dice.mostly([], [[("note", 'a "quoted": 1.5, \\ {')], [("meta", {"tags": [1, None]})]])
+    extras = [("note", 'a "quoted": 1.5, \\ {')], [("meta", {"tags": [1, None]})]
+    fields += dice.mostly([], extras)
     dice.shuffle(fields)
     text = json.dumps(dict(fields), indent=dice.mostly(None, [2]), ensure_ascii=dice.random() < 0.5)
     return dice.mostly(text, [None, "", "{}", "null", "busy", text[:-1], f"[{text}]", text + text])

@@ -72,9 +72,9 @@ def gift(
     return record_id, donation_id, campaign, amount, donor_type, at(seconds), arrival
 
 
-def quote(quote_id: int, seconds: float, blue: float | None, received: float | None = None) -> tuple:
+def quote(number: int, seconds: float, blue: float | None, received: float | None = None) -> tuple:
     """A row of the quote archive. Unless told otherwise, it arrives at once."""
-    return quote_id, at(seconds), "feed", blue, 900.0, at(seconds if received is None else received)
+    return number, at(seconds), "feed", blue, 900.0, at(seconds if received is None else received)
 
 
 def donation_json(donation_id: str | None, seconds: float, amount: float | None = 1000.0) -> str:

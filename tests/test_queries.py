@@ -17,8 +17,13 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if plain_sql(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 
-# These register the same table name, and so must take turns.
-REGISTERING = {"convert_donations_stream", "convert_donations_live_broker", "inspect_converted_table"}
+# These register their table under a fixed name, and so must take turns.
+REGISTERING = {
+    "convert_donations_live_broker",
+    "convert_donations_stream",
+    "inspect_converted_table",
+    "registered_output",
+}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 

@@ -21,8 +21,8 @@ def totals(spark, *rows):
 
 
 def failing(spark):
-    stop = F.raise_error(F.concat(F.lit("stopped at row "), "id")).cast("long")
-    return spark.range(1).select(F.lit("a").alias("key"), F.lit(MONDAY).alias("day"), stop.alias("n"))
+    stop = F.raise_error(F.concat(F.lit("stopped at row "), "id")).cast("long").alias("n")
+    return spark.range(1).select(F.lit("a").alias("key"), F.lit(MONDAY).alias("day"), stop)
 
 
 @pytest.fixture
@@ -90,6 +90,13 @@ def test_a_writer_removes_only_its_own_long_superseded_folders(spark, table, tmp
     assert left == {0, *range(3, 14)}
 
 
+def test_only_folders_that_no_reader_or_writer_will_need_are_listed(spark, table, tmp_path):
+    for version in (1, 2):
+        table.upsert(totals(spark, ("a", MONDAY, version)), ["key"], version)
+    (tmp_path / "write=3-underway").mkdir()
+    assert table.unused_folders() == [str(*tmp_path.glob("write=1-*"))]
+
+
 def test_a_table_that_was_never_written_needs_a_schema_to_be_read(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     assert rows_of(table.read(TOTALS)) == []

@@ -14,10 +14,11 @@ from cambista.streaming.conversion.asof import UNQUOTED, VALUED, start_asof_conv
 from cambista.streaming.conversion.inspection import inspect_converted_table, inspect_output
 from cambista.streaming.conversion.job import read_converted, start_conversion
 from cambista.streaming.conversion.live import start_live, stop_all
+from cambista.streaming.conversion.recovery import recovered_late_rows
 from cambista.streaming.conversion.replays import convert_with_late_messages
 from cambista.streaming.conversion.stages import inspected_backfill
-from tests.builders import HOUR, donation_json, quote_json, send
-from tests.comparison import rows_of, run_sql
+from tests.builders import DAY, HOUR, NAN, at, donation_json, quote_json, send, write_tables
+from tests.comparison import assert_rows, rows_of, run_sql
 
 
 class Job:
@@ -70,8 +71,9 @@ def test_a_silent_quote_feed_holds_the_watermark_back(spark, tmp_path):
     assert job.pairs() == [("hours behind", 1.0)]
 
 
-def test_on_a_cluster_state_is_kept_in_rocksdb(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(settings, "is_local", lambda _: False)
+@pytest.mark.parametrize("setting, value", [("is_local", False), ("heap_bytes", 1000)])
+def test_rocksdb_takes_over_from_the_heap(spark, tmp_path, monkeypatch, setting, value):
+    monkeypatch.setattr(settings, setting, lambda _: value)
     job = Job(spark, tmp_path, table=None)
     job.deliver({"a": 20})
     state = job.deliver(quotes={10: 1.0})
@@ -154,6 +156,21 @@ def test_a_preview_shows_rows_of_the_table(spark, awkward_dir, inspect, table):
     assert Counter(repr(row[:-1]) for row in shown) <= stored
 
 
+def test_recovery_finds_a_dropped_copy_of_a_row_that_was_kept(spark, tmp_path):
+    def arriving(*texts_by_day):
+        rows = [(day, text) for day, texts in enumerate(texts_by_day) for text in texts]
+        return [(n, 0, n, at(day * DAY), None, text.encode()) for n, (day, text) in enumerate(rows)]
+
+    copy = donation_json(None, 20, NAN)
+    data_dir = write_tables(
+        tmp_path,
+        raw_donations=arriving([copy, donation_json("noon", 12 * HOUR)], ["not json"], [copy]),
+        raw_currency=arriving([quote_json(10, 1.0), quote_json(12 * HOUR, 2.0)]),
+    )
+    recovered = rows_of(recovered_late_rows(spark, data_dir))
+    assert_rows(recovered, [(at(20), None, "soup", NAN, 1.0, NAN)])
+
+
 def test_a_daily_replay_drops_only_what_falls_behind_the_watermark(spark, awkward_dir):
     def valid(sql, number):
         rows = rows_of(run_sql(awkward_dir, sql), "message_id", "timestamp", "received_at", number)

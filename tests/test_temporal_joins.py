@@ -63,9 +63,9 @@ def test_crowded_or_very_long_periods_are_not_broadcast(spark):
 def test_known_asof_join_ignores_quotes_that_arrived_later(spark, either_size):
     dice = Random(0)
 
-    def deliveries(n, longest_delay):
-        moments = [60 * dice.randrange(180) for _ in range(n)]
-        return [(n, time, time + 60 * dice.randrange(longest_delay)) for n, time in enumerate(moments)]
+    def deliveries(n_rows, longest_delay):
+        moments = enumerate([MINUTE * dice.randrange(180) for _ in range(n_rows)])
+        return [(n, time, time + MINUTE * dice.randrange(longest_delay)) for n, time in moments]
 
     def table(columns, rows):
         schema = f"{columns} TIMESTAMP, received_at TIMESTAMP"

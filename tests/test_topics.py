@@ -8,7 +8,7 @@ from cambista import schemas
 from cambista.plans.valuation.stages import encoded_donations, message_texts
 from cambista.sources.sinks import AVAILABLE_NOW, read_batches
 from cambista.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
-from cambista.streaming.conversion.stages import printed_quote_texts
+from cambista.streaming.conversion.stages import printed_donation_texts
 from cambista.streaming.topics.follow import start_following, tail_donation_topic
 from cambista.streaming.topics.publish import publish_donations, publish_quotes
 from tests.builders import ORIGIN_EPOCH, at, donation_json, frame, send
@@ -29,7 +29,7 @@ def test_a_kafka_address_gives_the_connector_options():
 
 
 def test_any_other_address_is_a_folder():
-    assert open_topic("hdfs:///topics/gifts?batch_limit=2") == FolderTopic("hdfs:///topics/gifts", 2)
+    assert open_topic("hdfs:///gifts?batch_limit=2") == FolderTopic("hdfs:///gifts", 2)
 
 
 @pytest.mark.parametrize("address", ["kafka://one:9092", "kafka:///gifts", "/gifts?colour=red"])
@@ -91,8 +91,8 @@ def test_message_texts_cover_both_topics(spark, awkward_dir):
 
 
 def test_every_message_passes_through_the_console(spark, awkward_dir):
-    expected = [row[1:] for row in stored_texts(awkward_dir, schemas.QUOTE_TOPIC)]
-    assert_rows(rows_of(printed_quote_texts(spark, awkward_dir)), expected)
+    expected = [row[1:] for row in stored_texts(awkward_dir, schemas.DONATION_TOPIC)]
+    assert_rows(rows_of(printed_donation_texts(spark, awkward_dir)), expected)
 
 
 def test_joining_halfway_shows_the_later_half(spark, awkward_dir):
@@ -129,15 +129,15 @@ def json_object(text):
     return value if isinstance(value, dict) else None
 
 
-def number_at(value, *path):
-    for name in path:
+def number_at(value, path):
+    for name in path.split("."):
         value = value.get(name) if isinstance(value, dict) else None
     return value if isinstance(value, float) else None
 
 
 def test_published_quotes_hold_the_prices_of_answered_polls(spark, awkward_dir):
     expected = [
-        (time, name, number_at(body, "blue", "ask"), number_at(body, "mep", "al30", "24hs", "price"))
+        (time, name, number_at(body, "blue.ask"), number_at(body, "mep.al30.24hs.price"))
         for _, name, time, status, text in rows_of(stored_table(awkward_dir, "rate_responses"))
         if status and not 400 <= status <= 599 and (body := json_object(text)) is not None
     ]
