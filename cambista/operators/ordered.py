@@ -24,8 +24,6 @@ SLICE = "_slice"
 # These two bound the sample, the list of cuts and the table of summaries, whatever the input.
 MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 50
-# Slices reach tasks by their hash, which spreads many small ones more evenly than a few large.
-_SLICES_PER_TASK = 8
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -143,10 +141,13 @@ class Ordering:
 
     Creating one counts and samples `rows`. Any cuts give the same results, so `rows` may be a
     cheaper table than the one that is scanned, such as the same rows before deduplication. Rows
-    that tie in `order` stay together: end it with a unique column if many may tie.
+    that tie in `order` stay together: end it with a unique column if many may tie. Slices reach
+    tasks by their hash, so several `slices_per_task` even out the load.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices_per_task: int = 8
+    ):
         self.keys = list(keys)
         self.order = list(order)
         self.n_rows = rows.count()
@@ -156,7 +157,7 @@ class Ordering:
         )
         positions = rows.select(self._position.alias("position")).select("position.*")
         self._cut_type = positions.schema.toNullable()
-        self._cuts = self._choose_cuts(positions)
+        self._cuts = self._choose_cuts(positions, slices_per_task)
 
     @property
     def is_sliced(self) -> bool:
@@ -224,11 +225,11 @@ class Ordering:
         )
         return summaries.select(*self.keys, SLICE, F.struct(*parts).alias("_outside"))
 
-    def _choose_cuts(self, positions: DataFrame) -> list[Row]:
+    def _choose_cuts(self, positions: DataFrame, slices_per_task: int) -> list[Row]:
         """Sorted positions that part into slices each group that would fill a task by itself."""
         spark = positions.sparkSession
         n_tasks = settings.shuffle_partitions(spark)
-        n_slices = min(_SLICES_PER_TASK * n_tasks, MAX_SLICES)
+        n_slices = min(slices_per_task * n_tasks, MAX_SLICES)
         slice_rows = max(settings.min_slice_rows(spark), math.ceil(self.n_rows / n_slices))
         oversized = max(2 * slice_rows, self.n_rows / n_tasks)
         if self.n_rows < oversized:

@@ -48,7 +48,10 @@ def trailing_median(
     """
     piece = [key, "_bucket"]
     sampled = rows if sample_from is None else sample_from
-    ordering = Ordering(_in_both_buckets(sampled, time, width), piece, ["_offset"])
+    # Every slice ranks a core of its own, so there should be no more of them than needed.
+    ordering = Ordering(
+        _in_both_buckets(sampled, time, width), piece, ["_offset"], slices_per_task=2
+    )
     moving = ordering.with_slices(_in_both_buckets(rows, time, width))
     members = moving.withColumn("_n_omitted", F.lit(0).cast("long"))
     if ordering.is_sliced:

@@ -1,9 +1,10 @@
 """Tiers of gift size: a mixture of normal distributions over the logarithm of the amount."""
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cambista.functions.money import is_usable
@@ -37,31 +38,43 @@ def fit_tiers(donations: DataFrame, iterations: int = ITERATIONS) -> list[Tier]:
     with cached(sizes):
         if sizes.isEmpty():
             return []
+        shared_sums = _expectation(len(tiers))
         for _ in range(iterations):
-            tiers = _improve(sizes, tiers)
+            sums = shared_sums(_with_tiers(sizes, tiers))
+            total = sum(mass for mass, _, _ in sums)
+            tiers = [_refit(tier, *tier_sums, total) for tier, tier_sums in zip(tiers, sums)]
     return tiers
 
 
-def _improve(sizes: DataFrame, tiers: list[Tier]) -> list[Tier]:
-    names = [f"tier_{number}" for number in range(len(tiers))]
-    offsets = [F.col("x") - tier.mean for tier in tiers]
-    log_densities = {
-        name: _log_height(tier) - offset * offset / (2 * tier.variance)
-        for name, tier, offset in zip(names, tiers, offsets)
-    }
-    # Densities are taken relative to the greatest, so that far-off amounts don't underflow to 0/0.
-    shared = (
-        sizes.withColumns(log_densities)
-        .withColumns({name: F.exp(F.col(name) - F.greatest(*names)) for name in names})
-        .withColumns({name: F.col("n") * F.col(name) / sum(map(F.col, names)) for name in names})
+def _with_tiers(sizes: DataFrame, tiers: list[Tier]) -> DataFrame:
+    # Plain literals would be written into Spark's generated code, and every iteration would have
+    # to compile its own. The fields of a generated row are data.
+    parameters = F.struct(
+        F.lit([_log_height(tier) for tier in tiers]).alias("log_heights"),
+        F.lit([tier.mean for tier in tiers]).alias("means"),
+        F.lit([tier.variance for tier in tiers]).alias("variances"),
     )
-    moments = (
-        F.array(F.sum(name), F.sum(F.col(name) * offset), F.sum(F.col(name) * offset * offset))
-        for name, offset in zip(names, offsets)
-    )
-    sums = shared.agg(*moments).collect()[0]
-    total = sum(mass for mass, _, _ in sums)
-    return [_refit(tier, *tier_sums, total) for tier, tier_sums in zip(tiers, sums)]
+    return sizes.select("*", F.inline(F.array(parameters)))
+
+
+def _expectation(n_tiers: int) -> Callable[[DataFrame], Row]:
+    """The step that shares each amount among the tiers, and gives each tier's sums of shares."""
+    names = [f"tier_{number}" for number in range(n_tiers)]
+    log_densities, densities, shares, moments = {}, {}, {}, []
+    for number, name in enumerate(names):
+        own, offset = F.col(name), F.col("x") - F.col("means")[number]
+        height, variance = F.col("log_heights")[number], F.col("variances")[number]
+        log_densities[name] = height - offset * offset / (2 * variance)
+        # Relative to the greatest, the densities of far-off amounts don't underflow to 0/0.
+        densities[name] = F.exp(own - F.greatest(*names))
+        shares[name] = F.col("n") * own / sum(map(F.col, names))
+        moments.append(F.array(F.sum(own), F.sum(own * offset), F.sum(own * offset * offset)))
+
+    def step(sizes: DataFrame) -> Row:
+        shared = sizes.withColumns(log_densities).withColumns(densities).withColumns(shares)
+        return shared.agg(*moments).collect()[0]
+
+    return step
 
 
 def _log_height(tier: Tier) -> float:

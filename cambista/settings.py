@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.cambista.broadcastBytes"
+FILES_PER_BATCH = "spark.cambista.filesPerBatch"
 MIN_SLICE_ROWS = "spark.cambista.minSliceRows"
 STREAM_SALTS = "spark.cambista.streamSalts"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -16,6 +17,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def files_per_batch(spark: SparkSession) -> int | None:
+    """The most files of a landing folder that one micro-batch reads; None for all that are new."""
+    return int(spark.conf.get(FILES_PER_BATCH, "0")) or None
+
+
 def min_slice_rows(spark: SparkSession) -> int:
     """The number of rows below which a group is not worth splitting over several tasks."""
     return int(spark.conf.get(MIN_SLICE_ROWS, "20000"))

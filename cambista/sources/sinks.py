@@ -68,11 +68,12 @@ def table_sink(
     stay where they are. Any other kind of table is refused, because dropping it would lose data.
     """
     spark = stream.sparkSession
-    location = Location(spark, path).uri()
-    if spark.catalog.tableExists(name) and _external_location(spark, name) != location:
+    folder = Location(spark, path)
+    if spark.catalog.tableExists(name) and _external_location(spark, name) != folder.uri():
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    folder.make_folder()
     with _writer(stream, checkpoint, trigger) as writer:
-        return writer.format("parquet").option("path", location).toTable(name)
+        return writer.format("parquet").option("path", folder.uri()).toTable(name)
 
 
 def _external_location(spark: SparkSession, name: str) -> str:

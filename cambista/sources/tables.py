@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cambista import schemas
+from cambista import schemas, settings
 from cambista.sources.files import Location, OwnFolder
 
 
@@ -36,6 +36,11 @@ def parquet_stream(
     return reader.parquet(path)
 
 
+def landed_rows(spark: SparkSession, source: str, schema: str) -> DataFrame:
+    """Stream a landing folder, working off any backlog in batches of the configured size."""
+    return parquet_stream(spark, source, schema, settings.files_per_batch(spark))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables of a data folder."""
     return parquet_scan(spark, table_path(data_dir, name), schemas.TABLES[name])

@@ -8,7 +8,7 @@ from cambista import schemas
 from cambista.functions.times import bucket_index, interval, micros, micros_between, utc_date
 from cambista.operators.conversion import as_decoded, usable_donations
 from cambista.sources.sinks import batch_sink
-from cambista.sources.tables import parquet_stream, table_path
+from cambista.sources.tables import landed_rows, table_path
 from cambista.sources.versioned import VersionedTable
 from cambista.sources.workspace import cached
 from cambista.streaming.backlog import run_backlog
@@ -47,7 +47,7 @@ def start_bursts(
             absorbed = spans.where(F.col("ended_on").isNotNull())
             table.upsert(runs.drop("run"), ["campaign_id", "started_at"], batch_id, absorbed)
 
-    deliveries = as_decoded(parquet_stream(spark, source, schemas.DONATION_HISTORY))
+    deliveries = as_decoded(landed_rows(spark, source, schemas.DONATION_HISTORY))
     donations = usable_donations(deliveries).where(F.col("campaign_id").isNotNull())
     return batch_sink(donations, extend, checkpoint, trigger, [output])
 

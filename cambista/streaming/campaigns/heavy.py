@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cambista import schemas
 from cambista.sources.sinks import batch_sink
-from cambista.sources.tables import parquet_stream, table_path
+from cambista.sources.tables import landed_rows, table_path
 from cambista.sources.versioned import VersionedTable
 from cambista.sources.workspace import cached
 from cambista.streaming.backlog import run_backlog
@@ -48,7 +48,7 @@ def start_heavy_campaigns(
             )
             table.replace(summary, batch_id)
 
-    named = parquet_stream(spark, source, schemas.DONATION_HISTORY).select("campaign_id").dropna()
+    named = landed_rows(spark, source, schemas.DONATION_HISTORY).select("campaign_id").dropna()
     return batch_sink(named, merge, checkpoint, trigger, [output])
 
 

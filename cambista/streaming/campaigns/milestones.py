@@ -10,7 +10,7 @@ from cambista.operators.conversion import as_decoded, value_donations
 from cambista.operators.lookup import lookup_join
 from cambista.operators.ordered import Ordering, running_sum
 from cambista.sources.sinks import append_batch, batch_sink, read_batches
-from cambista.sources.tables import parquet_scan, parquet_stream, table_path
+from cambista.sources.tables import landed_rows, parquet_scan, table_path
 from cambista.sources.versioned import VersionedTable
 from cambista.sources.workspace import cached
 from cambista.streaming.backlog import run_backlog
@@ -56,7 +56,7 @@ def start_milestones(
             gains = progress.select("campaign_id", "raised_usd", announced)
             standings.accumulate(gains, {"raised_usd": F.sum, "announced": F.max}, batch_id)
 
-    deliveries = parquet_stream(spark, source, schemas.DONATION_HISTORY)
+    deliveries = landed_rows(spark, source, schemas.DONATION_HISTORY)
     return batch_sink(deliveries, advance, checkpoint, trigger, [output])
 
 

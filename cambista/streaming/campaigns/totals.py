@@ -15,7 +15,7 @@ from cambista.functions.times import time_bucket, utc_date
 from cambista.operators.conversion import as_decoded, usable_donations, value_donations
 from cambista.operators.messages import decode_donations
 from cambista.sources.sinks import batch_sink
-from cambista.sources.tables import parquet_scan, parquet_stream, table_path
+from cambista.sources.tables import landed_rows, parquet_scan, table_path
 from cambista.sources.topics import Topic, stored_topics
 from cambista.sources.versioned import VersionedTable
 from cambista.streaming.backlog import run_backlog
@@ -105,7 +105,7 @@ def start_hourly_totals(
         merge = dict.fromkeys(partials.drop("campaign_id", "hour_start").columns, F.sum)
         table.accumulate(partials.withColumn("event_date", utc_date("hour_start")), merge, batch_id)
 
-    deliveries = parquet_stream(spark, source, schemas.DONATION_HISTORY)
+    deliveries = landed_rows(spark, source, schemas.DONATION_HISTORY)
     return batch_sink(deliveries, add, checkpoint, trigger, [output])
 
 

@@ -15,7 +15,7 @@ from cambista.functions.times import micros, utc_week
 from cambista.operators.market import sound_deliveries
 from cambista.operators.ordered import Ordering, following, running_max
 from cambista.sources.sinks import append_batch, batch_sink, read_batches
-from cambista.sources.tables import parquet_stream, table_path
+from cambista.sources.tables import landed_rows, table_path
 from cambista.sources.versioned import VersionedTable
 from cambista.sources.workspace import cached
 from cambista.streaming.backlog import run_backlog
@@ -61,7 +61,7 @@ def start_jump_alerts(
         leading = F.max_by(F.struct(batch.columns), lead).alias("leading")
         leaders.replace(quotes.groupBy("provider").agg(leading).select("leading.*"), batch_id)
 
-    deliveries = sound_deliveries(parquet_stream(spark, source, schemas.MARKET_QUOTES))
+    deliveries = sound_deliveries(landed_rows(spark, source, schemas.MARKET_QUOTES))
     return batch_sink(deliveries.drop("mep"), advance, checkpoint, trigger, [output])
 
 
@@ -102,7 +102,7 @@ def start_silence_alerts(
         latest = signs.groupBy("provider").agg(F.max("last_heard").alias("last_heard"))
         last_signs.replace(latest, batch_id)
 
-    deliveries = parquet_stream(spark, source, schemas.MARKET_QUOTES)
+    deliveries = landed_rows(spark, source, schemas.MARKET_QUOTES)
     return batch_sink(deliveries, advance, checkpoint, trigger, [output])
 
 

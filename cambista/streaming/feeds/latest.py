@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cambista import schemas
 from cambista.functions.money import is_usable
 from cambista.sources.sinks import batch_sink
-from cambista.sources.tables import parquet_stream, table_path
+from cambista.sources.tables import landed_rows, table_path
 from cambista.sources.versioned import VersionedTable
 from cambista.streaming.backlog import run_backlog
 
@@ -42,7 +42,7 @@ def start_latest_rates(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.accumulate(latest_quotes(batch), {"blue": F.max, "mep": F.max}, batch_id)
 
-    deliveries = parquet_stream(spark, source, schemas.MARKET_QUOTES)
+    deliveries = landed_rows(spark, source, schemas.MARKET_QUOTES)
     return batch_sink(deliveries, upsert, checkpoint, trigger, [output])
 
 

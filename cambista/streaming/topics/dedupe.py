@@ -8,7 +8,7 @@ from cambista import schemas
 from cambista.functions.columns import has_text
 from cambista.sources.sinks import append_batch, batch_sink, read_batches
 from cambista.sources.state import state_store_for
-from cambista.sources.tables import parquet_stream, table_path
+from cambista.sources.tables import landed_rows, table_path
 from cambista.streaming.backlog import run_backlog
 
 
@@ -22,7 +22,7 @@ def start_dedupe(
     is an aggregation: it keeps the copy that arrived first, and folds copies before the shuffle.
     """
     content = ["campaign_id", "amount_ars", "donor_type", "event_time"]
-    deliveries = parquet_stream(spark, source, schemas.DONATION_HISTORY).select(
+    deliveries = landed_rows(spark, source, schemas.DONATION_HISTORY).select(
         "record_id", "donation_id", *content, "received_at"
     )
     # In a stream, the current time is that of the micro-batch, and a repeated batch keeps its time.

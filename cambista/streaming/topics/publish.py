@@ -13,7 +13,7 @@ from cambista.operators.messages import (
     payload_text,
 )
 from cambista.sources.sinks import topic_sink
-from cambista.sources.tables import parquet_scan, parquet_stream, table_path
+from cambista.sources.tables import landed_rows, parquet_scan, table_path
 from cambista.sources.topics import FolderTopic, Topic
 from cambista.sources.workspace import work_folder
 
@@ -56,7 +56,7 @@ def _publish(
     checkpoint: str | None,
     trigger: str | None,
 ) -> StreamingQuery | None:
-    read = parquet_stream if checkpoint else parquet_scan
+    read = landed_rows if checkpoint else parquet_scan
     messages = encode_messages(_PAYLOADS[table](read(spark, source, schemas.TABLES[table])))
     if checkpoint:
         return topic_sink(messages, topic, checkpoint, trigger)

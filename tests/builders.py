@@ -1,6 +1,7 @@
 """Building small tables, messages and landing folders. All content is made up for the tests."""
 
 import json
+import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -52,9 +53,11 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
 def land(folder: Path, table: pa.Table) -> None:
     """Add one more file to a folder that a stream reads."""
     folder.mkdir(exist_ok=True)
-    draft = folder / ".draft"
+    draft, number = folder / ".draft", len(list(folder.iterdir()))
     pq.write_table(table, draft)
-    draft.rename(folder / f"{len(list(folder.iterdir())):04}.parquet")
+    # Streams take files by modification time, which would tie for files written in quick turn.
+    os.utime(draft, (ORIGIN_EPOCH + number, ORIGIN_EPOCH + number))
+    draft.rename(folder / f"{number:04}.parquet")
 
 
 def gift(

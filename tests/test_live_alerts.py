@@ -5,12 +5,13 @@ from random import Random
 
 import pytest
 
-from cambista import schemas
+from cambista import schemas, settings
 from cambista.sources.sinks import AVAILABLE_NOW
+from cambista.sources.tables import parquet_scan
 from cambista.sources.versioned import VersionedTable
 from cambista.streaming.campaigns.bursts import read_bursts, start_bursts
 from cambista.streaming.campaigns.heavy import COUNTERS, read_heavy_campaigns, start_heavy_campaigns
-from cambista.streaming.feeds.alerts import start_silence_alerts
+from cambista.streaming.feeds.alerts import start_jump_alerts, start_silence_alerts
 from tests.builders import arrow_table, at, gift, land
 from tests.comparison import rows_of
 
@@ -37,6 +38,17 @@ def test_a_silence_alert_opens_on_others_traffic_and_closes_on_return(spark, del
     assert alerts_after(("quiet", 900, 1.0)) == [("quiet", at(0), at(900))]
 
 
+def test_a_backlog_is_worked_off_in_batches_that_know_the_last_rate(spark, tmp_path, deliver):
+    def quoted(seconds, blue):
+        return [(seconds, at(seconds), "desk", {"blue": blue}, at(99))]
+
+    for seconds, blue in ((10, 100.0), (5, 500.0)):
+        land(tmp_path / "source", arrow_table(schemas.MARKET_QUOTES, quoted(seconds, blue)))
+    with settings.session_defaults(spark, {settings.FILES_PER_BATCH: "1"}):
+        output = deliver(start_jump_alerts, schemas.MARKET_QUOTES, quoted(20, 102.0))
+    assert rows_of(parquet_scan(spark, output), "batch", "previous_blue") == [(2, 100.0)]
+
+
 def test_a_late_donation_joins_two_bursts_across_midnight(spark, deliver):
     def bursts_after(*seconds):
         output = deliver(start_bursts, schemas.DONATION_HISTORY, [gift(0, s) for s in seconds])

@@ -9,6 +9,7 @@ from contextlib import nullcontext
 import pytest
 
 from cambista.catalog import all_queries, plain_sql
+from cambista.settings import SHUFFLE_PARTITIONS
 from tests.ahead import run_ahead
 from tests.builders import AS_IF_HUGE
 from tests.comparison import assert_same, plan_text, run_sql
@@ -17,6 +18,12 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if plain_sql(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 
+SETTINGS = {
+    "sample": {SHUFFLE_PARTITIONS: "3"},
+    "awkward": AS_IF_HUGE,
+    "empty": {SHUFFLE_PARTITIONS: "1"},
+}
+
 # These register their table under a fixed name, and so must take turns.
 REGISTERING = {
     "convert_donations_live_broker",
@@ -24,6 +31,8 @@ REGISTERING = {
     "inspect_converted_table",
     "registered_output",
 }
+# These return a table that a replay has stored, so the plan of their result is a bare scan.
+REPLAYS = {"convert_with_late_messages", "recovered_late_rows"}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -44,7 +53,7 @@ def results(request, spark, folders):
     def run(case):
         name, kind = case
         session = spark.newSession()
-        for setting in AS_IF_HUGE.items() if kind == "awkward" else ():
+        for setting in SETTINGS[kind].items():
             session.conf.set(*setting)
         with catalog if name in REGISTERING else nullcontext():
             result = QUERIES[name](session, folders[kind])
@@ -67,7 +76,7 @@ def test_query_without_sql_gives_no_rows_for_none(case, results):
     assert rows.num_rows == 0
 
 
-@on(list(QUERIES), "awkward")
+@on([name for name in QUERIES if name not in REPLAYS], "awkward")
 def test_plan_neither_pairs_all_rows_nor_calls_python_per_row(case, results):
     _, plan = results[case].result()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]

@@ -21,6 +21,14 @@ from tests.builders import DAY, HOUR, NAN, at, donation_json, quote_json, send,
 from tests.comparison import assert_rows, rows_of, run_sql
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session with few partitions, since each commits its own state files in every batch."""
+    session = spark.newSession()
+    session.conf.set(settings.SHUFFLE_PARTITIONS, "2")
+    return session
+
+
 class Job:
     """A conversion job on two fresh topics, which is restarted for every delivery."""
 
