@@ -198,7 +198,7 @@ class Ordering:
         # One text, which Spark folds into a constant, keeps the plan small with thousands of cuts.
         listed = F.lit(f"[{','.join(cut.json for cut in self._cuts)}]")
         cuts = F.sort_array(F.from_json(listed, ArrayType(self._cut_type)))
-        rows = rows.withColumn("_position", self._position)
+        rows = rows.withColumn("_position", self._position.cast(self._cut_type))
         # A binary search for the number of cuts at or before the row, one bit at a time.
         for bit in reversed(range(len(self._cuts).bit_length())):
             probe = F.col(SLICE) + (1 << bit)

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cambista import settings
-from cambista.functions.times import Duration, bucket_index, micros
+from cambista.functions.times import Duration, micros
 from cambista.operators.lookup import join_on
 from cambista.operators.ordered import SLICE, Ordering
 from cambista.operators.quantiles import GROUP_SIZE, RANK, ranked
-from cambista.operators.temporal import own_and_next_bucket
+from cambista.operators.temporal import BUCKET, ENTERS, OFFSET, in_both_buckets
 from cambista.sources.workspace import materialize
 
 # Pieces are bundled to about this many rows, because each call into Python has a fixed cost.
@@ -46,13 +46,11 @@ def trailing_median(
     None of the three columns may be null, and a key has at most one row per instant.
     `sample_from` is a cheaper table with about the same rows, in which to look for large pieces.
     """
-    piece = [key, "_bucket"]
+    piece = [key, BUCKET]
     sampled = rows if sample_from is None else sample_from
     # Every slice ranks a core of its own, so there should be no more of them than needed.
-    ordering = Ordering(
-        _in_both_buckets(sampled, time, width), piece, ["_offset"], slices_per_task=2
-    )
-    moving = ordering.with_slices(_in_both_buckets(rows, time, width))
+    ordering = Ordering(in_both_buckets(sampled, time, width), piece, [OFFSET], slices_per_task=2)
+    moving = ordering.with_slices(in_both_buckets(rows, time, width))
     members = moving.withColumn("_n_omitted", F.lit(0).cast("long"))
     if ordering.is_sliced:
         cores = _core_middles(moving.where(ordering.in_sliced_group()), piece, value, width)
@@ -64,16 +62,6 @@ def trailing_median(
     return members.groupBy(F.pmod(F.xxhash64(*piece, SLICE), n_bundles)).applyInArrow(slide, schema)
 
 
-def _in_both_buckets(rows: DataFrame, time: str, width: Duration) -> DataFrame:
-    """Each row twice: it enters at its offset in its own bucket, and leaves there in the next."""
-    return rows.withColumn("_bucket", own_and_next_bucket(time, width)).withColumns(
-        {
-            "_enters": F.col("_bucket") == bucket_index(time, width),
-            "_offset": F.pmod(F.unix_micros(time), F.lit(micros(width))),
-        }
-    )
-
-
 def _core_middles(moving: DataFrame, piece: list[str], value: str, width: Duration) -> DataFrame:
     """For each slice of an oversized piece, the core values that can be a median in it."""
     # One row per slice, of which an Ordering has a bounded number.
@@ -81,9 +69,9 @@ def _core_middles(moving: DataFrame, piece: list[str], value: str, width: Durati
         moving.groupBy(*piece, F.col(SLICE).alias("_target")).agg(F.count("*").alias("_n_moving"))
     )
     target = F.col("_target")
-    stays = F.when(F.col("_enters"), F.col(SLICE) < target).otherwise(F.col(SLICE) > target)
+    stays = F.when(F.col(ENTERS), F.col(SLICE) < target).otherwise(F.col(SLICE) > target)
     cores = join_on(moving, F.broadcast(slices), piece, condition=stays).select(
-        *piece, "_target", "_n_moving", "_enters", "_offset", value
+        *piece, "_target", "_n_moving", ENTERS, OFFSET, value
     )
     n_trimmed = F.greatest(F.floor((F.col(GROUP_SIZE) - F.col("_n_moving")) / 2) - 1, F.lit(0))
     return (
@@ -93,8 +81,8 @@ def _core_middles(moving: DataFrame, piece: list[str], value: str, width: Durati
             *piece,
             target.alias(SLICE),
             value,
-            F.lit(False).alias("_enters"),
-            F.lit(micros(width) - 1).alias("_offset"),
+            F.lit(False).alias(ENTERS),
+            F.lit(micros(width) - 1).alias(OFFSET),
             (2 * n_trimmed).alias("_n_omitted"),
         )
     )
@@ -106,14 +94,14 @@ def _slider(
     """The function for one bundle. It is self-contained, so executors needn't have this package."""
 
     def slide(bundle: pa.Table) -> pa.Table:
-        bundle = bundle.sort_by([(name, "ascending") for name in (*piece, "_enters", "_offset")])
+        bundle = bundle.sort_by([(name, "ascending") for name in (*piece, ENTERS, OFFSET)])
         starts_piece = np.arange(len(bundle)) == 0
         for name in piece:
             starts_piece[1:] |= pc.not_equal(bundle[name][1:], bundle[name][:-1]).to_numpy()
         number = starts_piece.cumsum() - 1
-        enters = bundle["_enters"].to_numpy()
+        enters = bundle[ENTERS].to_numpy()
         # The pieces lie on one clock, far enough apart that no window reaches into another.
-        clock = (number * 4 + enters) * width + bundle["_offset"].to_numpy()
+        clock = (number * 4 + enters) * width + bundle[OFFSET].to_numpy()
         series = pd.Series(bundle[value].to_numpy(), pd.to_timedelta(clock, "ns"))
         window = series.rolling(pd.Timedelta(width, "ns"), min_periods=0, closed="left")
         n_omitted = np.maximum.reduceat(bundle["_n_omitted"].to_numpy(), starts_piece.nonzero()[0])

@@ -23,7 +23,7 @@ from cambista.operators.periods import (
 # How old a quote may be and still value a donation.
 MAX_QUOTE_AGE = "1 hour"
 
-BUCKET = "_bucket"
+BUCKET, OFFSET, ENTERS = "_bucket", "_offset", "_enters"
 
 
 def own_and_next_bucket(time: str, width: Duration) -> Column:
@@ -32,6 +32,19 @@ def own_and_next_bucket(time: str, width: Duration) -> Column:
     return F.explode(F.array(own, own + 1))
 
 
+def in_both_buckets(rows: DataFrame, time: str, width: Duration) -> DataFrame:
+    """Each row twice, for a window of this width that slides through each `BUCKET`.
+
+    The row `ENTERS` the window at its `OFFSET` in its own bucket, and leaves there in the next.
+    """
+    return rows.withColumn(BUCKET, own_and_next_bucket(time, width)).withColumns(
+        {
+            ENTERS: F.col(BUCKET) == bucket_index(time, width),
+            OFFSET: F.pmod(F.unix_micros(time), F.lit(micros(width))),
+        }
+    )
+
+
 def with_buckets(
     facts: DataFrame, quotes: DataFrame, width: Duration, reach_next: bool
 ) -> tuple[DataFrame, DataFrame]:

@@ -3,35 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cambista.functions.columns import sum_or_zero
 from cambista.functions.money import is_usable
 from cambista.functions.times import floor_div, micros, micros_between, utc_date, utc_week
 from cambista.operators.conversion import value_donations
-from cambista.operators.lookup import lookup_join
-from cambista.operators.ordered import Ordering, running_sum
+from cambista.operators.lookup import fits_broadcast, lookup_join
+from cambista.operators.ordered import Ordering, running_max, running_sum
 from cambista.plans.inputs import archives, campaign_register, valued_archive
+from cambista.sources.workspace import materialize
 
 
 def goal_progress(donations: DataFrame, quotes: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Every registered campaign's totals, its share of its goal, and when it reached that."""
+    """Every registered campaign's totals, its share of its goal, and when it reached that.
+
+    A campaign's row has no time and so sorts in front of its donations, which saves joining them.
+    """
     target = F.when(is_usable("goal_usd"), F.col("goal_usd"))
-    goals = campaigns.select("campaign_id", "goal_usd")
+    goals = campaigns.select("campaign_id", "goal_usd", F.lit(True).alias("is_registered"))
     summed = Ordering(donations, ["campaign_id"], ["timestamp", "record_id"]).scan(
-        lookup_join(value_donations(donations, quotes), goals, ["campaign_id"]),
+        value_donations(donations, quotes).unionByName(goals, allowMissingColumns=True),
         raised_usd=running_sum("amount_usd"),
+        target_usd=running_max(target),
     )
+    is_reached = F.col("raised_usd") >= F.col("target_usd")
     totals = summed.groupBy("campaign_id").agg(
-        F.count("*").alias("n_donations"),
-        F.sum("amount_ars").alias("total_ars"),
-        F.sum("amount_usd").alias("total_usd"),
-        F.min(F.when(F.col("raised_usd") >= target, F.col("timestamp"))).alias("reached_at"),
-    )
-    sums = ["n_donations", "total_ars", "total_usd"]
-    goal_share = (F.col("total_usd") / target).alias("goal_share")
-    return (
-        goals.join(totals, "campaign_id", "left")
-        .fillna(0, sums)
-        .select(*goals.columns, *sums, goal_share, "reached_at")
+        F.max("goal_usd").alias("goal_usd"),
+        F.count("amount_usd").alias("n_donations"),
+        sum_or_zero("amount_ars").alias("total_ars"),
+        sum_or_zero("amount_usd").alias("total_usd"),
+        (sum_or_zero("amount_usd") / F.max("target_usd")).alias("goal_share"),
+        F.min(F.when(is_reached, F.col("timestamp"))).alias("reached_at"),
+        F.bool_or("is_registered").alias("is_registered"),
     )
+    return totals.where("is_registered").drop("is_registered")
 
 
 def campaign_goal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +104,18 @@ def giving_cube(valued: DataFrame, campaigns: DataFrame) -> DataFrame:
     of the finest groups, so it is they and not the donations that are copied eight times.
     """
     dimensions = ["cause", "donor_type", "week_start"]
-    finest = (
-        lookup_join(valued, campaigns.select("campaign_id", "cause"), ["campaign_id"], "left")
-        .withColumn("week_start", utc_week("timestamp"))
-        .groupBy(*dimensions)
-        .agg(F.count("*").alias("n"), F.sum("amount_usd").alias("usd"))
+    sums = F.sum("n").alias("n"), F.sum("usd").alias("usd")
+    gifts = valued.withColumns(
+        {"week_start": utc_week("timestamp"), "n": F.lit(1), "usd": F.col("amount_usd")}
     )
+    causes = campaigns.select("campaign_id", "cause")
+    fits = fits_broadcast(causes)
+    if not fits:
+        # The join will shuffle its input, so let that be totals and not donations.
+        gifts = gifts.groupBy("campaign_id", "donor_type", "week_start").agg(*sums)
+        gifts = materialize(gifts)
+    with_causes = lookup_join(gifts, causes, ["campaign_id"], "left", fits=fits)
+    finest = with_causes.groupBy(*dimensions).agg(*sums)
     return finest.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("n").alias("n_donations"),

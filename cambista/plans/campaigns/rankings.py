@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cambista.functions.times import micros, micros_between
+from cambista.functions.times import micros
 from cambista.operators.lookup import join_on, lookup_join
-from cambista.operators.ordered import Ordering, running_sum
+from cambista.operators.ordered import Ordering, remaining_sum, running_sum
 from cambista.operators.quantiles import GROUP_SIZE, RANK, interpolated_percentile, ranked
+from cambista.operators.temporal import BUCKET, ENTERS, OFFSET, in_both_buckets
 from cambista.plans.campaigns.progress import daily_totals
 from cambista.plans.inputs import valued_archive
 from cambista.sources.workspace import materialize
@@ -103,30 +104,35 @@ def gift_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_window(valued: DataFrame, length: str = "24 hours") -> DataFrame:
     """Per campaign, the earliest of the windows that end at a donation and hold the most.
 
-    Each donation enters a running count at its time and leaves it `length` later, so the work
+    With time cut into buckets of that `length`, a window holds its own bucket's donations so far
+    and those of the bucket before that have yet to leave. Both are running totals, so the work
     doesn't grow with the size of the windows.
     """
-    at = F.unix_micros("timestamp")
-    enter_and_leave = F.array(
-        F.struct(at.alias("at"), F.lit(1).alias("change")),
-        F.struct((at + micros(length)).alias("at"), F.lit(-1).alias("change")),
+    gifts = valued.select("campaign_id", "record_id", "timestamp", "amount_usd")
+    moves = in_both_buckets(gifts, "timestamp", length)
+    enters, usd = F.col(ENTERS), F.col("amount_usd")
+    counted = Ordering(moves, ["campaign_id", BUCKET], [OFFSET, ENTERS, "record_id"]).scan(
+        moves,
+        n_own=running_sum(enters.cast("int")),
+        own_usd=running_sum(F.when(enters, usd)),
+        n_earlier=remaining_sum((~enters).cast("int")),
+        earlier_usd=remaining_sum(F.when(~enters, usd)),
     )
-    changes = valued.select("campaign_id", "record_id", F.inline(enter_and_leave))
-    counted = Ordering(changes, ["campaign_id"], ["at", "change", "record_id"]).scan(
-        changes, n_inside=running_sum("change")
+    window = F.struct(
+        (-F.col("n_own") - F.col("n_earlier")).alias("fewness"),
+        F.timestamp_micros(F.col(BUCKET) * micros(length) + F.col(OFFSET)).alias("end"),
+        (F.col("own_usd") + F.col("earlier_usd")).alias("usd"),
     )
-    peaks = counted.groupBy("campaign_id").agg(
-        F.timestamp_micros(F.max_by("at", F.struct("n_inside", -F.col("at")))).alias("window_end")
-    )
-    inside = micros_between("timestamp", "window_end").between(0, micros(length) - 1)
-    window_usd = F.sum(F.when(inside, F.col("amount_usd")))
     return (
-        lookup_join(valued, materialize(peaks), ["campaign_id"])
-        .groupBy("campaign_id", "window_end")
-        .agg(
-            F.count_if(inside).alias("n_donations"),
-            window_usd.alias("window_usd"),
-            (window_usd / F.sum("amount_usd")).alias("campaign_share"),
+        counted.where(enters)
+        .groupBy("campaign_id")
+        .agg(F.min(window).alias("peak"), F.sum(usd).alias("total_usd"))
+        .select(
+            "campaign_id",
+            F.col("peak.end").alias("window_end"),
+            (-F.col("peak.fewness")).alias("n_donations"),
+            F.col("peak.usd").alias("window_usd"),
+            F.try_divide("peak.usd", "total_usd").alias("campaign_share"),
         )
     )
 

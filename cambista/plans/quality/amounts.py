@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cambista.functions.money import is_usable
 from cambista.functions.times import bucket_index
-from cambista.operators.lookup import lookup_join
+from cambista.operators.lookup import fits_broadcast, lookup_join
 from cambista.operators.ordered import Ordering, running_sum
 from cambista.operators.quantiles import GROUP_SIZE, medians
 from cambista.plans.inputs import archived_donations
@@ -26,13 +26,17 @@ def outlying_gifts(donations: DataFrame) -> DataFrame:
     gifts = donations.where(is_usable("amount_ars")).select(
         "record_id", *peers, "amount_ars", F.ln("amount_ars").alias("size")
     )
-    centres = (
+    centres = materialize(
         medians(gifts, peers, "size")
         .where(F.col(GROUP_SIZE) >= LEAST_PEERS)
         .select(*peers, F.col("median").alias("centre"))
     )
     offset = F.col("size") - F.col("centre")
-    centred = lookup_join(gifts, materialize(centres), peers).withColumn("distance", F.abs(offset))
+    fits = fits_broadcast(centres)
+    centred = lookup_join(gifts, centres, peers, fits=fits).withColumn("distance", F.abs(offset))
+    if not fits:
+        # Ranking reads its input several times, which would repeat the join's shuffle.
+        centred = materialize(centred.select("record_id", *peers, "centre", "distance"))
     spreads = (
         medians(centred, [*peers, "centre"], "distance")
         .where(F.col("median") > 0)

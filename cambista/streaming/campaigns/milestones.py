@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cambista import schemas
 from cambista.functions.money import is_usable
 from cambista.operators.conversion import as_decoded, value_donations
-from cambista.operators.lookup import lookup_join
-from cambista.operators.ordered import Ordering, running_sum
+from cambista.operators.ordered import Ordering, running_max, running_sum
 from cambista.sources.sinks import append_batch, batch_sink, read_batches
 from cambista.sources.tables import landed_rows, parquet_scan, table_path
 from cambista.sources.versioned import VersionedTable
@@ -20,7 +19,7 @@ PERCENTS = (25, 50, 75, 100)
 MILESTONES = (
     "campaign_id STRING, milestone INT, record_id BIGINT, received_at TIMESTAMP, raised_usd DOUBLE"
 )
-_STANDINGS = "campaign_id STRING, raised_usd DOUBLE, announced INT"
+_STANDINGS = "campaign_id STRING, amount_usd DOUBLE, announced INT"
 
 
 def start_milestones(
@@ -47,37 +46,46 @@ def start_milestones(
             parquet_scan(spark, campaign_table, schemas.CAMPAIGNS)
             .where(is_usable("goal_usd"))
             .select("campaign_id", "goal_usd")
-            .join(standings.read(_STANDINGS), "campaign_id", "left")
-            .fillna(0)
         )
-        with cached(_progress(as_decoded(batch), quotes, goals)) as progress:
+        opening = goals.unionByName(standings.read(_STANDINGS), allowMissingColumns=True)
+        with cached(_progress(as_decoded(batch), quotes, opening)) as progress:
             append_batch(progress.select("campaign_id", F.inline("reached")), output, batch_id)
-            announced = F.array_max("reached.milestone").alias("announced")
-            gains = progress.select("campaign_id", "raised_usd", announced)
-            standings.accumulate(gains, {"raised_usd": F.sum, "announced": F.max}, batch_id)
+            standings.replace(progress.drop("reached").dropna(subset="amount_usd"), batch_id)
 
     deliveries = landed_rows(spark, source, schemas.DONATION_HISTORY)
     return batch_sink(deliveries, advance, checkpoint, trigger, [output])
 
 
-def _progress(donations: DataFrame, quotes: DataFrame, goals: DataFrame) -> DataFrame:
-    """Per campaign, the dollars that these donations add and the milestones they have `reached`."""
+def _progress(donations: DataFrame, quotes: DataFrame, opening: DataFrame) -> DataFrame:
+    """Each campaign's standing after these donations, and the milestones they have `reached`.
+
+    The `opening` rows, a campaign's goal and its earlier standing, have no time of arrival and so
+    sort in front of its donations.
+    """
     arrival = ["received_at", "record_id"]
     valued = value_donations(donations, quotes).select("campaign_id", *arrival, "amount_usd")
     summed = Ordering(donations, ["campaign_id"], arrival).scan(
-        lookup_join(valued, goals, ["campaign_id"]), added_usd=running_sum("amount_usd")
+        valued.unionByName(opening, allowMissingColumns=True),
+        raised_usd=running_sum("amount_usd"),
+        goal=running_max("goal_usd"),
+        known=running_max("announced"),
     )
-    raised = F.col("raised_usd") + F.col("added_usd")
 
     def first_to_reach(percent: int) -> Column:
-        is_news = (raised >= F.col("goal_usd") * percent / 100) & (F.col("announced") < percent)
+        reaches = F.col("raised_usd") >= F.col("goal") * percent / 100
+        is_news = reaches & F.col("record_id").isNotNull() & (F.zeroifnull("known") < percent)
         milestone = F.lit(percent).alias("milestone")
-        announcement = F.struct(milestone, "record_id", "received_at", raised.alias("raised_usd"))
+        announcement = F.struct(milestone, "record_id", "received_at", "raised_usd")
         return F.min_by(announcement, F.when(is_news, F.struct(*arrival)))
 
-    return summed.groupBy("campaign_id").agg(
-        F.sum("amount_usd").alias("raised_usd"),
-        F.array_compact(F.array(*map(first_to_reach, PERCENTS))).alias("reached"),
+    return (
+        summed.groupBy("campaign_id")
+        .agg(
+            F.sum("amount_usd").alias("amount_usd"),
+            F.max("announced").alias("announced"),
+            F.array_compact(F.array(*map(first_to_reach, PERCENTS))).alias("reached"),
+        )
+        .withColumn("announced", F.greatest("announced", F.array_max("reached.milestone")))
     )
 
 

@@ -1,6 +1,7 @@
 """Filling the topics: quotes from landed provider responses, donations from the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cambista import schemas
@@ -9,8 +10,6 @@ from cambista.operators.messages import (
     encode_messages,
     flatten_nested,
     normalize_responses,
-    parse_messages,
-    payload_text,
 )
 from cambista.sources.sinks import topic_sink
 from cambista.sources.tables import landed_rows, parquet_scan, table_path
@@ -65,9 +64,9 @@ def _publish(
 
 
 def _published(spark: SparkSession, topic: Topic, schema: str) -> DataFrame:
-    parsed = parse_messages(topic.read(spark), schema)
-    texts = parsed.select(payload_text().alias("message_value"), "payload")
-    return flatten_nested(texts, "payload")
+    texts = topic.read(spark).select(F.col("message_value").cast("string"))
+    parsed = texts.withColumn("payload", F.from_json("message_value", schema))
+    return flatten_nested(parsed, "payload")
 
 
 def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
