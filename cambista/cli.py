@@ -6,7 +6,6 @@ import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from cambista.catalog import all_queries
 from cambista.plans.maintenance.compaction import run_compaction
@@ -32,10 +31,11 @@ from cambista.streaming.campaigns.totals import (
 from cambista.streaming.conversion.asof import start_asof_conversion
 from cambista.streaming.conversion.inspection import inspect_output
 from cambista.streaming.conversion.job import start_conversion
-from cambista.streaming.conversion.live import start_live, stop_all
+from cambista.streaming.conversion.live import start_live
 from cambista.streaming.conversion.recovery import run_recovery
 from cambista.streaming.feeds.alerts import start_jump_alerts, start_silence_alerts
 from cambista.streaming.feeds.latest import start_latest_rates
+from cambista.streaming.supervision import supervise
 from cambista.streaming.topics.archive import start_archive
 from cambista.streaming.topics.dedupe import start_dedupe
 from cambista.streaming.topics.follow import start_following
@@ -155,13 +155,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"cambista {command}", master, dict(conf))
     started = COMMANDS[command](spark, **arguments)
     if started is not None and not isinstance(started, DataFrame):
-        _await(started if isinstance(started, list) else [started])
-
-
-def _await(queries: list[StreamingQuery]) -> None:
-    try:
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        stop_all(queries)
+        supervise(started if isinstance(started, list) else [started])

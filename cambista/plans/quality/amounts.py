@@ -65,7 +65,7 @@ def monetary_unit_sample(donations: DataFrame, n_points: int = 500) -> DataFrame
     """Lay all pesos end to end in arrival order, and pick the gifts at evenly spaced points.
 
     The arithmetic is on whole pesos in decimals, so the same archive always gives the same sample.
-    It fails rather than rounds beyond 10**35 pesos in all. Totals per minute show where the points
+    Beyond 10**35 pesos in all it fails, to stay exact. Totals per minute show where the points
     lie, and only the gifts of those minutes are sorted.
     """
     gifts = donations.where(is_usable("amount_ars")).select(

@@ -42,19 +42,19 @@ def run_quarantine(spark: SparkSession, donations: Topic, quotes: Topic, output:
     origin, original = ["message_id", "received_at"], ["message_key", "message_value"]
     is_rejected = F.col("reason").isNotNull()
 
-    def judge(topic: Topic, decode: Callable, number: str) -> DataFrame:
+    def check(topic: Topic, decode: Callable, number: str) -> DataFrame:
         decoded = decode(topic.read(spark), keep=[*origin, *original, "readable"])
-        judged = decoded.withColumn("reason", rejection_reason(number)).drop("readable")
-        return judged.withColumns({name: F.when(is_rejected, F.col(name)) for name in original})
+        checked = decoded.withColumn("reason", rejection_reason(number)).drop("readable")
+        return checked.withColumns({name: F.when(is_rejected, F.col(name)) for name in original})
 
     with (
-        cached(judge(donations, decode_donations, "amount_ars")) as judged_donations,
-        cached(judge(quotes, decode_quotes, "blue")) as judged_quotes,
+        cached(check(donations, decode_donations, "amount_ars")) as checked_donations,
+        cached(check(quotes, decode_quotes, "blue")) as checked_quotes,
     ):
         rejects = []
-        for name, judged in (("donations", judged_donations), ("quotes", judged_quotes)):
-            write_table(judged.where(~is_rejected).drop("reason", *original), f"{output}/{name}")
-            rejects.append(judged.where(is_rejected).select(*origin, *original, "reason"))
+        for name, checked in (("donations", checked_donations), ("quotes", checked_quotes)):
+            write_table(checked.where(~is_rejected).drop("reason", *original), f"{output}/{name}")
+            rejects.append(checked.where(is_rejected).select(*origin, *original, "reason"))
         return write_table(both_topics(*rejects).hint("rebalance"), f"{output}/quarantine")
 
 

@@ -69,7 +69,7 @@ class Location:
         finally:
             stream.close()
 
-    def create_json(self, content: Any) -> None:
+    def create_json(self, content: Any) -> "OwnLocation":
         """Write a new file under a hidden name and rename it, so that none sees half of it."""
         draft = self.parent / f".{uuid.uuid4().hex}"
         stream = self._files.create(draft._path, False)
@@ -78,6 +78,7 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+        return OwnLocation(self.spark, self.path)
 
     def remember(self, first_value: Callable[[], Any]) -> Any:
         """The value kept in this file. The first call ever computes and stores it."""
@@ -86,11 +87,15 @@ class Location:
         return self.read_json()
 
 
-class OwnFolder(Location):
-    """A folder with a fresh random name: the only kind that this library ever removes."""
-
-    def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+class OwnLocation(Location):
+    """A file or folder that this run has made: the only kind that this library ever removes."""
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+
+class OwnFolder(OwnLocation):
+    """A folder with a fresh random name."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")

@@ -13,6 +13,8 @@ from cambista import schemas
 from cambista.sources.files import Location
 from cambista.sources.tables import parquet_scan, parquet_stream, table_path
 
+CONNECTOR = "kafka"
+
 _OFFSET_BITS = 48
 
 
@@ -46,7 +48,7 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now, as a table."""
         options = replace(self, batch_limit=None).source_options("earliest")
-        return from_kafka_records(spark.read.format("kafka").options(**options).load())
+        return from_kafka_records(spark.read.format(CONNECTOR).options(**options).load())
 
     def replay(self, spark: SparkSession) -> DataFrame:
         """Stream the topic from its earliest retained message."""
@@ -58,10 +60,11 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Send a table of `message_key` and `message_value`, at least once."""
-        to_kafka_records(messages).write.format("kafka").options(**self.sink_options()).save()
+        writer = to_kafka_records(messages).write.format(CONNECTOR)
+        writer.options(**self.sink_options()).save(mode="append")
 
     def _stream(self, spark: SparkSession, starting_offsets: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.source_options(starting_offsets))
+        reader = spark.readStream.format(CONNECTOR).options(**self.source_options(starting_offsets))
         return from_kafka_records(reader.load())
 
 

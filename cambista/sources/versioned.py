@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cambista.operators.lookup import join_on
-from cambista.sources.files import Location, OwnFolder
+from cambista.sources.files import Location, OwnFolder, OwnLocation
 from cambista.sources.workspace import cached
 
-# Folders stay for this many versions after they are superseded, for the sake of running readers.
+# What is superseded stays for this many further versions, for the sake of running readers.
 _VERSIONS_KEPT = 10
 _WRITE_FOLDER = re.compile(r"write=(?P<version>-?\d+)-\w+")
 
@@ -51,13 +51,13 @@ class VersionedTable:
         self._partition_by = partition_by
         self._rebalance = rebalance
         self._n_commits = 0
-        self._last_needed: dict[OwnFolder, int] = {}
+        self._last_needed: dict[OwnLocation, int] = {}
         self._written_version: int | None = None
 
     @property
     def version(self) -> int | None:
         """The number of the latest change; None before the first."""
-        # The one writer knows it, and so a stream doesn't list ever more manifests in each batch.
+        # The one writer knows it, which saves a stream several listings in each batch.
         if self._written_version is not None:
             return self._written_version
         names = (self._root / "_versions").names()
@@ -170,17 +170,17 @@ class VersionedTable:
         rows.write.partitionBy(*by).parquet(folder.path)
         folders = untouched | dict.fromkeys(folder.names() if by else [""], folder.name)
         manifest = {"schema": json.loads(rows.schema.json()), "folders": folders}
-        self._manifest_file(version).create_json(manifest)
+        published = self._manifest_file(version).create_json(manifest)
         self._written_version = version
-        self._tidy(folder, set(folders.values()))
+        self._tidy([published, folder], set(folders.values()))
 
-    def _tidy(self, written: OwnFolder, current: set[str]) -> None:
-        """Remove the long superseded among the folders that this very object has written."""
+    def _tidy(self, written: list[OwnLocation], current_folders: set[str]) -> None:
+        """Remove the long superseded among the manifests and folders that this object wrote."""
         self._n_commits += 1
-        self._last_needed[written] = self._n_commits
-        for folder, last_needed in list(self._last_needed.items()):
-            if folder.name in current:
-                self._last_needed[folder] = self._n_commits
+        self._last_needed |= dict.fromkeys(written, self._n_commits)
+        for own, last_needed in list(self._last_needed.items()):
+            if own.name in current_folders:
+                self._last_needed[own] = self._n_commits
             elif self._n_commits - last_needed > _VERSIONS_KEPT:
-                folder.remove()
-                del self._last_needed[folder]
+                own.remove()
+                del self._last_needed[own]

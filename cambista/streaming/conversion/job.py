@@ -14,6 +14,7 @@ from cambista.sources.state import state_store_for
 from cambista.sources.tables import parquet_scan
 from cambista.sources.topics import Topic, stored_topics
 from cambista.sources.workspace import work_folder
+from cambista.streaming.supervision import count_invalid
 
 MESSAGE_IDS = ("message_id", "quote_message_id")
 
@@ -48,15 +49,18 @@ def start_conversion(
     """Convert streamed donations under the ``same_minute`` or the ``interval`` policy.
 
     Valid rows are appended to the Parquet folder `output`, which is registered as `table` unless
-    that is empty. Restarted on the same checkpoint, the job picks up its read positions and
-    waiting rows, and neither loses nor repeats any. `keep_ids` adds both messages' ids to each
-    row, and `skip_backlog` starts at the end of the topics.
+    that is empty; invalid messages are counted in the query's progress. Restarted on the same
+    checkpoint, the job picks up its read positions and waiting rows, and neither loses nor repeats
+    any. `keep_ids` adds both messages' ids to each row, and `skip_backlog` starts at the end of
+    the topics.
     """
     salts = (Location(spark, checkpoint) / "salts.json").remember(
         lambda: settings.stream_salts(spark)
     )
+    gifts, rates = decoded_streams(spark, donations, quotes, checkpoint, skip_backlog)
     converted = convert_donations(
-        *decoded_streams(spark, donations, quotes, checkpoint, skip_backlog),
+        count_invalid(gifts, "invalid_donations", "amount_ars"),
+        count_invalid(rates, "invalid_quotes", rate),
         policy,
         rate,
         keep=MESSAGE_IDS if keep_ids else (),

@@ -7,6 +7,7 @@ from cambista.sources.sinks import topic_sink
 from cambista.sources.topics import FolderTopic, Topic, stored_topics
 from cambista.sources.workspace import work_folder
 from cambista.streaming.conversion.job import read_converted, start_conversion
+from cambista.streaming.supervision import stop_all
 
 
 def start_live(
@@ -45,12 +46,6 @@ def start_live(
     return queries
 
 
-def stop_all(queries: list[StreamingQuery]) -> None:
-    """Stop queries in order. Each resumes from its checkpoint when it is started again."""
-    for query in queries:
-        query.stop()
-
-
 def convert_donations_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converted table once the standing queries have caught up, with folders as the broker."""
     work = work_folder(spark, "live")

@@ -1,5 +1,7 @@
 """The command line, run inside the tests' session."""
 
+import json
+
 import pytest
 
 from cambista import cli
@@ -56,7 +58,7 @@ def test_publish_convert_and_inspect(spark, run, tmp_path, capsys):
     assert rows_of(parquet_scan(spark, f"{tmp_path}/usd"), "amount_usd") == [(4.0,)]
 
 
-def test_a_command_waits_for_the_last_of_its_queries(spark, run, tmp_path):
+def test_a_command_waits_for_the_last_of_its_queries(spark, run, tmp_path, capsys):
     send(tmp_path / "donation-inbox", donation_json("a", 20))
     send(tmp_path / "quote-inbox", quote_json(10, 500.0))
     for topic in ("donations", "quotes"):
@@ -64,3 +66,5 @@ def test_a_command_waits_for_the_last_of_its_queries(spark, run, tmp_path):
     names = "donation-inbox", "quote-inbox", "donations", "quotes", "output", "checkpoint"
     run("live --trigger available-now " + " ".join(f"--{name} {tmp_path}/{name}" for name in names))
     assert rows_of(parquet_scan(spark, f"{tmp_path}/output"), "amount_usd") == [(2.0,)]
+    reports = map(json.loads, capsys.readouterr().out.splitlines())
+    assert len({report["query"] for report in reports}) == 3

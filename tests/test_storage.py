@@ -82,12 +82,13 @@ def test_a_failed_change_is_invisible_and_can_be_retried(spark, table):
     assert (table.version, rows_of(table.read())) == (1, [])
 
 
-def test_a_writer_removes_only_its_own_long_superseded_folders(spark, table, tmp_path):
+def test_a_writer_removes_only_its_own_long_superseded_versions(spark, table, tmp_path):
     writer = VersionedTable(spark, str(tmp_path))
     for version in range(1, 14):
         writer.replace(totals(spark, ("a", MONDAY, version)), version)
     left = {int(path.name[len("write=") :].split("-")[0]) for path in tmp_path.glob("write=*")}
-    assert left == {0, *range(3, 14)}
+    manifests = {int(path.stem) for path in tmp_path.glob("_versions/*.json")}
+    assert left == manifests == {0, *range(3, 14)}
 
 
 def test_only_folders_that_no_reader_or_writer_will_need_are_listed(spark, table, tmp_path):

@@ -13,10 +13,11 @@ from cambista.sources.topics import FolderTopic
 from cambista.streaming.conversion.asof import UNQUOTED, VALUED, start_asof_conversion
 from cambista.streaming.conversion.inspection import inspect_converted_table, inspect_output
 from cambista.streaming.conversion.job import read_converted, start_conversion
-from cambista.streaming.conversion.live import start_live, stop_all
+from cambista.streaming.conversion.live import start_live
 from cambista.streaming.conversion.recovery import recovered_late_rows
 from cambista.streaming.conversion.replays import convert_with_late_messages
 from cambista.streaming.conversion.stages import inspected_backfill
+from cambista.streaming.supervision import stop_all
 from tests.builders import DAY, HOUR, NAN, at, donation_json, quote_json, send, write_tables
 from tests.comparison import assert_rows, rows_of, run_sql
 

@@ -7,11 +7,19 @@ import pytest
 from cambista import schemas
 from cambista.plans.valuation.stages import encoded_donations, message_texts
 from cambista.sources.sinks import AVAILABLE_NOW, read_batches
-from cambista.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
+from cambista.sources.topics import (
+    FolderTopic,
+    KafkaTopic,
+    from_kafka_records,
+    open_topic,
+    to_kafka_records,
+)
+from cambista.streaming.conversion.job import read_converted, start_conversion
 from cambista.streaming.conversion.stages import printed_donation_texts
 from cambista.streaming.topics.follow import start_following, tail_donation_topic
 from cambista.streaming.topics.publish import publish_donations, publish_quotes
-from tests.builders import ORIGIN_EPOCH, at, donation_json, frame, send
+from tests.broker import StandInConnector
+from tests.builders import ORIGIN_EPOCH, at, donation_json, frame, messages, quote_json, send
 from tests.comparison import assert_rows, rows_of, stored_table
 
 DONATION_FIELDS = ["donation_id", "campaign_id", "amount_ars", "donor_type", "timestamp"]
@@ -47,6 +55,40 @@ def test_connector_records_become_messages_with_distinct_ids_and_back(spark):
     assert rows_of(to_kafka_records(read), "key", "value") == [row[:2] for row in rows]
 
 
+@pytest.fixture
+def kafka_topic(spark, tmp_path, monkeypatch):
+    spark.dataSource.register(StandInConnector)
+    monkeypatch.setattr("cambista.sources.topics.CONNECTOR", StandInConnector.name())
+    return lambda name: KafkaTopic(str(tmp_path), name)
+
+
+def publish(spark, topic, *texts):
+    topic.publish(frame(spark, schemas.MESSAGE, messages(texts)))
+
+
+def test_the_main_job_runs_on_connector_topics(spark, kafka_topic, tmp_path):
+    donations, quotes = kafka_topic("donations"), kafka_topic("quotes")
+    publish(spark, donations, donation_json("a", 20), b"\xff")
+    publish(spark, quotes, quote_json(10, 500.0))
+    assert rows_of(donations.read(spark), "message_id") == [(0,), (1,)]
+    paths = f"{tmp_path}/output", f"{tmp_path}/state"
+    start_conversion(spark, donations, quotes, *paths, AVAILABLE_NOW, table=None).awaitTermination()
+    assert rows_of(read_converted(spark, paths[0]), "donation_id", "amount_usd") == [("a", 2.0)]
+
+
+def test_a_connector_tail_starts_at_the_latest_offset(spark, kafka_topic, tmp_path):
+    topic, paths = kafka_topic("donations"), (f"{tmp_path}/state", f"{tmp_path}/seen")
+    publish(spark, topic, "backlog")
+    query = start_following(spark, topic, "text", *paths, skip_backlog=True)
+    try:
+        query.processAllAvailable()
+        publish(spark, topic, "later")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(read_batches(spark, paths[1], "value_text STRING")) == [("later",)]
+
+
 def test_a_follower_prints_the_schema_and_each_batch(spark, tmp_path, capsys):
     send(tmp_path, donation_json("first", 0), "not json")
     send(tmp_path, donation_json("second", 1))
