@@ -24,7 +24,8 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
     """Parse a flat or nested JSON object against the fields in `schema`, a DDL list.
 
     The result is null unless the text is exactly one complete object. Inside such an object, a
-    field that is missing or has the wrong type is null and leaves the others alone.
+    field that is missing or has the wrong type is null and leaves the others alone. Spark's parser
+    treats the rare syntax error that it can recover from in the same way.
     """
     return _parse_object(text, f"STRUCT<{schema}>")
 

@@ -164,6 +164,11 @@ class Ordering:
         """Whether any group was found to be oversized."""
         return bool(self._cuts)
 
+    @property
+    def n_slices(self) -> int:
+        """How many values `SLICE` can take, from 0."""
+        return len(self._cuts) + 1
+
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. A further scan of the result reuses its shuffle."""
         if not self.is_sliced:

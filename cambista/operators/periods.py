@@ -6,13 +6,13 @@ and any number of value columns. Its periods don't overlap.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambista import settings
 from cambista.functions.times import floor_div, micros
 from cambista.operators.lookup import row_bytes, row_hash
-from cambista.operators.ordered import Ordering, last_seen
+from cambista.operators.ordered import SLICE, Ordering
 from cambista.sources.workspace import materialize
 
 START = "period_start"
@@ -78,9 +78,14 @@ def merge_period_join(
     probes = facts.withColumns(
         {"_at": F.unix_micros(time), "_is_fact": F.lit(True), "_scatter": row_hash(facts)}
     )
+    order = ["_at", "_is_fact", *ties, "_scatter"]
     line = probes.unionByName(starts, allowMissingColumns=True)
-    ordering = Ordering(line, [], ["_at", "_is_fact", *ties, "_scatter"])
-    carried = ordering.scan(line, _latest=last_seen("_period")).where("_is_fact")
+    ordering = Ordering(line, [], order)
+    line = ordering.with_slices(line)
+    if ordering.is_sliced:
+        line = line.unionByName(_carried_over(starts, ordering), allowMissingColumns=True)
+    so_far = Window.partitionBy(SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    carried = line.withColumn("_latest", F.last("_period", True).over(so_far)).where("_is_fact")
     holds = F.col("_at") < F.col("_latest")[END]
     if how == "inner":
         carried = carried.where(holds)
@@ -89,5 +94,15 @@ def merge_period_join(
     )
 
 
+def _carried_over(starts: DataFrame, ordering: Ordering) -> DataFrame:
+    """For each slice of the time line, a copy of the last period that starts before it."""
+    last = F.max_by(F.struct(starts.columns), F.struct(ordering.order))
+    # One row per slice, of which an Ordering has a bounded number.
+    lasts = ordering.with_slices(starts).groupBy(SLICE).agg(last.alias("last"))
+    superseded_in = F.lead(SLICE, default=ordering.n_slices).over(Window.orderBy(SLICE))
+    later_slices = F.explode(F.sequence(F.col(SLICE) + 1, "superseded_in")).alias(SLICE)
+    return lasts.withColumn("superseded_in", superseded_in).select("last.*", later_slices)
+
+
 def _cell_range() -> tuple[Column, Column]:
     return floor_div(START, _CELL_MICROS), floor_div(F.col(END) - 1, _CELL_MICROS)

@@ -89,7 +89,7 @@ def start_asof_matching(
             handle(asof_join(waiting, known, how="left"), batch_id)
             last_quote.replace(known.orderBy(*map(F.desc, _QUOTE_COLUMNS)).limit(1), batch_id)
 
-    with state_store_for(spark, donations, quotes):
+    with state_store_for(spark, trigger, donations, quotes):
         return batch_sink(released, match, checkpoint, trigger, outputs)
 
 

@@ -66,7 +66,7 @@ def start_conversion(
         keep=MESSAGE_IDS if keep_ids else (),
         salts=salts,
     )
-    with state_store_for(spark, donations, quotes):
+    with state_store_for(spark, trigger, donations, quotes):
         if table:
             return table_sink(converted, table, output, checkpoint, trigger)
         return parquet_sink(converted, output, checkpoint, trigger)

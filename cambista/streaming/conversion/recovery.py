@@ -24,6 +24,8 @@ def run_recovery(
     The two tables together are then complete. Run it while the main job is stopped and has caught
     up, or it also finds the rows that are only waiting for the next batch.
     """
+    if policy == "asof":
+        raise ValueError("under asof a late quote changes a value, so restate it instead")
     whole = convert_donations(
         decode_donations(donations.read(spark), keep=["message_id"]),
         decode_quotes(quotes.read(spark)),

@@ -88,7 +88,7 @@ def watermarked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the streaming same-minute join pairs, valid or not."""
     pairs = stateful_match(*_typed_streams(spark, data_dir), salts=settings.stream_salts(spark))
-    with state_store_for(spark, *stored_topics(data_dir)):
+    with state_store_for(spark, AVAILABLE_NOW, *stored_topics(data_dir)):
         return _stored(pairs.select("message_id", "timestamp", "quote_message_id", "quote_time"))
 
 

@@ -42,7 +42,7 @@ def start_dedupe(
     def store(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, output, batch_id)
 
-    with state_store_for(spark, source):
+    with state_store_for(spark, trigger, source):
         return batch_sink(kept, store, checkpoint, trigger, [output], output_mode="update")
 
 

@@ -22,12 +22,13 @@ from tests.builders import DAY, HOUR, NAN, at, donation_json, quote_json, send,
 from tests.comparison import assert_rows, rows_of, run_sql
 
 
-@pytest.fixture(scope="module")
-def spark(spark):
-    """A session with few partitions, since each commits its own state files in every batch."""
-    session = spark.newSession()
-    session.conf.set(settings.SHUFFLE_PARTITIONS, "2")
-    return session
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """Each partition commits its own state files in every batch, which is what takes the time."""
+    usual = spark.conf.get(settings.SHUFFLE_PARTITIONS)
+    spark.conf.set(settings.SHUFFLE_PARTITIONS, "2")
+    yield
+    spark.conf.set(settings.SHUFFLE_PARTITIONS, usual)
 
 
 class Job:
