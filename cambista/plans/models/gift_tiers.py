@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +91,11 @@ def _refit(tier: Tier, mass: float, offsets: float, squares: float, total: float
 
 def gift_size_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small, middle and large tiers of gift size, for the amounts a donation form suggests."""
-    rows = [
-        (number, tier.weight, math.exp(tier.mean), math.sqrt(tier.variance))
-        for number, tier in enumerate(fit_tiers(archived_donations(spark, data_dir)), start=1)
-    ]
-    return spark.createDataFrame(rows, "tier INT, weight DOUBLE, typical_ars DOUBLE, log_sd DOUBLE")
+    tiers = fit_tiers(archived_donations(spark, data_dir))
+    columns = {
+        "tier": pa.array(range(1, len(tiers) + 1), pa.int32()),
+        "weight": pa.array([tier.weight for tier in tiers], pa.float64()),
+        "typical_ars": pa.array([math.exp(tier.mean) for tier in tiers], pa.float64()),
+        "log_sd": pa.array([math.sqrt(tier.variance) for tier in tiers], pa.float64()),
+    }
+    return spark.createDataFrame(pa.table(columns))

@@ -7,7 +7,8 @@ import pytest
 from cambista import cli
 from cambista.catalog import all_queries
 from cambista.sources.tables import parquet_scan, table_path
-from tests.builders import ORIGIN_EPOCH, donation_json, gift, quote_json, send, write_tables
+from cambista.sources.versioned import VersionedTable
+from tests.builders import ORIGIN_EPOCH, donation_json, frame, gift, quote_json, send, write_tables
 from tests.comparison import assert_same, rows_of, run_sql
 
 
@@ -68,3 +69,13 @@ def test_a_command_waits_for_the_last_of_its_queries(spark, run, tmp_path, capsy
     assert rows_of(parquet_scan(spark, f"{tmp_path}/output"), "amount_usd") == [(2.0,)]
     reports = map(json.loads, capsys.readouterr().out.splitlines())
     assert len({report["query"] for report in reports}) == 3
+
+
+def test_a_versioned_table_can_be_shown_and_its_old_folders_listed(spark, run, tmp_path, capsys):
+    table = VersionedTable(spark, str(tmp_path))
+    for version, name in enumerate(["outdated", "current"]):
+        table.replace(frame(spark, "name STRING", [(name,)]), version)
+    run(f"show --path {tmp_path}")
+    assert "current" in capsys.readouterr().out
+    run(f"unused --path {tmp_path}")
+    assert capsys.readouterr().out.split() == [str(*tmp_path.glob("write=0-*"))]

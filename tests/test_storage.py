@@ -1,6 +1,7 @@
 """Stored tables and work folders: what a rerun, a repeat or a stop midway leaves behind."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -111,3 +112,10 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
     assert work_folder(spark, "job").startswith(shared)
     assert work_folder(spark, "job") != work_folder(spark, "job")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    on_cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(on_cluster, "job")
