@@ -106,7 +106,7 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
 
     # Passing the words through an array of one splits the text once, not once per run.
     mixed = F.col("row").withField("text", F.transform(F.array(words), cut)[0])
-    return rows.join(broadcast_if_small(plans), "doc_id").select(F.inline(F.array(mixed)))
+    return rows.join(broadcast_if_small(plans), "doc_id").select(mixed.alias("row")).select("row.*")
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
