@@ -118,7 +118,9 @@ def _connect_tiles(tiles: DataFrame, matcher: Callable[[pa.Array], Matcher]) ->
 
     rows = tiles.select(*_TILE, "node", "n_blocks", "payload")
     rows = rows.repartition(settings.shuffle_partitions(tiles.sparkSession), *_TILE)
-    return map_batches(rows.sortWithinPartitions(*_TILE, "node"), connect, _ROOTS)
+    # With block 0 in front, the tiles that share it agree on their roots.
+    rows = rows.sortWithinPartitions(*_TILE, _block_among(F.col("n_blocks")), "node")
+    return map_batches(rows, connect, _ROOTS)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
