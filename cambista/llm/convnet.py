@@ -11,7 +11,6 @@ from cambista.llm.words import Words
 
 _DIMENSIONS, _FILTERS_PER_WIDTH = 8, 8
 _TEXTS_PER_CLASS = 16
-_WORD_DROPOUT = 0.25
 _MIN_TEXTS = 3
 
 
@@ -146,9 +145,7 @@ def train_convnet(
     dense.append(AdaGrad(network.intercept, 0.5))
     for _ in range(n_steps if len(labels) else 0):
         texts = np.concatenate([random.choice(c, _TEXTS_PER_CLASS) for c in classes if len(c)])
-        batch = words.take(texts)
-        batch.codes[random.random(len(batch.codes)) < _WORD_DROPOUT] = -1
-        used, to_buckets, to_dense = network.gradients(batch, buckets, labels[texts])
+        used, to_buckets, to_dense = network.gradients(words.take(texts), buckets, labels[texts])
         sparse.sparse_step(to_buckets[used >= 0], used[used >= 0])
         for descent, gradient in zip(dense, to_dense, strict=True):
             descent.step(gradient)
