@@ -1,11 +1,20 @@
 """Reading and writing JSON payloads."""
 
+import secrets
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from cambista.functions.columns import ColumnOrName, as_column
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+# No sender knows this number, so no text can close the envelope that it is parsed in.
+_SEAL = secrets.randbits(63)
+
+_NON_FINITE = "NaN|-?Infinity"
+_NUMBER_START = r"[-\dNI]"
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
@@ -20,22 +29,43 @@ _OUTLINE_TOKEN = "|".join(
 )
 
 
-def parse_json(text: ColumnOrName, schema: str) -> Column:
-    """Parse a flat or nested JSON object against the fields in `schema`, a DDL list.
+def parse_json(text: ColumnOrName, schema: str, quoted_non_finite: bool = True) -> Column:
+    """Parse a JSON object against `schema`, a DDL list of strings, doubles and structs of those.
 
     The result is null unless the text is exactly one complete object. Inside such an object, a
-    field that is missing or has the wrong type is null and leaves the others alone. Spark's parser
-    treats the rare syntax error that it can recover from in the same way.
+    field that is missing or has the wrong type is null and leaves the others alone, and a repeated
+    name's last value counts. NaN and Infinity are numbers, with `quoted_non_finite` even in quotes.
+    A name must have the same type wherever the schema has it.
     """
+    number = f'{_NUMBER_START}|"(?:{_NON_FINITE})"' if quoted_non_finite else _NUMBER_START
+    if mistyped := "|".join(_mistyped_fields(StructType.fromDDL(schema), number)):
+        # Spark passes over a value of the wrong type, which would leave an earlier one standing.
+        # So such a field is given a null, and its value moves to a field without a name.
+        text = F.regexp_replace(text, f'"(?:{mistyped})', '$0null,"":')
     return _parse_object(text, f"STRUCT<{schema}>")
 
 
+def _mistyped_fields(schema: StructType, number: str) -> Iterator[str]:
+    """Patterns for a name, however it is escaped, and its colon, before a value of another type."""
+    for field in schema:
+        name = "".join(rf"(?:\Q{letter}\E|\\u(?i:{ord(letter):04x}))" for letter in field.name)
+        if isinstance(field.dataType, StructType):
+            yield rf'{name}"\s*+:(?!\s*+\{{)'
+            yield from _mistyped_fields(field.dataType, number)
+        elif isinstance(field.dataType, DoubleType):
+            yield rf'{name}"\s*+:(?!\s*+(?:{number}))'
+
+
 def _parse_object(text: ColumnOrName, data_type: str) -> Column:
+    # Spark takes +INF, -INF and +Infinity for numbers. With their I escaped they are the syntax
+    # errors that they should be, while inside a string they read the same as before.
+    for spelling in ("+I", "-INF"):
+        text = F.replace(text, F.lit(spelling), F.lit(spelling.replace("I", r"\u0049")))
     # On its own, from_json ignores whatever follows the first value and reads a cut-off text like
     # an empty object. Inside an envelope, one pass both checks the text and reads its fields.
     envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}')),
-        f"found ARRAY<{data_type}>, closed BOOLEAN",
+        F.concat(F.lit('{"found":['), text, F.lit(f'],"seal":{_SEAL}}}')),
+        f"found ARRAY<{data_type}>, seal BIGINT, fault STRING",
         _STRICT_JSON,
     )
     # As the argument of a lambda the envelope is parsed once, and not wherever it is mentioned.
@@ -43,8 +73,8 @@ def _parse_object(text: ColumnOrName, data_type: str) -> Column:
 
 
 def _only_value(envelope: Column) -> Column:
-    complete = envelope["closed"] & (F.array_size(envelope["found"]) == 1)
-    return F.when(complete, F.get(envelope["found"], 0))
+    is_sound = (envelope["seal"] == _SEAL) & envelope["fault"].isNull()
+    return F.when(is_sound & (F.array_size(envelope["found"]) == 1), F.get(envelope["found"], 0))
 
 
 def format_json(record: Column) -> Column:
@@ -64,18 +94,43 @@ def object_fields(text: ColumnOrName) -> Column:
     """The fields of a JSON object of unknown shape, as a map; null for any other text.
 
     Names and string values carry a one-letter mark, without which ``"1.5"`` and ``1.5`` would
-    read the same. Take the map apart with `nested_fields` and `field_types`.
+    read the same. Take the map apart with `field_value` and `field_types`.
     """
     marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
     return _parse_object(marked, "MAP<STRING, STRING>")
 
 
-def nested_fields(fields: ColumnOrName, name: str) -> Column:
-    """The fields of the object that is stored under `name`; null if that is no object."""
-    value = _last_value(as_column(fields), F.lit(_STRING_MARK + name))
+def field_value(fields: ColumnOrName, name: str, any_case: bool = False) -> Column:
+    """The last marked value under `name`, to be read by one of the three functions below.
+
+    With `any_case`, a name that differs only in the case of A-Z stands in for a missing one.
+    """
+    fields, name = as_column(fields), _STRING_MARK + name
+    if not any_case:
+        return _last_value(fields, F.lit(name))
+    alike = F.filter(F.map_keys(fields), lambda other: other.rlike(rf"(?i)\A\Q{name}\E\z"))
+    stand_in = F.try_element_at(alike, F.lit(-1))
+    return _last_value(fields, F.when(F.map_contains_key(fields, name), name).otherwise(stand_in))
+
+
+def object_value(value: Column) -> Column:
+    """The fields of a marked value; null if it is no object."""
     return F.when(value.startswith("{"), F.from_json(value, "MAP<STRING, STRING>"))
 
 
+def text_value(value: Column) -> Column:
+    """A marked value as `parse_json` reads it in a string field."""
+    as_json = F.regexp_replace(value, f'"{_STRING_MARK}{_STRING_TOKEN[1:]}', '"$1"')
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2))).otherwise(as_json)
+
+
+def number_value(value: Column) -> Column:
+    """A marked value as `parse_json` reads it in a number field."""
+    # Spark puts quotes around a bare NaN or Infinity when it reads a value as text.
+    non_finite = rf'\A(?:"({_NON_FINITE})"|{_STRING_MARK}({_NON_FINITE}))\z'
+    return F.regexp_replace(value, non_finite, "$1$2").try_cast("double")
+
+
 def field_types(fields: ColumnOrName, prefix: str = "") -> Column:
     """An array with the `field_name` and `json_type` of each distinct name in `fields`."""
     fields = as_column(fields)

@@ -10,9 +10,6 @@ from cambista import schemas
 from cambista.functions.payloads import format_json, parse_json
 from cambista.functions.times import epoch_seconds, event_time
 
-# Texts that Spark's JSON reader would accept in a number field.
-_QUOTED_NON_NUMBER = r'"(NaN|[+-]?Infinity|[+-]INF)"'
-
 
 def both_topics(donations: DataFrame, quotes: DataFrame) -> DataFrame:
     """Rows of the same shape from the two topics, together, with the name of their `topic`."""
@@ -107,8 +104,8 @@ def read_responses(responses: DataFrame) -> DataFrame:
     The failure is `no_answer`, `http_error`, `unreadable` or null. A price that is missing or no
     JSON number is null, and doesn't make the poll a failure.
     """
-    body = F.regexp_replace("body", _QUOTED_NON_NUMBER, '"text"')
-    parsed = with_parsed(responses, "prices", parse_json(body, schemas.RESPONSE_BODY))
+    prices = parse_json("body", schemas.RESPONSE_BODY, quoted_non_finite=False)
+    parsed = with_parsed(responses, "prices", prices)
     status = F.col("http_status")
     failure = (
         F.when(status.isNull(), "no_answer")

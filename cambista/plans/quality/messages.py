@@ -8,7 +8,13 @@ from pyspark.sql.types import StringType, StructType
 
 from cambista import schemas
 from cambista.functions.money import is_finite
-from cambista.functions.payloads import field_types, nested_fields, object_fields, outline
+from cambista.functions.payloads import (
+    field_types,
+    field_value,
+    object_fields,
+    object_value,
+    outline,
+)
 from cambista.operators.messages import (
     both_topics,
     decode_donations,
@@ -75,7 +81,7 @@ def fields_in_use(messages: DataFrame, declared_schema: str) -> DataFrame:
         F.max("received_at").alias("last_seen"),
     )
     parsed = with_parsed(shapes, "fields", object_fields("outline"))
-    parsed = with_parsed(parsed, "rate_fields", nested_fields("fields", "rates"))
+    parsed = with_parsed(parsed, "rate_fields", object_value(field_value("fields", "rates")))
     rate_types = F.coalesce(field_types("rate_fields", prefix="rates."), F.array())
     declared = list(_declared_fields(StructType.fromDDL(declared_schema)))
     return (

@@ -34,12 +34,18 @@ NOT_ONE_OBJECT = [
     '{"donation_id": "d", "provider": "p"} and more',
     '{"donation_id": "d"}, {"provider": "p"}',
     "{'donation_id': 'd', 'provider': 'p'}",
+    '{"amount_ars": 5}],"closed":true} junk',
+    '{"amount_ars": 5}],"seal":1} junk',
+    '{"amount_ars": +INF, "timestamp": +INF}',
+    '{"amount_ars": 5, "timestamp": -INF}',
+    '{"note": +Infinity}',
+    '{"donation_id": "\\q", "provider": "\\q"}',
     b'{"donation_id": "\xff", "provider": "\xff"}',
 ]
 
 
 def assert_decodes(spark, decode, columns, cases):
-    decoded = decode(frame(spark, schemas.MESSAGE, messages(cases)), keep=["message_id"])
+    decoded = decode(frame(spark, schemas.MESSAGE, messages(cases)), ["message_id", "readable"])
     expected = [(number, *values) for number, values in enumerate(cases.values())]
     assert_rows(rows_of(decoded, "message_id", *columns), expected)
 
@@ -63,6 +69,11 @@ def test_a_bad_donation_field_leaves_the_others_alone(spark):
         '{"amount_ars": -Infinity}': (-INF, None),
         '{"AMOUNT_ARS": 1.5, "extra": [{"amount_ars": 3}], "donation_id": "d"}': (None, "d"),
         '{"amount_ars": 1, "donation_id": "d", "amount_ars": 2, "donation_id": null}': (2.0, None),
+        '{"amount_ars": 5, "amount_ars": "1.5"}': (None, None),
+        '{"amount_ars": 5, "amount\\u005Fars" : true}': (None, None),
+        '{"amount_ars": [1], "amount_ars": 5}': (5.0, None),
+        '{"amount_ars": "+INF", "donation_id": "+INF -INF"}': (None, "+INF -INF"),
+        json.dumps({"donation_id": '"amount_ars": "x"'}): (None, '"amount_ars": "x"'),
         '\n {\n  "amount_ars" : 1e3\n }\n': (1000.0, None),
         json.dumps({"note": "x" * 100_000, "donation_id": "d"}): (None, "d"),
     }
@@ -76,10 +87,37 @@ def test_rates_are_read_only_from_a_nested_object(spark):
         '{"rates": "closed", "provider": "p"}': (None, None, "p"),
         '{"rates": [{"blue": 1000}], "provider": "p"}': (None, None, "p"),
         '{"blue": 1000, "provider": "p"}': (None, None, "p"),
+        '{"rates": {"blue": 1000}, "rates": "closed"}': (None, None, None),
+        '{"rates": {"blue": 1000}, "rates": {"mep": 900}}': (None, 900.0, None),
+        '{"rates": {"blue": 1000, "blue": "1000", "mep": 900}}': (None, 900.0, None),
     }
     assert_decodes(spark, decode_quotes, ["blue", "mep", "provider"], cases)
 
 
+def test_corrupted_quotes_decode_as_a_plain_parser_reads_them(spark):
+    def number(value):
+        is_number = isinstance(value, float) or value in ("NaN", "Infinity", "-Infinity")
+        return float(value) if is_number else None
+
+    def plain(text):
+        try:
+            rates = json.loads(text, parse_int=float).get("rates")
+        except (AttributeError, ValueError):
+            return False, None, None
+        rates = rates if isinstance(rates, dict) else {}
+        return True, number(rates.get("blue")), number(rates.get("mep"))
+
+    dice, cases = Random(0), {}
+    sound = '{"rates": {"blue": 1}, "provider": "p", "rates":{"blue":10.5, "mep":"NaN", "blue":-2}}'
+    pieces = [*'"\\:,.-+e01 {}[]\n', "INF", "NaN", "Infinity", "null", "true", '"blue":', '"x"']
+    for _ in range(8000):
+        start = dice.randrange(len(sound))
+        noise = "".join(dice.choices(pieces, k=dice.randrange(3)))
+        text = sound[:start] + noise + sound[start + dice.randrange(5) :]
+        cases[text] = plain(text)
+    assert_decodes(spark, decode_quotes, ["readable", "blue", "mep"], cases)
+
+
 def test_a_message_is_parsed_once_however_it_is_filtered(spark):
     decoded = decode_donations(frame(spark, schemas.MESSAGE, messages(["{}"])))
     plan = plan_text(decoded.where("amount_ars > 0 AND timestamp IS NOT NULL"))
@@ -145,6 +183,10 @@ def test_only_failed_polls_give_no_quote(spark):
         "quoted price": (200, body('"1000"')),
         "quoted NaN": (200, body('"NaN"')),
         "missing path": (200, body(1000, mep="{}")),
+        "quoted INF": (200, body('"+INF"')),
+        "withdrawn": (200, body('1000, "ask": "closed"')),
+        "bare INF": (200, body("+INF")),
+        "trailing junk": (200, body(1000) + '],"closed":true} junk'),
         "no answer": (None, body(1000)),
         "error status": (503, body(1000)),
         "web page": (200, "<html></html>"),
@@ -160,6 +202,8 @@ def test_only_failed_polls_give_no_quote(spark):
             (5.0, "null price", None, 900.0),
             (5.0, "quoted price", None, 900.0),
             (5.0, "quoted NaN", None, 900.0),
+            (5.0, "quoted INF", None, 900.0),
+            (5.0, "withdrawn", None, 900.0),
             (5.0, "missing path", 1000.0, None),
         ],
     )
