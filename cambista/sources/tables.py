@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,12 @@ def parquet_scan(
 ) -> DataFrame:
     """Read a Parquet table by path. Of a stream's output folder, only committed files count."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND" and _finish_swap(Location(spark, path)):
+            return reader.parquet(path)
+        raise
 
 
 def parquet_stream(
@@ -50,22 +56,41 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Store rows as the Parquet table at `path`, in place of an earlier run's, and read it back.
 
     Nothing is deleted. An earlier table stays readable until the new one is complete, and is then
-    kept beside it in a folder named ``_replaced-...``, which Spark's readers pass over.
+    kept beside it in a folder named ``_replaced-...``, which Spark's readers pass over. If a run
+    stops between moving the one out and the other in, the next read or write finishes the swap.
     """
     target = Location(rows.sparkSession, path)
+    _finish_swap(target)
     writer = rows.write.partitionBy(*partition_by)
     if target.exists():
         _require_table(target)
-        draft, replaced = OwnFolder(target.parent, "_draft"), OwnFolder(target.parent, "_replaced")
+        draft = OwnFolder(target.parent, "_draft")
         writer.parquet(draft.path)
-        replaced.make_folder()
-        target.move_to(replaced / target.name)
-        draft.move_to(target)
+        draft.move_to(_successor(target))
+        _finish_swap(target)
     else:
         writer.parquet(path)
     return parquet_scan(rows.sparkSession, path, rows.schema)
 
 
+def _successor(table: Location) -> Location:
+    """Where a complete new version of a table waits to take its place."""
+    return table.parent / f".next-{table.name}"
+
+
+def _finish_swap(table: Location) -> bool:
+    """Put a table's successor in its place, and tell whether it had one."""
+    successor = _successor(table)
+    if not successor.exists():
+        return False
+    if table.exists():
+        replaced = OwnFolder(table.parent, "_replaced")
+        replaced.make_folder()
+        table.move_to(replaced / table.name)
+    successor.move_to(table)
+    return True
+
+
 def _require_table(folder: Location) -> None:
     """Refuse a folder that holds anything but a batch's data files and partitions."""
     is_table = all(name.startswith("part-") or "=" in name for name in folder.names())

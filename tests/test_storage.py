@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cambista.sources.files import Location
 from cambista.sources.tables import parquet_scan, write_table
 from cambista.sources.versioned import VersionedTable
 from cambista.sources.workspace import materialize, work_folder
@@ -48,6 +49,26 @@ def test_a_failed_rerun_leaves_the_table_readable(spark, tmp_path):
     assert rows_of(parquet_scan(spark, f"{tmp_path}/table"), "key") == [("old",)]
 
 
+@pytest.mark.parametrize("then", ["read", "write"])
+def test_a_stop_between_the_renames_of_a_rerun_loses_no_table(spark, tmp_path, monkeypatch, then):
+    path, move_to = f"{tmp_path}/table", Location.move_to
+
+    def stop_before_moving_in(folder, target):
+        if target.path == path:
+            raise KeyboardInterrupt
+        move_to(folder, target)
+
+    write_table(totals(spark, ("old", MONDAY, 1)), path)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_to", stop_before_moving_in)
+        write_table(totals(spark, ("new", MONDAY, 2)), path)
+    assert not (tmp_path / "table").exists()
+    if then == "write":
+        with pytest.raises(PySparkException, match="stopped"):
+            write_table(failing(spark), path)
+    assert rows_of(parquet_scan(spark, path, TOTALS), "key") == [("new",)]
+
+
 @pytest.mark.parametrize("entry", ["notes.txt", "_spark_metadata"])
 def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path, entry):
     (tmp_path / entry).touch()
