@@ -18,7 +18,7 @@ from cambista.sources.workspace import materialize
 START = "period_start"
 END = "period_end"
 
-_CELL_MICROS = micros("5 minutes")
+_CELL_WIDTHS = ("5 minutes", "30 seconds", "1 second", "10 milliseconds", "256 microseconds")
 # Beyond this, comparing a fact with every period of its cell costs more than sorting it.
 _MAX_PERIODS_PER_CELL = 256
 
@@ -29,31 +29,41 @@ def period_join(facts: DataFrame, periods: DataFrame, time: str, how: str = "inn
     Few and sparse periods are broadcast, so that the facts aren't shuffled. Otherwise the two
     tables are sorted together. Neither way compares a fact with more than a fixed number of rows.
     """
-    if is_small_and_sparse(periods):
-        return broadcast_period_join(facts, periods, time, how)
+    if cell := broadcast_cell(periods):
+        return broadcast_period_join(facts, periods, time, how, cell)
     return merge_period_join(facts, materialize(periods), time, how)
 
 
-def is_small_and_sparse(periods: DataFrame) -> bool:
-    """Measure whether periods suit `broadcast_period_join`, once cut back so as not to overlap."""
-    first_cell, last_cell = _cell_range()
-    by_cell = periods.groupBy(first_cell.alias("cell")).agg(
-        F.count("*").alias("n"),
-        F.max(last_cell).alias("reach"),
-        F.max(row_bytes(periods)).alias("width"),
-    )
-    continuations = F.least(F.sum(F.col("reach") - F.col("cell")), F.max("reach") - F.min("cell"))
-    size = (F.sum("n") + continuations).cast("double") * F.max("width")
-    limit = settings.broadcast_bytes(periods.sparkSession)
-    suits = (size <= limit) & (F.max("n") <= _MAX_PERIODS_PER_CELL)
-    return by_cell.agg(F.coalesce(suits, F.lit(True))).collect()[0][0]
-
+def broadcast_cell(periods: DataFrame) -> int | None:
+    """The widest cell, in microseconds, in which periods are sparse enough to be compared in turn.
 
-def broadcast_period_join(facts: DataFrame, periods: DataFrame, time: str, how: str) -> DataFrame:
-    """Hash-join facts with the periods that touch their five-minute cell."""
-    cells = periods.withColumn("_cell", F.explode(F.sequence(*_cell_range())))
+    It is None if they are too large to broadcast, once cut back so as not to overlap and copied to
+    each cell that they touch.
+    """
+    for cell in map(micros, _CELL_WIDTHS):
+        first_cell, last_cell = _cell_range(cell)
+        by_cell = periods.groupBy(first_cell.alias("cell")).agg(
+            F.count("*").alias("n"),
+            F.max(last_cell).alias("reach"),
+            F.max(row_bytes(periods)).alias("width"),
+        )
+        copies = F.least(F.sum(F.col("reach") - F.col("cell")), F.max("reach") - F.min("cell"))
+        size = (F.sum("n") + copies).cast("double") * F.max("width")
+        n_bytes, most_per_cell = by_cell.agg(size, F.max("n")).collect()[0]
+        if (n_bytes or 0) > settings.broadcast_bytes(periods.sparkSession):
+            break
+        if (most_per_cell or 0) <= _MAX_PERIODS_PER_CELL:
+            return cell
+    return None
+
+
+def broadcast_period_join(
+    facts: DataFrame, periods: DataFrame, time: str, how: str, cell: int
+) -> DataFrame:
+    """Hash-join facts with the periods that touch their `cell`, a width in microseconds."""
+    cells = periods.withColumn("_cell", F.explode(F.sequence(*_cell_range(cell))))
     at = F.unix_micros(time)
-    holds = (floor_div(at, _CELL_MICROS) == F.col("_cell")) & (at >= F.col(START))
+    holds = (floor_div(at, cell) == F.col("_cell")) & (at >= F.col(START))
     joined = facts.join(F.broadcast(cells), holds & (at < F.col(END)), how)
     return joined.drop("_cell", START, END)
 
@@ -104,5 +114,5 @@ def _carried_over(starts: DataFrame, ordering: Ordering) -> DataFrame:
     return lasts.withColumn("superseded_in", superseded_in).select("last.*", later_slices)
 
 
-def _cell_range() -> tuple[Column, Column]:
-    return floor_div(START, _CELL_MICROS), floor_div(F.col(END) - 1, _CELL_MICROS)
+def _cell_range(cell: int) -> tuple[Column, Column]:
+    return floor_div(START, cell), floor_div(F.col(END) - 1, cell)

@@ -15,8 +15,8 @@ from cambista.operators.lookup import lookup_join
 from cambista.operators.periods import (
     END,
     START,
+    broadcast_cell,
     broadcast_period_join,
-    is_small_and_sparse,
     merge_period_join,
 )
 
@@ -96,19 +96,19 @@ def asof_join(
     lifetimes = quotes.where(F.col("quote_time").isNotNull()).withColumns(
         {START: quoted_at, END: quoted_at + micros(max_age) + 1}
     )
-    if is_small_and_sparse(lifetimes):
-        periods = _until_superseded(lifetimes, max_age, tie_break)
-        return broadcast_period_join(facts, periods, "timestamp", how)
+    winner = F.max_by(F.struct(lifetimes.columns), F.struct(START, *tie_break)).alias("winner")
+    winners = lifetimes.groupBy(START).agg(winner).select("winner.*")
+    if cell := broadcast_cell(winners):
+        periods = _until_superseded(winners, max_age)
+        return broadcast_period_join(facts, periods, "timestamp", how, cell)
     return merge_period_join(facts, lifetimes, "timestamp", how, tie_break)
 
 
-def _until_superseded(
-    lifetimes: DataFrame, max_age: Duration, tie_break: Sequence[str]
-) -> DataFrame:
-    """End each lifetime where the next quote's begins. The quotes are known to be sparse."""
+def _until_superseded(lifetimes: DataFrame, max_age: Duration) -> DataFrame:
+    """End each lifetime where the next begins. They are known to be few, and one per instant."""
     width = micros(max_age)
     bucket_start = F.col(BUCKET) * width
-    next_start = F.lead(START).over(Window.partitionBy(BUCKET).orderBy(START, *tie_break))
+    next_start = F.lead(START).over(Window.partitionBy(BUCKET).orderBy(START))
     return (
         lifetimes.withColumn(BUCKET, own_and_next_bucket("quote_time", max_age))
         .withColumns(

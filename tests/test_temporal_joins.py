@@ -2,15 +2,16 @@
 
 from random import Random
 
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
 from cambista.operators.bitemporal import known_asof_join
 from cambista.operators.envelope import lower_envelope
-from cambista.operators.periods import END, START, is_small_and_sparse, period_join
+from cambista.operators.periods import END, START, broadcast_cell, period_join
 from cambista.operators.temporal import asof_join, interval_join, same_bucket_join
 from tests.builders import HOUR, MINUTE, at, frame
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_text, rows_of
 
 PERIODS = f"{START} BIGINT, {END} BIGINT"
 
@@ -54,10 +55,23 @@ def test_asof_join_takes_the_latest_quote(spark, either_size, fact_times, quote_
     assert_rows(rows_of(joined, "record_id", "quote_id"), list(enumerate(latest)))
 
 
-def test_crowded_or_very_long_periods_are_not_broadcast(spark):
-    assert is_small_and_sparse(frame(spark, PERIODS, [(n, n + 1) for n in range(200)]))
-    assert not is_small_and_sparse(frame(spark, PERIODS, [(n, n + 1) for n in range(300)]))
-    assert not is_small_and_sparse(frame(spark, PERIODS, [(0, 10**17)]))
+def test_cells_narrow_for_crowded_periods_while_they_fit_a_broadcast(spark):
+    def cell_for(periods):
+        return broadcast_cell(frame(spark, PERIODS, periods))
+
+    crowd = [(n, n + 1) for n in range(300)]
+    assert cell_for(crowd[:200]) == 5 * MINUTE * 10**6
+    assert cell_for(crowd) == 256
+    assert cell_for([*crowd, (300, HOUR * 10**6)]) is None
+    assert cell_for([(0, 10**17)]) is None
+
+
+@pytest.mark.parametrize("quote_times", [[0] * 10_000, range(1000)], ids=["copies", "crowd"])
+def test_many_quotes_close_together_cost_the_facts_no_shuffle(spark, quote_times):
+    joined = asof_join(*sides(spark, [-1, 500.5], quote_times))
+    # The scan of the facts comes first in the plan, and so does any exchange above it.
+    assert "Exchange" not in plan_text(joined).partition("Scan")[0]
+    assert rows_of(joined, "record_id", "quote_id") == [(1, max(in_reach(500, quote_times))[1])]
 
 
 def test_known_asof_join_ignores_quotes_that_arrived_later(spark, either_size):
