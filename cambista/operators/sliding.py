@@ -7,7 +7,8 @@ A piece is one key's rows in one bucket as wide as the window, together with the
 before. Moving through the bucket, its own rows enter the window and the earlier ones leave it. An
 oversized piece is sliced along that movement. Rows that are in the window throughout a slice are
 its core; taking equally many of the least and the greatest away from it changes no median, so a
-slice is sent only the middle of its core.
+slice is sent only the middle of its core. Counts per slice and band of values show in which few
+bands that middle lies, so the work doesn't grow with the number of slices.
 """
 
 import math
@@ -17,15 +18,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cambista import settings
 from cambista.functions.times import Duration, micros
-from cambista.operators.lookup import join_on
+from cambista.operators.lookup import join_on, lookup_join
 from cambista.operators.ordered import SLICE, Ordering
-from cambista.operators.quantiles import GROUP_SIZE, RANK, ranked
+from cambista.operators.quantiles import RANK, ranked
 from cambista.operators.temporal import BUCKET, ENTERS, OFFSET, in_both_buckets
 from cambista.sources.workspace import materialize
 
@@ -48,7 +49,7 @@ def trailing_median(
     """
     piece = [key, BUCKET]
     sampled = rows if sample_from is None else sample_from
-    # Every slice ranks a core of its own, so there should be no more of them than needed.
+    # Every slice is counted against every band, so there should be no more of them than needed.
     ordering = Ordering(in_both_buckets(sampled, time, width), piece, [OFFSET], slices_per_task=2)
     moving = ordering.with_slices(in_both_buckets(rows, time, width))
     members = moving.withColumn("_n_omitted", F.lit(0).cast("long"))
@@ -64,19 +65,17 @@ def trailing_median(
 
 def _core_middles(moving: DataFrame, piece: list[str], value: str, width: Duration) -> DataFrame:
     """For each slice of an oversized piece, the core values that can be a median in it."""
-    # One row per slice, of which an Ordering has a bounded number.
-    slices = materialize(
-        moving.groupBy(*piece, F.col(SLICE).alias("_target")).agg(F.count("*").alias("_n_moving"))
-    )
-    target = F.col("_target")
-    stays = F.when(F.col(ENTERS), F.col(SLICE) < target).otherwise(F.col(SLICE) > target)
-    cores = join_on(moving, F.broadcast(slices), piece, condition=stays).select(
-        *piece, "_target", "_n_moving", ENTERS, OFFSET, value
-    )
-    n_trimmed = F.greatest(F.floor((F.col(GROUP_SIZE) - F.col("_n_moving")) / 2) - 1, F.lit(0))
+    rows = materialize(moving.select(*piece, F.col(SLICE).alias("_own"), ENTERS, OFFSET, value))
+    bands = Ordering(rows, piece, [value, ENTERS, OFFSET], slices_per_task=2)
+    rows = bands.with_slices(rows).withColumnRenamed(SLICE, "_band")
+    own, target = F.col("_own"), F.col("_target")
+    stays = F.when(F.col(ENTERS), own < target).otherwise(own > target)
+    needed = materialize(_middle_bands(rows, piece))
+    near_middle = lookup_join(rows, needed, [*piece, "_band"], condition=stays)
+    rank, n_trimmed = F.col(RANK) + F.col("_n_below"), F.col("_n_trimmed")
     return (
-        ranked(cores, [*piece, "_target"], value)
-        .where(F.col(RANK).between(n_trimmed + 1, F.col(GROUP_SIZE) - n_trimmed))
+        ranked(near_middle, [*piece, "_target", "_band"], value)
+        .where(rank.between(n_trimmed + 1, F.col("_n_core") - n_trimmed))
         .select(
             *piece,
             target.alias(SLICE),
@@ -88,6 +87,37 @@ def _core_middles(moving: DataFrame, piece: list[str], value: str, width: Durati
     )
 
 
+def _middle_bands(rows: DataFrame, piece: list[str]) -> DataFrame:
+    """The bands that hold the middle of each slice's core, and how much of it lies below each."""
+    counts = rows.groupBy(*piece, F.col("_own").alias("_target"), "_band").agg(
+        F.count_if(ENTERS).alias("n_entering"), F.count_if(~F.col(ENTERS)).alias("n_leaving")
+    )
+    counts = materialize(counts)
+    # An Ordering has a bounded number of slices, and so of bands.
+    n_moving = F.sum(F.col("n_entering") + F.col("n_leaving")).alias("n_moving")
+    slices = counts.groupBy(*piece, "_target").agg(n_moving)
+    grid = join_on(slices, F.broadcast(counts.select(*piece, "_band").distinct()), piece)
+    grid = join_on(grid, counts, [*piece, "_target", "_band"], "left")
+
+    def of_other_slices(name: str, order: Column) -> Column:
+        window = Window.partitionBy(*piece, "_band").orderBy(order)
+        return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    n_entered = of_other_slices("n_entering", F.asc("_target"))
+    cores = grid.withColumn("n", n_entered + of_other_slices("n_leaving", F.desc("_target")))
+    core, n = Window.partitionBy(*piece, "_target"), F.col("n")
+    n_core, n_below, n_trimmed = map(F.col, ("_n_core", "_n_below", "_n_trimmed"))
+    n_spare = F.floor((n_core - F.col("n_moving")) / 2) - 1
+    return (
+        cores.where(n > 0)
+        .withColumn("_n_core", F.sum(n).over(core))
+        .withColumn("_n_below", F.sum(n).over(core.orderBy("_band")) - n)
+        .withColumn("_n_trimmed", F.greatest(n_spare, F.lit(0)))
+        .where((n_below + n > n_trimmed) & (n_below < n_core - n_trimmed))
+        .select(*piece, "_target", "_band", n_core, n_below, n_trimmed)
+    )
+
+
 def _slider(
     piece: list[str], value: str, width: int, schema: pa.Schema
 ) -> Callable[[pa.Table], pa.Table]:
