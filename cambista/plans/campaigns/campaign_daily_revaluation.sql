@@ -6,6 +6,6 @@ WITH closes AS (
 )
 SELECT campaign_id, rate_date, closing_blue, sum(amount_ars) AS held_ars,
        sum(amount_usd) AS booked_usd, held_ars / closing_blue AS current_usd,
-       current_usd / booked_usd AS kept_share
+       current_usd / nullif(booked_usd, 0) AS kept_share
 FROM valued_archive JOIN closes ON event_time::DATE <= rate_date
 GROUP BY campaign_id, rate_date, closing_blue

@@ -5,7 +5,7 @@ WITH days AS (
     WHERE campaign_id IS NOT NULL
     GROUP BY ALL
 ), placed AS (
-    SELECT *, day_usd / sum(day_usd) OVER (PARTITION BY event_date) AS day_share,
+    SELECT *, day_usd / nullif(sum(day_usd) OVER (PARTITION BY event_date), 0) AS day_share,
            row_number() OVER (PARTITION BY event_date ORDER BY round(day_usd, 6) DESC, campaign_id)
                ::INT AS place
     FROM days

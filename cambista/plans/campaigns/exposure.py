@@ -62,7 +62,7 @@ def revalue_holdings(donations: DataFrame, quotes: DataFrame) -> DataFrame:
         "held_ars",
         "booked_usd",
         current_usd.alias("current_usd"),
-        (current_usd / F.col("booked_usd")).alias("kept_share"),
+        F.try_divide(current_usd, "booked_usd").alias("kept_share"),
     )
 
 
@@ -95,7 +95,7 @@ def settle_after(
             F.sum("amount_usd").alias("booked_usd"),
             F.sum(convert_amount("amount_ars", "settlement_blue")).alias("settled_usd"),
         )
-        .withColumn("kept_share", F.col("settled_usd") / F.col("booked_usd"))
+        .withColumn("kept_share", F.try_divide("settled_usd", "booked_usd"))
     )
 
 

@@ -46,7 +46,7 @@ def leaderboard(valued: DataFrame, places: int = 10) -> DataFrame:
             "place",
             "campaign_id",
             "day_usd",
-            (F.col("day_usd") / F.col("all_usd")).alias("day_share"),
+            F.try_divide("day_usd", "all_usd").alias("day_share"),
             "previous_place",
         )
     )
@@ -72,7 +72,7 @@ def largest_gifts(valued: DataFrame, places: int = 3) -> DataFrame:
         "record_id",
         "donor_type",
         "amount_usd",
-        (F.col("amount_usd") / F.col("total_usd")).alias("campaign_share"),
+        F.try_divide("amount_usd", "total_usd").alias("campaign_share"),
     )
 
 
@@ -91,7 +91,7 @@ def gift_sizes(valued: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_donations"),
             *(interpolated_percentile("amount_usd", p).alias(f"p{p}_usd") for p in (25, 50, 90)),
-            (top_usd / F.sum("amount_usd")).alias("top_tenth_share"),
+            F.try_divide(top_usd, F.sum("amount_usd")).alias("top_tenth_share"),
         )
     )
 

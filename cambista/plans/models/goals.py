@@ -15,8 +15,9 @@ from cambista.sources.workspace import materialize
 
 EARLY = "72 hours"
 HELD_OUT = "14 days"
-# With fewer finished campaigns of either outcome, the early pace is taken at face value.
-LEAST_EXAMPLES = 10
+# The prior is two imagined campaigns, whose early pace is this far above and below their goal in
+# logarithms, and which end as that suggests. They give the fit both outcomes whatever the archive.
+_PRIOR_PACE = 1.0
 
 
 def campaign_outcomes(valued: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -75,14 +76,12 @@ def _features() -> list[Column]:
 
 def _fit_log_odds(training: DataFrame) -> Column:
     features = _features()
-    examples = dict(training.groupBy("reached").count().collect())
-    if min(examples.get(outcome, 0) for outcome in (True, False)) < LEAST_EXAMPLES:
-        return features[0]
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(
-        training.select(
-            array_to_vector(F.array(*features)).alias("features"),
-            F.col("reached").cast("double").alias("label"),
-        )
+    examples = training.select(F.array(*features).alias("point"), F.col("reached").cast("double"))
+    pace = (2 * F.col("id") - 1) * _PRIOR_PACE
+    imagined = F.array(pace, pace, F.lit(0.0), F.lit(0.0))
+    prior = training.sparkSession.range(0, 2, 1, 1).select(imagined, "id")
+    model = LogisticRegression(labelCol="reached", regParam=0.01, maxIter=30, tol=1e-4).fit(
+        examples.union(prior).withColumn("features", array_to_vector(F.col("point")))
     )
     # The last digits of the fit depend on the order in which tasks finish.
     weights = [round(float(weight), 4) for weight in model.coefficients]

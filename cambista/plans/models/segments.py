@@ -1,5 +1,7 @@
 """Groups of similar campaigns, by k-means on gift size and donor mix."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,8 @@ def with_segments(features: DataFrame, n_segments: int = 4) -> DataFrame:
     """Add `segment` by Lloyd's algorithm, until at most 1% of campaigns would still move.
 
     It starts from equal bands of gift size rather than at random. So reruns agree, and since no
-    iteration makes the fit worse, the result is never worse than those bands.
+    iteration makes the fit worse, the result is never worse than those bands. It warns if it has
+    to stop before that.
     """
     features = materialize(features)
     centres = _means(_size_bands(features, n_segments))
@@ -68,6 +71,8 @@ def with_segments(features: DataFrame, n_segments: int = 4) -> DataFrame:
         if len(centres) < n_segments and distance > _SAME_POINT:
             centres[min(set(range(n_segments)) - set(centres))] = outlier
             candidate = None
+    else:
+        warnings.warn(f"segments haven't settled after {_MAX_ITERATIONS} iterations", stacklevel=2)
     return features.withColumn("segment", _nearest(candidate or centres)["segment"])
 
 

@@ -1,12 +1,17 @@
 """Checks on the amounts of archived donations."""
 
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambista.functions.money import is_usable
 from cambista.functions.times import bucket_index
 from cambista.operators.lookup import fits_broadcast, lookup_join
-from cambista.operators.ordered import Ordering, running_sum
+from cambista.operators.ordered import SLICE, Ordering
 from cambista.operators.quantiles import GROUP_SIZE, medians
 from cambista.plans.inputs import archived_donations
 from cambista.sources.workspace import materialize
@@ -16,6 +21,8 @@ _MAD_TO_SIGMA = 0.6745
 OUTLIER_SCORE = 3.5
 LEAST_PEERS = 20
 
+_SAMPLED = "record_id BIGINT, campaign_id STRING, amount_ars DOUBLE, n_hits INT"
+
 
 def outlying_gifts(donations: DataFrame) -> DataFrame:
     """Gifts far from those of their campaign and donor type, on a logarithmic scale.
@@ -64,48 +71,66 @@ def gift_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def monetary_unit_sample(donations: DataFrame, n_points: int = 500) -> DataFrame:
     """Lay all pesos end to end in arrival order, and pick the gifts at evenly spaced points.
 
-    The arithmetic is on whole pesos in decimals, so the same archive always gives the same sample.
-    Beyond 10**35 pesos in all it fails, to stay exact. Totals per minute show where the points
-    lie, and only the gifts of those minutes are sorted.
+    The arithmetic is exact for any amounts, so the same archive always gives the same sample.
+    Totals per minute show where the points lie, and only the gifts of those minutes are sorted, in
+    slices, and counted off.
     """
+    arrival, part = ["received_at", "record_id"], ["minute", SLICE]
     gifts = donations.where(is_usable("amount_ars")).select(
-        "record_id",
+        *arrival,
         "campaign_id",
         "amount_ars",
-        "received_at",
         bucket_index("received_at", "1 minute").alias("minute"),
-        _whole_pesos(F.col("amount_ars")).alias("pesos"),
+        *_whole_pesos(F.col("amount_ars")),
     )
-    minutes = materialize(gifts.groupBy("minute").agg(F.sum("pesos").alias("pesos")))
-    total = F.lit(minutes.agg(F.sum("pesos")).collect()[0][0] or 1)
-
-    def points_before(position: Column) -> Column:
-        # Point k lies at floor((2k + 1) * total / (2 * n_points)); this solves for k.
-        return F.call_function("div", position * (2 * n_points) + total - 1, total * 2)
-
-    start = F.col("end") - F.col("pesos")
-    n_hits = points_before(F.col("end")) - points_before(start)
-    # There are no more of these than points.
-    hit_minutes = (
-        Ordering(minutes, [], ["minute"])
-        .scan(minutes, end=running_sum("pesos"))
-        .where(n_hits > 0)
-        .select("minute", start.alias("minute_start"))
-    )
-    near = materialize(gifts.join(F.broadcast(hit_minutes), "minute"))
-    return (
-        Ordering(near, ["minute"], ["received_at", "record_id"])
-        .scan(near, end=running_sum("pesos"))
-        .withColumn("end", F.col("minute_start") + F.col("end"))
-        .where(n_hits > 0)
-        .select("record_id", "campaign_id", "amount_ars", n_hits.cast("int").alias("n_hits"))
-    )
-
-
-def _whole_pesos(amount: Column) -> Column:
-    # Doubles from 2**53 up are whole already, and may be too large for the long that ceil gives.
-    whole = "decimal(38, 0)"
-    return F.when(amount < 2.0**53, F.ceil(amount).cast(whole)).otherwise(amount.cast(whole))
+    minutes = _totals(gifts, ["minute"])
+    total = sum(minutes.values())
+    points = [(2 * k + 1) * total // (2 * n_points) for k in range(n_points)]
+
+    def n_hits(start: int, pesos: int) -> int:
+        return bisect_left(points, start + pesos) - bisect_left(points, start)
+
+    # No more minutes are hit than there are points, and an Ordering has a bounded number of slices.
+    next_peso, position = {}, 0
+    for (minute,), pesos in minutes.items():
+        if n_hits(position, pesos):
+            next_peso[minute] = position
+        position += pesos
+    near = materialize(gifts.where(F.col("minute").isin(list(next_peso))))
+    near, starts = Ordering(near, ["minute"], arrival).with_slices(near), {}
+    for (minute, number), pesos in _totals(near, part).items():
+        starts[minute, number] = next_peso[minute]
+        next_peso[minute] += pesos
+
+    def count_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        positions = dict(starts)
+        for batch in batches:
+            hits, columns = [], batch.select([*part, "digits", "shift"]).to_pydict().values()
+            for minute, number, digits, shift in zip(*columns):
+                hits.append(n_hits(positions[minute, number], digits << shift))
+                positions[minute, number] += digits << shift
+            hits = pa.array(hits, pa.int32())
+            picked = batch.select(["record_id", "campaign_id", "amount_ars"])
+            yield picked.append_column("n_hits", hits).filter(hits.cast(pa.bool_()))
+
+    in_order = near.repartition(*part).sortWithinPartitions(arrival)
+    return in_order.mapInArrow(count_off, _SAMPLED)
+
+
+def _whole_pesos(amount: Column) -> tuple[Column, Column]:
+    """An amount rounded up, as exactly ``digits * 2 ** shift``. Large doubles are whole already."""
+    shift = F.greatest(F.floor(F.log2(amount)) - 56, F.lit(0))
+    return F.ceil(amount / F.pow(2.0, shift)).alias("digits"), shift.alias("shift")
+
+
+def _totals(gifts: DataFrame, keys: list[str]) -> dict[tuple, int]:
+    """The whole pesos of each group, in order. Spark sums the digits of each shift apart."""
+    digits = F.sum(F.col("digits").cast("decimal(38, 0)"))
+    sums = gifts.groupBy(*keys, "shift").agg(digits).toArrow().to_pydict()
+    totals = Counter()
+    for *key, shift, digits in sorted(zip(*sums.values())):
+        totals[tuple(key)] += int(digits) << shift
+    return totals
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

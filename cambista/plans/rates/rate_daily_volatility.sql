@@ -1,6 +1,7 @@
 -- uses: market_series
 WITH moves AS (
-    SELECT *, ln(blue / lag(blue) OVER in_day) AS log_return, min(blue) OVER in_day / blue AS kept
+    SELECT *, ln(blue) - ln(lag(blue) OVER in_day) AS log_return,
+           min(blue) OVER in_day / blue AS kept
     FROM market_series
     WINDOW in_day AS (PARTITION BY provider, event_time::DATE ORDER BY event_time)
 )

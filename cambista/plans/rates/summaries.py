@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambista.functions.money import is_usable
 from cambista.functions.times import bucket_start, floor_div, micros, time_bucket, utc_date
 from cambista.operators.market import MarketSeries
 from cambista.operators.ordered import Ordering, previous, running_min
@@ -61,7 +62,10 @@ def daily_volatility(market: MarketSeries) -> DataFrame:
     moves = Ordering(deliveries, day, ["event_time"]).scan(
         quotes, previous_blue=previous("blue"), least_blue=running_min("blue")
     )
-    log_return = F.ln(F.col("blue") / F.col("previous_blue"))
+    # The ratio is the more precise for small moves, but an extreme spike makes it zero or infinite.
+    ratio = F.col("blue") / F.col("previous_blue")
+    difference = F.ln("blue") - F.ln("previous_blue")
+    log_return = F.when(is_usable(ratio), F.ln(ratio)).otherwise(difference)
     return (
         moves.groupBy(*day)
         .agg(

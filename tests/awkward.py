@@ -7,7 +7,7 @@ import json
 from pathlib import Path
 from random import Random
 
-from tests.builders import DAY, HOUR, INF, NAN, ORIGIN_EPOCH, at, write_tables
+from tests.builders import DAY, HOUR, INF, NAN, ORIGIN_EPOCH, at, gift, quote, write_tables
 
 _BAD_NUMBERS = [None, 0.0, -0.0, -250.0, NAN, INF, -INF]
 _CAMPAIGNS = ["soup", "soap", "school", "clinic", "año-nuevo", "🐕-shelter", "a" * 300]
@@ -22,12 +22,19 @@ _HOT_INSTANT = DAY + 630
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     dice = _Dice(seed)
     donations = [_donation(dice, number) for number in range(1500)]
+    # The only gift of its campaign and day is worth zero dollars, and one return underflows.
+    lone = 20 * DAY
+    donations.append(gift(1500, lone, 5e-324, "dust"))
+    crash = [
+        (900 + n, at(lone + n), "crash", {"blue": blue, "mep": None}, at(lone + n))
+        for n, blue in enumerate([1e100, 1e-250])
+    ]
     polls = [_response(dice, number) for number in range(300)]
     return write_tables(
         folder,
         donation_history=donations,
-        quote_history=[_quote(dice, number) for number in range(200)],
-        market_quotes=[_market_quote(dice, number) for number in range(-100, 900)],
+        quote_history=[*(_quote(dice, number) for number in range(200)), quote(200, lone, 1003.0)],
+        market_quotes=[_market_quote(dice, number) for number in range(-100, 900)] + crash,
         campaigns=[_campaign(dice, name) for name in [*_CAMPAIGNS, "unloved"]],
         raw_donations=[_message(dice, number, _donation_payload(dice)) for number in range(600)],
         raw_currency=[_message(dice, number, _quote_payload(dice)) for number in range(250)],

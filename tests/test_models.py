@@ -1,7 +1,10 @@
 """Fits against the same arithmetic in numpy, and predictions against held-out rows."""
 
 import math
+from bisect import bisect_right
+from collections import Counter
 from datetime import timedelta
+from itertools import accumulate
 from random import Random
 
 import numpy as np
@@ -18,6 +21,7 @@ from cambista.plans.models.segments import FEATURES, campaign_segments, with_seg
 from cambista.plans.models.sketches import approx_gift_quantiles, distinct_ids
 from cambista.plans.models.suspicion import suspicious_giving_scores
 from cambista.plans.models.traffic import backtest_traffic, giving_forecast
+from cambista.plans.quality.amounts import monetary_unit_sample
 from tests.builders import DAY, HOUR, INF, NAN, at, frame, gift, quote, write_tables
 from tests.comparison import assert_rows, rows_of, run_sql, stored_table
 
@@ -33,7 +37,8 @@ def test_gift_tiers_equal_plain_expectation_maximisation(spark, awkward_dir):
     x = np.log(amounts[np.isfinite(amounts) & (amounts > 0)])[:, None]
     weight, mean, variance = np.full(3, 1 / 3), np.log([3e3, 3e4, 3e5]), np.ones(3)
     for _ in range(20):
-        density = weight * np.exp(-((x - mean) ** 2) / (2 * variance)) / np.sqrt(variance)
+        distance = (x - mean) ** 2 / (2 * variance)
+        density = weight * np.exp(distance.min(axis=1)[:, None] - distance) / np.sqrt(variance)
         share = density / density.sum(axis=1, keepdims=True)
         weight, mean = share.mean(axis=0), (share * x).sum(axis=0) / share.sum(axis=0)
         variance = np.maximum((share * (x - mean) ** 2).sum(axis=0) / share.sum(axis=0), 0.01)
@@ -168,6 +173,33 @@ def test_early_giving_predicts_the_goal(spark, tmp_path):
     assert all(0 <= row[3] <= 1 for row in found) and area_under_roc(found) > 0.85
 
 
+def test_a_few_finished_campaigns_of_one_outcome_move_the_prior(spark, tmp_path):
+    def chance(n_failed):
+        campaigns = [(f"c{n}", None, None, 1.0, at(0), at(DAY)) for n in range(n_failed)]
+        campaigns.append(("recent", None, None, 1.0, at(30 * DAY), at(31 * DAY)))
+        tables = {"donation_history": [gift(0, 0), gift(1, 40 * DAY)], "campaigns": campaigns}
+        data_dir = write_tables(tmp_path / str(n_failed), **tables)
+        return goal_outcome_model(spark, data_dir).first().probability
+
+    assert 0 < chance(3) < chance(0) < 0.5
+
+
+def test_unsettled_segments_come_with_a_warning(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("cambista.plans.models.segments._MAX_ITERATIONS", 1)
+    with pytest.warns(UserWarning, match="haven't settled"):
+        campaign_segments(spark, sample_dir)
+
+
+@pytest.mark.parametrize("huge", [[1e36], [1e300, 1e300, 1e300, 1e300, 2.0**70], [1.7e308] * 8])
+def test_the_audit_sample_is_exact_for_any_amounts(spark, either_size, huge):
+    amounts = [0.5, *huge, *[7.25] * 40]
+    ends = list(accumulate(map(math.ceil, amounts)))
+    hits = Counter(bisect_right(ends, (2 * k + 1) * ends[-1] // 1000) for k in range(500))
+    gifts = [gift(n, 20 * n, amount) for n, amount in enumerate(amounts)]
+    sample = monetary_unit_sample(archive(spark, gifts + UNUSABLE))
+    assert_rows(rows_of(sample, "record_id", "n_hits"), list(hits.items()))
+
+
 def test_sample_goal_outcomes_are_ranked_well(spark, large_sample_dir):
     assert area_under_roc(rows_of(goal_outcome_model(spark, large_sample_dir))) >= 0.75
 
