@@ -1,10 +1,14 @@
 """Matching a stream of facts with a stream of quotes, in Spark's own join state."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cambista.functions.times import Duration, interval
-from cambista.operators.lookup import salted_join
+from cambista import settings
+from cambista.functions.times import Duration, bucket_index, interval
+from cambista.operators.lookup import row_hash, salted_join
+from cambista.operators.messages import decode_donations
 from cambista.operators.temporal import BUCKET, MAX_QUOTE_AGE, with_buckets
 
 # How far behind the newest event time a message of each topic is still waited for.
@@ -14,6 +18,10 @@ QUOTE_DELAY = "10 minutes"
 FACT_CLOCK = "_fact_clock"
 QUOTE_CLOCK = "_quote_clock"
 
+# For a topic that is still empty, and so tells nothing about its traffic.
+_UNMEASURED_SALTS = 8
+_SAMPLES_PER_SALT = 200
+
 
 def watermark_inputs(
     facts: DataFrame,
@@ -42,6 +50,33 @@ def _with_clock(stream: DataFrame, time: str, clock: str, delay: str) -> DataFra
     )
 
 
+def _bucket_width(policy: str, max_age: Duration) -> Duration:
+    if policy not in ("same_minute", "interval"):
+        raise ValueError(f"streams are paired by 'same_minute' or 'interval', not by {policy!r}")
+    return "1 minute" if policy == "same_minute" else max_age
+
+
+def salts_for(
+    messages: DataFrame, policy: str = "same_minute", max_age: Duration = MAX_QUOTE_AGE
+) -> int:
+    """The salts that `stateful_match` needs for traffic like these donation messages, unless set.
+
+    Each salt costs a copy of every quote, so there are only as many as the busiest time bucket
+    fills, going by a sample, and never more than there are tasks.
+    """
+    spark, width = messages.sparkSession, _bucket_width(policy, max_age)
+    if chosen := settings.stream_salts(spark):
+        return chosen
+    n_tasks, salt_rows = settings.shuffle_partitions(spark), settings.min_slice_rows(spark)
+    fraction = min(1.0, _SAMPLES_PER_SALT / salt_rows)
+    sample = decode_donations(messages.sample(fraction, seed=0)).dropna(subset="timestamp")
+    buckets = sample.groupBy(bucket_index("timestamp", width)).count()
+    busiest = buckets.agg(F.max("count")).collect()[0][0]
+    if busiest is None and messages.isEmpty():
+        return min(_UNMEASURED_SALTS, n_tasks)
+    return min(math.ceil((busiest or 1) / fraction / salt_rows), n_tasks)
+
+
 def stateful_match(
     facts: DataFrame,
     quotes: DataFrame,
@@ -56,12 +91,12 @@ def stateful_match(
     spread over `salts` keys. That number must stay the same for the life of a checkpoint.
     """
     facts, quotes = watermark_inputs(facts, quotes)
-    if policy == "same_minute":
-        facts, quotes = with_buckets(facts, quotes, "1 minute", reach_next=False)
-    elif policy == "interval":
-        facts, quotes = with_buckets(facts, quotes, max_age, reach_next=True)
-    else:
-        raise ValueError(f"streams are paired by 'same_minute' or 'interval', not by {policy!r}")
+    facts, quotes = with_buckets(
+        facts, quotes, _bucket_width(policy, max_age), reach_next=policy == "interval"
+    )
+    if salts > 1:
+        # Quotes come from few input tasks, which shouldn't have to make all the copies.
+        quotes = quotes.repartition(salts, row_hash(quotes))
     # Written as bounds on the watermarked columns, the range tells Spark when it may forget a row.
     in_range = F.col(FACT_CLOCK).between(F.col(QUOTE_CLOCK), F.col(QUOTE_CLOCK) + interval(max_age))
     pairs = salted_join(facts, quotes, [BUCKET], F.lit(salts), condition=in_range)

@@ -27,9 +27,9 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
 
 
-def stream_salts(spark: SparkSession) -> int:
-    """Over how many join keys a streaming join spreads the donations of one time bucket."""
-    return int(spark.conf.get(STREAM_SALTS, str(shuffle_partitions(spark))))
+def stream_salts(spark: SparkSession) -> int | None:
+    """Over how many join keys a streaming join spreads one time bucket; None to go by the data."""
+    return int(spark.conf.get(STREAM_SALTS, "0")) or None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -45,11 +45,6 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def heap_bytes(spark: SparkSession) -> int:
-    """The memory that the tasks of a local session share."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-
-
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the user has set."""

@@ -41,10 +41,6 @@ class Location:
     def is_on_local_disk(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
-    def size(self) -> int:
-        """The bytes of the file, or of all files in and below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The entries of a folder that Spark doesn't hide, in order; none if it is missing."""
         if not self.exists():

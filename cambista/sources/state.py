@@ -1,14 +1,10 @@
 """Where a streaming query keeps its state. A checkpoint stays with the choice of its first run."""
 
-import math
 from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
 from cambista import settings
-from cambista.sources.files import Location
-from cambista.sources.sinks import AVAILABLE_NOW
-from cambista.sources.topics import KafkaTopic, Topic
 
 # Off the heap, and checkpointed as a log of changes.
 _ROCKSDB = {
@@ -17,30 +13,8 @@ _ROCKSDB = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# A row takes about ten times its Parquet size as state, which may fill a third of the heap.
-_HEAP_PER_STORED_BYTE = 30
 
 
-def state_store_for(
-    spark: SparkSession, trigger: str | None, *sources: Topic | str
-) -> AbstractContextManager:
-    """Choose the state store of the queries started in this block, unless the user has.
-
-    It is RocksDB, except for a local run to the end of topics and folders that are small enough
-    for the heap, which is faster.
-    """
-    is_small = trigger == AVAILABLE_NOW and settings.is_local(spark) and _fit_heap(spark, sources)
-    return settings.session_defaults(spark, {} if is_small else _ROCKSDB)
-
-
-def _fit_heap(spark: SparkSession, sources: tuple[Topic | str, ...]) -> bool:
-    stored_bytes = sum(_stored_bytes(spark, source) for source in sources)
-    return stored_bytes * _HEAP_PER_STORED_BYTE <= settings.heap_bytes(spark)
-
-
-def _stored_bytes(spark: SparkSession, source: Topic | str) -> float:
-    """The size of a source; infinite for a broker's topic or a file pattern, which have none."""
-    if isinstance(source, KafkaTopic):
-        return math.inf
-    location = Location(spark, source if isinstance(source, str) else source.path)
-    return location.size() if location.exists() else math.inf
+def state_in_rocksdb(spark: SparkSession) -> AbstractContextManager:
+    """Have the queries started in this block use RocksDB, unless the user has chosen a store."""
+    return settings.session_defaults(spark, _ROCKSDB)

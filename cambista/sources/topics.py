@@ -3,6 +3,7 @@
 Both give streams with the columns of `cambista.schemas.MESSAGE`, so a job runs on either.
 """
 
+import json
 from dataclasses import dataclass, replace
 from urllib.parse import parse_qsl, urlsplit
 
@@ -29,6 +30,11 @@ class KafkaTopic:
     options: tuple[tuple[str, str], ...] = ()
     """Further connector options, such as ``kafka.security.protocol``."""
 
+    @property
+    def limits_batches(self) -> bool:
+        """Whether a micro-batch may leave messages unread that have already arrived."""
+        return "maxoffsetspertrigger" in map(str.lower, self.source_options("earliest"))
+
     def source_options(self, starting_offsets: str) -> dict[str, str]:
         """The connector options for reading from ``earliest`` or ``latest``."""
         options = {
@@ -94,6 +100,11 @@ class FolderTopic:
     batch_limit: int | None = None
     """The most files per micro-batch."""
 
+    @property
+    def limits_batches(self) -> bool:
+        """Whether a micro-batch may leave messages unread that have already arrived."""
+        return bool(self.batch_limit)
+
     def create(self, spark: SparkSession) -> "FolderTopic":
         """Make the folder, so that the topic can be followed before its first message."""
         Location(spark, self.path).make_folder()
@@ -108,11 +119,19 @@ class FolderTopic:
         return parquet_stream(spark, self.path, schemas.MESSAGE, self.batch_limit)
 
     def tail(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """Stream the messages that arrive after the query first starts on this checkpoint."""
-        backlog = (Location(spark, checkpoint) / "backlog.json").remember(
-            lambda: sorted(path.rsplit("/", 1)[-1] for path in self.read(spark).inputFiles())
+        """Stream the messages that arrive after the query first starts on this checkpoint.
+
+        The start is kept as one position per partition: the time and id of its last arrival.
+        """
+        partition = F.col("topic_partition")
+        arrival = F.array(F.unix_micros("received_at"), "message_id")
+        ends = (Location(spark, checkpoint) / "start.json").remember(
+            lambda: self.read(spark).groupBy(partition).agg(F.max(arrival)).collect()
         )
-        return self.replay(spark).where(~F.col("_metadata.file_name").isin(backlog))
+        listed = F.lit(json.dumps([{"key": number, "value": end} for number, end in ends]))
+        starts = F.from_json(listed, "ARRAY<STRUCT<key: INT, value: ARRAY<BIGINT>>>")
+        start = F.try_element_at(F.map_from_entries(starts), partition)
+        return self.replay(spark).where(F.coalesce(arrival > start, F.lit(True)))
 
     def publish(self, messages: DataFrame) -> None:
         """Add a table of `message_key` and `message_value` as new files.
@@ -137,8 +156,8 @@ Topic = KafkaTopic | FolderTopic
 def open_topic(address: str) -> Topic:
     """The topic at ``kafka://host:9092,other:9092/name``, or the folder at any other address.
 
-    ``?batch_limit=N`` limits the size of micro-batches. For Kafka, further parameters are passed
-    to the connector.
+    ``?batch_limit=N`` limits the size of micro-batches; see `require_whole_batches` for the jobs
+    that refuse it. For Kafka, further parameters are passed to the connector.
     """
     location, _, query = address.partition("?")
     options = dict(parse_qsl(query, strict_parsing=bool(query)))
@@ -153,6 +172,18 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(parts.netloc, parts.path.strip("/"), batch_limit, tuple(options.items()))
 
 
+def require_whole_batches(*topics: Topic) -> None:
+    """Refuse a batch limit on topics whose messages are dropped once they are behind a watermark.
+
+    Limited batches take files and partitions in an order that has nothing to do with event time.
+    The first would move the watermark to the end of a backlog, and the rest would count as late.
+    """
+    for topic in topics:
+        if topic.limits_batches:
+            name = topic.name if isinstance(topic, KafkaTopic) else topic.path
+            raise ValueError(f"a batch limit on {name} would make this job drop messages as late")
+
+
 def stored_topics(data_dir: str) -> tuple[FolderTopic, FolderTopic]:
     """The donation topic and the quote topic, as a data folder keeps them."""
     return (

@@ -33,23 +33,15 @@ _WRITE_FOLDER = re.compile(r"write=(?P<version>-?\d+)-\w+")
 
 
 class VersionedTable:
-    """The table at `path`, optionally partitioned by a date column that is never null.
+    """The table at `path`, optionally partitioned by a date or bucket that is never null.
 
-    `rebalance` gathers each small partition into one file and splits a large one over tasks. It
-    costs a shuffle, which isn't worth it where partitions are few and large.
+    A change gathers each small partition into one file, and splits a large one over tasks.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        rebalance: bool = True,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self._spark = spark
         self._root = Location(spark, path)
         self._partition_by = partition_by
-        self._rebalance = rebalance
         self._n_commits = 0
         self._last_needed: dict[OwnLocation, int] = {}
         self._written_version: int | None = None
@@ -77,10 +69,10 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written at {self._root.path}")
         return self._spark.read.schema(empty_schema).parquet()
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make `rows` the whole table."""
+    def replace(self, rows: DataFrame, version: int, within: DataFrame | None = None) -> None:
+        """Make `rows` the whole table, or all there is in the partitions that `within` names."""
         if not self.has_reached(version):
-            self._commit(rows, {}, version)
+            self._commit(rows, {} if within is None else self._touched_by(within)[1], version)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], version: int, deleted: DataFrame | None = None
@@ -165,9 +157,7 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, untouched: dict[str, str], version: int) -> None:
         folder = OwnFolder(self._root, f"write={version}")
         by = [self._partition_by] if self._partition_by else []
-        if self._rebalance:
-            rows = rows.hint("rebalance", *by)
-        rows.write.partitionBy(*by).parquet(folder.path)
+        rows.hint("rebalance", *by).write.partitionBy(*by).parquet(folder.path)
         folders = untouched | dict.fromkeys(folder.names() if by else [""], folder.name)
         manifest = {"schema": json.loads(rows.schema.json()), "folders": folders}
         published = self._manifest_file(version).create_json(manifest)

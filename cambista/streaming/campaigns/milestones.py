@@ -12,6 +12,7 @@ from cambista.sources.sinks import append_batch, batch_sink, read_batches
 from cambista.sources.tables import landed_rows, parquet_scan, table_path
 from cambista.sources.versioned import VersionedTable
 from cambista.sources.workspace import cached
+from cambista.streaming.arrival import in_arrival_order
 from cambista.streaming.backlog import run_backlog
 
 PERCENTS = (25, 50, 75, 100)
@@ -33,8 +34,8 @@ def start_milestones(
 ) -> StreamingQuery:
     """Append each campaign's milestones once, with the donation that reached them.
 
-    Files must land in `source` in arrival order. Each campaign's sum so far and its last
-    announcement are kept with the checkpoint.
+    Files must land in `source` in arrival order, or the job fails. Each campaign's sum so far and
+    its last announcement are kept with the checkpoint.
     """
     standings = VersionedTable(spark, f"{checkpoint}/standings")
 
@@ -53,7 +54,8 @@ def start_milestones(
             standings.replace(progress.drop("reached").dropna(subset="amount_usd"), batch_id)
 
     deliveries = landed_rows(spark, source, schemas.DONATION_HISTORY)
-    return batch_sink(deliveries, advance, checkpoint, trigger, [output])
+    handle = in_arrival_order(advance, checkpoint, "record_id")
+    return batch_sink(deliveries, handle, checkpoint, trigger, [output])
 
 
 def _progress(donations: DataFrame, quotes: DataFrame, opening: DataFrame) -> DataFrame:

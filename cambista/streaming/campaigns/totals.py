@@ -14,6 +14,7 @@ from cambista.functions.money import convert_amount, is_usable
 from cambista.functions.times import time_bucket, utc_date
 from cambista.operators.conversion import as_decoded, usable_donations, value_donations
 from cambista.operators.messages import decode_donations
+from cambista.sources.files import Location
 from cambista.sources.sinks import batch_sink
 from cambista.sources.tables import landed_rows, parquet_scan, table_path
 from cambista.sources.topics import Topic, stored_topics
@@ -45,12 +46,16 @@ def start_campaign_totals(
     checkpoint: str,
     trigger: str | None = None,
     final: bool = False,
+    n_buckets: int = 16,
 ) -> StreamingQuery:
     """Keep each campaign's total in pesos and dollars current, from the two topics.
 
-    A donation counts once its rate is final. See `start_asof_matching` for `final`.
+    A donation counts once its rate is final. See `start_asof_matching` for `final`. Campaigns are
+    dealt into `n_buckets`, fixed by the first run, and a batch rewrites only those that it changes.
     """
-    table = VersionedTable(spark, output)
+    table = VersionedTable(spark, output, partition_by="bucket")
+    n_kept = (Location(spark, output) / "_buckets.json").remember(lambda: n_buckets)
+    bucket = F.pmod(F.xxhash64("campaign_id"), F.lit(n_kept))
     merge = dict.fromkeys(["n_donations", "total_ars", "total_usd"], F.sum)
 
     def add(matched: DataFrame, batch_id: int) -> None:
@@ -61,7 +66,8 @@ def start_campaign_totals(
             F.sum(convert_amount("amount_ars", "blue")).alias("total_usd"),
             F.max("timestamp").alias("last_donation_at"),
         )
-        table.accumulate(partials, merge | {"last_donation_at": F.max}, batch_id)
+        changes = partials.withColumn("bucket", bucket)
+        table.accumulate(changes, merge | {"last_donation_at": F.max}, batch_id)
 
     return start_asof_matching(spark, donations, quotes, add, [output], checkpoint, trigger, final)
 
@@ -69,7 +75,7 @@ def start_campaign_totals(
 def campaign_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's live total in pesos and dollars, at the end of the two topics."""
     output = run_backlog(spark, start_campaign_totals, *stored_topics(data_dir), final=True)
-    return VersionedTable(spark, output).read(CAMPAIGN_TOTALS)
+    return VersionedTable(spark, output).read(CAMPAIGN_TOTALS).drop("bucket")
 
 
 def hourly_totals(valued: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Valuing each streamed donation once, at the latest quote before it.
 
-A donation's rate is final when the watermark has passed it, since no earlier quote can come any
-more. So donations and quotes wait together in Spark's state, keyed by message and not by time, and
-each micro-batch releases the stretch of event time that the watermark has just passed. The batch
-as-of join values that stretch, helped by the one quote that was the latest before it.
+A donation's rate is final when the watermark has passed it, since no earlier quote is accepted any
+more. Each micro-batch first stores its quotes, which are few, and works out the watermark. The
+donations behind it are valued at once by the batch as-of join, however old they are. Only those
+ahead of it wait, in a table beside the checkpoint, so a backlog is neither shuffled nor kept.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cambista import schemas
 from cambista.functions.money import is_usable
-from cambista.functions.times import END_OF_TIME_MICROS, micros
+from cambista.functions.times import END_OF_TIME_MICROS, micros, utc_week
 from cambista.operators.conversion import project_asof_output, usable_quotes
-from cambista.operators.matching import FACT_CLOCK, QUOTE_CLOCK, watermark_inputs
+from cambista.operators.matching import DONATION_DELAY, QUOTE_DELAY, watermark_inputs
 from cambista.operators.temporal import asof_join
 from cambista.sources.files import Location
 from cambista.sources.sinks import (
@@ -27,15 +26,14 @@ from cambista.sources.sinks import (
     batch_sink,
     read_batches,
 )
-from cambista.sources.state import state_store_for
 from cambista.sources.tables import parquet_stream
-from cambista.sources.topics import Topic, stored_topics
+from cambista.sources.topics import Topic, require_whole_batches, stored_topics
 from cambista.sources.versioned import VersionedTable
 from cambista.sources.workspace import cached, work_folder
 from cambista.streaming.conversion.job import decoded_streams
 
 _DONATION_COLUMNS = ["message_id", "timestamp", "donation_id", "campaign_id", "amount_ars"]
-_QUOTE_COLUMNS = ["quote_time", "provider", "blue", "quote_message_id"]
+_RATES = "quote_time TIMESTAMP, best STRUCT<provider: STRING, blue: DOUBLE>, week DATE"
 
 VALUED = f"message_id BIGINT, {schemas.CONVERTED}, quote_time TIMESTAMP"
 UNQUOTED = (
@@ -59,57 +57,72 @@ def start_asof_matching(
     The rows have `blue` and `quote_time`, which are null if no usable quote is at most an hour
     old. `outputs` are the folders that `handle` writes; see `batch_sink`.
 
-    `final` declares that the topics have ended: the job reads all that is left, releases the
-    donations that still wait, and stops. Whatever reaches that checkpoint afterwards is late.
+    No donation is dropped as late, so a batch limit on their topic doesn't change the result. The
+    quote topic may have none. `final` declares that the topics have ended: the job reads all that
+    is left, releases the donations that still wait, and stops. Later quotes are then late.
     """
+    require_whole_batches(quotes)
     end_marks = Location(spark, checkpoint) / "end-of-input"
     end_marks.make_folder()
     if final:
-        # The mark must not reach the watermark in an earlier batch than the last message.
-        donations, quotes = (replace(topic, batch_limit=None) for topic in (donations, quotes))
+        # The mark is a row without an amount or a rate that moves both clocks past every real time.
         trigger = AVAILABLE_NOW
         beyond_all = F.timestamp_micros(F.lit(END_OF_TIME_MICROS + micros("1 day")))
-        spark.range(0, 1, 1, 1).select(beyond_all.alias("at")).write.parquet(
-            end_marks.path, mode="append"
-        )
-    released = _behind_watermark(
+        mark = spark.range(0, 1, 1, 1).select(beyond_all, beyond_all)
+        mark.toDF("timestamp", "quote_time").write.parquet(end_marks.path, mode="append")
+    arrivals = _in_one_stream(
         *decoded_streams(spark, donations, quotes, checkpoint, skip_backlog=False),
-        parquet_stream(spark, end_marks.path, "at TIMESTAMP"),
+        parquet_stream(spark, end_marks.path, "timestamp TIMESTAMP, quote_time TIMESTAMP"),
     )
-    last_quote = VersionedTable(spark, f"{checkpoint}/last-quote")
+    rates = VersionedTable(spark, f"{checkpoint}/rates", partition_by="week")
+    waiting = VersionedTable(spark, f"{checkpoint}/waiting")
 
     def match(batch: DataFrame, batch_id: int) -> None:
+        if waiting.has_reached(batch_id):
+            return
         with cached(batch):
-            # Counting reads the whole batch, which is what makes Spark commit its state.
-            if batch.count() == 0 or last_quote.has_reached(batch_id):
-                return
-            new_quotes = batch.where(F.col("quote_time").isNotNull()).select(_QUOTE_COLUMNS)
-            known = new_quotes.unionByName(last_quote.read(new_quotes.schema))
-            waiting = batch.where(F.col("timestamp").isNotNull()).select(_DONATION_COLUMNS)
-            handle(asof_join(waiting, known, how="left"), batch_id)
-            last_quote.replace(known.orderBy(*map(F.desc, _QUOTE_COLUMNS)).limit(1), batch_id)
-
-    with state_store_for(spark, trigger, donations, quotes):
-        return batch_sink(released, match, checkpoint, trigger, outputs)
+            held = waiting.read(batch.schema)
+            passed = 0 if waiting.version is None else _watermark(held, rates.read(_RATES))
+            rates.accumulate(_rates_since(batch, passed), {"best": F.max}, batch_id)
+            known = rates.read().select("quote_time", "best.blue")
+            unsettled = batch.unionByName(held)
+            is_final = F.unix_micros("timestamp") < _watermark(unsettled, known)
+            settled = unsettled.where(is_final).select(_DONATION_COLUMNS)
+            handle(asof_join(settled, known, how="left"), batch_id)
+            waiting.replace(unsettled.where(~is_final), batch_id)
+
+    return batch_sink(arrivals, match, checkpoint, trigger, outputs)
+
+
+def _in_one_stream(donations: DataFrame, quotes: DataFrame, end_marks: DataFrame) -> DataFrame:
+    """Valid donations, usable quotes and end marks. The query's progress shows their watermark."""
+    donations, quotes = watermark_inputs(donations.where("amount_ars > 0"), usable_quotes(quotes))
+    return (
+        donations.select(_DONATION_COLUMNS)
+        .unionByName(quotes.select("quote_time", "provider", "blue"), allowMissingColumns=True)
+        .unionByName(end_marks, allowMissingColumns=True)
+    )
 
 
-def _behind_watermark(donations: DataFrame, quotes: DataFrame, end_marks: DataFrame) -> DataFrame:
-    """One stream of donations and quotes, each held back until the watermark passes it.
+def _watermark(donations: DataFrame, rates: DataFrame) -> int:
+    """The lesser of the two topics' newest times minus their delays, in epoch microseconds.
 
-    An end mark moves both watermarks past every real time, and is never released itself.
+    Spark would tell it only to the next batch. The newest donation is always among those that wait.
     """
-
-    def with_marks(stream: DataFrame, time: str) -> DataFrame:
-        return stream.unionByName(end_marks.toDF(time), allowMissingColumns=True)
-
-    donations, quotes = watermark_inputs(
-        with_marks(donations.where(F.col("amount_ars") > 0).select(_DONATION_COLUMNS), "timestamp"),
-        with_marks(usable_quotes(quotes), "quote_time"),
-    )
-    both = donations.unionByName(
-        quotes.withColumnRenamed(QUOTE_CLOCK, FACT_CLOCK), allowMissingColumns=True
+    times = donations.unionByName(rates.select("quote_time"), allowMissingColumns=True)
+    delays = {"timestamp": DONATION_DELAY, "quote_time": QUOTE_DELAY}
+    clocks = (F.max(F.unix_micros(time)) - micros(delay) for time, delay in delays.items())
+    return min(clock or 0 for clock in times.agg(*clocks).collect()[0])
+
+
+def _rates_since(arrivals: DataFrame, watermark: int) -> DataFrame:
+    """The `best` quote of each instant from the watermark on: by provider, and then by rate."""
+    return (
+        arrivals.where(F.col("blue").isNotNull() & (F.unix_micros("quote_time") >= watermark))
+        .groupBy("quote_time")
+        .agg(F.max(F.struct("provider", "blue")).alias("best"))
+        .withColumn("week", utc_week("quote_time"))
     )
-    return both.groupBy(both.columns).count()
 
 
 def start_asof_conversion(

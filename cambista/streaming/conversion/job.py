@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cambista import schemas, settings
+from cambista import schemas
 from cambista.operators.conversion import convert_donations
+from cambista.operators.matching import salts_for
 from cambista.operators.messages import decode_donations, decode_quotes
 from cambista.sources.files import Location
 from cambista.sources.sinks import AVAILABLE_NOW, parquet_sink, table_sink
-from cambista.sources.state import state_store_for
+from cambista.sources.state import state_in_rocksdb
 from cambista.sources.tables import parquet_scan
-from cambista.sources.topics import Topic, stored_topics
+from cambista.sources.topics import Topic, require_whole_batches, stored_topics
 from cambista.sources.workspace import work_folder
 from cambista.streaming.supervision import count_invalid
 
@@ -52,10 +53,11 @@ def start_conversion(
     that is empty; invalid messages are counted in the query's progress. Restarted on the same
     checkpoint, the job picks up its read positions and waiting rows, and neither loses nor repeats
     any. `keep_ids` adds both messages' ids to each row, and `skip_backlog` starts at the end of
-    the topics.
+    the topics. Neither topic may have a batch limit.
     """
+    require_whole_batches(donations, quotes)
     salts = (Location(spark, checkpoint) / "salts.json").remember(
-        lambda: settings.stream_salts(spark)
+        lambda: salts_for(donations.read(spark), policy)
     )
     gifts, rates = decoded_streams(spark, donations, quotes, checkpoint, skip_backlog)
     converted = convert_donations(
@@ -66,7 +68,7 @@ def start_conversion(
         keep=MESSAGE_IDS if keep_ids else (),
         salts=salts,
     )
-    with state_store_for(spark, trigger, donations, quotes):
+    with state_in_rocksdb(spark):
         if table:
             return table_sink(converted, table, output, checkpoint, trigger)
         return parquet_sink(converted, output, checkpoint, trigger)

@@ -1,12 +1,16 @@
 """Recovering the rows that the main job dropped because a message came too late."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cambista.operators.conversion import convert_donations
+from cambista.operators.lookup import lookup_join
 from cambista.operators.messages import decode_donations, decode_quotes
+from cambista.operators.ordered import Ordering, row_number
 from cambista.sources.tables import parquet_scan, write_table
 from cambista.sources.topics import Topic, stored_topics
-from cambista.sources.workspace import work_folder
+from cambista.sources.workspace import materialize, work_folder
+from cambista.streaming.conversion.job import MESSAGE_IDS
 from cambista.streaming.conversion.replays import replay_by_day
 
 
@@ -22,17 +26,29 @@ def run_recovery(
     """Store the rows that the topics give as a whole but the main job's table `converted` lacks.
 
     The two tables together are then complete. Run it while the main job is stopped and has caught
-    up, or it also finds the rows that are only waiting for the next batch.
+    up, or it also finds the rows that are only waiting for the next batch. Rows are told apart by
+    their messages' ids if the main job has kept those, and otherwise counted by content.
     """
     if policy == "asof":
         raise ValueError("under asof a late quote changes a value, so restate it instead")
-    whole = convert_donations(
-        decode_donations(donations.read(spark), keep=["message_id"]),
-        decode_quotes(quotes.read(spark)),
-        policy,
-        rate,
-    )
-    return write_table(whole.exceptAll(parquet_scan(spark, converted, whole.schema)), output)
+    topics = (decode_donations, donations), (decode_quotes, quotes)
+    decoded = (decode(topic.read(spark), keep=["message_id"]) for decode, topic in topics)
+    whole = convert_donations(*decoded, policy, rate, keep=MESSAGE_IDS)
+    stored = parquet_scan(spark, converted, whole.schema)
+    if stored.where(F.col("message_id").isNull()).isEmpty():
+        missing = whole.join(stored, list(MESSAGE_IDS), "anti").drop(*MESSAGE_IDS)
+    else:
+        missing = _surplus(whole, stored)
+    return write_table(missing, output)
+
+
+def _surplus(whole: DataFrame, stored: DataFrame) -> DataFrame:
+    """The copies of each row beyond those that are stored; one row's may be spread over tasks."""
+    content = whole.drop(*MESSAGE_IDS).columns
+    whole = materialize(whole)
+    numbered = Ordering(whole, content, MESSAGE_IDS).scan(whole, copy=row_number())
+    counted = lookup_join(numbered, materialize(stored.groupBy(content).count()), content, "left")
+    return counted.where(F.col("copy") > F.zeroifnull("count")).select(content)
 
 
 def recovered_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

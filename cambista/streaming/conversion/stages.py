@@ -1,15 +1,22 @@
 """The streaming job's parts one at a time, for trying out a source, a sink or a setting."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cambista import settings
+from cambista.functions.times import time_bucket
 from cambista.operators.conversion import rate_quotes
-from cambista.operators.matching import stateful_match, watermark_inputs
+from cambista.operators.matching import (
+    FACT_CLOCK,
+    QUOTE_CLOCK,
+    salts_for,
+    stateful_match,
+    watermark_inputs,
+)
 from cambista.operators.messages import both_topics, decode_donations, decode_quotes
 from cambista.plans.valuation.policies import run_backfill
 from cambista.plans.valuation.stages import converted_messages
 from cambista.sources.sinks import AVAILABLE_NOW, parquet_sink
-from cambista.sources.state import state_store_for
+from cambista.sources.state import state_in_rocksdb
 from cambista.sources.tables import parquet_scan, table_path
 from cambista.sources.topics import FolderTopic, stored_topics
 from cambista.sources.workspace import work_folder
@@ -23,7 +30,9 @@ from cambista.streaming.topics.publish import run_quote_publisher
 def _stored(stream: DataFrame) -> DataFrame:
     spark = stream.sparkSession
     work = work_folder(spark, "stage")
-    parquet_sink(stream, f"{work}/table", f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    with state_in_rocksdb(spark):
+        query = parquet_sink(stream, f"{work}/table", f"{work}/checkpoint", AVAILABLE_NOW)
+    query.awaitTermination()
     return parquet_scan(spark, f"{work}/table", stream.schema)
 
 
@@ -74,22 +83,21 @@ def registered_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermarked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of both streams that have an event time, and so can move a watermark."""
+    """Each topic's messages per minute, for the minutes that the joint watermark has closed."""
     donations, quotes = watermark_inputs(*_typed_streams(spark, data_dir))
-    columns = "message_id", "event_time"
-    return _stored(
-        both_topics(
-            donations.select("message_id", "timestamp").toDF(*columns),
-            quotes.select("quote_message_id", "quote_time").toDF(*columns),
-        )
-    )
+    clocks = both_topics(donations.select(FACT_CLOCK), quotes.select(QUOTE_CLOCK).toDF(FACT_CLOCK))
+    # The clocks run a microsecond ahead of event time, and so do these windows.
+    minutes = clocks.groupBy("topic", F.window(FACT_CLOCK, "1 minute", startTime="1 microsecond"))
+    counts = minutes.agg(F.count("*").alias("n_messages"))
+    minute_start = time_bucket("window.start").alias("minute_start")
+    return _stored(counts.select("topic", minute_start, "n_messages"))
 
 
 def matched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the streaming same-minute join pairs, valid or not."""
-    pairs = stateful_match(*_typed_streams(spark, data_dir), salts=settings.stream_salts(spark))
-    with state_store_for(spark, AVAILABLE_NOW, *stored_topics(data_dir)):
-        return _stored(pairs.select("message_id", "timestamp", "quote_message_id", "quote_time"))
+    donations, _ = stored_topics(data_dir)
+    pairs = stateful_match(*_typed_streams(spark, data_dir), salts=salts_for(donations.read(spark)))
+    return _stored(pairs.select("message_id", "timestamp", "quote_message_id", "quote_time"))
 
 
 def output_at_bond_rate(spark: SparkSession, data_dir: str) -> DataFrame:

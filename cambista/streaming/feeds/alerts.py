@@ -1,6 +1,6 @@
 """Alerts on providers whose rate jumps or whose feed goes quiet.
 
-Both jobs expect files to land in arrival order, and keep one row per provider with their
+Both jobs fail unless files land in arrival order, and keep one row per provider with their
 checkpoint. They put that row in front of each micro-batch and scan the batch in slices, so that a
 provider with a large share of the traffic doesn't hold up one task, as it would in keyed state.
 """
@@ -18,6 +18,7 @@ from cambista.sources.sinks import append_batch, batch_sink, read_batches
 from cambista.sources.tables import landed_rows, table_path
 from cambista.sources.versioned import VersionedTable
 from cambista.sources.workspace import cached
+from cambista.streaming.arrival import in_arrival_order
 from cambista.streaming.backlog import run_backlog
 
 JUMP_UP, JUMP_DOWN = 1.02, 0.98
@@ -62,7 +63,8 @@ def start_jump_alerts(
         leaders.replace(quotes.groupBy("provider").agg(leading).select("leading.*"), batch_id)
 
     deliveries = sound_deliveries(landed_rows(spark, source, schemas.MARKET_QUOTES))
-    return batch_sink(deliveries.drop("mep"), advance, checkpoint, trigger, [output])
+    handle = in_arrival_order(advance, checkpoint, "quote_id")
+    return batch_sink(deliveries.drop("mep"), handle, checkpoint, trigger, [output])
 
 
 def rate_jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,8 @@ def start_silence_alerts(
         last_signs.replace(latest, batch_id)
 
     deliveries = landed_rows(spark, source, schemas.MARKET_QUOTES)
-    return batch_sink(deliveries, advance, checkpoint, trigger, [output])
+    handle = in_arrival_order(advance, checkpoint)
+    return batch_sink(deliveries, handle, checkpoint, trigger, [output])
 
 
 def feed_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:

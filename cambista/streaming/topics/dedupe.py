@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cambista import schemas
 from cambista.functions.columns import has_text
 from cambista.sources.sinks import append_batch, batch_sink, read_batches
-from cambista.sources.state import state_store_for
+from cambista.sources.state import state_in_rocksdb
 from cambista.sources.tables import landed_rows, table_path
+from cambista.streaming.arrival import OUT_OF_ORDER
 from cambista.streaming.backlog import run_backlog
 
 
@@ -20,29 +21,34 @@ def start_dedupe(
     Ids stay in Spark's state for good, because a donation may be sent again after any time.
     ``dropDuplicates`` would keep whichever copy in a batch came through the shuffle first, so this
     is an aggregation: it keeps the copy that arrived first, and folds copies before the shuffle.
+    The job fails if a batch holds a copy that arrived before the one that was passed on.
     """
     content = ["campaign_id", "amount_ars", "donor_type", "event_time"]
     deliveries = landed_rows(spark, source, schemas.DONATION_HISTORY).select(
         "record_id", "donation_id", *content, "received_at"
     )
     # In a stream, the current time is that of the micro-batch, and a repeated batch keeps its time.
+    is_overtaken = F.col("first.batch_time") != F.col("passed_at")
+    is_new = F.col("passed_at") == F.col("seen_at")
     firsts = (
         deliveries.where(has_text("donation_id"))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("donation_id")
         .agg(
-            F.min(F.struct("received_at", "record_id", *content)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.min(F.struct("received_at", "record_id", *content, "batch_time")).alias("first"),
+            F.min("batch_time").alias("passed_at"),
+            F.max("batch_time").alias("seen_at"),
         )
-        .where("is_new")
+        .where(F.when(is_overtaken, F.raise_error(OUT_OF_ORDER)).otherwise(is_new))
         .select("donation_id", "first.*")
+        .drop("batch_time")
     )
     kept = deliveries.where(~has_text("donation_id")).unionByName(firsts)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, output, batch_id)
 
-    with state_store_for(spark, trigger, source):
+    with state_in_rocksdb(spark):
         return batch_sink(kept, store, checkpoint, trigger, [output], output_mode="update")
 
 

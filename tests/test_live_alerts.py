@@ -39,13 +39,13 @@ def test_a_silence_alert_opens_on_others_traffic_and_closes_on_return(spark, del
 
 
 def test_a_backlog_is_worked_off_in_batches_that_know_the_last_rate(spark, tmp_path, deliver):
-    def quoted(seconds, blue):
-        return [(seconds, at(seconds), "desk", {"blue": blue}, at(99))]
+    def quoted(seconds, blue, received):
+        return [(seconds, at(seconds), "desk", {"blue": blue}, at(received))]
 
-    for seconds, blue in ((10, 100.0), (5, 500.0)):
-        land(tmp_path / "source", arrow_table(schemas.MARKET_QUOTES, quoted(seconds, blue)))
+    for delivery in ((10, 100.0, 97), (5, 500.0, 98)):
+        land(tmp_path / "source", arrow_table(schemas.MARKET_QUOTES, quoted(*delivery)))
     with settings.session_defaults(spark, {settings.FILES_PER_BATCH: "1"}):
-        output = deliver(start_jump_alerts, schemas.MARKET_QUOTES, quoted(20, 102.0))
+        output = deliver(start_jump_alerts, schemas.MARKET_QUOTES, quoted(20, 102.0, 99))
     assert rows_of(parquet_scan(spark, output), "batch", "previous_blue") == [(2, 100.0)]
 
 

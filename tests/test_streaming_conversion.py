@@ -4,22 +4,39 @@ import shutil
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow.compute as pc
 import pytest
 
 from cambista import schemas, settings
+from cambista.operators.matching import salts_for
 from cambista.sources.sinks import AVAILABLE_NOW, read_batches
 from cambista.sources.tables import parquet_scan
-from cambista.sources.topics import FolderTopic
+from cambista.sources.topics import FolderTopic, open_topic, stored_topics
+from cambista.sources.versioned import VersionedTable
+from cambista.streaming.campaigns.totals import start_campaign_totals
 from cambista.streaming.conversion.asof import UNQUOTED, VALUED, start_asof_conversion
 from cambista.streaming.conversion.inspection import inspect_converted_table, inspect_output
 from cambista.streaming.conversion.job import read_converted, start_conversion
 from cambista.streaming.conversion.live import start_live
-from cambista.streaming.conversion.recovery import recovered_late_rows
+from cambista.streaming.conversion.recovery import recovered_late_rows, run_recovery
 from cambista.streaming.conversion.replays import convert_with_late_messages
 from cambista.streaming.conversion.stages import inspected_backfill
 from cambista.streaming.supervision import stop_all
-from tests.builders import DAY, HOUR, NAN, at, donation_json, quote_json, send, write_tables
-from tests.comparison import assert_rows, rows_of, run_sql
+from tests.builders import (
+    DAY,
+    HOUR,
+    MINUTE,
+    NAN,
+    at,
+    donation_json,
+    frame,
+    land,
+    messages,
+    quote_json,
+    send,
+    write_tables,
+)
+from tests.comparison import assert_rows, assert_same, rows_of, run_sql, stored_table
 
 
 @pytest.fixture(autouse=True)
@@ -46,7 +63,8 @@ class Job:
         topics = (FolderTopic(f"{self.folder}/{name}") for name in ("donations", "quotes"))
         query = self.start(self.spark, *topics, trigger=AVAILABLE_NOW, **self.options, **options)
         query.awaitTermination()
-        return [progress.stateOperators[0] for progress in query.recentProgress]
+        self.progress = query.recentProgress
+        return [state for progress in self.progress for state in progress.stateOperators]
 
     def pairs(self, rate="blue"):
         return rows_of(parquet_scan(self.spark, self.output), "donation_id", rate)
@@ -81,9 +99,48 @@ def test_a_silent_quote_feed_holds_the_watermark_back(spark, tmp_path):
     assert job.pairs() == [("hours behind", 1.0)]
 
 
-@pytest.mark.parametrize("setting, value", [("is_local", False), ("heap_bytes", 1000)])
-def test_rocksdb_takes_over_from_the_heap(spark, tmp_path, monkeypatch, setting, value):
-    monkeypatch.setattr(settings, setting, lambda _: value)
+@pytest.mark.parametrize(
+    "donated, quoted, watermark", [(HOUR, 9 * HOUR, "T00:55:00"), (9 * HOUR, HOUR, "T00:50:00")]
+)
+def test_the_lagging_topic_sets_the_watermark_by_its_own_delay(
+    spark, tmp_path, donated, quoted, watermark
+):
+    job = Job(spark, tmp_path, table=None)
+    job.deliver({"a": donated}, {quoted: 1.0})
+    assert watermark in job.progress[-1].eventTime["watermark"]
+
+
+@pytest.mark.parametrize(
+    "start, options, limited",
+    [
+        (start_conversion, {}, "donations"),
+        (start_conversion, {"policy": "interval"}, "quotes"),
+        (start_asof_conversion, {}, "quotes"),
+    ],
+)
+@pytest.mark.parametrize("address", ["topic?batch_limit=1", "kafka://one/t?MaxOffsetsPerTrigger=9"])
+def test_a_batch_limit_that_would_lose_rows_is_refused(
+    spark, tmp_path, start, options, limited, address
+):
+    topics = dict.fromkeys(["donations", "quotes"], FolderTopic(str(tmp_path)))
+    paths = {"output": f"{tmp_path}/output", "checkpoint": f"{tmp_path}/checkpoint"}
+    with pytest.raises(ValueError, match="batch limit"):
+        start(spark, **topics | {limited: open_topic(address)}, **paths, **options)
+
+
+def test_salts_follow_the_busiest_bucket(spark):
+    def salts(seconds, policy="same_minute"):
+        texts = [donation_json("d", second) for second in seconds]
+        return salts_for(frame(spark, schemas.MESSAGE, messages(texts)), policy)
+
+    spark.conf.set(settings.SHUFFLE_PARTITIONS, "2000")
+    with settings.session_defaults(spark, {settings.MIN_SLICE_ROWS: "20"}):
+        steady = range(0, HOUR, 6)
+        assert [salts(steady), salts([*steady, *[5] * 90]), salts(steady, "interval")] == [1, 5, 30]
+        assert salts([]) == 8
+
+
+def test_even_a_small_local_run_keeps_its_state_in_rocksdb(spark, tmp_path):
     job = Job(spark, tmp_path, table=None)
     job.deliver({"a": 20})
     state = job.deliver(quotes={10: 1.0})
@@ -124,6 +181,49 @@ def test_an_asof_donation_is_written_once_its_rate_is_final(spark, tmp_path):
     assert written() == ([("a", 2.0), ("b", 2.0), ("c", 3.0)], [("too early",), ("too late",)])
 
 
+@pytest.mark.parametrize("quoted, watermark", [(9 * HOUR, 55 * MINUTE), (HOUR, 50 * MINUTE)])
+def test_an_asof_rate_is_final_by_the_lagging_topics_delay(spark, tmp_path, quoted, watermark):
+    job = Job(spark, tmp_path, start_asof_conversion)
+    job.deliver({"final": watermark - 1, "waits": watermark, "new": HOUR}, {0: 1.0, quoted: 2.0})
+    job.deliver({"old": 20}, {10: 3.0})
+    valued = rows_of(read_batches(spark, job.output, VALUED), "donation_id", "blue")
+    assert valued == [("final", 1.0), ("old", 1.0)]
+
+
+@pytest.mark.parametrize("n_donations", [10, 3000])
+def test_only_the_unsettled_end_of_an_asof_backlog_is_kept(spark, tmp_path, n_donations):
+    job = Job(spark, tmp_path, start_asof_conversion)
+    backlog = {f"d{n}": n for n in range(n_donations)}
+    assert job.deliver(backlog | {"newest": DAY}, {0: 1.0, DAY: 2.0}) == []
+    waiting = VersionedTable(spark, f"{tmp_path}/checkpoint/waiting").read()
+    assert rows_of(waiting, "donation_id") == [("newest",)]
+    assert read_batches(spark, job.output, VALUED).count() == n_donations
+
+
+def test_an_asof_backlog_in_limited_batches_loses_nothing(spark, awkward_dir, tmp_path):
+    backlog = stored_table(awkward_dir, schemas.DONATION_TOPIC)
+    for partition in range(3):
+        land(tmp_path / "topic", backlog.filter(pc.field("topic_partition") == partition))
+    topics = FolderTopic(f"{tmp_path}/topic", batch_limit=1), stored_topics(awkward_dir)[1]
+    output = f"{tmp_path}/output"
+    query = start_asof_conversion(spark, *topics, f"{tmp_path}/state", output, final=True)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 3
+    assert_same(read_batches(spark, output, VALUED), run_sql(awkward_dir, "convert_asof_stream"))
+
+
+def test_campaign_totals_rewrite_only_the_bucket_that_changes(spark, tmp_path):
+    job = Job(spark, tmp_path, start_campaign_totals)
+    others = (donation_json("d", 5).replace("soup", f"campaign {n}") for n in range(99))
+    send(tmp_path / "donations", *others)
+    job.deliver({"a": 5, "newest": DAY}, {0: 1.0, DAY: 2.0})
+    before = set(VersionedTable(spark, job.output).read().inputFiles())
+    job.deliver({"b": 6})
+    totals = VersionedTable(spark, job.output).read()
+    assert len(before) == 16 and len(before - set(totals.inputFiles())) == 1
+    assert rows_of(totals.where("campaign_id = 'soup'"), "n_donations") == [(2,)]
+
+
 def test_standing_queries_convert_what_arrives_while_they_run(spark, tmp_path):
     names = "donation-inbox", "quote-inbox", "donations", "quotes"
     topics = [FolderTopic(f"{tmp_path}/{name}").create(spark) for name in names]
@@ -181,6 +281,15 @@ def test_recovery_finds_a_dropped_copy_of_a_row_that_was_kept(spark, tmp_path):
     assert_rows(recovered, [(at(20), None, "soup", NAN, 1.0, NAN)])
 
 
+def test_recovery_counts_copies_in_a_table_without_ids(spark, either_size, tmp_path):
+    job = Job(spark, tmp_path, table=None)
+    job.deliver({"copy": 20, "once": 20}, {10: 1.0})
+    send(tmp_path / "donations", *[donation_json("copy", 20)] * 200, donation_json("new", 20))
+    topics = (FolderTopic(f"{tmp_path}/{name}") for name in ("donations", "quotes"))
+    recovered = run_recovery(spark, *topics, job.output, f"{tmp_path}/recovered")
+    assert rows_of(recovered, "donation_id") == [("copy",)] * 200 + [("new",)]
+
+
 def test_a_daily_replay_drops_only_what_falls_behind_the_watermark(spark, awkward_dir):
     def valid(sql, number):
         rows = rows_of(run_sql(awkward_dir, sql), "message_id", "timestamp", "received_at", number)

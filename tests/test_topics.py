@@ -109,6 +109,13 @@ def test_a_tail_skips_the_backlog_only_on_its_first_start(spark, tmp_path):
     assert rows_of(seen) == [("later",), ("while stopped",)]
 
 
+def test_a_tail_keeps_one_start_position_however_many_files_it_skips(spark, tmp_path):
+    for _ in range(30):
+        send(tmp_path / "topic", "backlog")
+    FolderTopic(f"{tmp_path}/topic").tail(spark, str(tmp_path))
+    assert len(json.loads((tmp_path / "start.json").read_text())) == 1
+
+
 def test_an_output_refuses_a_second_checkpoint(spark, tmp_path):
     send(tmp_path / "topic", "hello")
     topic, output = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/seen"
