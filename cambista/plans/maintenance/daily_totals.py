@@ -1,12 +1,13 @@
 """A table of daily peso totals per campaign that is kept current load by load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cambista import schemas
 from cambista.functions.times import bucket_start, utc_date, utc_week
 from cambista.operators.conversion import as_decoded, usable_donations
-from cambista.sources.tables import parquet_scan, table_path
+from cambista.sources.tables import parquet_scan, table_path, write_table
 from cambista.sources.versioned import VersionedTable
 from cambista.sources.workspace import work_folder
 
@@ -14,34 +15,46 @@ DAILY_TOTALS = (
     "campaign_id STRING, event_date DATE, n_donations BIGINT, total_ars DOUBLE, max_ars DOUBLE, "
     "n_loads BIGINT, last_load DATE"
 )
-_MERGE = {
-    "n_donations": F.sum,
-    "total_ars": F.sum,
-    "max_ars": F.max,
-    "n_loads": F.sum,
-    "last_load": F.max,
-}
+# A version names a load: its Monday in days since the epoch, followed by its number of donations.
+_VERSIONS_PER_DAY = 10**15
 
 
-def apply_load(table: VersionedTable, donations: DataFrame, monday: int) -> None:
-    """Fold in the donations received in the week from `monday`, a number of days since the epoch.
+def weekly_loads(donations: DataFrame) -> DataFrame:
+    """The totals per campaign and date of each week of arrival, whose Monday is `last_load`."""
+    event_date, week = utc_date("timestamp"), utc_week("received_at")
+    return donations.groupBy(
+        "campaign_id", event_date.alias("event_date"), week.alias("last_load")
+    ).agg(
+        F.count("*").alias("n_donations"),
+        F.sum("amount_ars").alias("total_ars"),
+        F.max("amount_ars").alias("max_ars"),
+        F.lit(1).cast("long").alias("n_loads"),
+    )
+
 
-    That number becomes the table's version, which is the record that the load is finished. Only
-    the dates on which the load's donations were given are rewritten.
+def apply_load(table: VersionedTable, loads: DataFrame, monday: int, n_donations: int) -> None:
+    """Fold in one of the `weekly_loads`, unless the table has it with as many donations already.
+
+    Only the dates on which the load's donations were given are rewritten. A stored row also keeps
+    its sums from before its last load, so that a week that has grown can replace its first part.
     """
-    start, end = (bucket_start(F.lit(day), "1 day") for day in (monday, monday + 7))
-    partials = (
-        donations.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-        .groupBy("campaign_id", utc_date("timestamp").alias("event_date"))
-        .agg(
-            F.count("*").alias("n_donations"),
-            F.sum("amount_ars").alias("total_ars"),
-            F.max("amount_ars").alias("max_ars"),
-            F.lit(1).cast("long").alias("n_loads"),
-            utc_date(start).alias("last_load"),
-        )
-    )
-    table.accumulate(partials, _MERGE, version=monday)
+    is_of_week = F.col("last_load") == F.date_from_unix_date(F.lit(monday))
+    load, merge = loads.where(is_of_week), {"max_ars": F.max, "last_load": F.max}
+
+    def of_earlier_weeks(before: str) -> Column:
+        total = F.col(before.removesuffix("_before"))
+        return F.sum(F.when(is_of_week, F.col(before)).otherwise(total))
+
+    def with_this_week(name: str) -> Column:
+        # A week only grows, so of the rows that hold it alone the one with most donations is new.
+        n_in_week = F.when(is_of_week & (F.col("n_loads") == 1), F.col("n_donations"))
+        renewed = of_earlier_weeks(f"{name}_before") + F.max_by(name, n_in_week)
+        return F.coalesce(renewed, F.sum(name))
+
+    for name in ("n_donations", "total_ars", "n_loads"):
+        load = load.withColumn(f"{name}_before", F.lit(0).cast(load.schema[name].dataType))
+        merge |= {name: with_this_week, f"{name}_before": of_earlier_weeks}
+    table.accumulate(load, merge, version=monday * _VERSIONS_PER_DAY + n_donations)
 
 
 def run_daily_totals(
@@ -49,21 +62,22 @@ def run_daily_totals(
 ) -> DataFrame:
     """Apply, in order, the archive's weekly loads that the table at `output` doesn't have yet.
 
-    A week is loaded once. While the archive still grows, pass today's date as `until`, so that
-    only weeks that have ended by then are loaded.
+    The archive is read once, from the last loaded week on. If that week has grown since, it is
+    completed and still counts as one load. With a date `until`, weeks that end later are left out.
     """
     table = VersionedTable(spark, output, partition_by="event_date")
-    donations = usable_donations(as_decoded(parquet_scan(spark, archive, schemas.DONATION_HISTORY)))
-    pending = donations
+    pending = usable_donations(as_decoded(parquet_scan(spark, archive, schemas.DONATION_HISTORY)))
     if table.version is not None:
-        resume_at = bucket_start(F.lit(table.version + 7), "1 day")
+        resume_at = bucket_start(F.lit(table.version // _VERSIONS_PER_DAY), "1 day")
         pending = pending.where(F.col("received_at") >= resume_at)
     if until:
         pending = pending.where(F.date_add(utc_week("received_at"), 7) <= F.lit(until).cast("date"))
-    mondays = pending.select(F.unix_date(utc_week("received_at"))).distinct().collect()
-    for (monday,) in sorted(mondays):
-        apply_load(table, donations, monday)
-    return table.read(DAILY_TOTALS)
+    loads = weekly_loads(pending).hint("rebalance", "last_load")
+    loads = write_table(loads, work_folder(spark, "weekly-loads"), ["last_load"])
+    weeks = loads.groupBy(F.unix_date("last_load")).sum("n_donations").collect()
+    for monday, n_donations in sorted(weeks):
+        apply_load(table, loads, monday, n_donations)
+    return table.read(DAILY_TOTALS).select(StructType.fromDDL(DAILY_TOTALS).names)
 
 
 def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

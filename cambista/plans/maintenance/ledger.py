@@ -11,7 +11,7 @@ from cambista.operators.messages import decode_donations
 from cambista.sources.tables import parquet_scan, table_path
 from cambista.sources.topics import Topic, stored_topics
 from cambista.sources.versioned import VersionedTable
-from cambista.sources.workspace import materialize, work_folder
+from cambista.sources.workspace import cached, work_folder
 
 CONTENT = ["campaign_id", "amount_ars", "donor_type", "event_time"]
 
@@ -33,32 +33,37 @@ def merge_into_ledger(ledger: VersionedTable, messages: DataFrame) -> None:
     """Insert the messages' new donations, and replace the stored ones that they deliver again.
 
     A message that is no later than the one already merged changes nothing. `outcome` records how
-    a row relates to the archive: ``kept``, ``inserted``, ``confirmed`` or ``updated``.
+    a row relates to the archive: ``kept``, ``inserted``, ``confirmed`` or ``updated``. The ledger
+    is joined once, and only the weeks that gain, lose or change a row are rewritten.
     """
     decoded = decode_donations(messages, keep=["message_id", "received_at"])
+    fields = ["arrival", F.struct(CONTENT).alias("content"), "event_week"]
     incoming = last_deliveries(decoded, "message_id")
-    old = F.struct(F.struct(CONTENT).alias("content"), "arrival", "outcome", "event_week")
-    stored = ledger.read().select("donation_id", old.alias("old"))
-    was, was_in = F.col("old.outcome"), F.col("old.event_week").alias("was_in")
+    incoming = incoming.select("donation_id", F.struct(*fields).alias("new"))
+    stored = ledger.read().select("donation_id", F.struct(*fields, "outcome").alias("old"))
+    was = F.col("old.outcome")
     outcome = (
         F.when(was.isNull() | (was == "inserted"), "inserted")
-        .when((was != "updated") & F.struct(CONTENT).eqNullSafe(F.col("old.content")), "confirmed")
+        .when((was != "updated") & (F.col("new.content") == F.col("old.content")), "confirmed")
         .otherwise("updated")
     )
-    changes = materialize(
-        incoming.join(stored, "donation_id", "left")
-        .where(was.isNull() | (was == "kept") | (F.col("arrival") > F.col("old.arrival")))
-        .select(*incoming.columns, outcome.alias("outcome"), was_in)
+    is_later = was.isNull() | (was == "kept") | (F.col("new.arrival") > F.col("old.arrival"))
+    changes = F.col("new").isNotNull() & is_later
+    row = F.when(changes, F.col("new").withField("outcome", outcome)).otherwise(F.col("old"))
+    weeks = F.when(changes, F.array_compact(F.array("old.event_week", "new.event_week")))
+    merged = stored.join(incoming, "donation_id", "full").select(
+        "donation_id", row.alias("row"), weeks.alias("weeks")
     )
-    moved = changes.where(F.col("was_in") != F.col("event_week")).select(
-        "donation_id", F.col("was_in").alias("event_week")
-    )
-    ledger.upsert(changes.drop("was_in"), ["donation_id"], ledger.version + 1, deleted=moved)
+    columns = "row.arrival", "row.content.*", "row.event_week", "row.outcome"
+    with cached(merged.select("donation_id", *columns, "weeks")) as rows:
+        touched = rows.select(F.explode("weeks").alias("event_week")).distinct()
+        in_touched = F.col("event_week").isin([week for (week,) in touched.collect()])
+        ledger.replace(rows.where(in_touched).drop("weeks"), ledger.version + 1, within=touched)
 
 
 def run_ledger(spark: SparkSession, archive: str, donations: Topic, output: str) -> DataFrame:
     """Merge the donation topic into the ledger at `output`, loading it from `archive` if new."""
-    ledger = VersionedTable(spark, output, partition_by="event_week", rebalance=False)
+    ledger = VersionedTable(spark, output, partition_by="event_week")
     if ledger.version is None:
         archived = as_decoded(parquet_scan(spark, archive, schemas.DONATION_HISTORY))
         opening = last_deliveries(archived, "record_id").withColumn("outcome", F.lit("kept"))
