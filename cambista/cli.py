@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cambista.catalog import all_queries
+from cambista.plans.maintenance.books import run_weekly_close
 from cambista.plans.maintenance.compaction import run_compaction
 from cambista.plans.maintenance.daily_totals import run_daily_totals
 from cambista.plans.maintenance.layers import run_layers
 from cambista.plans.maintenance.ledger import run_ledger
 from cambista.plans.maintenance.restatement import run_restatement
 from cambista.plans.quality.messages import run_quarantine
+from cambista.plans.quality.salvage import run_salvage
 from cambista.plans.rates.anomalies import run_rate_versions
 from cambista.plans.valuation.policies import run_backfill
 from cambista.session import build_session
@@ -39,6 +41,7 @@ from cambista.streaming.supervision import supervise
 from cambista.streaming.topics.archive import start_archive
 from cambista.streaming.topics.dedupe import start_dedupe
 from cambista.streaming.topics.follow import start_following
+from cambista.streaming.topics.journal import start_journal
 from cambista.streaming.topics.publish import run_donation_publisher, run_quote_publisher
 
 
@@ -75,7 +78,10 @@ COMMANDS: dict[str, Callable] = {
     "archive": start_archive,
     "dedupe": start_dedupe,
     "quarantine": run_quarantine,
+    "salvage": run_salvage,
     "ledger": run_ledger,
+    "journal": start_journal,
+    "close-books": run_weekly_close,
     "restate": run_restatement,
     "daily-totals": run_daily_totals,
     "compact": run_compaction,

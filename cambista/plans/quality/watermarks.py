@@ -1,6 +1,6 @@
-"""What the main job's watermark does to recorded topics: who is late, and who has to wait.
+"""What the main job's watermark does to recorded topics: which messages are late.
 
-These reports take each clock hour of arrival as one micro-batch. Its watermark comes from the event
+This report takes each clock hour of arrival as one micro-batch. Its watermark comes from the event
 times of all earlier batches, and there is none until both topics have spoken.
 """
 
@@ -12,8 +12,7 @@ from cambista.functions.times import interval, micros_between, time_bucket
 from cambista.operators.lookup import lookup_join
 from cambista.operators.matching import DONATION_DELAY, QUOTE_DELAY
 from cambista.operators.messages import both_topics, decode_donations, decode_quotes
-from cambista.operators.ordered import Ordering, previous, running_max, running_sum
-from cambista.operators.periods import END, START, period_join
+from cambista.operators.ordered import Ordering, running_max
 from cambista.plans.inputs import raw_messages
 from cambista.sources.workspace import materialize
 
@@ -65,34 +64,3 @@ def behind_watermark(times: DataFrame) -> DataFrame:
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that arrived behind the main job's watermark, so that they can be replayed."""
     return behind_watermark(timed_messages(*raw_messages(spark, data_dir)))
-
-
-def waiting_donations(times: DataFrame) -> DataFrame:
-    """Per batch, the donations that arrive, that the watermark releases, and that go on waiting."""
-    batches = batch_watermarks(times)
-    in_order = Ordering(batches, [], ["batch_start"])
-    passed_stretches = in_order.scan(batches, before=previous("watermark_time")).select(
-        F.zeroifnull(F.unix_micros("before")).alias(START),
-        F.unix_micros("watermark_time").alias(END),
-        F.col("batch_start").alias("passed_in"),
-    )
-    donations = times.where(F.col("topic") == schemas.DONATION_TOPIC)
-    stays = period_join(
-        donations, passed_stretches.where(F.col(START) < F.col(END)), "event_time", "left"
-    )
-    released_in = F.when(F.col("passed_in").isNotNull(), F.greatest("passed_in", "batch_start"))
-    moves = (
-        stays.select(F.col("batch_start").alias("n_arrived"), released_in.alias("n_released"))
-        .unpivot([], ["n_arrived", "n_released"], "move", "batch_start")
-        .groupBy("batch_start")
-        .pivot("move", ["n_arrived", "n_released"])
-        .count()
-    )
-    counted = batches.join(moves, "batch_start", "left").fillna(0)
-    n_waiting = running_sum(F.col("n_arrived") - F.col("n_released"))
-    return in_order.scan(counted, n_waiting=n_waiting).select(*counted.columns, "n_waiting")
-
-
-def join_state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how many donations wait in the join's state, to size it for quote outages."""
-    return waiting_donations(timed_messages(*raw_messages(spark, data_dir)))

@@ -12,8 +12,9 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from cambista import schemas
+from cambista import schemas, settings
 from cambista.sources.sinks import AVAILABLE_NOW, read_batches
 from cambista.sources.tables import parquet_scan, table_path
 from cambista.sources.topics import FolderTopic
@@ -21,7 +22,7 @@ from cambista.sources.versioned import VersionedTable
 from cambista.streaming.campaigns import bursts, milestones, totals
 from cambista.streaming.conversion import asof, job
 from cambista.streaming.feeds import alerts, latest
-from cambista.streaming.topics import archive, dedupe
+from cambista.streaming.topics import archive, dedupe, journal
 from tests.ahead import run_ahead
 from tests.builders import land
 from tests.comparison import assert_same, run_sql, stored_table
@@ -43,7 +44,7 @@ def appended(schema):
 
 
 def merged(spark, output):
-    return VersionedTable(spark, output).read().drop("event_date", "week")
+    return VersionedTable(spark, output).read().drop("event_date", "week", "bucket")
 
 
 JOBS = {
@@ -75,6 +76,9 @@ JOBS = {
         DONATIONS,
         ("quote_history", "campaigns"),
     ),
+    "donation_journal_stream": Job(
+        journal.start_journal, appended(journal.JOURNAL), DONATIONS, ("quote_history",)
+    ),
     "latest_rates_stream": Job(latest.start_latest_rates, latest.read_latest_rates, MARKET),
     "rate_jump_alerts_stream": Job(alerts.start_jump_alerts, appended(alerts.JUMPS), MARKET),
     "feed_silence_stream": Job(alerts.start_silence_alerts, merged, MARKET),
@@ -101,20 +105,24 @@ def lose_last_commit(checkpoint: Path) -> None:
             path.unlink()
 
 
+def starter(spark, tested: Job, folder: Path, data_dir: str) -> Callable:
+    return partial(
+        tested.start,
+        spark,
+        *((FolderTopic if name in TOPICS else str)(f"{folder}/{name}") for name in tested.streamed),
+        *(table_path(data_dir, name) for name in tested.stored),
+        output=f"{folder}/output",
+        checkpoint=f"{folder}/checkpoint",
+        trigger=AVAILABLE_NOW,
+    )
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, awkward_dir, tmp_path_factory):
     def run(case):
         session, folder, tested = spark.newSession(), tmp_path_factory.mktemp(case), JOBS[case]
         instalments = {name: thirds(awkward_dir, name) for name in tested.streamed}
-        start = partial(
-            tested.start,
-            session,
-            *((FolderTopic if name in TOPICS else str)(f"{folder}/{name}") for name in instalments),
-            *(table_path(awkward_dir, name) for name in tested.stored),
-            output=f"{folder}/output",
-            checkpoint=f"{folder}/checkpoint",
-            trigger=AVAILABLE_NOW,
-        )
+        start = starter(session, tested, folder, awkward_dir)
         for number in range(3):
             for name, parts in instalments.items():
                 land(folder / name, parts[number])
@@ -130,3 +138,23 @@ def results(request, spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("case", JOBS)
 def test_instalments_restarts_and_a_repeated_batch_change_nothing(case, results, awkward_dir):
     assert_same(results[case].result(), run_sql(awkward_dir, case))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dedupe_donations_stream",
+        "goal_milestones_stream",
+        "donation_journal_stream",
+        "rate_jump_alerts_stream",
+        "feed_silence_stream",
+    ],
+)
+def test_batches_out_of_arrival_order_stop_the_job(spark, awkward_dir, tmp_path, name):
+    (source,) = JOBS[name].streamed
+    for part in reversed(thirds(awkward_dir, source)):
+        land(tmp_path / source, part)
+    with settings.session_defaults(spark, {settings.FILES_PER_BATCH: "1"}):
+        query = starter(spark, JOBS[name], tmp_path, awkward_dir)()
+    with pytest.raises(StreamingQueryException, match="arrival order"):
+        query.awaitTermination()

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from cambista import schemas
+from cambista.plans.maintenance.books import run_weekly_close
 from cambista.plans.maintenance.compaction import partition_report, run_compaction
 from cambista.plans.maintenance.daily_totals import run_daily_totals
 from cambista.plans.maintenance.layers import run_layers
@@ -15,7 +16,18 @@ from cambista.plans.valuation.policies import run_backfill
 from cambista.sources.tables import parquet_scan, table_path
 from cambista.sources.topics import FolderTopic, stored_topics
 from cambista.sources.versioned import VersionedTable
-from tests.builders import DAY, NAN, at, donation_json, frame, gift, quote, send, write_tables
+from tests.builders import (
+    DAY,
+    NAN,
+    at,
+    donation_json,
+    frame,
+    gift,
+    messages,
+    quote,
+    send,
+    write_tables,
+)
 from tests.comparison import assert_rows, assert_same, rows_of, run_sql, stored_table
 
 
@@ -47,6 +59,27 @@ def test_quarantine_keeps_each_message_once_and_rejects_whole(spark, awkward_dir
         assert rejected.items() < original.items()
 
 
+def test_quarantine_judges_a_message_by_all_of_its_text(spark, tmp_path):
+    # These corrupted messages are made up for the test.
+    reasons = {
+        '{"timestamp": 5, "amount_ars": 5, "amount_ars": "1.5"}': "no_number",
+        '{"timestamp": 5, "amount_ars": "+INF"}': "no_number",
+        '{"timestamp": 5, "amount_ars": +INF}': "unreadable",
+        '{"timestamp": 5, "amount_ars": 5}],"closed":true} junk': "unreadable",
+    }
+    data_dir = write_tables(tmp_path, raw_donations=messages(reasons))
+    rejects = run_quarantine(spark, *stored_topics(data_dir), f"{tmp_path}/sorted")
+    assert rows_of(rejects, "message_id", "reason") == list(enumerate(reasons.values()))
+
+
+def test_the_ledger_rewrites_only_the_weeks_that_change(spark, tmp_path):
+    data_dir = write_tables(tmp_path, donation_history=[gift(0, 10), gift(1, 30 * DAY)])
+    send(tmp_path / "topic", donation_json("d0", 10, 5.0))
+    inputs = table_path(data_dir, "donation_history"), FolderTopic(f"{tmp_path}/topic")
+    files = run_ledger(spark, *inputs, f"{tmp_path}/ledger").inputFiles()
+    assert sorted(("write=0" in name, "2024-01-29" in name) for name in files) == [(0, 0), (1, 1)]
+
+
 def test_the_ledger_takes_corrections_and_ignores_a_repeated_merge(spark, tmp_path):
     archived = [gift(n, 10, donation_id=name) for n, name in enumerate(["old", "same", "moved"])]
     archive = table_path(write_tables(tmp_path, donation_history=archived), "donation_history")
@@ -91,6 +124,30 @@ def test_daily_totals_resume_and_rewrite_only_reopened_dates(spark, tmp_path):
     assert "event_date=2024-01-01" in kept_file
 
 
+def test_daily_totals_complete_a_week_that_has_grown(spark, tmp_path):
+    days = [(0, 0), (0, 7), (7, 7), (7, 8), (0, 9), (9, 9), (0, 8), (7, 15)]
+    gifts = [gift(n, day * DAY, 2.0**n, received=came * DAY) for n, (day, came) in enumerate(days)]
+    for n_arrived in (3, 6, 6, 8):
+        data_dir = write_tables(tmp_path / str(n_arrived), donation_history=gifts[:n_arrived])
+        archive = table_path(data_dir, "donation_history")
+        totals = run_daily_totals(spark, archive, f"{tmp_path}/totals")
+        assert_same(totals, run_sql(data_dir, "refresh_daily_totals"))
+
+
+def test_closed_weeks_stay_as_they_are_when_corrections_arrive(spark, tmp_path):
+    gifts = [gift(0, 20), gift(1, 30, received=8 * DAY), gift(2, 40, received=9 * DAY)]
+    gifts.append(gift(3, 20, campaign="school", received=22 * DAY, donation_id="d0"))
+    quotes, files = [quote(0, 0, 100.0), quote(1, 10, 200.0, received=15 * DAY)], []
+    for n in (2, 4, 4):
+        data_dir = write_tables(tmp_path / str(n), donation_history=gifts[:n], quote_history=quotes)
+        books = run_weekly_close(spark, data_dir, f"{tmp_path}/books")
+        assert_same(books, run_sql(data_dir, "close_weekly_books"))
+        files.append({name for name in books.inputFiles() if "2024-01-01" in name})
+    assert files[0] == files[-1] != set()
+    soup = rows_of(books.where("campaign_id = 'soup'"), "week_start", "closing_usd")
+    assert [usd for _, usd in sorted(soup)] == [10.0, 30.0, 15.0, 10.0]
+
+
 def test_compaction_keeps_every_row_and_splits_a_day_of_copies(spark, either_size, tmp_path):
     rows = [(at(0), "copy", "soup", 2.0, 1.0, 2.0)] * 390
     rows += [(at(DAY), None, None, NAN, 1.0, NAN), (None, "timeless", "", 1.0, 1.0, 1.0)] * 10
