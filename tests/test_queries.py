@@ -3,6 +3,7 @@
 The awkward tables are run with the plans for huge ones: salted, sliced and without broadcasts.
 """
 
+import re
 import threading
 from contextlib import nullcontext
 
@@ -13,6 +14,7 @@ from cambista.settings import SHUFFLE_PARTITIONS
 from tests.ahead import run_ahead
 from tests.builders import AS_IF_HUGE
 from tests.comparison import assert_same, plan_text, run_sql
+from tests.plans import LABEL, recorded_plans
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if plain_sql(name)]
@@ -31,8 +33,6 @@ REGISTERING = {
     "inspect_converted_table",
     "registered_output",
 }
-# These return a table that a replay has stored, so the plan of their result is a bare scan.
-REPLAYS = {"convert_with_late_messages", "recovered_late_rows"}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -53,13 +53,14 @@ def results(request, spark, folders):
     def run(case):
         name, kind = case
         session = spark.newSession()
-        for setting in SETTINGS[kind].items():
+        for setting in (SETTINGS[kind] | {LABEL: str(case)}).items():
             session.conf.set(*setting)
         with catalog if name in REGISTERING else nullcontext():
             result = QUERIES[name](session, folders[kind])
-        return result.toArrow(), plan_text(result)
+        return result.toArrow(), "\n".join([*plans[str(case)], plan_text(result)])
 
-    return run_ahead(request, run)
+    with recorded_plans(spark) as plans:
+        yield run_ahead(request, run)
 
 
 @on(STATED, "sample", "awkward", "empty")
@@ -76,7 +77,26 @@ def test_query_without_sql_gives_no_rows_for_none(case, results):
     assert rows.num_rows == 0
 
 
-@on([name for name in QUERIES if name not in REPLAYS], "awkward")
+@on(list(QUERIES), "awkward")
 def test_plan_neither_pairs_all_rows_nor_calls_python_per_row(case, results):
     _, plan = results[case].result()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.mark.parametrize(
+    "case, operator",
+    [
+        (("convert_donations_stream", "awkward"), "StreamingSymmetricHashJoin"),
+        (("convert_asof_stream", "awkward"), "Window"),
+        (("upsert_donation_ledger", "awkward"), "FullOuter"),
+    ],
+)
+def test_the_recorded_plans_hold_the_work_behind_a_stored_result(case, operator, results):
+    _, plan = results[case].result()
+    assert operator in plan
+
+
+@on(["refresh_daily_totals"], "sample")
+def test_the_archive_is_scanned_once_for_all_weeks(case, results):
+    _, plan = results[case].result()
+    assert len(re.findall(r"FileScan.*amount_ars", plan)) == 1
