@@ -26,7 +26,7 @@ SCORE_UNIT = 2.0**-32
 
 _QUERIES_AT_ONCE = 256
 # A list is long if it holds this share of the shard; the longest fill a table of so many cells.
-_LONG_SHARE, _LONG_CELLS = 1 / 40, 6_000_000
+_LONG_SHARE, _LONG_CELLS = 1 / 12, 6_000_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class InvertedIndex:
         words = split_terms(texts)
         docs, codes, frequencies = words.counts()
         list_lengths = np.bincount(codes, minlength=len(words.vocabulary))
-        order = _alike_together(len(texts), docs, codes, list_lengths)
+        order = _alike_together(len(texts), docs, codes)
         docs = np.argsort(order)[docs]
         postings = np.argsort(codes << 32 | docs)
         return cls(
@@ -111,8 +111,8 @@ class Searcher:
         self._long_numbers = find(np.arange(len(lengths)), long)
         self._short_lengths = np.where(self._long_numbers < 0, lengths, 0)
 
-        self._block, queries = block, owners(block.lengths)
-        self._order = _alike_together(len(block.lengths), queries, block.codes, lengths)
+        self._block = block
+        self._order = _alike_together(len(block.lengths), owners(block.lengths), block.codes)
         self.n_blocks_read = 0
         """For how many pairs of a query and a block the long lists were read."""
 
@@ -127,17 +127,17 @@ class Searcher:
                 own = find(query_ids, self._doc_ids)
                 scores[own >= 0, own[own >= 0]] = -np.inf
             thresholds = self._read_long_lists(scores, has_long, k)
-            queries, docs = np.nonzero(scores >= thresholds[:, None])
+            queries, docs = np.divmod(np.flatnonzero(scores >= thresholds[:, None]), self._width)
             found = scores[queries, docs] * SCORE_UNIT
             yield best_hits(query_ids[queries], self._doc_ids[docs], found, k)
 
     def _read_short_lists(self, queries: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Per query, each document's score from the short lists, and which long lists it has."""
-        scores = np.empty((len(queries), self._width))
+        scores = np.zeros((len(queries), self._width))
         has_long = np.zeros((len(queries), self._long_scores.shape[1] + 1))
         for row, terms in enumerate(queries):
             postings = ranges(self._starts[terms], self._short_lengths[terms])
-            scores[row] = np.bincount(self._docs[postings], self._scores[postings], self._width)
+            np.add.at(scores[row], self._docs.take(postings), self._scores.take(postings))
             has_long[row, self._long_numbers[terms]] = 1
         return scores, has_long[:, :-1]
 
@@ -159,10 +159,17 @@ class Searcher:
         return best[:, 0]
 
 
-def _alike_together(
-    n_texts: int, texts: np.ndarray, terms: np.ndarray, list_lengths: np.ndarray
-) -> np.ndarray:
-    """Order texts by their most widespread term, which tells the language, and then by size."""
-    widest = np.zeros(n_texts, np.int64)
-    np.maximum.at(widest, texts, list_lengths.astype(np.int64)[terms])
-    return np.lexsort((np.bincount(texts, minlength=n_texts), widest))
+def _alike_together(n_texts: int, texts: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """An order in which texts that share widespread terms, as those of a language do, are close.
+
+    Texts lie on a line, and a few times each moves to the mean place of those it shares terms with.
+    """
+    n_holders = np.bincount(terms)
+    is_wide = n_holders[terms] >= _LONG_SHARE * n_texts
+    texts, terms = texts[is_wide], terms[is_wide]
+    n_wide = np.maximum(np.bincount(texts, minlength=n_texts), 1)
+    places = np.bincount(texts, n_holders[terms], n_texts) / n_wide
+    for _ in range(3):
+        means = np.bincount(terms, places[texts])[terms] / n_holders[terms]
+        places = np.bincount(texts, means, n_texts) / n_wide
+    return np.argsort(places, kind="stable")
