@@ -111,19 +111,20 @@ def near_duplicate_classes(
     texts = one_per_id(docs, whole_text())
     prints = annotate(texts, resemblance.fingerprints, _FINGERPRINTS, ["doc_id"])
     prints = stored(prints, "fingerprints")
-    firsts = stored(prints.groupBy("digest").agg(F.min("doc_id").alias("node")), "first-copies")
-    distinct = prints.withColumnRenamed("doc_id", "node").join(firsts, "node", "semi")
+    copies = broadcast_if_small(_later_copies(prints))
+    distinct = prints.join(copies, "doc_id", "anti").withColumnRenamed("doc_id", "node")
 
     placed = distinct.select("node", F.explode("buckets").alias("group"))
     crowds = stored(placed.groupBy("group").count().where("count > 1"), "shared-buckets")
     sketches = prints.select(F.col("doc_id").alias("node"), F.col("sketch").alias("payload"))
-    members = placed.join(crowds, "group").join(sketches, "node")
+    members = placed.join(broadcast_if_small(crowds), "group").join(sketches, "node")
     members = members.withColumn("group_bytes", F.col("count") * F.octet_length("payload"))
     likely = link_within_groups(members, resemblance.sketch_matcher, sketch_block_bytes)
 
     neighbours = _with_texts(connected_components(likely), texts)
     links = link_within_groups(neighbours, resemblance.text_matcher, text_block_bytes)
-    classes = prints.join(firsts, "digest").join(connected_components(links), "node", "left")
+    nodes = prints.join(copies, "doc_id", "left").withColumn("node", F.coalesce("first", "doc_id"))
+    classes = nodes.join(broadcast_if_small(connected_components(links)), "node", "left")
     return classes.select("doc_id", F.coalesce("root", "node").alias("class_id"))
 
 
@@ -135,6 +136,14 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     return rows.join(broadcast_if_small(copies), "doc_id", "anti").select("row.*")
 
 
+def _later_copies(prints: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that has the digest of a lesser one, with the ``first`` of those."""
+    groups = prints.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    repeated = broadcast_if_small(stored(groups.where("n > 1"), "repeated-digests"))
+    copies = prints.join(repeated, "digest").where(F.col("doc_id") != F.col("first"))
+    return stored(copies.select("doc_id", "first"), "copies")
+
+
 def _with_texts(components: DataFrame, texts: DataFrame) -> DataFrame:
     """The members of each component, its root included, as a group whose payloads are texts."""
     roots = components.select(F.col("root").alias("node"), "root").distinct()
