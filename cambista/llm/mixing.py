@@ -9,9 +9,10 @@ texts, and all randomness is a hash of the seed, so reruns and retried tasks agr
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cambista import settings
 from cambista.llm.corpus import broadcast_if_small, one_per_id, stored, whole_text
 from cambista.operators.lookup import join_on, lookup_join
 from cambista.operators.ordered import Ordering, remaining_sum, row_number, running_sum
@@ -84,7 +85,7 @@ def mix_sources(sizes: DataFrame, targets: DataFrame, layout: Layout = Layout())
     has been taken, in a further ``epoch``. Empty documents have no pieces.
     """
     slots = _choose_blocks(_draw_slots(targets, layout), layout)
-    pieces = join_on(_pack_blocks(sizes, layout), slots, ["source", "block"])
+    pieces = join_on(_pack_blocks(sizes, layout), slots.hint("merge"), ["source", "block"])
     n_words = F.least("n_words", F.col("room") - F.col("offset"))
     places = ["shard", "source", "slot", "epoch", "offset", "doc_id", "first_word"]
     return pieces.where(n_words > 0).select(*places, n_words.alias("n_words"))
@@ -120,10 +121,20 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
 
 def _pack_blocks(sizes: DataFrame, layout: Layout) -> DataFrame:
-    """Lay each source's documents end to end in random order, and cut them at the block edges."""
-    width = layout.block_words
-    docs = sizes.where("size > 0").withColumn("turn", F.xxhash64("doc_id", F.lit(layout.seed)))
-    placed = Ordering(docs, ["source"], ["turn", "doc_id"]).scan(docs, end=running_sum("size"))
+    """Lay each source's documents end to end in random order, and cut them at the block edges.
+
+    That order is a hash, so equal ranges of it cut even the largest source into even stripes.
+    """
+    width, n_stripes = layout.block_words, 8 * settings.shuffle_partitions(sizes.sparkSession)
+    turn = F.xxhash64("doc_id", F.lit(layout.seed))
+    docs = sizes.where("size > 0").withColumn("stripe", F.floor(turn / 2.0**64 * n_stripes))
+    earlier_stripes = Window.partitionBy("source").orderBy("stripe")
+    stripes = docs.groupBy("source", "stripe").agg(
+        (F.sum(F.sum("size")).over(earlier_stripes) - F.sum("size")).alias("stripe_start")
+    )
+    in_stripe = F.sum("size").over(Window.partitionBy("source", "stripe").orderBy(turn, "doc_id"))
+    placed = join_on(docs, stripes.hint("merge"), ["source", "stripe"])
+    placed = placed.withColumn("end", F.col("stripe_start") + in_stripe)
     start, end = F.col("end") - F.col("size"), F.col("end")
     blocks = F.explode(F.sequence(_div(start, width), _div(end - 1, width)))
     edge = F.col("block") * width

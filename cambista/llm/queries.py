@@ -96,7 +96,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = document_sizes(read_corpus_table(spark, data_dir))
     targets = upsampled_targets(sizes)
     taken = mix_sources(sizes, targets).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    mixed = lookup_join(sizes, targets, ["source"]).join(taken, "doc_id", "left")
+    mixed = lookup_join(sizes, targets, ["source"]).join(taken.hint("merge"), "doc_id", "left")
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source").fillna(0)
 
 
