@@ -8,7 +8,7 @@ its longest retained context, and partial sums travel on to its document.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ from cambista.llm.corpus import Columns, map_batches, map_chunks, one_per_id, st
 from cambista.llm.parcels import PARCELS, deal, gather, parts_needed, records, unpack, unpack_all
 
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+TOKENS_PER_LANE = 1_200_000
 
 _COUNT = np.dtype([("token", "u8"), ("state", "i4"), ("n", "i8")])
 _REQUEST = np.dtype([("token", "u8"), ("state", "i4"), ("doc_id", "i8")])
@@ -39,6 +40,7 @@ _REQUEST = np.dtype([("token", "u8"), ("state", "i4"), ("doc_id", "i8")])
 _PARTIAL = np.dtype([(field.split()[0], "i8") for field in SCORES.split(", ")])
 _UNIT = 2.0**-34
 _CHUNK_BYTES = 4 << 20
+_SPREAD_FROM_SHARE, _SPREAD_FROM_COUNT = 1e-5, 100
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,34 @@ class Lanes:
     shares: np.ndarray
     """For each state of one token, that token's share of the corpus; 0 for the root."""
 
+    @classmethod
+    def measure(
+        cls, texts: DataFrame, tokens_per_lane: int, depth: int, min_share: float, min_count: int
+    ) -> "Lanes":
+        """Size lanes for these texts, and find their frequent contexts of up to `depth` tokens.
+
+        Those include all that reach both minimums, and are at most ``2 * depth / min_share``.
+        """
+        slack, is_root = min_share / 2, F.col("depth") == 0
+        estimates = map_chunks(
+            texts.select("text"),
+            lambda chunk: Tokens(chunk["text"]).frequent_contexts(depth, slack),
+            "key long, parent long, depth int, n long",
+            _CHUNK_BYTES,
+        )
+        estimates = estimates.groupBy("depth", "key", "parent").agg(F.sum("n").alias("n"))
+        estimates = stored(estimates.where((F.col("n") >= min_count / 2) | is_root), "contexts")
+        n_tokens = sum(row.n for row in estimates.where(is_root).collect())
+        frequent = estimates.where((F.col("n") >= slack * n_tokens) & ~is_root).toArrow()
+        frequent = frequent.sort_by([("depth", "ascending"), ("key", "ascending")])
+        depths, keys, parents, n = (np.append(0, column.to_numpy()) for column in frequent.columns)
+        n_tasks = settings.shuffle_partitions(texts.sparkSession)
+        return cls(
+            max(parts_needed(n_tokens, tokens_per_lane), n_tasks),
+            Contexts(keys.view(np.uint64), find(parents, keys), depths),
+            n / max(n_tokens, 1),
+        )
+
     def spreads(self, tokens: np.ndarray) -> np.ndarray:
         """Over how many lanes each token is dealt, so that it fills an eighth of one at most."""
         needed = np.ceil(8 * self.n * self.shares[self.contexts.after(tokens)])
@@ -64,7 +94,7 @@ class Lanes:
 class SuffixTree:
     """A learned tree: its shape, and the stored table of its `counts`."""
 
-    lanes: Lanes
+    contexts: Contexts
     retained: np.ndarray
     """For each candidate state, its longest suffix that the tree retains."""
     smoothing: Smoothing
@@ -83,57 +113,47 @@ def fit_suffix_tree(
     min_count: int = 5,
     min_divergence: float = 0.01,
     discount: float = 0.9,
-    tokens_per_lane: int = 1_200_000,
+    tokens_per_lane: int = TOKENS_PER_LANE,
 ) -> SuffixTree:
     """Learn from every row's whole ``text``, repeated rows included; a null text is empty.
 
-    Every context of up to `max_depth` tokens that precedes `min_share` of the tokens, and twice
-    `min_count` of them, is a candidate; there are at most ``2 * max_depth / min_share``. It is
-    retained if it diverges from its parent by `min_divergence` nats. Counts are exact. A tree
-    learned from no rows knows no token.
+    Every context of up to `max_depth` tokens that precedes `min_share` of the tokens, and
+    `min_count` of them, is a candidate. It is retained if it diverges from its parent by
+    `min_divergence` nats. Counts are exact. A tree learned from no rows knows no token.
     """
-    texts, slack = docs.select(whole_text()), min_share / 2
-    estimates = map_chunks(
-        texts,
-        lambda chunk: Tokens(chunk["text"]).frequent_contexts(max_depth, slack),
-        "key long, parent long, depth int, n long",
-        _CHUNK_BYTES,
-    )
-    estimates = estimates.groupBy("depth", "key", "parent").agg(F.sum("n").alias("n"))
-    is_root = F.col("depth") == 0
-    estimates = stored(estimates.where((F.col("n") >= min_count) | is_root), "contexts")
-    n_tokens = sum(row.n for row in estimates.where(is_root).collect())
-    candidates = estimates.where((F.col("n") >= slack * n_tokens) & ~is_root).toArrow()
-    candidates = candidates.sort_by([("depth", "ascending"), ("key", "ascending")])
-    depths, keys, parents, n = (np.append(0, column.to_numpy()) for column in candidates.columns)
-    contexts = Contexts(keys.view(np.uint64), find(parents, keys), depths)
-    n_lanes = parts_needed(n_tokens, tokens_per_lane)
-    n_lanes = max(n_lanes, settings.shuffle_partitions(docs.sparkSession))
-    lanes = Lanes(n_lanes, contexts, n / max(n_tokens, 1))
-
+    texts = docs.select(whole_text())
+    lanes = Lanes.measure(texts, tokens_per_lane, max_depth, min_share, min_count)
+    contexts = lanes.contexts
     counts = stored(_count_transitions(texts, lanes), "transitions")
     totals, n_distinct = _sum_by_state(counts, contexts, lambda each: each.counts()[1])
     smoothing = Smoothing(totals, n_distinct, discount)
     divergences, _ = _sum_by_state(counts, contexts, lambda each: each.divergences(smoothing))
-    retained = contexts.pruned_to(divergences > min_divergence * totals)
-    return SuffixTree(lanes, retained, smoothing, counts)
+    is_candidate = totals >= max(min_share * totals[0], min_count)
+    retained = contexts.pruned_to(is_candidate & (divergences > min_divergence * totals))
+    return SuffixTree(contexts, retained, smoothing, counts)
 
 
-def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+def score_documents(
+    docs: DataFrame, tree: SuffixTree, tokens_per_lane: int = TOKENS_PER_LANE
+) -> DataFrame:
     """The columns `SCORES` for each document; ids are treated as `one_per_id` says.
 
     ``score`` is the log10 probability of the whole text and its end under the tree, ``base_score``
     that under the root alone, and ``n_known`` counts the tokens seen in training. A null or empty
-    text is just an end token. Lanes are sized for a corpus like the one that the tree has learned.
+    text is just an end token. The documents may be many more than the tree has learned from, and
+    have other frequent tokens.
     """
-    lanes, retained, smoothing = tree.lanes, tree.retained, tree.smoothing
+    contexts, retained, smoothing = tree.contexts, tree.retained, tree.smoothing
+    texts = one_per_id(docs, whole_text())
+    lanes = Lanes.measure(texts, tokens_per_lane, 1, _SPREAD_FROM_SHARE, _SPREAD_FROM_COUNT)
+    lanes = replace(lanes, n=max(lanes.n, parts_needed(tree.n_tokens, tokens_per_lane)))
 
     def ask(chunk: pa.RecordBatch) -> Columns:
         tokens, ids = Tokens(chunk["text"]), chunk["doc_id"].to_numpy()
         # In order of token, a parcel's hashes form runs and compress well.
         order = np.sort(tokens.codes << 32 | np.arange(len(tokens.codes))) & 0xFFFFFFFF
         codes, texts = tokens.codes[order], owners(tokens.lengths)[order]
-        states = retained[lanes.contexts.longest_states(tokens)[order]]
+        states = retained[contexts.longest_states(tokens)[order]]
         salts = bucket_of(combine(ids, 0)[texts], lanes.spreads(tokens.hashes)[codes])
         hashes = tokens.hashes[codes]
         return deal(records(_REQUEST, hashes, states, ids[texts]), lanes.of(hashes, salts))
@@ -147,7 +167,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     def answer(lane: pa.Table) -> Columns:
         counts = unpack_all(lane["parcel"].filter(lane["is_count"]), _COUNT)
         asked = unpack_all(lane["parcel"].filter(pc.invert(lane["is_count"])), _REQUEST)
-        overall, chances = _transitions(lanes.contexts, counts).predict(
+        overall, chances = _transitions(contexts, counts).predict(
             smoothing, asked["token"], asked["state"]
         )
         logs = (np.rint(np.log10(each) / _UNIT) for each in (smoothing.at_root(overall), chances))
@@ -159,7 +179,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         *counted, base, score = _by_document(*(parts[name] for name in _PARTIAL.names))
         return [*counted, base * _UNIT, score * _UNIT]
 
-    requests = map_chunks(one_per_id(docs, whole_text()), ask, PARCELS, _CHUNK_BYTES)
+    requests = map_chunks(texts, ask, PARCELS, _CHUNK_BYTES)
     counts = map_batches(tree.counts, copy_to_lanes, PARCELS)
     both = counts.withColumn("is_count", F.lit(True)).union(requests.select("*", F.lit(False)))
     return gather(gather(both, lanes.n, answer, PARCELS), lanes.n, add_up, SCORES)
