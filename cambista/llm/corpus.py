@@ -25,6 +25,11 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
+def whole_row() -> Column:
+    """All columns as the struct ``row``, in which their names can't clash with any others."""
+    return F.struct("*").alias("row")
+
+
 def one_per_id(rows: DataFrame, *columns: Column | str, id_column: str = "doc_id") -> DataFrame:
     """The id as a long and these columns, for operators that tell rows apart by their id.
 
@@ -34,7 +39,10 @@ def one_per_id(rows: DataFrame, *columns: Column | str, id_column: str = "doc_id
     rows = rows.select(F.col(id_column).cast("long"), *columns).dropna(subset=id_column)
     if rows.groupBy(id_column).count().where("count > 1").isEmpty():
         return rows
-    greatest = rows.groupBy(id_column).agg(F.max(F.struct(rows.columns[1:])).alias("row"))
+    # Whole rows are compared as text, since they may hold types that have no order.
+    order = (F.to_json(name) if name == "row" else name for name in rows.columns)
+    row = F.max_by(F.struct(rows.columns[1:]), F.struct(*order))
+    greatest = rows.groupBy(id_column).agg(row.alias("row"))
     return stored(greatest.select(id_column, "row.*"), "distinct-rows")
 
 

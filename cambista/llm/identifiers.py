@@ -4,7 +4,7 @@ import re
 from typing import NamedTuple
 
 # Every identifier holds a match of this, so texts without one need no closer look.
-HINT = r"@|[0-9]"
+HINT = r"@[A-Za-z0-9-]|\+[0-9]|\.[0-9]++\.[0-9]++\.[0-9]|[0-9](?:[ -]?[0-9]){13}"
 
 # The second branch consumes a run that leads to no address, and the lookbehind refuses to start
 # inside a run of digits. Without them, a long run would be scanned again from each character.

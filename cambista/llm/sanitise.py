@@ -25,6 +25,7 @@ from cambista.llm.corpus import (
     map_chunks,
     one_per_id,
     stored,
+    whole_row,
     whole_text,
 )
 from cambista.llm.identifiers import HINT, Identifier, find_identifiers
@@ -57,10 +58,10 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     Spans are in code points of the original text, ordered by start. Their kind is that of an
     identifier, `GENERALISED` or `REMOVED`; a revealing term is treated wherever it stands in a
     document that has it near the entity. Null and empty texts have no spans and stay as they are.
-    Ids are treated as `one_per_id` says. Texts without a digit or an at sign are never shuffled.
+    Ids are treated as `one_per_id` says. Texts without a hint of an identifier aren't shuffled.
     """
-    rows = one_per_id(docs, whole_text(), F.struct("*").alias("row"))
-    is_suspect = F.col("text").rlike(HINT)
+    rows = one_per_id(docs, whole_text(), whole_row())
+    is_suspect = _is_suspect()
     revealing = revealing_terms(rows.select("doc_id", "text"), disclosure)
     # At most one entry per distinct term of the document.
     verdicts = revealing.groupBy("doc_id").agg(
@@ -81,7 +82,7 @@ def revealing_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
 
     ``stem_reveals`` tells whether the term's generalisation would too. All counts are exact.
     """
-    suspects = texts.where(F.col("text").rlike(HINT))
+    suspects = texts.where(_is_suspect())
     mentions = map_batches(suspects, lambda rows: _mentions(rows, disclosure.window), _MENTIONS)
     mentions = stored(mentions, "mentions")
     forms = F.explode(F.array_union("terms.term", "terms.stem")).alias("form")
@@ -106,6 +107,11 @@ def revealing_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     )
 
 
+def _is_suspect() -> Column:
+    # The first test follows from the second, but is much faster.
+    return F.col("text").rlike("[@0-9]") & F.col("text").rlike(HINT)
+
+
 def _count(name: str) -> Column:
     return F.count("*").alias(name)
 

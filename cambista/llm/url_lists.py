@@ -10,7 +10,7 @@ intervals of the few patterns that could cover its URL, and the most specific on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cambista.llm.corpus import broadcast_if_small, one_per_id, stored
+from cambista.llm.corpus import broadcast_if_small, one_per_id, stored, whole_row
 from cambista.operators.ordered import Ordering, following, last_seen
 
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
@@ -92,8 +92,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The captures that `judge_captures` finds allowed or unlisted, with all their columns."""
     refused = judge_captures(captures, entries).where(F.col("verdict").isin(BLOCK, INVALID))
     refused = broadcast_if_small(stored(refused.select("page_id"), "refused-captures"))
-    row = F.struct("*").alias("row")
-    rows = one_per_id(captures, "url", "fetched_at", row, id_column="page_id")
+    rows = one_per_id(captures, "url", "fetched_at", whole_row(), id_column="page_id")
     return rows.join(refused, "page_id", "anti").select("row.*")
 
 

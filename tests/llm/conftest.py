@@ -71,4 +71,4 @@ def untidy_documents(spark: SparkSession) -> DataFrame:
         (None, "tati", "ka", "web", 4),
     ]
     extras = (F.lit("extra").alias(name) for name in CLASHING_NAMES)
-    return frame(spark, DOCUMENTS, rows).select("*", *extras)
+    return frame(spark, DOCUMENTS, rows).select("*", *extras, F.expr("map(1, 2) AS tags"))

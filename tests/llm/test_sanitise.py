@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cambista.llm.identifiers import KINDS, find_identifiers
+from cambista.llm.identifiers import HINT, KINDS, find_identifiers
 from cambista.llm.queries import personal_data
 from cambista.llm.sanitise import Disclosure, sanitise
 from tests.comparison import rows_of, stored_table
@@ -48,6 +48,7 @@ def sanitised(spark, texts, **options):
 @given(st.lists(st.sampled_from(PIECES), max_size=16).map("".join))
 def test_identifiers_are_those_of_the_plain_patterns(text):
     assert [each[:3] for each in find_identifiers(text)] == plain_spans(text)
+    assert re.search(HINT, text) or not plain_spans(text)
 
 
 def test_long_runs_are_scanned_once():
