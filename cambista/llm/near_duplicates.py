@@ -24,12 +24,13 @@ from cambista.llm.corpus import (
     broadcast_if_small,
     one_per_id,
     stored,
+    whole_row,
     whole_text,
 )
 from cambista.llm.darts import WeightedSets, signatures, weighted_shingles
 from cambista.llm.linking import Matcher, connected_components, link_within_groups
 
-_FINGERPRINTS = "digest binary, sketch binary, buckets array<long>"
+_FINGERPRINTS = "digest binary, sketch binary, darts array<int>, buckets array<long>"
 # By how many standard errors a signature may understate a similarity and still be verified.
 _ESTIMATE_SLACK = 4.5
 _ROUNDING = 1e-9
@@ -49,8 +50,14 @@ class Resemblance:
     n_bands: int = 32
     band_length: int = 5
 
+    @property
+    def min_agreement(self) -> float:
+        """In how many coordinates two signatures must agree for their texts to be compared."""
+        expected = self.threshold * self.n_bands * self.band_length
+        return expected - _ESTIMATE_SLACK * math.sqrt(expected * (1 - self.threshold))
+
     def fingerprints(self, texts: pa.Array) -> Columns:
-        """Each text's digest, a byte of each coordinate of its signature, and its buckets."""
+        """Each text's digest, its signature in one and in four bytes a dart, and its buckets."""
         sets = weighted_shingles(texts, self.shingle_words)
         darts = signatures(sets, self.n_bands * self.band_length)
         buckets = np.tile(np.arange(self.n_bands), len(texts))
@@ -60,15 +67,14 @@ class Resemblance:
         return [
             [xxhash.xxh3_128_digest(each) for each in np.split(entries, sets.offsets[1:-1])],
             [row.tobytes() for row in darts.astype(np.uint8)],
+            as_lists(darts.astype(np.int32).ravel(), np.arange(len(texts) + 1) * darts.shape[1]),
             as_lists(buckets.view(np.int64), np.arange(len(texts) + 1) * self.n_bands),
         ]
 
     def sketch_matcher(self, sketches: pa.Array) -> Matcher:
         """Matches the signatures whose texts may well reach the threshold."""
         rows = np.frombuffer(b"".join(sketches.to_numpy(zero_copy_only=False)), np.uint8)
-        rows = rows.reshape(len(sketches), -1)
-        expected = self.threshold * rows.shape[1]
-        needed = expected - _ESTIMATE_SLACK * math.sqrt(expected * (1 - self.threshold))
+        rows, needed = rows.reshape(len(sketches), -1), self.min_agreement
         return lambda one, others: (rows[others] == rows[one]).sum(1, np.uint16) >= needed
 
     def text_matcher(self, texts: pa.Array) -> Matcher:
@@ -114,10 +120,8 @@ def near_duplicate_classes(
     copies = broadcast_if_small(_later_copies(prints))
     distinct = prints.join(copies, "doc_id", "anti").withColumnRenamed("doc_id", "node")
 
-    placed = distinct.select("node", F.explode("buckets").alias("group"))
-    crowds = stored(placed.groupBy("group").count().where("count > 1"), "shared-buckets")
-    sketches = prints.select(F.col("doc_id").alias("node"), F.col("sketch").alias("payload"))
-    members = placed.join(broadcast_if_small(crowds), "group").join(sketches, "node")
+    placed = _in_shared_buckets(distinct, resemblance, sketch_block_bytes)
+    members = placed.join(distinct.select("node", F.col("sketch").alias("payload")), "node")
     members = members.withColumn("group_bytes", F.col("count") * F.octet_length("payload"))
     likely = link_within_groups(members, resemblance.sketch_matcher, sketch_block_bytes)
 
@@ -132,7 +136,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     """The row with the least id of each of the `near_duplicate_classes`, with all its columns."""
     classes = near_duplicate_classes(docs, resemblance)
     copies = stored(classes.where("doc_id != class_id").select("doc_id"), "later-copies")
-    rows = one_per_id(docs, whole_text(), F.struct("*").alias("row"))
+    rows = one_per_id(docs, whole_text(), whole_row())
     return rows.join(broadcast_if_small(copies), "doc_id", "anti").select("row.*")
 
 
@@ -144,6 +148,29 @@ def _later_copies(prints: DataFrame) -> DataFrame:
     return stored(copies.select("doc_id", "first"), "copies")
 
 
+def _in_shared_buckets(prints: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
+    """Each ``node`` in each ``group`` where it may have a match, with the ``count`` of members.
+
+    A passage that many texts share makes huge buckets of texts that are otherwise unrelated, and
+    comparing those would be quadratic. But a signature can match none in its bucket unless enough
+    of its darts recur there, which one pass of counting decides.
+    """
+    placed = prints.select("node", F.explode("buckets").alias("group"))
+    crowds = stored(placed.groupBy("group").count().where("count > 1"), "shared-buckets")
+    placed = placed.join(broadcast_if_small(crowds), "group")
+    is_huge = F.col("count") * resemblance.n_bands * resemblance.band_length > 2 * block_bytes
+    if crowds.where(is_huge).isEmpty():
+        return placed
+    signed = stored(placed.where(is_huge).join(prints.select("node", "darts"), "node"), "crowds")
+    darts = signed.select("group", "node", F.posexplode("darts").alias("coordinate", "dart"))
+    recurring = darts.groupBy("group", "coordinate", "dart").count().where("count > 1")
+    shared = darts.join(stored(recurring, "recurring-darts"), recurring.columns[:-1], "semi")
+    hopeful = shared.groupBy("group", "node").count()
+    hopeful = stored(hopeful.where(F.col("count") >= resemblance.min_agreement), "hopeful-members")
+    counts = stored(hopeful.groupBy("group").count(), "hopeful-counts")
+    return placed.where(~is_huge).unionByName(hopeful.drop("count").join(counts, "group"))
+
+
 def _with_texts(components: DataFrame, texts: DataFrame) -> DataFrame:
     """The members of each component, its root included, as a group whose payloads are texts."""
     roots = components.select(F.col("root").alias("node"), "root").distinct()

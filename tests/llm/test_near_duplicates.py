@@ -95,14 +95,29 @@ def test_a_group_cut_into_blocks_loses_no_link(spark, block_members):
     assert least_connected(100, links) == least_connected(100, pairs)
 
 
-def test_a_huge_group_of_close_members_takes_linear_work(spark, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows in each set of tiles that is compared."""
     sizes, connect = [], linking._connect_tiles
     monkeypatch.setattr(
         linking, "_connect_tiles", lambda rows, by: sizes.append(rows.count()) or connect(rows, by)
     )
+    return sizes
+
+
+def test_a_huge_group_of_close_members_takes_linear_work(spark, tile_rows):
     links = link_close_numbers(spark, [0, 1] * 500, block_members=20)
     assert set(least_connected(1000, links).values()) == {0}
-    assert sum(sizes) < 3000
+    assert sum(tile_rows) < 3000
+
+
+def test_texts_that_only_share_a_passage_are_not_compared(spark, tile_rows):
+    rng = random.Random(2)
+    passage = prose(rng, 60)
+    docs = documents(spark, [f"{passage} {prose(rng, 70)}" for _ in range(3000)])
+    classes = near_duplicate_classes(docs, sketch_block_bytes=1600)
+    assert classes.where("doc_id = class_id").count() == 3000
+    assert sum(tile_rows) < 500
 
 
 @pytest.mark.parametrize("blocks", [{}, {"sketch_block_bytes": 1600, "text_block_bytes": 8000}])
