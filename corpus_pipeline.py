@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambista.llm.bpe import Tokenizer, encode_documents, read_ranks
-from cambista.llm.corpus import stored
+from cambista.llm.corpus import stored, whole_row
 from cambista.llm.language import fit_language_model, identify_languages
 from cambista.llm.mixing import document_sizes, mix_sources, mixed_documents
 from cambista.llm.near_duplicates import drop_near_duplicates
@@ -24,10 +24,11 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Null texts and those without a letter go, and so do all if none has a ``lang`` to learn from.
     """
-    rows = docs.select("text", F.struct("*").alias("row"))
-    identified = identify_languages(rows, fit_language_model(docs), keep=["row"])
-    relabelled = F.col("row").withField("lang", F.col("lang_pred")).alias("row")
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SHARE).select(relabelled).select("row.*")
+    rows = docs.select("text", whole_row().withField("text", F.lit("")).alias("row"))
+    identified = identify_languages(rows, fit_language_model(docs), keep=["text", "row"])
+    kept = identified.where(F.col("score") >= MIN_LANGUAGE_SHARE)
+    row = F.col("row").withField("text", F.col("text")).withField("lang", F.col("lang_pred"))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
