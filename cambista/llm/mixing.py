@@ -87,7 +87,7 @@ def mix_sources(sizes: DataFrame, targets: DataFrame, layout: Layout = Layout())
     slots = _choose_blocks(_draw_slots(targets, layout), layout)
     pieces = join_on(_pack_blocks(sizes, layout), slots.hint("merge"), ["source", "block"])
     n_words = F.least("n_words", F.col("room") - F.col("offset"))
-    places = ["shard", "source", "slot", "epoch", "offset", "doc_id", "first_word"]
+    places = ["shard", "source", "slot", "epoch", "offset", "doc_id", "size", "first_word"]
     return pieces.where(n_words > 0).select(*places, n_words.alias("n_words"))
 
 
@@ -96,7 +96,8 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
 
     A document that is taken whole keeps its text unchanged, and other columns stay as they are.
     """
-    runs = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
+    is_partial = F.sum("n_words") < F.max("size")
+    runs = F.when(is_partial, F.sort_array(F.collect_list(F.struct("first_word", "n_words"))))
     plans = stored(pieces.groupBy("doc_id", "epoch").agg(runs.alias("runs")), "mix-plan")
     rows = one_per_id(docs, whole_text(), "source", F.struct("*").alias("row"))
     words = F.regexp_extract_all("text", F.lit(f"\\G[{_BLANK}]*+[^{_BLANK}]++[{_BLANK}]*+"), 0)
@@ -106,7 +107,8 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
         return F.array_join(F.flatten(taken), "")
 
     # Passing the words through an array of one splits the text once, not once per run.
-    mixed = F.col("row").withField("text", F.transform(F.array(words), cut)[0])
+    excerpt = F.when(F.col("runs").isNotNull(), F.transform(F.array(words), cut)[0])
+    mixed = F.col("row").withField("text", F.coalesce(excerpt, "text"))
     return rows.join(broadcast_if_small(plans), "doc_id").select(mixed.alias("row")).select("row.*")
 
 
@@ -143,6 +145,7 @@ def _pack_blocks(sizes: DataFrame, layout: Layout) -> DataFrame:
         "source",
         "block",
         "doc_id",
+        "size",
         (first - edge).alias("offset"),
         (first - start).alias("first_word"),
         (F.least(end, edge + width) - first).alias("n_words"),
