@@ -25,6 +25,8 @@ BLOCK_DOCS = 128
 SCORE_UNIT = 2.0**-32
 
 _QUERIES_AT_ONCE = 256
+# Short lists lie in padded rows of so many postings, since copying rows beats picking elements.
+_ROW_POSTINGS = 8
 # A list is long if it holds this share of the shard; the longest fill a table of so many cells.
 _LONG_SHARE, _LONG_CELLS = 1 / 12, 6_000_000
 
@@ -95,21 +97,29 @@ class Searcher:
         lists = find(block.terms, index.terms)
         lengths = np.append(index.list_lengths, 0)[lists]
         postings = ranges(offsets_of(index.list_lengths)[lists], lengths)
-        self._docs = index.docs[postings].astype(np.int64)
-        self._scores = bm25.scores(
-            block.idfs.repeat(lengths), index.frequencies[postings], index.doc_lengths[self._docs]
+        docs = index.docs[postings].astype(np.int64)
+        scores = bm25.scores(
+            block.idfs.repeat(lengths), index.frequencies[postings], index.doc_lengths[docs]
         )
-        self._starts = offsets_of(lengths)[:-1]
 
         long = np.flatnonzero(lengths >= _LONG_SHARE * self._width)
         long = long[np.argsort(-lengths[long])[: _LONG_CELLS // self._width]]
-        entries = ranges(self._starts[long], lengths[long])
-        blocks, places = np.divmod(self._docs[entries], BLOCK_DOCS)
+        self._long_numbers = find(np.arange(len(lengths)), long)
+        numbers = self._long_numbers.repeat(lengths)
+        is_long = numbers >= 0
+        blocks, places = np.divmod(docs[is_long], BLOCK_DOCS)
         self._long_scores = np.zeros((self._n_blocks, len(long), BLOCK_DOCS))
-        self._long_scores[blocks, owners(lengths[long]), places] = self._scores[entries]
+        self._long_scores[blocks, numbers[is_long], places] = scores[is_long]
         self._block_maxima = self._long_scores.max(axis=2, initial=0)
-        self._long_numbers = find(np.arange(len(lengths)), long)
-        self._short_lengths = np.where(self._long_numbers < 0, lengths, 0)
+
+        lengths[long] = 0
+        self._n_rows = -(-lengths // _ROW_POSTINGS)
+        self._first_rows = offsets_of(self._n_rows)[:-1]
+        cells = ranges(self._first_rows * _ROW_POSTINGS, lengths)
+        self._short_docs = np.zeros((self._n_rows.sum(), _ROW_POSTINGS), index.docs.dtype)
+        self._short_scores = np.zeros(self._short_docs.shape)
+        self._short_docs.put(cells, docs[~is_long])
+        self._short_scores.put(cells, scores[~is_long])
 
         self._block = block
         self._order = _alike_together(len(block.lengths), owners(block.lengths), block.codes)
@@ -118,11 +128,10 @@ class Searcher:
 
     def top_k(self, k: int, skip_own_id: bool) -> Iterator[Columns]:
         """The query ids, document ids and scores of each query's `k` best in this shard."""
-        terms = np.split(self._block.codes, offsets_of(self._block.lengths)[1:-1])
         for start in range(0, len(self._order), _QUERIES_AT_ONCE):
             batch = self._order[start : start + _QUERIES_AT_ONCE]
             query_ids = self._block.query_ids[batch]
-            scores, has_long = self._read_short_lists([terms[query] for query in batch])
+            scores, has_long = self._read_short_lists(batch)
             if skip_own_id:
                 own = find(query_ids, self._doc_ids)
                 scores[own >= 0, own[own >= 0]] = -np.inf
@@ -131,14 +140,18 @@ class Searcher:
             found = scores[queries, docs] * SCORE_UNIT
             yield best_hits(query_ids[queries], self._doc_ids[docs], found, k)
 
-    def _read_short_lists(self, queries: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def _read_short_lists(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per query, each document's score from the short lists, and which long lists it has."""
-        scores = np.zeros((len(queries), self._width))
+        lengths = self._block.lengths[queries]
+        terms = self._block.codes[ranges(offsets_of(self._block.lengths)[queries], lengths)]
         has_long = np.zeros((len(queries), self._long_scores.shape[1] + 1))
-        for row, terms in enumerate(queries):
-            postings = ranges(self._starts[terms], self._short_lengths[terms])
-            np.add.at(scores[row], self._docs.take(postings), self._scores.take(postings))
-            has_long[row, self._long_numbers[terms]] = 1
+        has_long[owners(lengths), self._long_numbers[terms]] = 1
+        n_rows = self._n_rows[terms]
+        rows = ranges(self._first_rows[terms], n_rows)
+        scores = np.zeros((len(queries), self._width))
+        for totals, own in zip(scores, np.split(rows, offsets_of(n_rows)[np.cumsum(lengths)])):
+            docs, added = self._short_docs.take(own, 0), self._short_scores.take(own, 0)
+            np.add.at(totals, docs.ravel().astype(np.intp), added.ravel())
         return scores, has_long[:, :-1]
 
     def _read_long_lists(self, scores: np.ndarray, has_long: np.ndarray, k: int) -> np.ndarray:
@@ -155,7 +168,9 @@ class Searcher:
                 self.n_blocks_read += len(pivots)
                 whole = by_block[pivots, block] + has_long[pivots] @ self._long_scores[block, lists]
                 by_block[pivots, block] = whole
-                best[pivots] = np.partition(np.hstack([best[pivots], whole]), -k, axis=1)[:, -k:]
+                rises = whole.max(axis=1) > best[pivots, 0]
+                contenders = np.hstack([best[pivots[rises]], whole[rises]])
+                best[pivots[rises]] = np.partition(contenders, -k, axis=1)[:, -k:]
         return best[:, 0]
 
 
