@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cambista import settings
 from cambista.llm.arrays import offsets_of, run_offsets
 from cambista.operators.lookup import fits_broadcast, join_on
 from cambista.sources.tables import write_table
 from cambista.sources.workspace import work_folder
 
 CHUNK_BYTES = 2 << 20
+_TASKS_PER_FILE = 32
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -43,12 +45,20 @@ def one_per_id(rows: DataFrame, *columns: Column | str, id_column: str = "doc_id
     order = (F.to_json(name) if name == "row" else name for name in rows.columns)
     row = F.max_by(F.struct(rows.columns[1:]), F.struct(*order))
     greatest = rows.groupBy(id_column).agg(row.alias("row"))
-    return stored(greatest.select(id_column, "row.*"), "distinct-rows")
+    return stored(greatest.select(id_column, "row.*"), "distinct-rows", is_bulky=True)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a Parquet table of the shared folder, which outlives any executor."""
-    return write_table(rows, work_folder(rows.sparkSession, purpose))
+def stored(rows: DataFrame, purpose: str, is_bulky: bool = False) -> DataFrame:
+    """Compute rows once into a Parquet table of the shared folder, which outlives any executor.
+
+    Tasks are sized for texts, so a table of mere ids and counts would come out as a great many tiny
+    files. It is dealt into fewer first. One that `is_bulky` is written from where it is computed.
+    """
+    spark = rows.sparkSession
+    if not is_bulky:
+        n_files = settings.shuffle_partitions(spark) // _TASKS_PER_FILE
+        rows = rows.repartition(max(n_files, spark.sparkContext.defaultParallelism))
+    return write_table(rows, work_folder(spark, purpose))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     settled = roots.join(commonest, ["group", "root"]).select("group", "node", "root").distinct()
     is_loose = F.col("root").isNull()
     marked = members.where("n_blocks > 2").join(settled, ["group", "node"], "left")
-    marked = stored(marked, "open-groups")
+    marked = stored(marked, "open-groups", is_bulky=True)
 
     def blocks_of(is_counted: Column) -> Column:
         return F.ceil(F.max("n_blocks") * F.count_if(is_counted) / F.count("*"))

@@ -116,7 +116,7 @@ def near_duplicate_classes(
     """
     texts = one_per_id(docs, whole_text())
     prints = annotate(texts, resemblance.fingerprints, _FINGERPRINTS, ["doc_id"])
-    prints = stored(prints, "fingerprints")
+    prints = stored(prints, "fingerprints", is_bulky=True)
     copies = broadcast_if_small(_later_copies(prints))
     distinct = prints.join(copies, "doc_id", "anti").withColumnRenamed("doc_id", "node")
 
@@ -175,6 +175,7 @@ def _with_texts(components: DataFrame, texts: DataFrame) -> DataFrame:
     """The members of each component, its root included, as a group whose payloads are texts."""
     roots = components.select(F.col("root").alias("node"), "root").distinct()
     members = broadcast_if_small(components.union(roots).toDF("node", "group"))
-    members = stored(texts.toDF("node", "payload").join(members, "node"), "neighbourhoods")
+    members = texts.toDF("node", "payload").join(members, "node")
+    members = stored(members, "neighbourhoods", is_bulky=True)
     sizes = members.groupBy("group").agg(F.sum(F.octet_length("payload")).alias("group_bytes"))
     return members.join(stored(sizes, "neighbourhood-sizes"), "group")

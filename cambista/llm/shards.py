@@ -32,7 +32,7 @@ def store_bundles(
 
     lane = F.pmod(F.xxhash64(id_column), F.lit(n_bundles)).cast("int")
     bundles = gather(rows.withColumn("lane", lane), n_bundles, serialise, "bundle binary")
-    return stored(bundles, "bundles")
+    return stored(bundles, "bundles", is_bulky=True)
 
 
 def load_bundle(kind: type[Bundle], bundle: bytes) -> Bundle:

@@ -124,7 +124,7 @@ def fit_suffix_tree(
     texts = docs.select(whole_text())
     lanes = Lanes.measure(texts, tokens_per_lane, max_depth, min_share, min_count)
     contexts = lanes.contexts
-    counts = stored(_count_transitions(texts, lanes), "transitions")
+    counts = stored(_count_transitions(texts, lanes), "transitions", is_bulky=True)
     totals, n_distinct = _sum_by_state(counts, contexts, lambda each: each.counts()[1])
     smoothing = Smoothing(totals, n_distinct, discount)
     divergences, _ = _sum_by_state(counts, contexts, lambda each: each.divergences(smoothing))
