@@ -1,13 +1,13 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
 A classifier is surer in the languages that it has seen most of. So each language gets its own
-threshold, fitted on rows that the network didn't learn from, and scores are shifted to put that
-threshold at one common cutoff. The language is guessed from the text, the only input of a score.
+threshold, fitted on all rows that the network didn't learn from, and scores are shifted to put
+that threshold at one cutoff. The language is guessed from the text, the only input of a score.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cambista.llm.arrays import bucket_of, owners
+from cambista.llm.arrays import bucket_of, find, owners
 from cambista.llm.convnet import ConvNet, sigmoid, train_convnet
 from cambista.llm.corpus import Columns, annotate, training_sample
 from cambista.llm.language import UNDETERMINED
@@ -23,7 +23,9 @@ from cambista.llm.words import Words, hash_strings, split_terms
 
 _LANGUAGE_BUCKETS = 1 << 13
 _STEM_LETTERS = 4
-_CALIBRATION_STRIDE = 5
+_N_FOLDS = 5
+# For calibration, log odds are counted in steps of this size, up to this many from zero.
+_STEP, _MAX_STEPS = 0.05, 600
 _CHUNK_BYTES = 1 << 20
 
 
@@ -55,17 +57,19 @@ def fit_toxicity_model(
     """Learn from rows of ``text``, ``lang`` and ``toxic``; those with a null ``toxic`` are ignored.
 
     The sample has at most `max_rows` whole texts of `max_bytes` in all, balanced between languages
-    and labels; a fifth of it is set aside for the thresholds. A null language is `UNDETERMINED`.
-    A model that has seen one label predicts that label, and one that has seen none predicts 0.
+    and labels. It is drawn from four fifths of the texts, and all rows outside it set the
+    thresholds. A null language is `UNDETERMINED`. A model that has seen one label predicts that
+    label, and one that has seen none predicts 0.
     """
     rows = labelled.select(
         F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"),
         (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"),
         "text",
-    )
-    sample = training_sample(rows.dropna(subset="toxic"), ["lang", "toxic"], max_rows, max_bytes)
-    sample = sample.sort_by([("lang", "ascending"), ("toxic", "ascending")])
-    words, labels = split_terms(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
+    ).dropna(subset="toxic")
+    may_be_learned = F.pmod(F.xxhash64("text"), F.lit(_N_FOLDS)) != 0
+    sample = training_sample(rows.where(may_be_learned), ["lang", "toxic"], max_rows, max_bytes)
+    texts = sample["text"].combine_chunks()
+    words, labels = split_terms(texts), sample["toxic"].to_numpy()
     hashes = _word_hashes(words.vocabulary)
 
     languages, stated = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -75,28 +79,26 @@ def fit_toxicity_model(
     np.add.at(counts, (np.repeat(stated, words.lengths), columns[words.codes]), 1)
     profiles = np.log(counts / counts.sum(axis=1, keepdims=True))
 
-    is_aside = np.arange(1, len(labels) + 1) % _CALIBRATION_STRIDE == 0
-    learned, aside = words.take(np.flatnonzero(~is_aside)), words.take(np.flatnonzero(is_aside))
-    random = np.random.default_rng(seed)
-    network = train_convnet(learned, hashes, labels[~is_aside], widths, n_steps, random)
-    guessed = _likeliest_languages(aside, hashes, profiles)
-    logits = network.logits(aside, hashes)
-    thresholds = calibrate(logits, labels[is_aside], guessed, len(languages))
-    return ToxicityModel(network, languages, profiles, thresholds)
+    network = train_convnet(words, hashes, labels, widths, n_steps, np.random.default_rng(seed))
+    model = ToxicityModel(network, languages, profiles, np.zeros(len(languages)))
+    guessed, labels, steps, counts = _held_out_counts(rows, model, hash_strings(texts))
+    thresholds = calibrate(steps * _STEP, labels, counts, guessed, len(languages))
+    return replace(model, thresholds=thresholds)
 
 
 def calibrate(
-    logits: np.ndarray, labels: np.ndarray, languages: np.ndarray, n_languages: int
+    logits: np.ndarray, labels: np.ndarray, counts: np.ndarray, languages: np.ndarray, n: int
 ) -> np.ndarray:
-    """For each language, the log odds at which its held-out rows are as likely toxic as not.
+    """For each of n languages, the log odds at which its held-out rows are as likely toxic as not.
 
     This is a logistic fit of one offset per language, with a prior that keeps the offset of a
-    language with few rows near 0.
+    language with few rows near 0. One label in a hundred is taken to be wrong whatever its text, so
+    that such rows don't drag the threshold.
     """
     candidates = np.linspace(-8, 8, 321)
-    margins = (logits[:, None] - candidates) * (2 * labels[:, None] - 1)
-    losses = np.tile(candidates**2 / 8, (n_languages, 1))
-    np.add.at(losses, languages, np.logaddexp(0, -margins))
+    chances = 0.01 + 0.98 * sigmoid((logits[:, None] - candidates) * (2 * labels[:, None] - 1))
+    losses = np.tile(candidates**2 / 8, (n, 1))
+    np.subtract.at(losses, languages, counts[:, None] * np.log(chances))
     return candidates[losses.argmin(axis=1)]
 
 
@@ -120,6 +122,21 @@ def score_toxicity(
     return annotate(docs, describe, schema, keep, _CHUNK_BYTES)
 
 
+def _held_out_counts(rows: DataFrame, model: ToxicityModel, learned: np.ndarray) -> Columns:
+    """The count of each guessed language, label and step of log odds, over the unlearned texts."""
+
+    def describe(texts: pa.Array) -> Columns:
+        languages, logits = model.margins(texts)
+        steps = np.rint(logits / _STEP).clip(-_MAX_STEPS, _MAX_STEPS)
+        return [languages, steps, find(hash_strings(texts), learned) < 0]
+
+    schema = "guess int, step int, is_held_out boolean"
+    held_out = annotate(rows, describe, schema, ["toxic"], _CHUNK_BYTES).where("is_held_out")
+    counts = held_out.groupBy("guess", "toxic", "step").count().toArrow()
+    counts = counts.sort_by([(name, "ascending") for name in counts.column_names])
+    return [column.to_numpy() for column in counts.columns]
+
+
 def _word_hashes(vocabulary: pa.Array) -> np.ndarray:
     """Each word's two hashes: its own, and one that its inflections share."""
     stems = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS)

@@ -67,7 +67,8 @@ def test_wide_filters_learn_the_order_of_words():
 def test_each_language_gets_the_threshold_between_its_own_classes():
     labels, languages = np.tile([0, 1], 200), np.repeat([0, 1], 200)
     logits = 4.0 * (2 * labels - 1) + np.where(languages == 0, -3, 2)
-    assert calibrate(logits, labels, languages, 3) == pytest.approx([-3, 2, 0], abs=0.3)
+    thresholds = calibrate(logits, labels, np.ones(400), languages, 3)
+    assert thresholds == pytest.approx([-3, 2, 0], abs=0.3)
 
 
 def test_one_insult_anywhere_in_a_long_text_is_found(spark, model):
