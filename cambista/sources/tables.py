@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ def parquet_scan(
     try:
         return reader.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND" and _finish_swap(Location(spark, path)):
+        if error.getCondition() == "PATH_NOT_FOUND" and _move_in(Location(spark, path)):
             return reader.parquet(path)
         raise
 
@@ -78,17 +79,24 @@ def _successor(table: Location) -> Location:
     return table.parent / f".next-{table.name}"
 
 
-def _finish_swap(table: Location) -> bool:
-    """Put a table's successor in its place, and tell whether it had one."""
+def _finish_swap(table: Location) -> None:
+    """If a table has a successor, set the table aside and put the successor in its place."""
+    if _successor(table).exists():
+        if table.exists():
+            replaced = OwnFolder(table.parent, "_replaced")
+            replaced.make_folder()
+            table.move_to(replaced / table.name)
+        _move_in(table)
+
+
+def _move_in(table: Location) -> bool:
+    """Fill a missing table's place with its successor, and tell whether the table is there now."""
     successor = _successor(table)
-    if not successor.exists():
-        return False
-    if table.exists():
-        replaced = OwnFolder(table.parent, "_replaced")
-        replaced.make_folder()
-        table.move_to(replaced / table.name)
-    successor.move_to(table)
-    return True
+    if successor.exists():
+        # A reader and the writer may both get here, and it doesn't matter which comes first.
+        with suppress(FileExistsError):
+            successor.move_to(table)
+    return table.exists()
 
 
 def _require_table(folder: Location) -> None:
