@@ -2,6 +2,8 @@
 
 They read a document's ``doc_id`` and ``text``, and a null text counts as empty. Other columns are
 ignored unless an operator is asked to keep them, so their names never clash with a result's.
+However long a text is, it is processed whole, and an empty table gives an empty result. Operators
+that describe each row keep repeated rows; those that compare rows follow `corpus.one_per_id`.
 """
 
 import sys

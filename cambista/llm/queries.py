@@ -106,10 +106,10 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten other documents that BM25 ranks best for the whole text of every twentieth one."""
+    """The ten documents that BM25 ranks best for the whole text of every twentieth one."""
     docs = read_corpus_table(spark, data_dir)
     queries = docs.where(F.col("doc_id") % 20 == 0).selectExpr("doc_id AS query_id", "text")
-    return search(build_index(docs), queries, k=10, skip_own_id=True)
+    return search(build_index(docs), queries, k=10)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- The ten other documents that BM25 ranks best for every twentieth one, by scoring all of them.
+-- The ten documents that BM25 ranks best for every twentieth one, by scoring all of them.
 -- Term scores are rounded up to 2^-32, so that their sums are exact and equal documents tie.
 WITH uses AS (
     SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\pL\pM\pN]+')) AS term FROM documents
@@ -20,6 +20,6 @@ SELECT query.doc_id AS query_id,
        )::INT AS rank,
        hit.doc_id, sum(ceil(hit.score * 2 ** 32)) / 2 ** 32 AS score
 FROM postings AS query JOIN scored AS hit USING (term)
-WHERE query.doc_id % 20 = 0 AND hit.doc_id <> query.doc_id
+WHERE query.doc_id % 20 = 0
 GROUP BY query.doc_id, hit.doc_id
 QUALIFY rank <= 10

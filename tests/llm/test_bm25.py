@@ -26,7 +26,7 @@ def test_many_shards_and_query_blocks_merge_exactly(spark, sample_dir):
     queries = docs.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id")
     index = build_index(docs, shard_bytes=100_000)
     assert index.shards.count() > 4
-    found = search(index, queries, skip_own_id=True, block_terms=1000)
+    found = search(index, queries, block_terms=1000)
     assert_same(found, run_corpus_sql(sample_dir, "similar_documents"))
 
 
@@ -56,9 +56,9 @@ def test_pruning_skips_most_blocks_and_no_hit(n_query_words):
 def test_ties_go_to_the_smaller_id_and_empty_queries_find_nothing(spark):
     index = build_index(documents(spark, ["Same words"] * 300 + ["other"]), shard_bytes=60_000)
     rows = [(1, "same, same"), (2, None), (3, "?"), (4, "unknown"), (5, "OTHER"), (None, "same")]
-    found = search(index, frame(spark, "query_id BIGINT, text STRING", rows), k=3)
+    found = search(index, frame(spark, "query_id BIGINT, text STRING", rows), 3, skip_own_id=True)
     hits = rows_of(found, "query_id", "rank", "doc_id")
-    assert hits == [(1, 1, 0), (1, 2, 1), (1, 3, 2), (5, 1, 300)]
+    assert hits == [(1, 1, 0), (1, 2, 2), (1, 3, 3), (5, 1, 300)]
 
 
 def test_untidy_rows_find_themselves(untidy_documents):
