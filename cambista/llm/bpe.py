@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from cambista.llm.arrays import as_lists, offsets_of, ranges
-from cambista.llm.corpus import Columns, annotate, map_batches
+from cambista.llm.corpus import Columns, annotate, chunks_of, map_batches
 from cambista.llm.perfect_hash import PerfectHash
 from cambista.llm.words import Words, hash_strings
 
@@ -28,7 +28,7 @@ from cambista.llm.words import Words, hash_strings
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES, _CHUNK_IDS = 1 << 20, 1 << 19
 # A task remembers the merges of this many pre-tokens, of at most this many bytes.
 _MEMO_ENTRIES = 300_000
 _MEMO_KEY_BYTES = 32
@@ -140,7 +140,8 @@ def decode_documents(
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield [*(batch[name] for name in kept), tokenizer.decode(batch["token_ids"])]
+            for chunk in chunks_of(batch, pc.list_value_length(batch["token_ids"]), _CHUNK_IDS):
+                yield [*(chunk[name] for name in kept), tokenizer.decode(chunk["token_ids"])]
 
     schema = StructType([*encoded.select(*kept).schema, StructField("decoded", BinaryType())])
     return map_batches(encoded.select(*dict.fromkeys([*kept, "token_ids"])), decode, schema)

@@ -83,9 +83,20 @@ def map_batches(
     """Run `work` on each partition's record batches. It yields the columns of `schema`."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (as_batch(columns, arrow_schema) for columns in work(batches)), schema
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches):
+            yield as_batch(columns, arrow_schema)
+        # The worker lives on, and Arrow would keep for it all the memory that it has ever used.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
+def chunks_of(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch in which the sizes of all rows but the last add up to under `limit`."""
+    cuts = run_offsets(offsets_of(sizes.fill_null(0).to_numpy())[:-1] // limit)
+    return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
 
 def map_chunks(
@@ -98,10 +109,7 @@ def map_chunks(
 
     def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-            cuts = run_offsets(starts // chunk_bytes)
-            for start, end in zip(cuts, cuts[1:]):
-                yield work(batch.slice(start, end - start))
+            yield from map(work, chunks_of(batch, pc.binary_length(batch["text"]), chunk_bytes))
 
     return map_batches(docs, each_chunk, schema)
 

@@ -5,39 +5,48 @@ import numpy as np
 from cambista.llm.arrays import offsets_of, ranges
 
 
-def forward_backward(
-    scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each position's label probabilities, and the expected count of each transition.
+class Posterior:
+    """What the field infers about some sequences, by the forward-backward algorithm.
 
     `scores` has a row per position of each sequence in turn and a column per label;
     ``transitions[a, b]`` is the score of label b after label a. All sequences advance together,
     longest first, so that one step is one matrix product over those that haven't ended.
     """
-    n_running = np.cumsum(np.bincount(lengths, minlength=1)[:0:-1])[::-1]
-    steps = offsets_of(n_running)
-    places = np.argsort(np.argsort(-lengths, kind="stable"))
-    rows = steps[ranges(0, lengths)] + np.repeat(places, lengths)
-    emitted = np.empty_like(scores)
-    emitted[rows] = np.exp(scores - scores.max(axis=1, keepdims=True))
-    moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
-    ones = np.ones((len(moves), 1), scores.dtype)
-    links = [
-        (slice(before, before + end - start), slice(start, end))
-        for before, start, end in zip(steps.tolist(), steps[1:].tolist(), steps[2:].tolist())
-    ]
-
-    forward = emitted.copy()
-    for earlier, later in links:
-        reached = forward[earlier] @ moves
-        forward[later] *= reached / (reached @ ones)
-    backward = np.ones_like(emitted)
-    for earlier, later in reversed(links):
-        ahead = (emitted[later] * backward[later]) @ moves.T
-        backward[earlier] = ahead / (ahead @ ones)
-
-    joint = forward * backward
-    sources = forward[ranges(steps[:-2], n_running[1:])]
-    targets = (emitted * backward)[len(scores) - len(sources) :]
-    totals = ((sources @ moves) * targets) @ ones
-    return (joint / (joint @ ones))[rows], moves * ((sources / totals).T @ targets)
+
+    def __init__(self, scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray):
+        self._n_running = np.cumsum(np.bincount(lengths, minlength=1)[:0:-1])[::-1]
+        steps = offsets_of(self._n_running)
+        self._rows = steps[ranges(0, lengths)]
+        self._rows += np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
+        emitted = np.empty_like(scores)
+        emitted[self._rows] = scores
+        emitted -= emitted.max(axis=1, keepdims=True)
+        np.exp(emitted, out=emitted)
+        moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
+        ones = np.ones((len(moves), 1), scores.dtype)
+        links = [
+            (slice(before, before + end - start), slice(start, end))
+            for before, start, end in zip(steps.tolist(), steps[1:].tolist(), steps[2:].tolist())
+        ]
+
+        forward = emitted.copy()
+        for earlier, later in links:
+            reached = forward[earlier] @ moves
+            forward[later] *= reached / (reached @ ones)
+        backward = np.ones_like(emitted)
+        for earlier, later in reversed(links):
+            ahead = (emitted[later] * backward[later]) @ moves.T
+            backward[earlier] = ahead / (ahead @ ones)
+        joint = np.multiply(forward, backward, out=backward)
+        joint /= joint @ ones
+        self._forward, self._joint, self._moves = forward, joint, moves
+
+    def marginals(self) -> np.ndarray:
+        """Each position's label probabilities."""
+        return self._joint.take(self._rows, axis=0)
+
+    def transition_counts(self) -> np.ndarray:
+        """How often each label is expected to be followed by each."""
+        sources = self._forward[ranges(offsets_of(self._n_running)[:-2], self._n_running[1:])]
+        targets = self._joint[len(self._joint) - len(sources) :] / (sources @ self._moves)
+        return self._moves * (sources.T @ targets)

@@ -5,7 +5,7 @@ Learned transitions let neighbours settle the words that several languages share
 for whole documents, so the field is trained on runs of their words spliced into mixed sequences.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from cambista.llm.arrays import (
     run_offsets,
 )
 from cambista.llm.corpus import Columns, annotate, training_sample
-from cambista.llm.crf import forward_backward
+from cambista.llm.crf import Posterior
 from cambista.llm.descent import AdaGrad
 from cambista.llm.words import Words, hash_strings, split_terms
 
@@ -40,7 +40,10 @@ _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _MIN_LEXICON_TEXTS = 3
 _SEQUENCES_PER_STEP, _RUNS_PER_SEQUENCE, _LONGEST_RUN = 48, 3, 24
 # A chunk's words times the number of languages decide a task's memory.
-_CHUNK_BYTES_TIMES_LANGUAGES = 16 << 20
+_CHUNK_BYTES_TIMES_LANGUAGES = 8 << 20
+
+Features = tuple[np.ndarray, np.ndarray]
+"""Positions of words, and the hashed number of a feature of each."""
 
 
 @dataclass(frozen=True)
@@ -59,15 +62,13 @@ class LanguageModel:
         """For each word and language, 1 if the language's lexicon holds the word."""
         return self.in_lexicon[find(hash_strings(vocabulary), self.lexicon_words)]
 
-    def word_scores(
-        self, words: np.ndarray, features: np.ndarray, listed: np.ndarray
-    ) -> np.ndarray:
+    def word_scores(self, spelling: Iterable[Features], listed: np.ndarray) -> np.ndarray:
         """Each word's score for each language, from its spelling and lexicon features."""
-        spelled = [
-            np.bincount(words, weights[features], len(listed))
-            for weights in self.spelling_weights.T
-        ]
-        return np.stack(spelled, axis=1).astype(np.float32) + listed @ self.lexicon_weights
+        scores = listed @ self.lexicon_weights
+        for words, features in spelling:
+            for language, weights in enumerate(self.spelling_weights.T):
+                scores[:, language] += np.bincount(words, weights[features], len(listed))
+        return scores
 
     def identify(self, texts: pa.Array) -> Columns:
         """The columns `IDENTIFIED` for these texts."""
@@ -75,8 +76,8 @@ class LanguageModel:
         if not self.languages or not len(words.codes):
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)]
         listed = self.lexicon_features(words.vocabulary)
-        scores = self.word_scores(*_spelling_features(words.vocabulary), listed)
-        marginals, _ = forward_backward(scores[words.codes], words.lengths, self.transitions)
+        scores = self.word_scores(_spelling_features(words.vocabulary), listed)
+        marginals = Posterior(scores[words.codes], words.lengths, self.transitions).marginals()
         text_of = owners(words.lengths)
         shares = np.stack([np.bincount(text_of, each, len(texts)) for each in marginals.T])
         shares /= np.maximum(shares.sum(axis=0), np.finfo(float).tiny)
@@ -148,24 +149,21 @@ def _lettered_words(texts: pa.Array) -> Words:
     return terms.where(pc.match_substring_regex(terms.vocabulary, r"\p{L}"))
 
 
-def _spelling_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word and the hashed number of one of its n-grams, prefixes or suffixes."""
+def _spelling_features(vocabulary: pa.Array) -> Iterator[Features]:
+    """The words' n-grams, prefixes and suffixes, one kind and length at a time."""
     lengths = pc.utf8_length(vocabulary).to_numpy().astype(np.int64)
     joined = "".join(vocabulary.to_numpy(zero_copy_only=False))
     letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     offsets, word_of = offsets_of(lengths), owners(lengths)
     n_left = offsets[1:][word_of] - np.arange(len(letters))
-    words, features, grams = [], [], np.zeros(len(letters), np.uint64)
+    grams = np.zeros(len(letters), np.uint64)
     for n in range(1, _LONGEST_AFFIX + 1):
         grams = combine(grams, np.roll(letters, 1 - n))
         if n <= _LONGEST_NGRAM:
-            words.append(word_of[n_left >= n])
-            features.append(grams[n_left >= n])
+            yield word_of[n_left >= n], bucket_of(grams[n_left >= n], _FEATURE_BUCKETS)
         long_enough = np.flatnonzero(lengths >= n)
         for side, starts in enumerate((offsets[long_enough], offsets[long_enough + 1] - n)):
-            words.append(long_enough)
-            features.append(combine(grams[starts], side))
-    return np.concatenate(words), bucket_of(np.concatenate(features), _FEATURE_BUCKETS)
+            yield long_enough, bucket_of(combine(grams[starts], side), _FEATURE_BUCKETS)
 
 
 def _train(
@@ -182,10 +180,11 @@ def _train(
     for _ in range(n_steps):
         codes, labels, lengths = _spliced_sequences(words, by_language, random)
         vocabulary = words.vocabulary.take(codes)
-        word_of, features = _spelling_features(vocabulary)
+        word_of, features = map(np.concatenate, zip(*_spelling_features(vocabulary)))
         listed = model.lexicon_features(vocabulary)
-        scores = model.word_scores(word_of, features, listed)
-        errors, transition_errors = forward_backward(scores, lengths, model.transitions)
+        scores = model.word_scores([(word_of, features)], listed)
+        posterior = Posterior(scores, lengths, model.transitions)
+        errors, transition_errors = posterior.marginals(), posterior.transition_counts()
         errors[np.arange(len(labels)), labels] -= 1
         inner = np.flatnonzero(ranges(0, lengths))
         np.subtract.at(transition_errors, (labels[inner - 1], labels[inner]), 1)

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from cambista.llm.crf import forward_backward
+from cambista.llm.crf import Posterior
 from cambista.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from cambista.llm.queries import document_languages
 from tests.comparison import rows_of, stored_table
@@ -35,8 +35,9 @@ def test_forward_backward_equals_summing_over_all_paths(lengths):
         weights = np.exp(scores[rows, paths].sum(axis=1) + transitions[steps].sum(axis=1))[:, None]
         np.add.at(marginals, (rows, paths), weights / weights.sum())
         np.add.at(moves, steps, weights / weights.sum())
-    found = forward_backward(scores, np.array(lengths), transitions)
-    assert np.allclose(found[0], marginals) and np.allclose(found[1], moves)
+    found = Posterior(scores, np.array(lengths), transitions)
+    assert np.allclose(found.marginals(), marginals)
+    assert np.allclose(found.transition_counts(), moves)
 
 
 def test_a_switch_of_language_is_found_at_its_word(spark, model):
