@@ -52,34 +52,6 @@ class Lanes:
     shares: np.ndarray
     """For each state of one token, that token's share of the corpus; 0 for the root."""
 
-    @classmethod
-    def measure(
-        cls, texts: DataFrame, tokens_per_lane: int, depth: int, min_share: float, min_count: int
-    ) -> "Lanes":
-        """Size lanes for these texts, and find their frequent contexts of up to `depth` tokens.
-
-        Those include all that reach both minimums, and are at most ``2 * depth / min_share``.
-        """
-        slack, is_root = min_share / 2, F.col("depth") == 0
-        estimates = map_chunks(
-            texts.select("text"),
-            lambda chunk: Tokens(chunk["text"]).frequent_contexts(depth, slack),
-            "key long, parent long, depth int, n long",
-            _CHUNK_BYTES,
-        )
-        estimates = estimates.groupBy("depth", "key", "parent").agg(F.sum("n").alias("n"))
-        estimates = stored(estimates.where((F.col("n") >= min_count / 2) | is_root), "contexts")
-        n_tokens = sum(row.n for row in estimates.where(is_root).collect())
-        frequent = estimates.where((F.col("n") >= slack * n_tokens) & ~is_root).toArrow()
-        frequent = frequent.sort_by([("depth", "ascending"), ("key", "ascending")])
-        depths, keys, parents, n = (np.append(0, column.to_numpy()) for column in frequent.columns)
-        n_tasks = settings.shuffle_partitions(texts.sparkSession)
-        return cls(
-            max(parts_needed(n_tokens, tokens_per_lane), n_tasks),
-            Contexts(keys.view(np.uint64), find(parents, keys), depths),
-            n / max(n_tokens, 1),
-        )
-
     def spreads(self, tokens: np.ndarray) -> np.ndarray:
         """Over how many lanes each token is dealt, so that it fills an eighth of one at most."""
         needed = np.ceil(8 * self.n * self.shares[self.contexts.after(tokens)])
@@ -122,7 +94,7 @@ def fit_suffix_tree(
     `min_divergence` nats. Counts are exact. A tree learned from no rows knows no token.
     """
     texts = docs.select(whole_text())
-    lanes = Lanes.measure(texts, tokens_per_lane, max_depth, min_share, min_count)
+    lanes = measure_lanes(texts, tokens_per_lane, max_depth, min_share, min_count)
     contexts = lanes.contexts
     counts = stored(_count_transitions(texts, lanes), "transitions", is_bulky=True)
     totals, n_distinct = _sum_by_state(counts, contexts, lambda each: each.counts()[1])
@@ -145,7 +117,7 @@ def score_documents(
     """
     contexts, retained, smoothing = tree.contexts, tree.retained, tree.smoothing
     texts = one_per_id(docs, whole_text())
-    lanes = Lanes.measure(texts, tokens_per_lane, 1, _SPREAD_FROM_SHARE, _SPREAD_FROM_COUNT)
+    lanes = measure_lanes(texts, tokens_per_lane, 1, _SPREAD_FROM_SHARE, _SPREAD_FROM_COUNT)
     lanes = replace(lanes, n=max(lanes.n, parts_needed(tree.n_tokens, tokens_per_lane)))
 
     def ask(chunk: pa.RecordBatch) -> Columns:
@@ -185,6 +157,34 @@ def score_documents(
     return gather(gather(both, lanes.n, answer, PARCELS), lanes.n, add_up, SCORES)
 
 
+def measure_lanes(
+    texts: DataFrame, tokens_per_lane: int, depth: int, min_share: float, min_count: int
+) -> "Lanes":
+    """Size lanes for these texts, and find their frequent contexts of up to `depth` tokens.
+
+    Those include all that reach both minimums, and are at most ``2 * depth / min_share``.
+    """
+    slack, is_root = min_share / 2, F.col("depth") == 0
+    estimates = map_chunks(
+        texts.select("text"),
+        lambda chunk: Tokens(chunk["text"]).frequent_contexts(depth, slack),
+        "key long, parent long, depth int, n long",
+        _CHUNK_BYTES,
+    )
+    estimates = estimates.groupBy("depth", "key", "parent").agg(F.sum("n").alias("n"))
+    estimates = stored(estimates.where((F.col("n") >= min_count / 2) | is_root), "contexts")
+    n_tokens = sum(row.n for row in estimates.where(is_root).collect())
+    frequent = estimates.where((F.col("n") >= slack * n_tokens) & ~is_root).toArrow()
+    frequent = frequent.sort_by([("depth", "ascending"), ("key", "ascending")])
+    depths, keys, parents, n = (np.append(0, column.to_numpy()) for column in frequent.columns)
+    n_tasks = settings.shuffle_partitions(texts.sparkSession)
+    return Lanes(
+        max(parts_needed(n_tokens, tokens_per_lane), n_tasks),
+        Contexts(keys.view(np.uint64), find(parents, keys), depths),
+        n / max(n_tokens, 1),
+    )
+
+
 def _count_transitions(texts: DataFrame, lanes: Lanes) -> DataFrame:
     """One parcel per lane, with the count of each of its tokens after each longest candidate.
 

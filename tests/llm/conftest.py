@@ -1,11 +1,16 @@
 """Corpora that the tests of the corpus operators share."""
 
+import importlib
+import io
+import pickle
 import random
 from collections.abc import Iterator
 from pathlib import Path
+from types import ModuleType
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +39,28 @@ def few_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(settings.SHUFFLE_PARTITIONS, usual)
 
 
+@pytest.fixture(autouse=True)
+def executors_without_the_package(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail on a task that executors could load only if they had the library installed."""
+    dumps = CloudPickleSerializer.dumps
+
+    def refuse(module: str) -> ModuleType:
+        assert not module.startswith("cambista"), f"a task would import {module}"
+        return importlib.import_module(module)
+
+    class Executor(pickle.Unpickler):
+        def find_class(self, module: str, name: str) -> object:
+            refuse(module)
+            return refuse if name == "subimport" else super().find_class(module, name)
+
+    def checked(serializer: CloudPickleSerializer, task: object) -> bytes:
+        pickled = dumps(serializer, task)
+        Executor(io.BytesIO(pickled)).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 def write_corpus(folder: Path, **rows: list[tuple]) -> str:
     for name, schema in TABLES.items():
         pq.write_table(arrow_table(schema, rows.get(name, ())), table_path(str(folder), name))

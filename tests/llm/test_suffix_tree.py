@@ -11,7 +11,7 @@ import pytest
 
 from cambista.llm.contexts import Tokens
 from cambista.llm.queries import suffix_tree_scores
-from cambista.llm.suffix_tree import Lanes, fit_suffix_tree, score_documents
+from cambista.llm.suffix_tree import fit_suffix_tree, measure_lanes, score_documents
 from tests.comparison import assert_same, rows_of, stored_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, run_corpus_sql
 
@@ -93,7 +93,7 @@ def test_long_contexts_are_retained_only_where_they_tell_more(spark):
 def test_a_token_that_fills_a_third_of_the_corpus_is_spread_over_all_lanes(spark):
     rng = random.Random(2)
     docs = documents(spark, [" ".join(f"the {prose(rng, 2)}" for _ in range(500))] * 2)
-    lanes = Lanes.measure(docs, tokens_per_lane=600, depth=1, min_share=0.01, min_count=1)
+    lanes = measure_lanes(docs, tokens_per_lane=600, depth=1, min_share=0.01, min_count=1)
     hashes = Tokens(documents(spark, ["the rare"]).toArrow()["text"].combine_chunks()).hashes
     assert lanes.spreads(hashes[:2]).tolist() == [6, 1]
 
