@@ -10,6 +10,7 @@ from types import ModuleType
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,9 @@ def executors_without_the_package(monkeypatch: pytest.MonkeyPatch) -> None:
 
     def checked(serializer: CloudPickleSerializer, task: object) -> bytes:
         pickled = dumps(serializer, task)
-        Executor(io.BytesIO(pickled)).load()
+        # A large task is pickled twice: as itself, and then as the broadcast that holds it.
+        if not isinstance(task, Broadcast):
+            Executor(io.BytesIO(pickled)).load()
         return pickled
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
