@@ -4,11 +4,14 @@ Documents are numbered within the shard and cut into blocks, and a long posting
 largest score in each block. Search moves through the blocks with a threshold per query, its k-th
 best score so far. The cursors of the short lists move deeply, onto documents, while those of the
 long lists only move from block to block. A document is a *pivot* if its postings in the short lists
-and the block maxima of the long ones reach the threshold. Only in a block with a pivot are the long
-lists read, and what is found there raises the threshold. Each step works on a whole block for a
-batch of queries, since numpy can't afford a step per posting.
+and the block maxima of the long ones reach the threshold. The maxima of a long query add up to far
+more than a short document holds, so they count only up to the document's *mass*, its score from all
+long lists together. Only in a block with a pivot are the long lists read, and what is found there
+raises the threshold. Each step works on a whole block for a batch of queries, since numpy can't
+afford a step per posting.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +28,10 @@ BLOCK_DOCS = 128
 SCORE_UNIT = 2.0**-32
 
 _QUERIES_AT_ONCE = 256
+# The score of a document that may be no hit: nothing that is added brings it back to zero.
+_BARRED = -(1 << 62)
 # Short lists lie in padded rows of so many postings, since copying rows beats picking elements.
+# A posting is one integer, with the score above the bits of the document's number.
 _ROW_POSTINGS = 8
 # A list is long if it holds this share of the shard; the longest fill a table of so many cells.
 _LONG_SHARE, _LONG_CELLS = 1 / 12, 6_000_000
@@ -33,7 +39,7 @@ _LONG_SHARE, _LONG_CELLS = 1 / 12, 6_000_000
 
 @dataclass(frozen=True)
 class InvertedIndex:
-    """For each of the hashed `terms`, a list of the documents that hold it and how often."""
+    """For each of the hashed `terms`, in order, the documents that hold it and how often."""
 
     doc_ids: np.ndarray
     doc_lengths: np.ndarray
@@ -46,16 +52,16 @@ class InvertedIndex:
     def of(cls, doc_ids: np.ndarray, texts: pa.Array) -> "InvertedIndex":
         """Index whole texts. Alike ones are numbered together, which keeps block maxima low."""
         words = split_terms(texts)
+        terms, lists = np.unique(hash_strings(words.vocabulary).view(np.int64), return_inverse=True)
         docs, codes, frequencies = words.counts()
-        list_lengths = np.bincount(codes, minlength=len(words.vocabulary))
-        order = _alike_together(len(texts), docs, codes)
-        docs = np.argsort(order)[docs]
+        order = _in_blocks(_places_by_likeness(len(texts), docs, codes), words.lengths)
+        docs, codes = np.argsort(order)[docs], lists[codes]
         postings = np.argsort(codes << 32 | docs)
         return cls(
             doc_ids[order],
             words.lengths[order],
-            hash_strings(words.vocabulary).view(np.int64),
-            list_lengths.astype(np.int32),
+            terms,
+            np.bincount(codes, minlength=len(terms)).astype(np.int32),
             narrowed(docs)[postings],
             narrowed(frequencies)[postings],
         )
@@ -94,35 +100,40 @@ class Searcher:
         self._doc_ids = index.doc_ids
         self._n_blocks = -(-len(index.doc_ids) // BLOCK_DOCS)
         self._width = self._n_blocks * BLOCK_DOCS
-        lists = find(block.terms, index.terms)
-        lengths = np.append(index.list_lengths, 0)[lists]
-        postings = ranges(offsets_of(index.list_lengths)[lists], lengths)
-        docs = index.docs[postings].astype(np.int64)
-        scores = bm25.scores(
-            block.idfs.repeat(lengths), index.frequencies[postings], index.doc_lengths[docs]
-        )
+        lists = np.searchsorted(index.terms, block.terms)
+        is_indexed = np.append(index.terms, 0)[lists] == block.terms
+        lengths = np.append(index.list_lengths, 0)[lists] * is_indexed
+        starts = offsets_of(index.list_lengths)[lists]
+
+        def postings_of(terms: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+            postings = ranges(starts[terms], lengths[terms])
+            docs = index.docs[postings].astype(np.int64)
+            idfs = block.idfs[terms].repeat(lengths[terms])
+            return docs, bm25.scores(idfs, index.frequencies[postings], index.doc_lengths[docs])
 
         long = np.flatnonzero(lengths >= _LONG_SHARE * self._width)
         long = long[np.argsort(-lengths[long])[: _LONG_CELLS // self._width]]
         self._long_numbers = find(np.arange(len(lengths)), long)
-        numbers = self._long_numbers.repeat(lengths)
-        is_long = numbers >= 0
-        blocks, places = np.divmod(docs[is_long], BLOCK_DOCS)
+        docs, scores = postings_of(long)
         self._long_scores = np.zeros((self._n_blocks, len(long), BLOCK_DOCS))
-        self._long_scores[blocks, numbers[is_long], places] = scores[is_long]
+        self._long_scores[docs // BLOCK_DOCS, owners(lengths[long]), docs % BLOCK_DOCS] = scores
         self._block_maxima = self._long_scores.max(axis=2, initial=0)
+        self._masses = self._long_scores.sum(axis=1).ravel().astype(np.int64)
 
         lengths[long] = 0
         self._n_rows = -(-lengths // _ROW_POSTINGS)
         self._first_rows = offsets_of(self._n_rows)[:-1]
         cells = ranges(self._first_rows * _ROW_POSTINGS, lengths)
-        self._short_docs = np.zeros((self._n_rows.sum(), _ROW_POSTINGS), index.docs.dtype)
-        self._short_scores = np.zeros(self._short_docs.shape)
-        self._short_docs.put(cells, docs[~is_long])
-        self._short_scores.put(cells, scores[~is_long])
+        docs, scores = postings_of(slice(None))
+        self._doc_bits = self._width.bit_length()
+        if scores.max(initial=0) >= 2.0 ** (63 - self._doc_bits):
+            raise OverflowError("term scores this large need a lower k1 or smaller shards")
+        self._short_postings = np.zeros((self._n_rows.sum(), _ROW_POSTINGS), np.int64)
+        self._short_postings.ravel()[cells] = scores.astype(np.int64) << self._doc_bits | docs
 
         self._block = block
-        self._order = _alike_together(len(block.lengths), owners(block.lengths), block.codes)
+        places = _places_by_likeness(len(block.lengths), owners(block.lengths), block.codes)
+        self._order = np.argsort(places, kind="stable")
         self.n_blocks_read = 0
         """For how many pairs of a query and a block the long lists were read."""
 
@@ -134,7 +145,7 @@ class Searcher:
             scores, has_long = self._read_short_lists(batch)
             if skip_own_id:
                 own = find(query_ids, self._doc_ids)
-                scores[own >= 0, own[own >= 0]] = -np.inf
+                scores[own >= 0, own[own >= 0]] = _BARRED
             thresholds = self._read_long_lists(scores, has_long, k)
             queries, docs = np.divmod(np.flatnonzero(scores >= thresholds[:, None]), self._width)
             found = scores[queries, docs] * SCORE_UNIT
@@ -148,10 +159,10 @@ class Searcher:
         has_long[owners(lengths), self._long_numbers[terms]] = 1
         n_rows = self._n_rows[terms]
         rows = ranges(self._first_rows[terms], n_rows)
-        scores = np.zeros((len(queries), self._width))
+        scores = np.zeros((len(queries), self._width), np.int64)
         for totals, own in zip(scores, np.split(rows, offsets_of(n_rows)[np.cumsum(lengths)])):
-            docs, added = self._short_docs.take(own, 0), self._short_scores.take(own, 0)
-            np.add.at(totals, docs.ravel().astype(np.intp), added.ravel())
+            postings = self._short_postings.take(own, 0).ravel()
+            np.add.at(totals, postings & (1 << self._doc_bits) - 1, postings >> self._doc_bits)
         return scores, has_long[:, :-1]
 
     def _read_long_lists(self, scores: np.ndarray, has_long: np.ndarray, k: int) -> np.ndarray:
@@ -159,7 +170,10 @@ class Searcher:
         lists = np.flatnonzero(has_long.any(axis=0))
         has_long = has_long.take(lists, axis=1)
         by_block = scores.reshape(len(scores), self._n_blocks, BLOCK_DOCS)
-        bounds = by_block.max(axis=2) + has_long @ self._block_maxima[:, lists].T
+        bounds = np.minimum(
+            by_block.max(axis=2) + has_long @ self._block_maxima[:, lists].T,
+            (scores + self._masses).reshape(by_block.shape).max(axis=2),
+        )
         # The first column is the threshold. It starts at the least score that a match can have.
         best = np.ones((len(scores), k))
         for block in np.argsort(-bounds.sum(axis=0)):
@@ -171,11 +185,18 @@ class Searcher:
                 rises = whole.max(axis=1) > best[pivots, 0]
                 contenders = np.hstack([best[pivots[rises]], whole[rises]])
                 best[pivots[rises]] = np.partition(contenders, -k, axis=1)[:, -k:]
-        return best[:, 0]
+        return best[:, 0].astype(np.int64)
+
+
+def _in_blocks(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Bands of documents of about one length, each ordered by place and some blocks long."""
+    band_docs = BLOCK_DOCS * max(math.isqrt(len(places) // BLOCK_DOCS), 1)
+    bands = np.argsort(np.argsort(-lengths, kind="stable")) // band_docs
+    return np.lexsort((places, bands))
 
 
-def _alike_together(n_texts: int, texts: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """An order in which texts that share widespread terms, as those of a language do, are close.
+def _places_by_likeness(n_texts: int, texts: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Places that are close for texts that share widespread terms, as those of a language do.
 
     Texts lie on a line, and a few times each moves to the mean place of those it shares terms with.
     """
@@ -187,4 +208,4 @@ def _alike_together(n_texts: int, texts: np.ndarray, terms: np.ndarray) -> np.nd
     for _ in range(3):
         means = np.bincount(terms, places[texts])[terms] / n_holders[terms]
         places = np.bincount(texts, means, n_texts) / n_wide
-    return np.argsort(places, kind="stable")
+    return places

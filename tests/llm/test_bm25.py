@@ -53,6 +53,27 @@ def test_pruning_skips_most_blocks_and_no_hit(n_query_words):
     assert searcher.n_blocks_read < 12 * 20 / 2
 
 
+def searcher_for(texts: list[str], query: str, bm25: Bm25) -> Searcher:
+    hashes = hash_strings(pa.array(query.split())).view(np.int64)
+    n = len(hashes)
+    block = QueryBlock(np.array([-1]), np.array([n]), np.arange(n), hashes, np.ones(n))
+    return Searcher(InvertedIndex.of(np.arange(len(texts)), pa.array(texts)), block, bm25)
+
+
+def test_a_long_query_skips_short_documents_that_only_together_hold_all_its_terms():
+    query = "a b c d e f g h"
+    texts = [query] * BLOCK_DOCS + query.split() * BLOCK_DOCS
+    searcher = searcher_for(texts[: 2 * BLOCK_DOCS] * 4, query, Bm25(4, 1.2, 0.75))
+    ((_, doc_ids, _),) = searcher.top_k(3, skip_own_id=False)
+    assert doc_ids.tolist() == [0, 1, 2]
+    assert searcher.n_blocks_read == 4
+
+
+def test_scores_that_would_overflow_a_posting_are_refused():
+    with pytest.raises(OverflowError, match="lower k1"):
+        searcher_for(["a"], "a", Bm25(1e12, 1e12, 1))
+
+
 def test_ties_go_to_the_smaller_id_and_empty_queries_find_nothing(spark):
     index = build_index(documents(spark, ["Same words"] * 300 + ["other"]), shard_bytes=60_000)
     rows = [(1, "same, same"), (2, None), (3, "?"), (4, "unknown"), (5, "OTHER"), (None, "same")]
