@@ -28,6 +28,19 @@ from cambista.llm.words import Words, hash_strings
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# The code points that became letters or digits after Unicode 16. Public encoders split by that
+# version, so to them these are unassigned, and a newer `regex` must be made to agree.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CLASS = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", _NEWER_CHARACTERS).split()) + "]"
+_UNASSIGNED = "\uffff"
+
 _CHUNK_BYTES, _CHUNK_IDS = 1 << 20, 1 << 19
 # A task remembers the merges of this many pre-tokens, of at most this many bytes.
 _MEMO_ENTRIES = 300_000
@@ -81,8 +94,9 @@ class Tokenizer:
         self._memo: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. The names of special tokens are ordinary text."""
-        split = [self._pattern.findall(text) for text in texts.to_pylist()]
+        """The ids of each text, split as of Unicode 16. Special tokens' names are ordinary text."""
+        masked = pc.replace_substring_regex(texts, _NEWER_CLASS, _UNASSIGNED)
+        split = list(map(self._split, texts.to_pylist(), masked.to_pylist()))
         pieces = Words.of(pa.array(split, pa.list_(pa.binary())))
         return as_lists(*pieces.expand(*self._encode_pieces(pieces.vocabulary)))
 
@@ -93,6 +107,12 @@ class Tokenizer:
         joined = pc.binary_join(as_lists(self._tokens.take(slots), offsets), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def _split(self, text: str, masked: str) -> list[str]:
+        """The parts of a text at the places where the pattern matches its masked form."""
+        if masked == text:
+            return self._pattern.findall(text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         slots = self._hash.slots(hash_strings(pieces))
         is_missed = pc.not_equal(self._tokens.take(slots), pieces).to_numpy(zero_copy_only=False)

@@ -71,6 +71,18 @@ def test_any_text_gets_the_expected_ids_and_decodes_to_itself(tokenizer, expecte
     assert tokenizer.decode(ids[:-1]).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_like_the_expected_kind_of_character():
+    # Each of these joins the next byte, if and only if the two are in one pre-token.
+    pairs = [bytes([first, second]) for first in b"a1" for second in range(256)]
+    ranks = BYTES | {pair: 256 + n for n, pair in enumerate(pairs)}
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokenizer, points = Tokenizer(ranks), np.r_[:0xD800, 0xE000:0x110000]
+    for some in np.array_split(points, 16):
+        text = "".join(f"a{character}1{character}" for character in map(chr, some.tolist()))
+        ids = tokenizer.encode(pa.array([text])).values
+        assert np.array_equal(ids, plain.encode_ordinary(text))
+
+
 def test_one_enormous_pre_token_is_merged_whole(tokenizer, expected_ids):
     text = "".join(random.Random(0).choices("etaoinsh", k=20_000))
     assert tokenizer.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
