@@ -21,7 +21,8 @@ from cambista.operators.lookup import join_on
 
 SLICE = "_slice"
 
-# These two bound the sample, the list of cuts and the table of summaries, whatever the input.
+# These two bound the sample, the list of cuts and the table of summaries, whatever the input. A
+# session with more shuffle partitions than that gets one slice for each.
 MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 50
 
@@ -234,7 +235,7 @@ class Ordering:
         """Sorted positions that part into slices each group that would fill a task by itself."""
         spark = positions.sparkSession
         n_tasks = settings.shuffle_partitions(spark)
-        n_slices = min(slices_per_task * n_tasks, MAX_SLICES)
+        n_slices = min(slices_per_task * n_tasks, max(MAX_SLICES, n_tasks))
         slice_rows = max(settings.min_slice_rows(spark), math.ceil(self.n_rows / n_slices))
         oversized = max(2 * slice_rows, self.n_rows / n_tasks)
         if self.n_rows < oversized:

@@ -82,6 +82,13 @@ def test_slices_stay_small_with_the_partitions_of_a_large_cluster(spark):
     assert np.bincount(sliced.toArrow()[SLICE].to_numpy()).max() <= 90_000 / 4000
 
 
+def test_slices_keep_up_with_any_number_of_partitions(spark):
+    session, n_tasks = spark.newSession(), 3 * ordered.MAX_SLICES
+    session.conf.set(settings.SHUFFLE_PARTITIONS, str(n_tasks))
+    session.conf.set(settings.MIN_SLICE_ROWS, "1")
+    assert Ordering(session.range(2 * n_tasks), [], ["id"]).n_slices == n_tasks
+
+
 def test_even_groups_get_a_plain_window(spark):
     rows = one_third_hot(spark, 600_000).dropna()
     assert not Ordering(rows, ["key"], ["record_id"]).is_sliced
