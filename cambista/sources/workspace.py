@@ -8,20 +8,43 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from cambista import settings
+from cambista.sources.files import Location, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without one."""
+    """The folder that all executors can reach. Only a local session may go without one.
+
+    On a cluster, a path on the local disk may or may not be a shared mount, so it is tried once.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not settings.is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cambista-")
     if spark.sparkContext.getCheckpointDir() is None:
+        if not settings.is_local(spark) and Location(spark, folder).is_on_local_disk():
+            require_shared(spark, folder)
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Fail unless the rows that a task on each core writes to a folder can all be read back.
+
+    Where each machine has its own folder of that name, Spark's writes succeed but lose rows.
+    """
+    probe = OwnFolder(Location(spark, folder), "probe")
+    n_tasks = spark.sparkContext.defaultParallelism
+    rows = spark.range(n_tasks, numPartitions=n_tasks)
+    try:
+        rows.write.parquet(probe.path)
+        n_read = spark.read.schema(rows.schema).parquet(probe.path).count()
+    finally:
+        probe.remove()
+    if n_read != n_tasks:
+        raise RuntimeError(f"not all executors share {folder}; set spark.checkpoint.dir elsewhere")
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder, for the tables and checkpoints of one run."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

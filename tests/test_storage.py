@@ -5,12 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cambista import settings
 from cambista.sources.files import Location
 from cambista.sources.tables import parquet_scan, write_table
 from cambista.sources.versioned import VersionedTable
-from cambista.sources.workspace import materialize, work_folder
+from cambista.sources.workspace import materialize, require_shared, work_folder
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
 
@@ -135,6 +137,26 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert work_folder(spark, "job") != work_folder(spark, "job")
 
 
+def test_a_shared_folder_passes_its_trial_and_stays_empty(spark, tmp_path):
+    require_shared(spark, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_cluster_whose_executors_write_elsewhere_is_refused(spark, tmp_path, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def on_another_machine(writer, path):
+        write(writer, str(tmp_path / "executor"))
+        # Committing the job leaves an empty table where it was submitted.
+        Location(spark, path).make_folder()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", on_another_machine)
+    monkeypatch.setattr(settings, "is_local", lambda session: False)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(RuntimeError, match="not all executors share"):
+        work_folder(spark, "job")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(getCheckpointDir=lambda: None)
     on_cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=context)
