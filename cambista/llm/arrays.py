@@ -24,6 +24,15 @@ def combine(hashes: np.ndarray, more: np.ndarray | int) -> np.ndarray:
     return mixed
 
 
+def unmix(hashes: np.ndarray) -> np.ndarray:
+    """The integers that give these hashes when `combine` puts them after a zero."""
+    values = hashes.copy()
+    for shift, multiplier in ((31, _MIX_2), (27, _MIX_1), (30, 1)):
+        values ^= values >> np.uint64(shift) ^ values >> np.uint64(2 * shift)
+        values *= np.uint64(pow(int(multiplier), -1, 2**64))
+    return values
+
+
 def bucket_of(hashes: np.ndarray, n_buckets: np.ndarray | int) -> np.ndarray:
     """Each hash as an index below `n_buckets`, which is at most 2**32."""
     scaled = (hashes >> np.uint64(32)) * np.asarray(n_buckets).astype(np.uint64)

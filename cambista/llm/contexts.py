@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cambista.llm.arrays import combine, count_distinct, find, look_up, sum_by
+from cambista.llm.arrays import combine, count_distinct, find, look_up, sum_by, unmix
 from cambista.llm.words import hash_strings, split_words
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -72,6 +72,18 @@ class Contexts:
         """The state whose context is just the given token, or else the root."""
         return np.maximum(find(combine(np.zeros_like(tokens), tokens), self.keys), 0)
 
+    def abbreviate(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's state if it has one, which compresses better, or else its hash."""
+        states = self.after(tokens).view(np.uint64)
+        return np.where(states > 0, states, tokens)
+
+    def expand(self, names: np.ndarray) -> np.ndarray:
+        """The tokens that `abbreviate` made these of."""
+        tokens = names.copy()
+        is_state = tokens < len(self.keys)
+        tokens[is_state] = unmix(self.keys[self.depths <= 1])[tokens[is_state]]
+        return tokens
+
     def longest_states(self, tokens: Tokens) -> np.ndarray:
         """For each token, the longest of these contexts that the tokens before it end with."""
         states = np.roll(self.after(tokens.hashes)[tokens.codes], 1)
@@ -154,23 +166,24 @@ class Transitions:
         return np.concatenate(parts)
 
     def predict(
-        self, smoothing: Smoothing, tokens: np.ndarray, states: np.ndarray
+        self, smoothing: Smoothing, tokens: np.ndarray, states: np.ndarray, left_out: int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count in all contexts, and its probability after the given state."""
         pairs = find(tokens, self._tokens) << 32 | states
-        return self._predict(smoothing, pairs, len(self._levels) - 1)
+        return self._predict(smoothing, pairs, len(self._levels) - 1, left_out)
 
     def _predict(
-        self, smoothing: Smoothing, pairs: np.ndarray, depth: int
+        self, smoothing: Smoothing, pairs: np.ndarray, depth: int, left_out: int
     ) -> tuple[np.ndarray, np.ndarray]:
         if depth == 0:
             counts = np.append(self._levels[0][1], 0)[pairs >> 32]
-            return counts, smoothing.at_root(counts)
+            return counts, smoothing.at_root(counts, left_out)
         here = self._contexts.depths[pairs & _STATE_MASK] == depth
         shorter = np.where(here, self._shortened(pairs), pairs)
-        overall, chances = self._predict(smoothing, shorter, depth - 1)
+        overall, chances = self._predict(smoothing, shorter, depth - 1, left_out)
         counts = look_up(pairs[here], *self._levels[depth], default=0)
-        chances[here] = smoothing.below_root(counts, pairs[here] & _STATE_MASK, chances[here])
+        states = pairs[here] & _STATE_MASK
+        chances[here] = smoothing.below_root(counts, states, chances[here], left_out)
         return overall, chances
 
     def _shortened(self, pairs: np.ndarray) -> np.ndarray:

@@ -1,14 +1,16 @@
 """Scoring texts with a probabilistic suffix tree that is learned from a whole corpus.
 
-The candidates are the contexts that precede a minimum share of all tokens. That bounds their
-number, so tasks carry the shape of the tree. A candidate is retained if the tokens after it diverge
-from those after its parent. The counts of which token follows which context grow with the corpus,
-and stay in a table that is cut into lanes by token. To score, each token travels to its lane with
-its longest retained context, and partial sums travel on to its document.
+The candidates are all contexts that occur a minimum number of times. A candidate is retained if the
+tokens after it diverge from those after its parent. The most frequent contexts are the *trunk*:
+tasks carry its shape, and its counts stay in a table that is cut into lanes by token. All others
+hang from it in branches, which are each small and stay in a table that is cut into lanes by branch.
+To score, each token travels to the lane of its branch, from there to its own lane, and partial sums
+travel on to its document. A large corpus is worked off in waves, to limit what is on disk at once.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,21 @@ from cambista.llm.arrays import (
     combine,
     count_distinct,
     find,
-    owners,
+    look_up,
     ranges,
     run_offsets,
     sum_by,
 )
+from cambista.llm.branches import (
+    branch_keys,
+    context_keys,
+    divergent_paths,
+    frequent_paths,
+    leave_trunk,
+    path_type,
+    predict_in_branches,
+    sieve_bits,
+)
 from cambista.llm.contexts import Contexts, Smoothing, Tokens, Transitions
 from cambista.llm.corpus import Columns, map_batches, map_chunks, one_per_id, stored, whole_text
 from cambista.llm.parcels import PARCELS, deal, gather, parts_needed, records, unpack, unpack_all
@@ -35,27 +47,37 @@ SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score dou
 TOKENS_PER_LANE = 1_200_000
 
 _COUNT = np.dtype([("token", "u8"), ("state", "i4"), ("n", "i8")])
-_REQUEST = np.dtype([("token", "u8"), ("state", "i4"), ("doc_id", "i8")])
+_REQUEST = np.dtype(
+    [("token", "u8"), ("state", "i4"), ("doc_id", "i8"), ("own", "f8"), ("weight", "f8")]
+)
 # Log probabilities are summed as integers, so that totals don't depend on the order of terms.
 _PARTIAL = np.dtype([(field.split()[0], "i8") for field in SCORES.split(", ")])
 _UNIT = 2.0**-34
 _CHUNK_BYTES = 4 << 20
 _SPREAD_FROM_SHARE, _SPREAD_FROM_COUNT = 1e-5, 100
+_MAX_LEARNING_WAVES, _MAX_SCORING_WAVES, _MIN_LANES_PER_WAVE = 4, 3, 4
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class Lanes:
-    """Which lane handles a token. A frequent one is spread over several, by its share."""
+    """Which lane handles a token or branch. A frequent one is spread over several, by its share."""
 
     n: int
     contexts: Contexts
     shares: np.ndarray
-    """For each state of one token, that token's share of the corpus; 0 for the root."""
+    """For each state, the share of the corpus that it precedes; 0 for the root."""
+    n_needed: int
+    """How many lanes the tokens would fill."""
 
     def spreads(self, tokens: np.ndarray) -> np.ndarray:
         """Over how many lanes each token is dealt, so that it fills an eighth of one at most."""
-        needed = np.ceil(8 * self.n * self.shares[self.contexts.after(tokens)])
-        return needed.clip(1, self.n).astype(np.int64)
+        return self.context_spreads(combine(np.zeros_like(tokens), tokens))
+
+    def context_spreads(self, keys: np.ndarray) -> np.ndarray:
+        """As `spreads`, for the contexts with these keys."""
+        needed = np.ceil(8 * self.n * self.shares).clip(1, self.n).astype(np.int64)
+        return look_up(keys, self.contexts.keys[needed > 1], needed[needed > 1], default=1)
 
     def of(self, tokens: np.ndarray, salts: np.ndarray | int = 0) -> np.ndarray:
         """The lane of each token, given a salt below its spread."""
@@ -64,13 +86,17 @@ class Lanes:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A learned tree: its shape, and the stored table of its `counts`."""
+    """A learned tree: its trunk's shape and stored `counts`, and its stored `branches`."""
 
     contexts: Contexts
     retained: np.ndarray
-    """For each candidate state, its longest suffix that the tree retains."""
+    """For each state of the trunk, its longest suffix that the tree retains."""
     smoothing: Smoothing
     counts: DataFrame
+    branches: DataFrame
+    sieve: np.ndarray
+    """A Bloom filter of the branches' contexts. A false match costs a look-up, and no accuracy."""
+    max_depth: int
 
     @property
     def n_tokens(self) -> int:
@@ -89,20 +115,27 @@ def fit_suffix_tree(
 ) -> SuffixTree:
     """Learn from every row's whole ``text``, repeated rows included; a null text is empty.
 
-    Every context of up to `max_depth` tokens that precedes `min_share` of the tokens, and
-    `min_count` of them, is a candidate. It is retained if it diverges from its parent by
-    `min_divergence` nats. Counts are exact. A tree learned from no rows knows no token.
+    Every context of up to `max_depth` tokens that precedes `min_count` tokens is a candidate. It is
+    retained if it diverges from its parent by `min_divergence` nats. Those that precede `min_share`
+    of the tokens are in the trunk, which decides where they are kept but not what is learned.
+    Counts are exact. A tree learned from no rows knows no token.
     """
     texts = docs.select(whole_text())
-    lanes = measure_lanes(texts, tokens_per_lane, max_depth, min_share, min_count)
+    with settings.session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+        lanes = measure_lanes(texts, tokens_per_lane, max_depth, min_share, min_count)
+        counts = stored(_count_transitions(texts, lanes), "transitions", is_bulky=True)
     contexts = lanes.contexts
-    counts = stored(_count_transitions(texts, lanes), "transitions", is_bulky=True)
     totals, n_distinct = _sum_by_state(counts, contexts, lambda each: each.counts()[1])
     smoothing = Smoothing(totals, n_distinct, discount)
     divergences, _ = _sum_by_state(counts, contexts, lambda each: each.divergences(smoothing))
-    is_candidate = totals >= max(min_share * totals[0], min_count)
-    retained = contexts.pruned_to(is_candidate & (divergences > min_divergence * totals))
-    return SuffixTree(contexts, retained, smoothing, counts)
+    n_waves = min(parts_needed(lanes.n_needed, _MIN_LANES_PER_WAVE), _MAX_LEARNING_WAVES)
+    branches = _grow_branches(
+        texts, lanes, n_waves, counts, smoothing, max_depth, min_count, min_divergence
+    )
+    has_branches, sieve = _outline(branches, contexts, max_depth, int(totals[0]))
+    passes = (totals >= min_count) & (divergences > min_divergence * totals)
+    retained = contexts.pruned_to(passes | has_branches)
+    return SuffixTree(contexts, retained, smoothing, counts, branches, sieve, max_depth)
 
 
 def score_documents(
@@ -116,45 +149,79 @@ def score_documents(
     have other frequent tokens.
     """
     contexts, retained, smoothing = tree.contexts, tree.retained, tree.smoothing
+    depth, sieve = tree.max_depth, tree.sieve
+    counted_path, asked_path = path_type(depth, n="i8"), path_type(depth, doc_id="i8")
     texts = one_per_id(docs, whole_text())
-    lanes = measure_lanes(texts, tokens_per_lane, 1, _SPREAD_FROM_SHARE, _SPREAD_FROM_COUNT)
+    lanes = measure_lanes(texts, tokens_per_lane, depth, _SPREAD_FROM_SHARE, _SPREAD_FROM_COUNT)
     lanes = replace(lanes, n=max(lanes.n, parts_needed(tree.n_tokens, tokens_per_lane)))
+    n_waves = min(parts_needed(lanes.n_needed, _MIN_LANES_PER_WAVE), _MAX_SCORING_WAVES)
+    wave_lanes = replace(lanes, n=parts_needed(lanes.n, n_waves))
 
-    def ask(chunk: pa.RecordBatch) -> Columns:
-        tokens, ids = Tokens(chunk["text"]), chunk["doc_id"].to_numpy()
-        # In order of token, a parcel's hashes form runs and compress well.
-        order = np.sort(tokens.codes << 32 | np.arange(len(tokens.codes))) & 0xFFFFFFFF
-        codes, texts = tokens.codes[order], owners(tokens.lengths)[order]
-        states = retained[contexts.longest_states(tokens)[order]]
-        salts = bucket_of(combine(ids, 0)[texts], lanes.spreads(tokens.hashes)[codes])
-        hashes = tokens.hashes[codes]
-        return deal(records(_REQUEST, hashes, states, ids[texts]), lanes.of(hashes, salts))
+    def may_be_retained(keys: np.ndarray, step: int) -> np.ndarray:
+        words, bits = sieve_bits(keys, len(sieve))
+        return sieve[words] & bits == bits
 
-    def copy_to_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for counts in _stored_counts(batches):
-            spreads = lanes.spreads(counts["token"])
-            copies = counts.repeat(spreads)
-            yield deal(copies, lanes.of(copies["token"], ranges(0, spreads)))
+    def ask_trunk(chunk: pa.RecordBatch) -> Columns:
+        tokens = Tokens(chunk["text"])
+        states, leaves, _ = leave_trunk(tokens, contexts, may_be_retained, asked_path)
+        # In order of token, a parcel's hashes form runs and compress well.
+        order = np.sort(tokens.codes[~leaves] << 32 | np.flatnonzero(~leaves)) & 0xFFFFFFFF
+        codes, ids = tokens.codes[order], chunk["doc_id"].to_numpy().repeat(tokens.lengths)[order]
+        names = contexts.abbreviate(tokens.hashes)[codes]
+        salts = bucket_of(combine(ids, 0), lanes.spreads(tokens.hashes)[codes])
+        asked = records(_REQUEST, names, retained[states[order]], ids, 0, 1)
+        return deal(asked, lanes.of(tokens.hashes[codes], salts))
+
+    def ask_branches(chunk: pa.RecordBatch) -> Columns:
+        tokens = Tokens(chunk["text"])
+        _, leaves, paths = leave_trunk(tokens, contexts, may_be_retained, asked_path)
+        paths["doc_id"] = chunk["doc_id"].to_numpy().repeat(tokens.lengths)[leaves]
+        keys = branch_keys(paths, contexts)
+        salts = bucket_of(combine(paths["doc_id"], 2), wave_lanes.context_spreads(keys))
+        return deal(paths, wave_lanes.of(keys, salts))
+
+    def copy_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for paths in _stored_records(batches, counted_path):
+            keys = branch_keys(paths, contexts)
+            spreads = wave_lanes.context_spreads(keys)
+            targets = wave_lanes.of(keys.repeat(spreads), ranges(0, spreads))
+            yield deal(paths.repeat(spreads), targets)
+
+    def follow(lane: pa.Table) -> Columns:
+        paths, asked = _both_sides(lane, counted_path, asked_path)
+        own, weights = predict_in_branches(paths, asked, smoothing.discount)
+        states = retained[asked["state"]]
+        asked = records(_REQUEST, asked["token"], states, asked["doc_id"], own, weights)
+        # The requests of one context have the same weight, which compresses well in runs.
+        asked = asked.take(np.argsort(np.where(own > 0, weights, -weights)))
+        tokens = contexts.expand(asked["token"])
+        salts = bucket_of(combine(asked["doc_id"], 0), lanes.spreads(tokens))
+        return deal(asked, lanes.of(tokens, salts))
 
     def answer(lane: pa.Table) -> Columns:
-        counts = unpack_all(lane["parcel"].filter(lane["is_count"]), _COUNT)
-        asked = unpack_all(lane["parcel"].filter(pc.invert(lane["is_count"])), _REQUEST)
+        counts, asked = _both_sides(lane, _COUNT, _REQUEST)
         overall, chances = _transitions(contexts, counts).predict(
-            smoothing, asked["token"], asked["state"]
+            smoothing, contexts.expand(asked["token"]), asked["state"]
         )
+        chances = asked["own"] + asked["weight"] * chances
         logs = (np.rint(np.log10(each) / _UNIT) for each in (smoothing.at_root(overall), chances))
         sums = _by_document(asked["doc_id"], np.ones_like(overall), overall > 0, *logs)
-        return deal(records(_PARTIAL, *sums), bucket_of(combine(sums[0], 1), lanes.n))
+        return deal(records(_PARTIAL, *sums), bucket_of(combine(sums[0], 1), wave_lanes.n))
 
     def add_up(lane: pa.Table) -> Columns:
         parts = unpack_all(lane["parcel"], _PARTIAL)
         *counted, base, score = _by_document(*(parts[name] for name in _PARTIAL.names))
         return [*counted, base * _UNIT, score * _UNIT]
 
-    requests = map_chunks(texts, ask, PARCELS, _CHUNK_BYTES)
-    counts = map_batches(tree.counts, copy_to_lanes, PARCELS)
-    both = counts.withColumn("is_count", F.lit(True)).union(requests.select("*", F.lit(False)))
-    return gather(gather(both, lanes.n, answer, PARCELS), lanes.n, add_up, SCORES)
+    def scores_of(part: DataFrame) -> DataFrame:
+        paths = map_chunks(part, ask_branches, PARCELS, _CHUNK_BYTES)
+        requests = _meet(map_batches(tree.branches, copy_branches, PARCELS), paths, lanes, follow)
+        requests = requests.union(map_chunks(part, ask_trunk, PARCELS, _CHUNK_BYTES))
+        sums = _meet(_copy_counts(tree.counts, lanes), requests, lanes, answer)
+        return gather(sums, wave_lanes.n, add_up, SCORES)
+
+    wave = F.pmod(F.xxhash64("doc_id"), F.lit(n_waves))
+    return _stored_in_turn([scores_of(texts.where(wave == n)) for n in range(n_waves)], "scores")
 
 
 def measure_lanes(
@@ -178,18 +245,20 @@ def measure_lanes(
     frequent = frequent.sort_by([("depth", "ascending"), ("key", "ascending")])
     depths, keys, parents, n = (np.append(0, column.to_numpy()) for column in frequent.columns)
     n_tasks = settings.shuffle_partitions(texts.sparkSession)
+    n_needed = parts_needed(n_tokens, tokens_per_lane)
     return Lanes(
-        max(parts_needed(n_tokens, tokens_per_lane), n_tasks),
+        max(n_needed, n_tasks),
         Contexts(keys.view(np.uint64), find(parents, keys), depths),
         n / max(n_tokens, 1),
+        n_needed,
     )
 
 
 def _count_transitions(texts: DataFrame, lanes: Lanes) -> DataFrame:
-    """One parcel per lane, with the count of each of its tokens after each longest candidate.
+    """One parcel per lane, with the count of each of its tokens after each longest trunk state.
 
     Counts are summed per chunk, then per salted lane, and only then meet in their token's own lane,
-    where a token has at most one record per candidate however frequent it is.
+    where a token has at most one record per state however frequent it is.
     """
 
     def count(chunk: pa.RecordBatch) -> Columns:
@@ -212,13 +281,121 @@ def _count_transitions(texts: DataFrame, lanes: Lanes) -> DataFrame:
     return gather(salted, lanes.n, merge, PARCELS)
 
 
+def _grow_branches(
+    texts: DataFrame,
+    lanes: Lanes,
+    n_waves: int,
+    counts: DataFrame,
+    smoothing: Smoothing,
+    max_depth: int,
+    min_count: int,
+    min_divergence: float,
+) -> DataFrame:
+    """Stored parcels with the counted paths of the retained contexts beyond the trunk.
+
+    Paths are counted in the lane of their branch. Those of candidates fetch their chance under the
+    trunk from the lane of their token, and return with it for the test of divergence.
+    """
+    trunk = lanes.contexts
+    counted, rated = path_type(max_depth, n="i8"), path_type(max_depth, n="i8", chance="f8")
+    n_lanes = parts_needed(lanes.n, n_waves)
+
+    def to_branches(paths: np.ndarray) -> Columns:
+        return deal(paths, bucket_of(combine(branch_keys(paths, trunk), 1), n_lanes))
+
+    def admit(lane: pa.Table) -> Columns:
+        paths = frequent_paths(unpack_all(lane["parcel"], counted), min_count)
+        tokens = trunk.expand(paths["token"])
+        salts = bucket_of(combine(branch_keys(paths, trunk), 0), lanes.spreads(tokens))
+        return deal(paths, lanes.of(tokens, salts))
+
+    def rate(lane: pa.Table) -> Columns:
+        known, paths = _both_sides(lane, _COUNT, counted)
+        tokens, older, n, states = (paths[name] for name in counted.names)
+        _, chances = _transitions(trunk, known).predict(smoothing, trunk.expand(tokens), states, 1)
+        return to_branches(records(rated, tokens, older, n, chances, states))
+
+    def prune(lane: pa.Table) -> Columns:
+        arrived = unpack_all(lane["parcel"], rated)
+        paths = records(counted, *(arrived[name] for name in counted.names))
+        paths = divergent_paths(paths, arrived["chance"], min_divergence, smoothing.discount)
+        return to_branches(paths.take(np.argsort(branch_keys(paths, trunk))))
+
+    def grow(wave: int) -> DataFrame:
+        def is_in_wave(keys: np.ndarray, step: int) -> np.ndarray:
+            return np.ones(len(keys), bool) if step else bucket_of(keys, n_waves) == wave
+
+        def trace(chunk: pa.RecordBatch) -> Columns:
+            *_, paths = leave_trunk(Tokens(chunk["text"]), trunk, is_in_wave, counted)
+            paths["n"] = 1
+            return to_branches(paths)
+
+        paths = gather(map_chunks(texts, trace, PARCELS, _CHUNK_BYTES), n_lanes, admit, PARCELS)
+        paths = _meet(_copy_counts(counts, lanes), paths, lanes, rate)
+        return gather(paths, n_lanes, prune, PARCELS)
+
+    return _stored_in_turn([grow(wave) for wave in range(n_waves)], "branches")
+
+
+def _outline(
+    branches: DataFrame, trunk: Contexts, max_depth: int, n_tokens: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a branch hangs from each state of the trunk, and a Bloom filter of their contexts."""
+    dtype = path_type(max_depth, n="i8")
+    n_words = parts_needed(min(n_tokens // 32, settings.broadcast_bytes(branches.sparkSession)), 8)
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for paths in _stored_records(batches, dtype):
+            yield from (sieve_bits(keys, n_words) for keys in context_keys(paths))
+            # Each state has a word of its own after those of the filter.
+            states = np.unique(paths["state"]).astype(np.int64)
+            yield [n_words + states, np.ones_like(states)]
+
+    marked = map_batches(branches, marks, "word long, bits long")
+    places, bits = marked.groupBy("word").agg(F.bit_or("bits")).toArrow().columns
+    words = np.zeros(n_words + len(trunk.keys), np.int64)
+    words[places.to_numpy()] = bits.to_numpy()
+    return words[n_words:] != 0, words[:n_words]
+
+
+def _stored_in_turn(waves: list[DataFrame], purpose: str) -> DataFrame:
+    """The rows of all waves. Spark frees the shuffle files of each as soon as it is stored."""
+    with settings.session_defaults(waves[0].sparkSession, _FREE_SHUFFLES):
+        return reduce(DataFrame.union, [stored(wave, purpose, is_bulky=True) for wave in waves])
+
+
+def _copy_counts(counts: DataFrame, lanes: Lanes) -> DataFrame:
+    """Parcels that take each token's counts to all the lanes that it is spread over."""
+
+    def copy_to_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for lane in _stored_records(batches, _COUNT):
+            spreads = lanes.spreads(lane["token"])
+            copies = lane.repeat(spreads)
+            yield deal(copies, lanes.of(copies["token"], ranges(0, spreads)))
+
+    return map_batches(counts, copy_to_lanes, PARCELS)
+
+
+def _meet(
+    counts: DataFrame, requests: DataFrame, lanes: Lanes, work: Callable[[pa.Table], Columns]
+) -> DataFrame:
+    """The parcels that `work` makes of each lane's counts and requests; see `_both_sides`."""
+    both = counts.withColumn("is_count", F.lit(True)).union(requests.select("*", F.lit(False)))
+    return gather(both, lanes.n, work, PARCELS)
+
+
+def _both_sides(lane: pa.Table, count: np.dtype, request: np.dtype) -> tuple[np.ndarray, ...]:
+    counts = unpack_all(lane["parcel"].filter(lane["is_count"]), count)
+    return counts, unpack_all(lane["parcel"].filter(pc.invert(lane["is_count"])), request)
+
+
 def _sum_by_state(
     counts: DataFrame, contexts: Contexts, measure: Callable[[Transitions], np.ndarray]
 ) -> np.ndarray:
     """For each state, the sum of a measure of its transitions, and the number of those."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for lane in _stored_counts(batches):
+        for lane in _stored_records(batches, _COUNT):
             transitions = _transitions(contexts, lane)
             states, _ = transitions.counts()
             present, n = count_distinct(states)
@@ -231,8 +408,8 @@ def _sum_by_state(
     return sums
 
 
-def _stored_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (unpack(parcel.as_py(), _COUNT) for batch in batches for parcel in batch["parcel"])
+def _stored_records(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
+    return (unpack(parcel.as_py(), dtype) for batch in batches for parcel in batch["parcel"])
 
 
 def _transitions(contexts: Contexts, counts: np.ndarray) -> Transitions:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from cambista import settings
 from cambista.llm.contexts import Tokens
 from cambista.llm.queries import suffix_tree_scores
 from cambista.llm.suffix_tree import fit_suffix_tree, measure_lanes, score_documents
@@ -75,6 +76,19 @@ def test_scores_are_those_of_a_plain_tree(spark):
     assert [row.score for row in result] == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.mark.parametrize("min_share, sieve_bytes", [(0.02, "1000"), (1.0, "0")])
+def test_contexts_too_rare_for_the_trunk_are_learned_all_the_same(spark, min_share, sieve_bytes):
+    rng = random.Random(4)
+    learned = [with_memory(rng, 20) for _ in range(60)] + ODD_TEXTS[:-1]
+    learned += ["old big box creaks", "a seldom seen phrase ends alike"] * 6
+    scored = [*learned, *(with_memory(rng, 20) for _ in range(5)), "a seldom seen word " * 500]
+    with settings.session_defaults(spark, {settings.BROADCAST_BYTES: sieve_bytes}):
+        tree = fit_suffix_tree(documents(spark, learned), min_share=min_share, tokens_per_lane=900)
+    result = score_documents(documents(spark, scored), tree, 1500).orderBy("doc_id").collect()
+    expected = plain_scores(learned, scored, 4, 5, 0.01, 0.9)
+    assert [row.score for row in result] == pytest.approx(expected, rel=1e-9)
+
+
 def test_long_contexts_are_retained_only_where_they_tell_more(spark):
     rng = random.Random(1)
     docs = documents(spark, [with_memory(rng, 30) for _ in range(60)])
