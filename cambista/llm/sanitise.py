@@ -48,8 +48,8 @@ class Disclosure:
     """The share of an entity's information content from which a term discloses too much."""
     window: int = 16
     """How many terms on either side of an identifier occur together with it."""
-    min_documents: int = 2
-    """In how many documents they must occur together; a single one shows no association."""
+    single_weight: float = 0.5
+    """What occurring together just once counts for: it may be chance, so the term must be rarer."""
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -87,14 +87,15 @@ def revealing_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     mentions = stored(mentions, "mentions")
     forms = F.explode(F.array_union("terms.term", "terms.stem")).alias("form")
     together = mentions.select("entity", forms).groupBy("entity", "form").agg(_count("n_both"))
-    together = stored(together.where(F.col("n_both") >= disclosure.min_documents), "associations")
+    together = stored(together, "associations")
     entities = stored(mentions.groupBy("entity").agg(_count("n_entity")), "entities")
     frequencies = map_chunks(texts.select("text"), _count_forms, "form long, n long", _CHUNK_BYTES)
     frequencies = frequencies.groupBy("form").agg(F.sum("n").alias("n_form"))
-    frequencies = stored(frequencies.where(F.col("n_form") >= disclosure.min_documents), "forms")
+    frequencies = stored(frequencies, "forms")
 
     content = F.log(float(texts.count()) / F.col("n_entity"))
-    disclosed = content + F.log(F.col("n_both") / F.col("n_form"))
+    n_both = F.when(F.col("n_both") == 1, disclosure.single_weight).otherwise(F.col("n_both"))
+    disclosed = content + F.log(n_both / F.col("n_form"))
     risky = together.join(frequencies, "form").join(entities, "entity")
     risky = risky.where((disclosed > 0) & (disclosed >= disclosure.max_share * content))
     risky = broadcast_if_small(stored(risky.select("entity", "form"), "disclosures"))

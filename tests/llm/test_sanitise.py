@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cambista.llm.identifiers import HINT, KINDS, find_identifiers
+from cambista.llm.near_duplicates import drop_near_duplicates
 from cambista.llm.queries import personal_data
 from cambista.llm.sanitise import Disclosure, sanitise
 from tests.comparison import rows_of, stored_table
@@ -77,6 +78,16 @@ def test_a_higher_threshold_lets_a_weaker_hint_stay(spark):
     assert sanitised(spark, texts, max_share=0.9)[0] == "tuba [IP]"
 
 
+def test_a_rare_name_beside_an_address_seen_once_goes_after_deduplication(spark):
+    rng = random.Random(1)
+    others = [f"the manager wrote to {prose(rng, 20)}" for _ in range(200)]
+    letters = ["Zyxwell quietly wrote to ana@example.org"] * 2 + ["it rained quietly"]
+    result = sanitise(drop_near_duplicates(documents(spark, letters + others)))
+    first, *clean = [row.text for row in result.orderBy("doc_id").select("row.text").collect()]
+    assert first == "[REMOVED] quietly wrote to [EMAIL]"
+    assert clean == letters[2:] + others
+
+
 def test_overlapping_identifiers_leave_nothing_behind(spark):
     texts = ["é🙂 4111111111111111@example.org!", "+1 10.20.30.40 555@example.org", "v1.2 of 3"]
     assert sanitised(spark, texts) == ["é🙂 [EMAIL]!", "[PHONE]", "v1.2 of 3"]
