@@ -1,12 +1,12 @@
 """Removing personal data, together with the terms that would give it away.
 
 Each identifier in the corpus is a protected entity c, with information content ``-log p(c)``. A
-term t near it discloses ``log(p(c, t) / (p(c) p(t)))`` of that, their pointwise mutual information,
-where probabilities are shares of all documents. A term that discloses too much is generalised to
-its first letters, or removed if even those do. Documents without an identifier stay as they are.
+term t in the same document discloses ``log(p(c, t) / (p(c) p(t)))`` of that, their pointwise mutual
+information. A probability is the number of distinct texts that hold something, anywhere, over the
+number of documents. A term that discloses too much is generalised to its first letters, or removed
+if even those do. Documents without an identifier stay as they are.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cambista.llm.arrays import as_lists, owners, ranges
+from cambista.llm.arrays import as_lists
 from cambista.llm.corpus import (
     Columns,
     broadcast_if_small,
-    map_batches,
     map_chunks,
     one_per_id,
     stored,
@@ -36,7 +35,7 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 _TERM = regex.compile(f"[{TERM_CHARACTERS}]+")
 _STEM_LETTERS, _STEM_MARK = 3, "*"
-_MENTIONS = "doc_id long, entity long, terms array<struct<term: long, stem: long>>"
+_MENTIONS = "doc_id long, entities array<long>, terms array<struct<term: long, stem: long>>"
 _CHUNK_BYTES = 6 << 20
 
 
@@ -46,8 +45,6 @@ class Disclosure:
 
     max_share: float = 0.8
     """The share of an entity's information content from which a term discloses too much."""
-    window: int = 16
-    """How many terms on either side of an identifier occur together with it."""
     single_weight: float = 0.5
     """What occurring together just once counts for: it may be chance, so the term must be rarer."""
 
@@ -57,8 +54,9 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
     Spans are in code points of the original text, ordered by start. Their kind is that of an
     identifier, `GENERALISED` or `REMOVED`; a revealing term is treated wherever it stands in a
-    document that has it near the entity. Null and empty texts have no spans and stay as they are.
-    Ids are treated as `one_per_id` says. Texts without a hint of an identifier aren't shuffled.
+    document that holds the entity. Null and empty texts have no spans and stay as they are. Ids are
+    treated as `one_per_id` says. Texts without a hint of an identifier are shuffled only if the ids
+    of all exact copies are too many to broadcast.
     """
     rows = one_per_id(docs, whole_text(), whole_row())
     is_suspect = _is_suspect()
@@ -82,32 +80,59 @@ def revealing_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
 
     ``stem_reveals`` tells whether the term's generalisation would too. All counts are exact.
     """
-    suspects = texts.where(_is_suspect())
-    mentions = map_batches(suspects, lambda rows: _mentions(rows, disclosure.window), _MENTIONS)
-    mentions = stored(mentions, "mentions")
+    mentions = stored(map_chunks(texts.where(_is_suspect()), _mentions, _MENTIONS), "mentions")
+    copies = _copies(texts)
+    counted = mentions.join(copies, "doc_id", "anti")
+    held = _occurrences(mentions).join(_distinct_entities(counted), "entity")
+    held = broadcast_if_small(stored(held, "occurrences"))
     forms = F.explode(F.array_union("terms.term", "terms.stem")).alias("form")
-    together = mentions.select("entity", forms).groupBy("entity", "form").agg(_count("n_both"))
-    together = stored(together, "associations")
-    entities = stored(mentions.groupBy("entity").agg(_count("n_entity")), "entities")
-    frequencies = map_chunks(texts.select("text"), _count_forms, "form long, n long", _CHUNK_BYTES)
+    pairs = counted.select("doc_id", forms).join(held, "doc_id")
+    together = pairs.groupBy("entity", "n_entity", "form").agg(_count("n_both"))
+    originals = texts.join(copies, "doc_id", "anti").select("text")
+    frequencies = map_chunks(originals, _count_forms, "form long, n long", _CHUNK_BYTES)
     frequencies = frequencies.groupBy("form").agg(F.sum("n").alias("n_form"))
     frequencies = stored(frequencies, "forms")
 
     content = F.log(float(texts.count()) / F.col("n_entity"))
     n_both = F.when(F.col("n_both") == 1, disclosure.single_weight).otherwise(F.col("n_both"))
     disclosed = content + F.log(n_both / F.col("n_form"))
-    risky = together.join(frequencies, "form").join(entities, "entity")
+    risky = together.join(frequencies, "form")
     risky = risky.where((disclosed > 0) & (disclosed >= disclosure.max_share * content))
     risky = broadcast_if_small(stored(risky.select("entity", "form"), "disclosures"))
     risky_stems = risky.select("entity", F.col("form").alias("stem"), F.lit(True).alias("found"))
     return (
-        mentions.select("doc_id", "entity", F.inline("terms"))
+        mentions.select("doc_id", F.inline("terms"))
+        .join(held, "doc_id")
         .join(risky.withColumnRenamed("form", "term"), ["entity", "term"], "semi")
         .join(risky_stems, ["entity", "stem"], "left")
         .select("doc_id", "term", F.col("found").isNotNull().alias("stem_reveals"))
     )
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each text that a document with a lesser id has too."""
+    digests = stored(texts.select("doc_id", F.sha2("text", 256).alias("digest")), "digests")
+    repeated = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), _count("n"))
+    repeated = broadcast_if_small(stored(repeated.where("n > 1"), "repeated-texts"))
+    copies = digests.join(repeated, "digest").where("doc_id > original")
+    return broadcast_if_small(stored(copies.select("doc_id"), "copies"))
+
+
+def _occurrences(mentions: DataFrame) -> DataFrame:
+    return mentions.select("doc_id", F.explode("entities").alias("entity"))
+
+
+def _distinct_entities(mentions: DataFrame) -> DataFrame:
+    """One ``entity`` for all that occur in the very same ``n_entity`` documents.
+
+    The same terms give those away, so a long list of addresses is paired with its terms only once.
+    """
+    places = F.bit_xor(F.xxhash64("doc_id")).alias("places")
+    entities = _occurrences(mentions).groupBy("entity").agg(_count("n_entity"), places)
+    entities = entities.groupBy("n_entity", "places").agg(F.min("entity").alias("entity"))
+    return stored(entities.drop("places"), "entities")
+
+
 def _is_suspect() -> Column:
     # The first test follows from the second, but is much faster.
     return F.col("text").rlike("[@0-9]") & F.col("text").rlike(HINT)
@@ -146,25 +171,20 @@ def _terms_beside(text: str, identifiers: list[Identifier]) -> tuple[np.ndarray,
     return spans, pc.utf8_lower(terms)
 
 
-def _mentions(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
-    """One row per document and entity, with the distinct terms near any of its occurrences."""
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            if not (identifiers := find_identifiers(text := text.as_py())):
-                continue
-            spans, terms = _terms_beside(text, identifiers)
-            places = np.searchsorted(spans[:, 0], [each.start for each in identifiers])
-            firsts = np.maximum(places - window, 0)
-            n_near = np.minimum(places + window, len(terms)) - firsts
-            values = _hashes(pa.array([each.value for each in identifiers]))
-            entities, entity_of = np.unique(values, return_inverse=True)
-            pairs = np.unique(entity_of[owners(n_near)] << 32 | ranges(firsts, n_near))
-            near = terms.take(pairs & 0xFFFFFFFF)
-            forms = pa.StructArray.from_arrays(
-                [_hashes(near), _hashes(_stems(near))], ["term", "stem"]
-            )
-            offsets = np.searchsorted(pairs >> 32, np.arange(len(entities) + 1))
-            yield [np.full(len(entities), doc_id), entities, as_lists(forms, offsets)]
+def _mentions(chunk: pa.RecordBatch) -> Columns:
+    """One row per document with an identifier: its distinct entities and its distinct terms."""
+    found = [{each.value for each in find_identifiers(text)} for text in chunk["text"].to_pylist()]
+    chunk = chunk.filter(pa.array([bool(values) for values in found], pa.bool_()))
+    entities = pa.array([sorted(values) for values in found if values], pa.list_(pa.string()))
+    terms = split_terms(chunk["text"])
+    texts, codes, _ = terms.counts()
+    hashes = [_hashes(terms.vocabulary)[codes], _hashes(_stems(terms.vocabulary))[codes]]
+    forms = pa.StructArray.from_arrays(hashes, ["term", "stem"])
+    return [
+        chunk["doc_id"],
+        as_lists(_hashes(entities.flatten()), entities.offsets.to_numpy()),
+        as_lists(forms, np.searchsorted(texts, np.arange(len(chunk) + 1))),
+    ]
 
 
 def _edit(texts: pa.Array, revealing: pa.Array, removed: pa.Array) -> pa.Array:

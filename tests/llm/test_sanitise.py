@@ -88,6 +88,17 @@ def test_a_rare_name_beside_an_address_seen_once_goes_after_deduplication(spark)
     assert clean == letters[2:] + others
 
 
+def test_a_name_goes_however_far_from_the_address_it_stands(spark, either_size):
+    letters = [f"Zyxwell {'and so on ' * n}ana@example.org" for n in (20, 30)]
+    others = [f"and so on {n}" for n in range(20)]
+    assert sanitised(spark, letters + others)[0] == f"[REMOVED] {'and so on ' * 20}[EMAIL]"
+
+
+def test_copies_of_a_text_are_no_evidence_of_an_association(spark):
+    others = [f"{'tuba' if n < 3 else 'flute'} {n}" for n in range(200)]
+    assert sanitised(spark, ["tuba ana@example.org"] * 9 + others)[:9] == ["tuba [EMAIL]"] * 9
+
+
 def test_overlapping_identifiers_leave_nothing_behind(spark):
     texts = ["é🙂 4111111111111111@example.org!", "+1 10.20.30.40 555@example.org", "v1.2 of 3"]
     assert sanitised(spark, texts) == ["é🙂 [EMAIL]!", "[PHONE]", "v1.2 of 3"]
