@@ -80,6 +80,39 @@ def count_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[runs[:-1]], np.diff(runs)
 
 
+def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Integer keys in order, and the index of each; equal ones keep their order.
+
+    Sorting each key's leading bits with its index below them is several times as fast as argsort.
+    """
+    if not len(keys):
+        return keys, np.arange(0)
+    packed = keys.astype(np.uint64)
+    packed -= packed[keys.argmin()]
+    packed <<= np.uint64(64 - max(int(packed.max()).bit_length(), 1))
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed &= ~low_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    order = packed.view(np.int64)
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        again = np.argsort(keys, kind="stable")
+        return keys[again], order[again]
+    return keys, order
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the index of each key among them."""
+    keys, order = in_order(keys)
+    is_new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=is_new[1:])
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = np.cumsum(is_new) - 1
+    return keys.compress(is_new), numbers
+
+
 def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of the values of each."""
     order = np.argsort(keys)

@@ -59,6 +59,11 @@ def search_shards(
 
     pairs = shards.toDF("shard").join(blocks.toDF("block").hint("shuffle_replicate_nl"))
     hits = map_batches(pairs, each_pair, f"query_id long, {id_column} long, score double")
+    return ranked_hits(hits, id_column, k)
+
+
+def ranked_hits(hits: DataFrame, id_column: str, k: int) -> DataFrame:
+    """The `k` best of each query's hits with their ``rank``, with ties to the smaller id."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), id_column))
     return hits.select("query_id", rank.alias("rank"), id_column, "score").where(F.col("rank") <= k)
 

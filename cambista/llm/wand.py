@@ -3,23 +3,35 @@
 Documents are numbered within the shard and cut into blocks, and a long posting list knows its
 largest score in each block. Search moves through the blocks with a threshold per query, its k-th
 best score so far. The cursors of the short lists move deeply, onto documents, while those of the
-long lists only move from block to block. A document is a *pivot* if its postings in the short lists
+long lists only move from block to block. A block holds a *pivot* if its postings in the short lists
 and the block maxima of the long ones reach the threshold. The maxima of a long query add up to far
-more than a short document holds, so they count only up to the document's *mass*, its score from all
-long lists together. Only in a block with a pivot are the long lists read, and what is found there
-raises the threshold. Each step works on a whole block for a batch of queries, since numpy can't
-afford a step per posting.
+more than a short document holds, so they count only up to the block's *mass*, the most that one of
+its documents scores in all long lists together. The long lists are read only where a pivot is.
+
+All that is done on *impacts*: scores rounded up to small integers, which are quick to add. Those
+documents whose impacts reach the threshold are scored exactly, and raise it. Each step works on a
+whole block for a batch of queries, since numpy can't afford a step per posting.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-
-from cambista.llm.arrays import find, narrowed, offsets_of, owners, ranges
-from cambista.llm.corpus import Columns
+import pyarrow.compute as pc
+
+from cambista.llm.arrays import (
+    find,
+    in_order,
+    narrowed,
+    numbered,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+)
+from cambista.llm.corpus import CHUNK_BYTES, Columns, chunks_of
 from cambista.llm.shards import best_hits
 from cambista.llm.words import hash_strings, split_terms
 
@@ -27,14 +39,16 @@ BLOCK_DOCS = 128
 # Term scores are rounded to this unit. Their sums are then exact, so equal documents tie exactly.
 SCORE_UNIT = 2.0**-32
 
-_QUERIES_AT_ONCE = 256
-# The score of a document that may be no hit: nothing that is added brings it back to zero.
-_BARRED = -(1 << 62)
+# These keep the arrays of one step within the processor's cache.
+_QUERIES_AT_ONCE, _ROWS_AT_ONCE, _POSTINGS_AT_ONCE = 1024, 4096, 1 << 16
 # Short lists lie in padded rows of so many postings, since copying rows beats picking elements.
-# A posting is one integer, with the score above the bits of the document's number.
 _ROW_POSTINGS = 8
 # A list is long if it holds this share of the shard; the longest fill a table of so many cells.
-_LONG_SHARE, _LONG_CELLS = 1 / 12, 6_000_000
+_LONG_SHARE, _LONG_CELLS = 1 / 40, 16_000_000
+# A matrix product does so many multiplications in the time of one look-up; its factors are bounded.
+_PRODUCTS_PER_LOOK_UP, _FACTOR_CELLS = 64, 2_000_000
+_STACKED_BLOCKS, _TRIAL_STEP = 4, 32
+_WIDE_TERMS, _MAX_KINDS, _ALIKE_COSINE = 512, 16, 0.35
 
 
 @dataclass(frozen=True)
@@ -51,20 +65,21 @@ class InvertedIndex:
     @classmethod
     def of(cls, doc_ids: np.ndarray, texts: pa.Array) -> "InvertedIndex":
         """Index whole texts. Alike ones are numbered together, which keeps block maxima low."""
-        words = split_terms(texts)
-        terms, lists = np.unique(hash_strings(words.vocabulary).view(np.int64), return_inverse=True)
-        docs, codes, frequencies = words.counts()
-        order = _in_blocks(_places_by_likeness(len(texts), docs, codes), words.lengths)
-        docs, codes = np.argsort(order)[docs], lists[codes]
-        postings = np.argsort(codes << 32 | docs)
-        return cls(
-            doc_ids[order],
-            words.lengths[order],
-            terms,
-            np.bincount(codes, minlength=len(terms)).astype(np.int32),
-            narrowed(docs)[postings],
-            narrowed(frequencies)[postings],
-        )
+        chunks = map(_count_terms, chunks_of(texts, pc.binary_length(texts), CHUNK_BYTES))
+        lengths, n_distinct, frequencies, vocabularies, codes = zip(*chunks)
+        lengths, n_distinct, frequencies = map(np.concatenate, (lengths, n_distinct, frequencies))
+        terms, numbers = numbered(np.concatenate(vocabularies))
+        numbers = np.split(narrowed(numbers), offsets_of([len(each) for each in vocabularies])[1:])
+        lists = np.concatenate([own[each] for own, each in zip(numbers, codes)])
+        list_lengths = np.bincount(lists, minlength=len(terms)).astype(np.int32)
+        order = np.lexsort((-n_distinct, _kinds(n_distinct, lists, list_lengths)))
+        docs = narrowed(np.argsort(order)).repeat(n_distinct)
+        postings = np.arange(len(lists))
+        postings |= lists.astype(np.int64) << 32
+        postings.sort()
+        postings &= 0xFFFFFFFF
+        docs, frequencies = docs[postings], frequencies[postings]
+        return cls(doc_ids[order], lengths[order], terms, list_lengths, docs, frequencies)
 
 
 @dataclass(frozen=True)
@@ -77,6 +92,8 @@ class QueryBlock:
     terms: np.ndarray
     idfs: np.ndarray
     """Each term's inverse document frequency in the whole corpus."""
+    floors: np.ndarray | float = 0.0
+    """Per query, a score that enough documents of other shards reach; a lower one is no hit."""
 
 
 @dataclass(frozen=True)
@@ -93,119 +110,308 @@ class Bm25:
         return np.ceil(idfs * frequencies * (self.k1 + 1) / (frequencies + damping) / SCORE_UNIT)
 
 
+@dataclass(frozen=True)
+class _LongLists:
+    """A padded row with the long lists of each query, in order of their falling `counts`."""
+
+    numbers: np.ndarray
+    counts: np.ndarray
+
+    def sums(self, table: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """For each of these queries, the sum of the table's rows for its lists."""
+        sums, start = np.zeros((len(queries), table.shape[1]), table.dtype), 0
+        while start < len(queries) and (n := int(self.counts[queries[start]])):
+            end = start + max(_ROWS_AT_ONCE // n, 8)
+            rows = table.take(self.numbers[queries[start:end], :n].T, axis=0, mode="clip")
+            np.add.reduce(rows, axis=0, dtype=table.dtype, out=sums[start:end])
+            start = end
+        return sums
+
+
 class Searcher:
     """The scored posting lists that a block of queries needs from one shard."""
 
     def __init__(self, index: InvertedIndex, block: QueryBlock, bm25: Bm25):
-        self._doc_ids = index.doc_ids
+        self._doc_ids, self._block = index.doc_ids, block
         self._n_blocks = -(-len(index.doc_ids) // BLOCK_DOCS)
         self._width = self._n_blocks * BLOCK_DOCS
+        self._query_starts = offsets_of(block.lengths)
         lists = np.searchsorted(index.terms, block.terms)
-        is_indexed = np.append(index.terms, 0)[lists] == block.terms
-        lengths = np.append(index.list_lengths, 0)[lists] * is_indexed
-        starts = offsets_of(index.list_lengths)[lists]
-
-        def postings_of(terms: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-            postings = ranges(starts[terms], lengths[terms])
-            docs = index.docs[postings].astype(np.int64)
-            idfs = block.idfs[terms].repeat(lengths[terms])
-            return docs, bm25.scores(idfs, index.frequencies[postings], index.doc_lengths[docs])
-
-        long = np.flatnonzero(lengths >= _LONG_SHARE * self._width)
-        long = long[np.argsort(-lengths[long])[: _LONG_CELLS // self._width]]
-        self._long_numbers = find(np.arange(len(lengths)), long)
-        docs, scores = postings_of(long)
-        self._long_scores = np.zeros((self._n_blocks, len(long), BLOCK_DOCS))
-        self._long_scores[docs // BLOCK_DOCS, owners(lengths[long]), docs % BLOCK_DOCS] = scores
-        self._block_maxima = self._long_scores.max(axis=2, initial=0)
-        self._masses = self._long_scores.sum(axis=1).ravel().astype(np.int64)
-
-        lengths[long] = 0
-        self._n_rows = -(-lengths // _ROW_POSTINGS)
-        self._first_rows = offsets_of(self._n_rows)[:-1]
-        cells = ranges(self._first_rows * _ROW_POSTINGS, lengths)
-        docs, scores = postings_of(slice(None))
-        self._doc_bits = self._width.bit_length()
-        if scores.max(initial=0) >= 2.0 ** (63 - self._doc_bits):
-            raise OverflowError("term scores this large need a lower k1 or smaller shards")
-        self._short_postings = np.zeros((self._n_rows.sum(), _ROW_POSTINGS), np.int64)
-        self._short_postings.ravel()[cells] = scores.astype(np.int64) << self._doc_bits | docs
-
-        self._block = block
-        places = _places_by_likeness(len(block.lengths), owners(block.lengths), block.codes)
-        self._order = np.argsort(places, kind="stable")
+        shared = np.flatnonzero(np.append(index.terms, 0)[lists] == block.terms)
+        shared = shared[lists[shared] < len(index.terms)]
+        # Lists are numbered from the longest down. A last, empty one stands for all absent terms.
+        shared = shared[in_order(-index.list_lengths[lists[shared]])[1]]
+        numbers = np.full(len(block.terms), len(shared), np.int32)
+        numbers[shared] = np.arange(len(shared))
+        self._query_lists = numbers[block.codes]
+        lengths = np.append(index.list_lengths[lists[shared]], 0)
+        docs, scores = _scored_postings(index, lists[shared], block.idfs[shared], bm25)
+        self._lay_out_documents(lengths, docs, scores)
+        impacts = self._as_impacts(scores).astype(self._impact_type)
+        n_long = np.count_nonzero(lengths >= _LONG_SHARE * self._width)
+        self._n_long = n_long = min(n_long, _LONG_CELLS // self._width)
+        cut = lengths[:n_long].sum()
+        self._lay_out_long_lists(lengths[:n_long], docs[:cut], impacts[:cut])
+        lengths[:n_long] = 0
+        self._lay_out_short_lists(lengths, docs[cut:], impacts[cut:])
         self.n_blocks_read = 0
         """For how many pairs of a query and a block the long lists were read."""
 
     def top_k(self, k: int, skip_own_id: bool) -> Iterator[Columns]:
         """The query ids, document ids and scores of each query's `k` best in this shard."""
-        for start in range(0, len(self._order), _QUERIES_AT_ONCE):
-            batch = self._order[start : start + _QUERIES_AT_ONCE]
-            query_ids = self._block.query_ids[batch]
-            scores, has_long = self._read_short_lists(batch)
-            if skip_own_id:
-                own = find(query_ids, self._doc_ids)
-                scores[own >= 0, own[own >= 0]] = _BARRED
-            thresholds = self._read_long_lists(scores, has_long, k)
-            queries, docs = np.divmod(np.flatnonzero(scores >= thresholds[:, None]), self._width)
-            found = scores[queries, docs] * SCORE_UNIT
-            yield best_hits(query_ids[queries], self._doc_ids[docs], found, k)
-
-    def _read_short_lists(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, each document's score from the short lists, and which long lists it has."""
-        lengths = self._block.lengths[queries]
-        terms = self._block.codes[ranges(offsets_of(self._block.lengths)[queries], lengths)]
-        has_long = np.zeros((len(queries), self._long_scores.shape[1] + 1))
-        has_long[owners(lengths), self._long_numbers[terms]] = 1
-        n_rows = self._n_rows[terms]
-        rows = ranges(self._first_rows[terms], n_rows)
-        scores = np.zeros((len(queries), self._width), np.int64)
-        for totals, own in zip(scores, np.split(rows, offsets_of(n_rows)[np.cumsum(lengths)])):
-            postings = self._short_postings.take(own, 0).ravel()
-            np.add.at(totals, postings & (1 << self._doc_bits) - 1, postings >> self._doc_bits)
-        return scores, has_long[:, :-1]
-
-    def _read_long_lists(self, scores: np.ndarray, has_long: np.ndarray, k: int) -> np.ndarray:
-        """Complete the scores in the blocks that hold a pivot, and return the final thresholds."""
-        lists = np.flatnonzero(has_long.any(axis=0))
-        has_long = has_long.take(lists, axis=1)
-        by_block = scores.reshape(len(scores), self._n_blocks, BLOCK_DOCS)
-        bounds = np.minimum(
-            by_block.max(axis=2) + has_long @ self._block_maxima[:, lists].T,
-            (scores + self._masses).reshape(by_block.shape).max(axis=2),
-        )
-        # The first column is the threshold. It starts at the least score that a match can have.
-        best = np.ones((len(scores), k))
-        for block in np.argsort(-bounds.sum(axis=0)):
-            pivots = np.flatnonzero(bounds[:, block] >= best[:, 0])
-            if len(pivots):
+        block = self._block
+        floors = np.broadcast_to(np.maximum(block.floors / SCORE_UNIT, 1), len(block.lengths))
+        order = np.argsort(block.lengths, kind="stable")
+        for start in range(0, len(order), _QUERIES_AT_ONCE):
+            queries, long_lists = self._long_lists_of(order[start : start + _QUERIES_AT_ONCE])
+            own = find(block.query_ids[queries], self._doc_ids[: None if skip_own_id else 0])
+            best = floors[queries, None].astype(np.int64).repeat(k, axis=1)
+            hits = self._walk_blocks(queries, long_lists, own, best)
+            queries, docs, scores = np.hstack([np.empty((3, 0), np.int64), *hits])
+            yield best_hits(block.query_ids[queries], self._doc_ids[docs], scores * SCORE_UNIT, k)
+
+    def _walk_blocks(
+        self, queries: np.ndarray, long_lists: _LongLists, own: np.ndarray, best: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The hits of each block. They raise `best`, whose first column is the threshold."""
+        short = self._read_short_lists(queries).reshape(len(queries), self._n_blocks, BLOCK_DOCS)
+        maxima = long_lists.sums(self._block_maxima, np.arange(len(queries)))
+        bounds = (short.max(axis=2) + np.minimum(maxima, self._masses)).T.copy()
+        firsts = np.arange(0, self._n_blocks, _STACKED_BLOCKS)
+        for first in firsts[np.argsort(-np.maximum.reduceat(self._masses, firsts), kind="stable")]:
+            needed = self._as_impacts(best[:, 0])
+            is_pivot = bounds[first : first + _STACKED_BLOCKS] >= needed
+            self._rule_out(is_pivot, first, long_lists, short, needed)
+            for at, may_reach in enumerate(is_pivot, first):
+                needed = self._as_impacts(best[:, 0])
+                pivots = np.flatnonzero(may_reach & (bounds[at] >= needed))
                 self.n_blocks_read += len(pivots)
-                whole = by_block[pivots, block] + has_long[pivots] @ self._long_scores[block, lists]
-                by_block[pivots, block] = whole
-                rises = whole.max(axis=1) > best[pivots, 0]
-                contenders = np.hstack([best[pivots[rises]], whole[rises]])
-                best[pivots[rises]] = np.partition(contenders, -k, axis=1)[:, -k:]
-        return best[:, 0].astype(np.int64)
-
-
-def _in_blocks(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Bands of documents of about one length, each ordered by place and some blocks long."""
-    band_docs = BLOCK_DOCS * max(math.isqrt(len(places) // BLOCK_DOCS), 1)
-    bands = np.argsort(np.argsort(-lengths, kind="stable")) // band_docs
-    return np.lexsort((places, bands))
-
-
-def _places_by_likeness(n_texts: int, texts: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Places that are close for texts that share widespread terms, as those of a language do.
-
-    Texts lie on a line, and a few times each moves to the mean place of those it shares terms with.
+                impacts = long_lists.sums(self._long_impacts[at], pivots) + short[pivots, at]
+                is_here = own[pivots] // BLOCK_DOCS == at
+                impacts[is_here, own[pivots[is_here]] % BLOCK_DOCS] = 0
+                reaches = impacts.max(axis=1) >= needed[pivots]
+                if len(rows := pivots[reaches]):
+                    best[rows], hits = self._settle(queries[rows], at, impacts[reaches], best[rows])
+                    yield hits
+
+    def _rule_out(
+        self,
+        is_pivot: np.ndarray,
+        first: int,
+        long_lists: _LongLists,
+        short: np.ndarray,
+        needed: np.ndarray,
+    ) -> None:
+        """Unmark pivots of adjacent blocks by the maxima of their stacked tables, then by halves.
+
+        Those bound a few documents each, and reading them costs as much as reading one block. They
+        are tried on some queries, and read for the rest only if they spare more than that.
+        """
+        blocks = slice(first, first + len(is_pivot))
+        rows = np.flatnonzero(is_pivot.sum(axis=0) > 1)
+        if len(rows) < _TRIAL_STEP:
+            return
+        if self._totals[blocks].sum() <= np.iinfo(self._impact_type).max:
+            maxima = self._long_impacts[blocks].max(axis=0)
+            is_tried = np.arange(len(rows)) % _TRIAL_STEP == _TRIAL_STEP // 2
+            for some in (rows[is_tried], rows[~is_tried]):
+                bounds = short[some, blocks] + long_lists.sums(maxima, some)[:, None]
+                is_spared = is_pivot[:, some] & (bounds.max(axis=2).T < needed[some])
+                is_pivot[:, some] ^= is_spared
+                if is_spared.sum() < max(len(is_pivot) / 2, 1) * len(some):
+                    break
+        half = len(is_pivot) // 2
+        self._rule_out(is_pivot[:half], first, long_lists, short, needed)
+        self._rule_out(is_pivot[half:], first + half, long_lists, short, needed)
+
+    def _as_impacts(self, scores: np.ndarray) -> np.ndarray:
+        return (scores + (self._unit - 1)) // self._unit
+
+    def _lay_out_documents(self, lengths: np.ndarray, docs: np.ndarray, scores: np.ndarray) -> None:
+        """Keep exact scores by document, and choose impacts whose sums fit their type."""
+        by_doc = np.argsort(docs, kind="stable")
+        self._lists = np.arange(len(lengths), dtype=np.int32).repeat(lengths).take(by_doc)
+        self._scores = scores.take(by_doc)
+        self._n_postings = np.bincount(docs, minlength=self._width)
+        self._doc_starts = offsets_of(self._n_postings)
+        self._by_list = np.zeros(len(lengths), np.int64)
+        totals = np.bincount(docs, scores, self._width)
+        self._most = totals.max()
+        _refuse_overflow(self._most)
+        n_roundings = int(self._n_postings.max())
+        self._impact_type = np.uint16 if n_roundings < 1 << 14 else np.uint32
+        self._unit = int(self._most) // (np.iinfo(self._impact_type).max - n_roundings - 1) + 1
+        self._totals = (totals / self._unit + self._n_postings).reshape(-1, BLOCK_DOCS).max(axis=1)
+
+    def _lay_out_long_lists(
+        self, lengths: np.ndarray, docs: np.ndarray, impacts: np.ndarray
+    ) -> None:
+        """A table per block, with a row of impacts for each list and a last one of zeros."""
+        table = np.zeros((self._n_blocks, len(lengths) + 1, BLOCK_DOCS), impacts.dtype)
+        blocks, places = np.divmod(np.arange(self._width), BLOCK_DOCS)
+        cells = (blocks * table[0].size + places)[docs]
+        cells += (np.arange(len(lengths), dtype=np.int32) * BLOCK_DOCS).repeat(lengths)
+        table.ravel()[cells] = impacts
+        maxima = table.max(axis=2)
+        is_small = maxima.sum(axis=1).max() < 1 << 31
+        self._block_maxima = np.ascontiguousarray(maxima.T, np.int32 if is_small else np.int64)
+        self._masses = table.sum(axis=1, dtype=table.dtype).max(axis=1).astype(np.int64)
+        self._long_impacts = table
+
+    def _lay_out_short_lists(
+        self, lengths: np.ndarray, docs: np.ndarray, impacts: np.ndarray
+    ) -> None:
+        self._n_rows = (-(-lengths // _ROW_POSTINGS)).astype(np.int32)
+        self._first_rows = offsets_of(self._n_rows)[:-1]
+        cells, shape = ranges(self._first_rows * _ROW_POSTINGS, lengths), (-1, _ROW_POSTINGS)
+        n_cells = self._n_rows.sum() * _ROW_POSTINGS
+        self._short_docs = np.zeros(n_cells, docs.dtype).reshape(shape)
+        self._short_impacts = np.zeros(n_cells, impacts.dtype).reshape(shape)
+        self._short_docs.ravel()[cells], self._short_impacts.ravel()[cells] = docs, impacts
+
+    def _lists_of(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists of these queries, one query after the other, and how many each has."""
+        starts, ends = self._query_starts[queries], self._query_starts[queries + 1]
+        lists = [self._query_lists[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        return np.concatenate(lists, dtype=np.int64), ends - starts
+
+    def _long_lists_of(self, queries: np.ndarray) -> tuple[np.ndarray, _LongLists]:
+        """The queries by falling number of long lists, and those lists."""
+        lists, lengths = self._lists_of(queries)
+        long = np.flatnonzero(lists < self._n_long)
+        n_long = np.diff(np.searchsorted(long, offsets_of(lengths)))
+        rows = np.full((len(queries), n_long.max()), self._n_long, np.int32)
+        rows[np.arange(rows.shape[1]) < n_long[:, None]] = lists[long]
+        order = np.argsort(-n_long)
+        return queries[order], _LongLists(rows[order], n_long[order])
+
+    def _read_short_lists(self, queries: np.ndarray) -> np.ndarray:
+        """Per query, the sum of each document's impacts in the short lists."""
+        sums = np.zeros((len(queries), self._width), self._impact_type)
+        groups = offsets_of(self._block.lengths[queries])[:-1] // (4 * _ROWS_AT_ONCE)
+        for start, end in pairwise(run_offsets(groups)):
+            lists, lengths = self._lists_of(queries[start:end])
+            n_rows = self._n_rows.take(lists)
+            rows = ranges(self._first_rows.take(lists), n_rows)
+            docs = self._short_docs.take(rows, axis=0).ravel()
+            impacts = self._short_impacts.take(rows, axis=0).ravel()
+            cuts = offsets_of(n_rows)[offsets_of(lengths)] * _ROW_POSTINGS
+            for totals, (a, b) in zip(sums[start:end], pairwise(cuts.tolist())):
+                np.add.at(totals, docs[a:b].astype(np.int64), impacts[a:b])
+        return sums
+
+    def _settle(
+        self, queries: np.ndarray, block: int, impacts: np.ndarray, best: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The queries' best scores after this block, and the query, document and score of its hits.
+
+        The most promising documents go first, since the threshold that they set may spare the rest.
+        """
+        k, first = best.shape[1], block * BLOCK_DOCS
+        scores = np.zeros(impacts.shape, np.int64)
+        leads = impacts >= np.sort(impacts.astype(np.uint32))[:, -min(k, BLOCK_DOCS), None]
+        raised = best
+        for is_due in (leads, ~leads):
+            needed = self._as_impacts(raised[:, :1]).astype(impacts.dtype)
+            docs, rows = np.divmod(np.flatnonzero((is_due & (impacts >= needed)).T), len(queries))
+            if len(rows):
+                scores[rows, docs] = self._score_exactly(queries, rows, first + docs)
+                raised = np.partition(np.hstack([best, scores[:, scores.any(axis=0)]]), -k)[:, -k:]
+        rows, docs = np.divmod(np.flatnonzero(scores >= raised[:, :1]), BLOCK_DOCS)
+        return raised, np.stack([queries[rows], first + docs, scores[rows, docs]])
+
+    def _score_exactly(self, queries: np.ndarray, rows: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """The scores of pairs of a row of `queries` and a document, given in order of document."""
+        runs = run_offsets(docs)
+        distinct = docs[runs[:-1]]
+        n_look_ups = self._block.lengths[queries[rows]].sum()
+        if (product := self._product(queries, distinct, n_look_ups)) is not None:
+            return product[rows, owners(np.diff(runs))]
+        totals = []
+        for doc, (start, end) in zip(distinct, pairwise(runs)):
+            postings = slice(self._doc_starts[doc], self._doc_starts[doc + 1])
+            held = self._lists[postings].astype(np.int64)
+            lists, lengths = self._lists_of(queries[rows[start:end]])
+            self._by_list[held] = self._scores[postings]
+            totals.append(np.add.reduceat(self._by_list.take(lists), lengths.cumsum() - lengths))
+            self._by_list[held] = 0
+        return np.concatenate(totals)
+
+    def _product(self, queries: np.ndarray, docs: np.ndarray, n_look_ups: int) -> np.ndarray | None:
+        """Each query's score for each document, if a matrix product beats so many look-ups.
+
+        It does for copies, which share their terms and tie, so that none of them is pruned.
+        """
+        n_postings = self._n_postings[docs]
+        if n_look_ups < 8 * n_postings.sum() or self._most >= 2.0**52:
+            return None
+        postings = ranges(self._doc_starts[docs], n_postings)
+        held, numbers = numbered(self._lists[postings])
+        is_dear = len(held) * len(queries) * BLOCK_DOCS > _PRODUCTS_PER_LOOK_UP * n_look_ups
+        if is_dear or len(held) * max(len(queries), len(docs)) > _FACTOR_CELLS:
+            return None
+        asks, holds = np.zeros((len(queries), len(held) + 1)), np.zeros((len(held) + 1, len(docs)))
+        holds[numbers + 1, owners(n_postings)] = self._scores[postings]
+        lists, lengths = self._lists_of(queries)
+        self._by_list[held] = np.arange(1, len(held) + 1)
+        asks[owners(lengths), self._by_list[lists]] = 1
+        self._by_list[held] = 0
+        return (asks @ holds).astype(np.int64)
+
+
+def _count_terms(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Each text's numbers of terms and of distinct ones; their frequencies, hashes and codes."""
+    words = split_terms(texts)
+    docs, codes, frequencies = words.counts()
+    hashes = hash_strings(words.vocabulary).view(np.int64)
+    n_distinct = np.bincount(docs, minlength=len(texts))
+    return words.lengths, n_distinct, narrowed(frequencies), hashes, narrowed(codes)
+
+
+def _kinds(n_distinct: np.ndarray, terms: np.ndarray, n_holders: np.ndarray) -> np.ndarray:
+    """A number that is equal for texts that share widespread terms, as those of a language do.
+
+    The longest text that is unlike all centres so far founds a new one, and k-means refines them.
     """
-    n_holders = np.bincount(terms)
-    is_wide = n_holders[terms] >= _LONG_SHARE * n_texts
-    texts, terms = texts[is_wide], terms[is_wide]
-    n_wide = np.maximum(np.bincount(texts, minlength=n_texts), 1)
-    places = np.bincount(texts, n_holders[terms], n_texts) / n_wide
-    for _ in range(3):
-        means = np.bincount(terms, places[texts])[terms] / n_holders[terms]
-        places = np.bincount(texts, means, n_texts) / n_wide
-    return places
+    wide = np.argsort(-n_holders)[:_WIDE_TERMS]
+    numbers = np.full(len(n_holders), len(wide), np.int16)
+    numbers[wide] = np.arange(len(wide))
+    holds = np.zeros((len(n_distinct), len(wide) + 1), np.float32)
+    holds[narrowed(np.arange(len(holds))).repeat(n_distinct), numbers[terms]] = 1
+    holds[:, -1] = 0
+    n_wide = holds.sum(axis=1)
+    holds /= np.sqrt(np.maximum(n_wide, 1))[:, None]
+    founders, is_unlike = [], (n_distinct >= np.median(n_distinct)) & (n_wide > 0)
+    while is_unlike.sum() >= BLOCK_DOCS // 2 and len(founders) < _MAX_KINDS:
+        founders.append(np.argmax(n_distinct * is_unlike))
+        is_unlike &= holds @ holds[founders[-1]] < _ALIKE_COSINE
+    if len(founders) < 2:
+        return np.zeros(len(holds), np.int64)
+    centres = holds[founders]
+    for _ in range(4):
+        kinds = (holds @ centres.T).argmax(axis=1)
+        centres = (kinds == np.arange(len(centres))[:, None]) @ holds
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1)
+    return kinds
+
+
+def _scored_postings(
+    index: InvertedIndex, lists: np.ndarray, idfs: np.ndarray, bm25: Bm25
+) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the exact score of each posting of these lists."""
+    starts, lengths = offsets_of(index.list_lengths)[lists], index.list_lengths[lists]
+    offsets = offsets_of(lengths)
+    docs, scores = np.empty(offsets[-1], index.docs.dtype), np.empty(offsets[-1], np.int64)
+    doc_lengths = index.doc_lengths.astype(np.float64)
+    for a, b in pairwise(run_offsets(offsets[:-1] // _POSTINGS_AT_ONCE)):
+        postings, part = ranges(starts[a:b], lengths[a:b]), slice(offsets[a], offsets[b])
+        docs[part], frequencies = index.docs[postings], index.frequencies[postings]
+        found = bm25.scores(idfs[a:b].repeat(lengths[a:b]), frequencies, doc_lengths[docs[part]])
+        _refuse_overflow(found.max())
+        scores[part] = found
+    return docs, scores
+
+
+def _refuse_overflow(score: float) -> None:
+    if score >= 2.0**62:
+        raise OverflowError("term scores this large need a lower k1")

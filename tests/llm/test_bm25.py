@@ -1,6 +1,7 @@
 """Pruned search against scoring every document."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from cambista.llm.bm25 import build_index, search
 from cambista.llm.queries import read_corpus_table, similar_documents
-from cambista.llm.wand import BLOCK_DOCS, Bm25, InvertedIndex, QueryBlock, Searcher
+from cambista.llm.wand import BLOCK_DOCS, SCORE_UNIT, Bm25, InvertedIndex, QueryBlock, Searcher
 from cambista.llm.words import hash_strings, split_terms
 from tests.builders import frame
 from tests.comparison import assert_same, rows_of
@@ -69,6 +70,52 @@ def test_a_long_query_skips_short_documents_that_only_together_hold_all_its_term
     assert searcher.n_blocks_read == 4
 
 
+def block_of(queries: list[str]) -> QueryBlock:
+    terms = split_terms(pa.array(queries))
+    asked, codes, _ = terms.counts()
+    hashes = hash_strings(terms.vocabulary).view(np.int64)
+    ids, idfs = np.arange(len(queries)), np.ones(len(hashes))
+    return QueryBlock(ids, np.bincount(asked), codes, hashes, idfs)
+
+
+def test_scores_reached_in_other_shards_spare_blocks_and_lose_no_tie():
+    texts = ["a b c"] * 2 + ["a"] * 4 * BLOCK_DOCS
+    index, block = InvertedIndex.of(np.arange(len(texts)), pa.array(texts)), block_of(["a b c"])
+    alone = Searcher(index, block, Bm25(2, 1.2, 0.75))
+    ((_, doc_ids, scores),) = alone.top_k(3, skip_own_id=False)
+    assert (doc_ids.tolist(), alone.n_blocks_read) == ([0, 1, 2], 5)
+    later = Searcher(index, replace(block, floors=scores[:1]), Bm25(2, 1.2, 0.75))
+    ((_, doc_ids, _),) = later.top_k(3, skip_own_id=False)
+    assert (doc_ids.tolist(), later.n_blocks_read) == ([0, 1], 1)
+
+
+@pytest.mark.parametrize("n_distinct, k", [(10, 4), (16_000, 4), (70_000, 2 * BLOCK_DOCS)])
+def test_near_copies_rank_exactly_beside_a_text_of_any_vocabulary(n_distinct, k):
+    rng, bm25 = random.Random(1), Bm25(100, 1.2, 0.75)
+    original = prose(rng, 80)
+    texts = [f"{original} {prose(rng, n % 4)}" for n in range(3 * BLOCK_DOCS)]
+    texts.insert(0, " ".join(f"w{n}" for n in range(n_distinct)))
+    index = InvertedIndex.of(np.arange(len(texts)), pa.array(texts))
+    ((query_ids, doc_ids, scores),) = Searcher(index, block_of(texts[:40]), bm25).top_k(k, False)
+
+    words = split_terms(pa.array(texts))
+    docs, codes, frequencies = words.counts()
+    parts = bm25.scores(1.0, frequencies, words.lengths[docs])
+    for query in range(40):
+        totals = np.bincount(docs, parts * np.isin(codes, codes[docs == query]))
+        best = np.argsort(-totals, kind="stable")[: min(k, np.count_nonzero(totals))]
+        assert doc_ids[query_ids == query].tolist() == best.tolist()
+        assert scores[query_ids == query].tolist() == (totals[best] * SCORE_UNIT).tolist()
+
+
+def test_ties_across_sweeps_go_to_the_smaller_id(spark):
+    index = build_index(documents(spark, ["same words"] * 200 + ["other"]), shard_bytes=12_000)
+    assert index.shards.count() > 6
+    found = search(index, frame(spark, "query_id BIGINT, text STRING", [(1, "same"), (2, "other")]))
+    hits = rows_of(found, "query_id", "doc_id")
+    assert hits == [*((1, doc_id) for doc_id in range(10)), (2, 200)]
+
+
 def test_scores_that_would_overflow_a_posting_are_refused():
     with pytest.raises(OverflowError, match="lower k1"):
         searcher_for(["a"], "a", Bm25(1e12, 1e12, 1))
