@@ -113,12 +113,12 @@ def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.compress(is_new), numbers
 
 
-def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the sum of the values of each."""
-    order = np.argsort(keys)
-    keys = keys[order]
+def sum_by(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys in order, and each column's integer sums by key."""
+    keys, order = in_order(keys)
     starts = run_offsets(keys)[:-1]
-    return keys[starts], np.add.reduceat(values[order], starts)
+    sums = (np.add.reduceat(column[order].astype(np.int64), starts) for column in columns)
+    return [keys[starts], *sums]
 
 
 def find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:

@@ -2,16 +2,15 @@
 
 A *branch* is a context just outside the trunk, with all that lengthen it. A *path* is a record of a
 ``token``, the longest ``state`` of the trunk before it, and the ``older`` tokens before that:
-newest first, and padded with zeros. Tokens are as `Contexts.abbreviate` gives them. Functions that
+newest first, and padded with zeros. Tokens are names; see `Contexts.expand`. Functions that
 count need all the paths of a branch together, each with its number ``n`` of occurrences.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
 
-from cambista.llm.arrays import bucket_of, combine, find, look_up
+from cambista.llm.arrays import bucket_of, combine, in_order, numbered, run_offsets
 from cambista.llm.contexts import Contexts, Smoothing, Tokens
 
 
@@ -24,31 +23,35 @@ def path_type(max_depth: int, **fields: str) -> np.dtype:
 
 def leave_trunk(
     tokens: Tokens,
+    at: np.ndarray,
     trunk: Contexts,
-    is_wanted: Callable[[np.ndarray, int], np.ndarray],
     dtype: np.dtype,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's longest state, whether its context goes on from there, and the paths that do.
+    is_wanted: Callable[[np.ndarray], np.ndarray] | None = None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per position its token, longest state and whether its context goes on; and the paths that do.
 
-    A path goes on as long as its context `is_wanted`, given its key and how many steps came before.
+    A path goes on as far as it can, or as long as the key of its context `is_wanted`.
     """
-    names = trunk.abbreviate(tokens.hashes)[tokens.codes]
-    states, is_end = trunk.longest_states(tokens), tokens.codes == len(tokens.hashes) - 1
-    rows, keys, depths, steps = np.arange(len(states)), states, trunk.depths[states], []
-    (max_depth,), leaves = dtype["older"].shape, np.zeros(len(states), bool)
-    for step in range(max_depth):
-        goes_on = (depths < max_depth) & ((depths == 0) | ~is_end[rows - depths])
+    states, names = trunk.longest_states(tokens, at)
+    rows, keys, depths, steps = np.arange(len(at)), states, trunk.depths[states], []
+    (max_depth,), leaves = dtype["older"].shape, np.zeros(len(at), bool)
+    end, own = len(names) - 1, names[tokens.codes[at]]
+    can_go_on = (depths == 0) | (tokens.codes[at - depths] != end)
+    for _ in range(max_depth):
+        goes_on = np.flatnonzero(can_go_on & (depths < max_depth))
         rows, depths = rows[goes_on], depths[goes_on] + 1
-        keys = combine(keys[goes_on], names[rows - depths])
-        wanted = np.flatnonzero(is_wanted(keys, step))
-        rows, keys, depths = rows[wanted], keys[wanted], depths[wanted]
-        leaves[rows] = True
-        steps.append((rows, names[rows - depths]))
+        codes = tokens.codes[at[rows] - depths]
+        if is_wanted:
+            keys = combine(keys[goes_on], names[codes])
+            wanted = np.flatnonzero(is_wanted(keys))
+            rows, keys, depths, codes = rows[wanted], keys[wanted], depths[wanted], codes[wanted]
+        leaves[rows], can_go_on = True, codes != end
+        steps.append((rows, names[codes]))
     paths, numbers = np.zeros(leaves.sum(), dtype), np.cumsum(leaves) - 1
-    paths["token"], paths["state"] = names[leaves], states[leaves]
+    paths["token"], paths["state"] = own.compress(leaves), states.compress(leaves)
     for older, (rows, values) in zip(paths["older"].T, steps):
         older[numbers[rows]] = values
-    return states, leaves, paths
+    return own, states, leaves, paths
 
 
 def context_keys(paths: np.ndarray) -> Iterator[np.ndarray]:
@@ -56,7 +59,7 @@ def context_keys(paths: np.ndarray) -> Iterator[np.ndarray]:
     rows, keys = np.arange(len(paths)), paths["state"]
     for older in paths["older"].T:
         rows, keys = _lengthen(rows, keys, older)
-        yield _numbered(keys)[0]
+        yield numbered(keys)[0]
 
 
 def sieve_bits(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,20 +70,29 @@ def sieve_bits(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
 
 def branch_keys(paths: np.ndarray, trunk: Contexts) -> np.ndarray:
     """The key that `Contexts` would give the context at which each path leaves the trunk."""
-    return combine(trunk.keys[paths["state"]], trunk.expand(paths["older"][:, :1].sum(axis=1)))
+    return combine(trunk.keys[paths["state"]], trunk.expand(first_older(paths)))
 
 
-def frequent_paths(paths: np.ndarray, min_count: int) -> np.ndarray:
-    """The paths as far as their contexts occur `min_count` times."""
+def first_older(paths: np.ndarray) -> np.ndarray:
+    """The token with which each path leaves the trunk."""
+    return paths["older"][:, :1].ravel()
+
+
+def frequent_paths(paths: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Single occurrences of paths, as far as their contexts occur `min_count` times.
+
+    First come those whose token follows its branch only once, then the others, equal ones summed.
+    """
     lengths = np.zeros(len(paths), np.int32)
     rows, keys = np.arange(len(paths)), paths["state"]
     for older in paths["older"].T:
         rows, keys = _lengthen(rows, keys, older)
-        _, nodes = _numbered(keys)
-        is_frequent = (np.bincount(nodes, paths["n"][rows]) >= min_count)[nodes]
-        rows, keys = rows[is_frequent], keys[is_frequent]
+        frequent = np.flatnonzero(_occur(keys, min_count))
+        rows, keys = rows[frequent], keys[frequent]
         lengths[rows] += 1
-    return _shortened(paths, lengths)
+    paths = _shortened(paths, lengths)
+    recurs = _occur(combine(combine(paths["state"], first_older(paths)), paths["token"]), 2)
+    return paths.compress(~recurs), _merged(paths.compress(recurs))
 
 
 def divergent_paths(
@@ -88,13 +100,17 @@ def divergent_paths(
 ) -> np.ndarray:
     """The paths as far as their contexts diverge from their parents, or lead on to one that does.
 
-    `chances` are those of each token after its state, as in `Transitions.divergences`.
+    `chances` are those of each token after its state, as in `Transitions.divergences`. That of a
+    token which follows its branch only once cancels out, so any positive number will do for it.
     """
     chances, verdicts = chances.copy(), []
-    for level in _levels(paths, discount):
-        rows, shorter = level.rows, chances[level.rows]
+    rows, keys = np.arange(len(paths)), paths["state"]
+    for older in paths["older"].T:
+        rows, keys = _lengthen(rows, keys, older)
+        n, shorter = paths["n"][rows], chances[rows]
+        level = _Level(keys, paths["token"][rows], n, discount)
         longer = level.smoothing.below_root(level.counts[level.pair_of], level.nodes, shorter, 1)
-        divergences = np.bincount(level.nodes, paths["n"][rows] * np.log(longer / shorter))
+        divergences = np.bincount(level.nodes, n * np.log(longer / shorter))
         verdicts.append((rows, level.nodes, divergences > min_divergence * level.smoothing.totals))
         chances[rows] = longer
     lengths = np.zeros(len(paths), np.int32)
@@ -110,58 +126,66 @@ def predict_in_branches(
     """Each asked token's chance as ``own + weight * p``, where p is that after its state."""
     own, weights = np.zeros(len(asked)), np.ones(len(asked))
     rows, keys = np.arange(len(asked)), asked["state"]
-    for level, older in zip(_levels(paths, discount), asked["older"].T):
+    counted, known = np.arange(len(paths)), paths["state"]
+    for known_older, older in zip(paths["older"].T, asked["older"].T):
+        counted, known = _lengthen(counted, known, known_older)
         rows, keys = _lengthen(rows, keys, older)
-        nodes = find(keys, level.keys)
-        rows, keys, nodes = rows[nodes >= 0], keys[nodes >= 0], nodes[nodes >= 0]
-        counts = look_up(combine(keys, asked["token"][rows]), level.pairs, level.counts, default=0)
-        own[rows] = level.smoothing.below_root(counts, nodes, own[rows])
-        weights[rows] = level.smoothing.below_root(np.zeros_like(counts), nodes, weights[rows])
+        level = _Level(
+            np.append(known, keys),
+            np.append(paths["token"][counted], asked["token"][rows]),
+            paths["n"][counted],
+            discount,
+        )
+        nodes, pairs = level.nodes[len(known) :], level.pair_of[len(known) :]
+        own[rows] = level.smoothing.below_root(level.counts[pairs], nodes, own[rows])
+        weights[rows] = level.smoothing.below_root(np.zeros(1), nodes, weights[rows])
     return own, weights
 
 
 class _Level:
-    """The contexts at one distance from the trunk, counted from the `rows` that reach them."""
-
-    def __init__(self, paths: np.ndarray, rows: np.ndarray, keys: np.ndarray, discount: float):
-        self.rows, n = rows, paths["n"][rows]
-        self.keys, self.nodes = _numbered(keys)
-        self.pairs, self.pair_of = _numbered(combine(keys, paths["token"][rows]))
-        self.counts = np.bincount(self.pair_of, n)
-        node_of_pair = np.empty(len(self.pairs), np.int32)
-        node_of_pair[self.pair_of] = self.nodes
-        self.smoothing = Smoothing(np.bincount(self.nodes, n), np.bincount(node_of_pair), discount)
+    """Contexts at one distance from the trunk and the tokens after them; the first count `n`."""
 
-
-def _levels(paths: np.ndarray, discount: float) -> Iterator[_Level]:
-    rows, keys = np.arange(len(paths)), paths["state"]
-    for older in paths["older"].T:
-        rows, keys = _lengthen(rows, keys, older)
-        yield _Level(paths, rows, keys, discount)
+    def __init__(self, keys: np.ndarray, tokens: np.ndarray, n: np.ndarray, discount: float):
+        contexts, self.nodes = numbered(keys)
+        pairs, self.pair_of = numbered(combine(keys, tokens))
+        self.counts = np.bincount(self.pair_of[: len(n)], n, len(pairs))
+        node_of_pair = np.empty(len(pairs), np.int64)
+        node_of_pair[self.pair_of] = self.nodes
+        totals = np.bincount(node_of_pair, self.counts, len(contexts))
+        n_distinct = np.bincount(node_of_pair, self.counts > 0, len(contexts))
+        self.smoothing = Smoothing(totals, n_distinct, discount)
 
 
 def _lengthen(rows: np.ndarray, keys: np.ndarray, older: np.ndarray) -> tuple[np.ndarray, ...]:
     older = older[rows]
-    goes_on = older != 0
-    return rows[goes_on], combine(keys[goes_on], older[goes_on])
+    if not older.all():
+        goes_on = np.flatnonzero(older != 0)
+        rows, keys, older = rows[goes_on], keys[goes_on], older[goes_on]
+    return rows, combine(keys, older)
 
 
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and the index of each key among them."""
-    encoded = pa.array(keys).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+def _occur(keys: np.ndarray, times: int) -> np.ndarray:
+    """Whether each key occurs at least so many times."""
+    keys, order = in_order(keys)
+    counts, does = np.diff(run_offsets(keys)), np.empty(len(keys), bool)
+    does[order] = (counts >= times).repeat(counts)
+    return does
 
 
 def _shortened(paths: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The paths with only so many older tokens, equal ones summed. Those left with none go."""
-    paths, lengths = paths.compress(lengths > 0), lengths[lengths > 0]
-    keys = combine(paths["state"], paths["token"])
-    for length, older in enumerate(paths["older"].T):
-        older[lengths <= length] = 0
+    """The paths with only so many older tokens. Those left with none go."""
+    paths, lengths = paths.compress(lengths > 0), lengths.compress(lengths > 0)
+    for length, older in enumerate(paths["older"].T[1:], 1):
+        older *= lengths > length
+    return paths
+
+
+def _merged(paths: np.ndarray) -> np.ndarray:
+    keys = combine(combine(paths["state"], 0), paths["token"])
+    for older in paths["older"].T:
         keys = combine(keys, older)
-    distinct, numbers = _numbered(keys)
-    examples = np.empty(len(distinct), np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    merged = paths.take(examples)
-    merged["n"] = np.bincount(numbers, paths["n"])
+    keys, order = in_order(keys)
+    starts = run_offsets(keys)[:-1]
+    merged = paths.take(order[starts])
+    merged["n"] = np.add.reduceat(paths["n"][order], starts)
     return merged

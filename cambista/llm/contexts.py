@@ -10,12 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cambista.llm.arrays import combine, count_distinct, find, look_up, sum_by, unmix
+from cambista.llm.arrays import combine, find, numbered, run_offsets, sum_by, unmix
+from cambista.llm.parcels import pack, unpack
 from cambista.llm.words import hash_strings, split_words
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
-_STATE_MASK = 0xFFFFFFFF
+_CODE = np.dtype([("code", "i4")])
 
 
 class Tokens:
@@ -30,14 +31,9 @@ class Tokens:
         self.codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
         self.lengths = words.lengths + 1
 
-    def lengthen(
-        self, positions: np.ndarray, keys: np.ndarray, depth: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Of these positions and their contexts' keys, those that go on to the given depth."""
-        if depth > 1:
-            goes_on = self.codes[positions - depth + 1] != len(self.hashes) - 1
-            positions, keys = positions[goes_on], keys[goes_on]
-        return positions, combine(keys, self.hashes[self.codes[positions - depth]])
+    def packed(self) -> tuple[bytes, bytes]:
+        """The hashes and the codes, as `StoredTokens` takes them."""
+        return self.hashes.tobytes(), pack(self.codes.astype(np.int32).view(_CODE))
 
     def frequent_contexts(self, max_depth: int, slack: float) -> list[np.ndarray]:
         """The key, parent's key, depth and count of contexts; a count is short by up to `slack`.
@@ -46,20 +42,31 @@ class Tokens:
         summed over any chunks are still short by at most that share of all. The root's is exact.
         """
         allowance, levels = int(slack * len(self.codes)), [([0], [0], [0], [len(self.codes)])]
-        positions, keys = np.arange(len(self.codes)), np.zeros(len(self.codes), np.uint64)
+        positions, numbers = np.arange(len(self.codes)), np.roll(self.codes, 1)
+        keys, shorter = combine(np.zeros_like(self.hashes), self.hashes), np.uint64(0)
         for depth in range(1, max_depth + 1):
-            positions, longer = self.lengthen(positions, keys[positions], depth)
-            distinct, counts = count_distinct(longer)
-            distinct, counts = distinct[counts > allowance], counts[counts > allowance] - allowance
-            found = find(longer, distinct)
-            positions, found = positions[found >= 0], found[found >= 0]
-            parents = np.empty_like(distinct)
-            parents[found], keys[positions] = keys[positions], distinct[found]
-            depths = np.full(len(counts), depth)
-            levels.append((distinct.view(np.int64), parents.view(np.int64), depths, counts))
+            counts = np.bincount(numbers, minlength=len(keys)) - allowance
+            parents, is_frequent = np.zeros_like(keys), counts > 0
+            parents[numbers] = shorter
+            level = (keys.view(np.int64), parents.view(np.int64), np.full(len(keys), depth), counts)
+            levels.append([column[is_frequent] for column in level])
+            is_start = self.codes[positions - depth] == len(self.hashes) - 1
+            goes_on = np.flatnonzero(is_frequent[numbers] & ~is_start)
+            positions, shorter = positions[goes_on], keys[numbers[goes_on]]
+            older = self.hashes[self.codes[positions - depth - 1]]
+            keys, numbers = numbered(combine(shorter, older))
         return [np.concatenate(column) for column in zip(*levels)]
 
 
+class StoredTokens(Tokens):
+    """Tokens that are read back, which is far quicker than splitting their texts again."""
+
+    def __init__(self, hashes: bytes, codes: bytes):
+        self.hashes = np.frombuffer(hashes, np.uint64)
+        self.codes = unpack(codes, _CODE)["code"].astype(np.int64)
+        self.lengths = np.diff(np.flatnonzero(self.codes == len(self.hashes) - 1), prepend=-1)
+
+
 @dataclass(frozen=True)
 class Contexts:
     """A set of contexts that holds the parent of each, in order of depth."""
@@ -70,30 +77,36 @@ class Contexts:
 
     def after(self, tokens: np.ndarray) -> np.ndarray:
         """The state whose context is just the given token, or else the root."""
-        return np.maximum(find(combine(np.zeros_like(tokens), tokens), self.keys), 0)
-
-    def abbreviate(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's state if it has one, which compresses better, or else its hash."""
-        states = self.after(tokens).view(np.uint64)
-        return np.where(states > 0, states, tokens)
+        return find(tokens, unmix(self.keys[self.depths == 1])) + 1
 
     def expand(self, names: np.ndarray) -> np.ndarray:
-        """The tokens that `abbreviate` made these of."""
-        tokens = names.copy()
-        is_state = tokens < len(self.keys)
-        tokens[is_state] = unmix(self.keys[self.depths <= 1])[tokens[is_state]]
-        return tokens
-
-    def longest_states(self, tokens: Tokens) -> np.ndarray:
-        """For each token, the longest of these contexts that the tokens before it end with."""
-        states = np.roll(self.after(tokens.hashes)[tokens.codes], 1)
-        positions = np.flatnonzero(states)
+        """The tokens with these *names*: a token's state if it has one, or else its hash."""
+        known = np.append(unmix(self.keys[self.depths <= 1]), np.uint64(0))
+        places = np.minimum(names, len(known) - 1).view(np.int64)
+        return known.take(places) + names * (places == len(known) - 1)
+
+    def newest_tokens(self) -> np.ndarray:
+        """For each state but the root, the token that it ends with."""
+        states = np.arange(len(self.keys))
+        for _ in range(self.depths[-1] - 1):
+            states = np.where(self.depths[states] > 1, self.parents[states], states)
+        return unmix(self.keys[states])
+
+    def longest_states(self, tokens: Tokens, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest of these contexts before each position, and each distinct token's name."""
+        own = self.after(tokens.hashes)
+        states = own[tokens.codes[at - 1]]
+        rows, is_parent = np.arange(len(at)), np.zeros(len(self.keys), bool)
+        is_parent[self.parents[self.depths > 1]] = True
         for depth in range(2, self.depths[-1] + 1):
-            positions, keys = tokens.lengthen(positions, self.keys[states[positions]], depth)
-            found = find(keys, self.keys)
-            positions = positions[found >= 0]
-            states[positions] = found[found >= 0]
-        return states
+            rows = rows.compress(is_parent[states[rows]])
+            keys = combine(self.keys[states[rows]], tokens.hashes[tokens.codes[at[rows] - depth]])
+            first, end = np.searchsorted(self.depths, [depth, depth + 1])
+            found = find(keys, self.keys[first:end])
+            hits = np.flatnonzero(found >= 0)
+            rows = rows[hits]
+            states[rows] = first + found[hits]
+        return states, np.where(own > 0, own.view(np.uint64), tokens.hashes)
 
     def pruned_to(self, passes: np.ndarray) -> np.ndarray:
         """For each state, its longest suffix that passes or leads on to a context that does."""
@@ -133,12 +146,15 @@ class Transitions:
     """How often some tokens follow each context, from their counts at the longest states alone."""
 
     def __init__(self, contexts: Contexts, tokens: np.ndarray, states: np.ndarray, n: np.ndarray):
-        self._contexts = contexts
-        self._tokens, numbers = np.unique(tokens, return_inverse=True)
-        pairs, depths = numbers << 32 | states, contexts.depths[states]
-        self._levels, longer = [], (pairs[:0], n[:0])
+        self._contexts, self._bits = contexts, len(contexts.keys).bit_length()
+        self._mask = (1 << self._bits) - 1
+        # A token's counts mostly arrive side by side.
+        runs = run_offsets(tokens)
+        self._tokens, numbers = numbered(tokens[runs[:-1]])
+        pairs = numbers.repeat(np.diff(runs)) << self._bits | states
+        self._levels, longer, depths = [], (pairs[:0], n[:0]), contexts.depths[states]
         for depth in range(contexts.depths[-1], -1, -1):
-            here = depths == depth
+            here = np.flatnonzero(depths == depth)
             longer = sum_by(
                 np.append(pairs[here], self._shortened(longer[0])), np.append(n[here], longer[1])
             )
@@ -147,7 +163,7 @@ class Transitions:
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
         """The state and the count of every transition."""
         pairs, counts = map(np.concatenate, zip(*self._levels))
-        return pairs & _STATE_MASK, counts
+        return pairs & self._mask, counts
 
     def divergences(self, smoothing: Smoothing) -> np.ndarray:
         """Per transition, as in `counts`: its count times the log ratio of state to parent.
@@ -160,7 +176,7 @@ class Transitions:
         chances, parts = smoothing.at_root(counts, left_out=1), [np.zeros(len(counts))]
         for pairs, counts in self._levels[1:]:
             shorter = chances[np.searchsorted(shorter_pairs, self._shortened(pairs))]
-            chances = smoothing.below_root(counts, pairs & _STATE_MASK, shorter, left_out=1)
+            chances = smoothing.below_root(counts, pairs & self._mask, shorter, left_out=1)
             parts.append(counts * np.log(chances / shorter))
             shorter_pairs = pairs
         return np.concatenate(parts)
@@ -169,22 +185,29 @@ class Transitions:
         self, smoothing: Smoothing, tokens: np.ndarray, states: np.ndarray, left_out: int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count in all contexts, and its probability after the given state."""
-        pairs = find(tokens, self._tokens) << 32 | states
-        return self._predict(smoothing, pairs, len(self._levels) - 1, left_out)
-
-    def _predict(
-        self, smoothing: Smoothing, pairs: np.ndarray, depth: int, left_out: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        if depth == 0:
-            counts = np.append(self._levels[0][1], 0)[pairs >> 32]
-            return counts, smoothing.at_root(counts, left_out)
-        here = self._contexts.depths[pairs & _STATE_MASK] == depth
-        shorter = np.where(here, self._shortened(pairs), pairs)
-        overall, chances = self._predict(smoothing, shorter, depth - 1, left_out)
-        counts = look_up(pairs[here], *self._levels[depth], default=0)
-        states = pairs[here] & _STATE_MASK
-        chances[here] = smoothing.below_root(counts, states, chances[here], left_out)
-        return overall, chances
+        tokens, numbers = numbered(tokens)
+        places, is_known = _located(tokens, self._tokens)
+        known = np.where(is_known, places, len(self._tokens))
+        pairs, numbers = numbered(known[numbers] << self._bits | states)
+        overall = np.append(self._levels[0][1], 0)[pairs >> self._bits]
+        depths, steps = self._contexts.depths[pairs & self._mask], []
+        for depth in range(len(self._levels) - 1, 0, -1):
+            rows = np.flatnonzero(depths >= depth)
+            asked, (counted, counts) = pairs[rows], self._levels[depth]
+            places, is_known = _located(asked, counted)
+            steps.append((rows, np.append(counts, 0)[places] * is_known, asked & self._mask))
+            pairs[rows] = self._shortened(asked)
+        chances = smoothing.at_root(overall, left_out)
+        for rows, counts, states in reversed(steps):
+            chances[rows] = smoothing.below_root(counts, states, chances[rows], left_out)
+        return overall[numbers], chances[numbers]
 
     def _shortened(self, pairs: np.ndarray) -> np.ndarray:
-        return pairs & ~_STATE_MASK | self._contexts.parents[pairs & _STATE_MASK]
+        return pairs & ~self._mask | self._contexts.parents[pairs & self._mask]
+
+
+def _located(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key belongs among ordered ones, and whether it is there."""
+    places = np.searchsorted(ordered, keys)
+    padded = np.append(ordered, ordered.dtype.type(0))
+    return places, (padded[places] == keys) & (places < len(ordered))

@@ -6,16 +6,22 @@ a lane unpacks all that were sent to it.
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from cambista.llm.arrays import narrowed, run_offsets
+from cambista.llm.arrays import narrowed, offsets_of, run_offsets
 from cambista.llm.corpus import Columns, map_batches
 
 PARCELS = "lane int, parcel binary"
+LABELLED_PARCELS = f"{PARCELS}, label string"
+
+_HASH, _SAME_HASH = 0xFFFE, 0xFFFF
+_HEADER_BYTES = 16
 
 
 def records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
@@ -26,29 +32,99 @@ def records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
     return rows
 
 
+class _Packing:
+    """Compresses records with the same byte of all of them side by side.
+
+    Leading unsigned 64-bit fields are *names*: small numbers, of which two bytes are compressed, or
+    hashes, which would not shrink and are kept apart, once for each run of equal ones.
+    """
+
+    def __init__(self, dtype: np.dtype):
+        fields = takewhile(lambda each: each.base == np.uint64, map(dtype.__getitem__, dtype.names))
+        self._n_names = sum(field.itemsize for field in fields) // 8
+        self._n_planes = dtype.itemsize - 6 * self._n_names
+        self._compressor = zstandard.ZstdCompressor(level=1)
+        self._decompressor = zstandard.ZstdDecompressor()
+
+    def pack(self, rows: np.ndarray) -> bytes:
+        n, (names, rest) = self._n_names, self._split(rows)
+        names = np.ascontiguousarray(names)
+        small = np.minimum(names, _HASH).astype(np.uint16)
+        small[:, 1:] += (small[:, 1:] == _HASH) & (names[:, 1:] == names[:, :-1])
+        hashes = names.take(np.flatnonzero(small == _HASH))
+        planes = np.empty((self._n_planes, len(rows)), np.uint8)
+        planes[:n], planes[n : 2 * n], planes[2 * n :] = small, small >> 8, rest
+        header = np.array([len(rows), len(hashes)], np.int64)
+        return b"".join([header, hashes, self._compressor.compress(planes)])
+
+    def unpack(self, parcel: bytes | pa.Buffer, rows: np.ndarray) -> None:
+        n, (names, rest) = self._n_names, self._split(rows)
+        hashes = np.frombuffer(parcel, np.uint64, _header(parcel)[1], _HEADER_BYTES)
+        planes = self._decompressor.decompress(memoryview(parcel)[_HEADER_BYTES + hashes.nbytes :])
+        planes = np.frombuffer(planes, np.uint8).reshape(self._n_planes, len(rows))
+        small = planes[n : 2 * n].astype(np.uint16) << 8 | planes[:n]
+        whole = small.astype(np.uint64)
+        hashed = np.flatnonzero(small >= _HASH)
+        whole.ravel()[hashed] = hashes[np.cumsum(small.take(hashed) == _HASH) - 1]
+        for target, values in zip([*names, *rest], [*whole, *planes[2 * n :]]):
+            target[:] = values
+
+    def _split(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        raw, cut = rows.view(np.uint8).reshape(len(rows), rows.itemsize), 8 * self._n_names
+        return raw[:, :cut].view(np.uint64).T, raw[:, cut:].T
+
+
+def _header(parcel: bytes | pa.Buffer) -> list[int]:
+    """A parcel's numbers of records and of hashes."""
+    return np.frombuffer(parcel, np.int64, 2).tolist()
+
+
 def pack(rows: np.ndarray) -> bytes:
-    """Compress an array, with the same byte of all its elements side by side."""
-    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), rows.itemsize).T
-    return zstandard.compress(np.ascontiguousarray(planes), level=1)
+    """Compress an array of records."""
+    return _Packing(rows.dtype).pack(np.ascontiguousarray(rows))
 
 
 def unpack(parcel: bytes, dtype: np.dtype) -> np.ndarray:
     """The array that `pack` made these bytes of."""
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(dtype.itemsize, -1)
-    return planes.T.copy().view(dtype).reshape(-1)
+    rows = np.empty(_header(parcel)[0], dtype)
+    _Packing(dtype).unpack(parcel, rows)
+    return rows
 
 
-def unpack_all(parcels: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+def unpack_all(parcels: pa.ChunkedArray | pa.Array, dtype: np.dtype) -> np.ndarray:
     """The records of a column of parcels, in one array."""
-    return np.concatenate([np.empty(0, dtype), *(unpack(each.as_py(), dtype) for each in parcels)])
+    buffers, packing = [each.as_buffer() for each in parcels], _Packing(dtype)
+    offsets = offsets_of(np.array([_header(each)[0] for each in buffers], np.int64))
+    rows = np.empty(offsets[-1], dtype)
+    for parcel, (start, end) in zip(buffers, pairwise(offsets)):
+        packing.unpack(parcel, rows[start:end])
+    return rows
 
 
 def deal(rows: np.ndarray, lanes: np.ndarray) -> Columns:
     """The columns `PARCELS`: one parcel for each lane that gets any of the records."""
-    order = np.argsort(narrowed(lanes), kind="stable")
-    rows, lanes = rows.take(order), lanes[order]
+    order, packing = np.argsort(narrowed(lanes), kind="stable"), _Packing(rows.dtype)
+    lanes = lanes.take(order)
     runs = run_offsets(lanes)
-    return [lanes[runs[:-1]], [pack(rows[start:end]) for start, end in zip(runs, runs[1:])]]
+    return [lanes[runs[:-1]], [packing.pack(rows.take(order[a:b])) for a, b in pairwise(runs)]]
+
+
+def labelled(**dealt: Columns) -> Columns:
+    """The columns `LABELLED_PARCELS`, in which parcels of several kinds share a shuffle."""
+    lanes, parcels = zip(*dealt.values())
+    labels = [label for label, own in zip(dealt, parcels) for _ in own]
+    return [np.concatenate(lanes), [parcel for own in parcels for parcel in own], labels]
+
+
+def opened(lane: pa.Table, label: str, dtype: np.dtype) -> np.ndarray:
+    """The records of a lane's parcels with this label."""
+    return unpack_all(lane["parcel"].filter(pc.equal(lane["label"], label)), dtype)
+
+
+def unopened(lane: pa.Table, label: str) -> Columns:
+    """A lane's parcels with this label, to be passed on to the same lane of the next shuffle."""
+    rows = lane.filter(pc.equal(lane["label"], label))
+    return [rows["lane"].to_numpy(), rows["parcel"].to_pylist()]
 
 
 def parts_needed(total: int | None, per_part: int) -> int:

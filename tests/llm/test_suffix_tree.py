@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cambista import settings
 from cambista.llm.contexts import Tokens
@@ -89,6 +90,29 @@ def test_contexts_too_rare_for_the_trunk_are_learned_all_the_same(spark, min_sha
     assert [row.score for row in result] == pytest.approx(expected, rel=1e-9)
 
 
+def test_learning_in_waves_reads_each_text_once(spark):
+    rng, n_read = random.Random(5), spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        n_read.add(1)
+        return text
+
+    docs = documents(spark, [with_memory(rng, 10) for _ in range(30)])
+    tree = fit_suffix_tree(docs.select(F.udf(counted)("text").alias("text")), tokens_per_lane=100)
+    assert tree.n_tokens > 900
+    assert n_read.value == 30
+
+
+def test_scores_in_several_waves_are_those_of_a_plain_tree(spark):
+    rng = random.Random(6)
+    learned = [with_memory(rng, 20) for _ in range(30)] + ["a seldom seen phrase ends alike"] * 6
+    scored = [*learned, with_memory(rng, 20), "never seen", None]
+    tree = fit_suffix_tree(documents(spark, learned), min_share=0.05, tokens_per_lane=250)
+    result = score_documents(documents(spark, scored), tree, 130).orderBy("doc_id").collect()
+    expected = plain_scores(learned, scored, 4, 5, 0.01, 0.9)
+    assert [row.score for row in result] == pytest.approx(expected, rel=1e-9)
+
+
 def test_long_contexts_are_retained_only_where_they_tell_more(spark):
     rng = random.Random(1)
     docs = documents(spark, [with_memory(rng, 30) for _ in range(60)])
