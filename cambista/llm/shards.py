@@ -1,7 +1,7 @@
 """Searching a sharded index: each block of queries meets each shard, and the best hits are merged.
 
 Shards and blocks are stored as one row each, a bundle of arrays of bounded size. A task reads one
-shard and one block from the shared folder, so neither is shuffled again or broadcast.
+shard and one block at a time from the shared folder, so neither is shuffled again or broadcast.
 """
 
 import dataclasses
@@ -52,13 +52,31 @@ def search_shards(
     For a shard and a block, `search` yields query ids, the ids of their hits and the scores.
     """
 
-    def each_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for shard, block in zip(batch["shard"], batch["block"]):
-                yield from search(shard.as_py(), block.as_py())
+    def each_pair(pairs: Iterator[tuple[bytes, bytes]]) -> Iterator[Columns]:
+        for shard, block in pairs:
+            yield from search(shard, block)
+
+    return search_runs(shards, blocks, each_pair, id_column, k)
+
+
+def search_runs(
+    shards: DataFrame,
+    blocks: DataFrame,
+    search: Callable[[Iterator[tuple[bytes, bytes]]], Iterable[Columns]],
+    id_column: str,
+    k: int,
+) -> DataFrame:
+    """As `search_shards`, but `search` gets all of a task's pairs of a shard and a block in turn.
+
+    A task has a *run* of shards, which is one partition of them.
+    """
+
+    def each_run(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
+        rows = (row for batch in batches for row in zip(batch["shard"], batch["block"]))
+        return search((shard.as_py(), block.as_py()) for shard, block in rows)
 
     pairs = shards.toDF("shard").join(blocks.toDF("block").hint("shuffle_replicate_nl"))
-    hits = map_batches(pairs, each_pair, f"query_id long, {id_column} long, score double")
+    hits = map_batches(pairs, each_run, f"query_id long, {id_column} long, score double")
     return ranked_hits(hits, id_column, k)
 
 

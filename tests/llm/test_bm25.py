@@ -9,6 +9,7 @@ import pytest
 
 from cambista.llm.bm25 import build_index, search
 from cambista.llm.queries import read_corpus_table, similar_documents
+from cambista.llm.shards import ranked_hits
 from cambista.llm.wand import BLOCK_DOCS, SCORE_UNIT, Bm25, InvertedIndex, QueryBlock, Searcher
 from cambista.llm.words import hash_strings, split_terms
 from tests.builders import frame
@@ -116,6 +117,24 @@ def test_ties_across_sweeps_go_to_the_smaller_id(spark):
     assert hits == [*((1, doc_id) for doc_id in range(10)), (2, 200)]
 
 
+def test_copies_in_many_shards_send_few_hits_to_the_merge(spark, monkeypatch):
+    n_sent = []
+
+    def counted(hits, id_column, k):
+        n_sent.append(hits.count())
+        return ranked_hits(hits, id_column, k)
+
+    monkeypatch.setattr("cambista.llm.shards.ranked_hits", counted)
+    texts = ["same words"] * 600 + ["rare " * n for n in range(1, 9)]
+    index = build_index(documents(spark, texts), shard_bytes=9_000)
+    assert index.shards.count() > 30
+    found = search(index, frame(spark, "query_id BIGINT, text STRING", [(1, "same"), (2, "rare")]))
+    expected = [*((1, n + 1, n) for n in range(10)), *((2, n + 1, 607 - n) for n in range(8))]
+    assert sorted(rows_of(found, "query_id", "rank", "doc_id")) == expected
+    assert len(n_sent) > 1
+    assert sum(n_sent) < 60
+
+
 def test_scores_that_would_overflow_a_posting_are_refused():
     with pytest.raises(OverflowError, match="lower k1"):
         searcher_for(["a"], "a", Bm25(1e12, 1e12, 1))
