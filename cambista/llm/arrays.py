@@ -11,12 +11,22 @@ import pyarrow.compute as pc
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
+# So many hashes stay in the processor's cache through all steps of mixing.
+_HASHES_AT_ONCE = 1 << 14
 
 
 def combine(hashes: np.ndarray, more: np.ndarray | int) -> np.ndarray:
     """A well-mixed 64-bit hash of each pair of integers; the order of the two matters."""
     mixed = hashes.astype(np.uint64, copy=False) * _GOLDEN
     mixed += np.asarray(more).astype(np.uint64, copy=False)
+    if mixed.ndim != 1:
+        return _mix(mixed)
+    for start in range(0, len(mixed), _HASHES_AT_ONCE):
+        _mix(mixed[start : start + _HASHES_AT_ONCE])
+    return mixed
+
+
+def _mix(mixed: np.ndarray) -> np.ndarray:
     for shift, multiplier in ((30, _MIX_1), (27, _MIX_2)):
         mixed ^= mixed >> np.uint64(shift)
         mixed *= multiplier
@@ -87,13 +97,22 @@ def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     if not len(keys):
         return keys, np.arange(0)
-    packed = keys.astype(np.uint64)
-    packed -= packed[keys.argmin()]
-    packed <<= np.uint64(64 - max(int(packed.max()).bit_length(), 1))
-    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
-    packed &= ~low_bits
-    packed |= np.arange(len(keys), dtype=np.uint64)
+    least, most, n_bits = int(keys.min()), int(keys.max()), len(keys).bit_length()
+    low_bits, is_whole = np.uint64((1 << n_bits) - 1), least >= 0 and most < 1 << 64 - n_bits
+    if is_whole:
+        packed = keys.astype(np.uint64)
+        packed <<= np.uint64(n_bits)
+    else:
+        packed = keys.astype(np.uint64, copy=False) - np.uint64(least % 2**64)
+        if n_spare := 64 - max((most - least).bit_length(), 1):
+            packed <<= np.uint64(n_spare)
+        packed &= ~low_bits
+    packed |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
     packed.sort()
+    if is_whole:
+        order = (packed & low_bits).view(np.int64)
+        packed >>= np.uint64(n_bits)
+        return packed.view(np.int64).astype(keys.dtype, copy=False), order
     packed &= low_bits
     order = packed.view(np.int64)
     keys = keys.take(order)
@@ -109,16 +128,22 @@ def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_new = np.ones(len(keys), bool)
     np.not_equal(keys[1:], keys[:-1], out=is_new[1:])
     numbers = np.empty(len(keys), np.int64)
-    numbers[order] = np.cumsum(is_new) - 1
+    ranks = is_new.astype(np.int64)
+    ranks[:1] = 0
+    numbers[order] = np.cumsum(ranks, out=ranks)
     return keys.compress(is_new), numbers
 
 
+def run_sums(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The integer sum of each item of a ragged list with these offsets."""
+    return np.diff(offsets_of(values.astype(np.int64, copy=False)).take(runs))
+
+
 def sum_by(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """The distinct keys in order, and each column's integer sums by key."""
     keys, order = in_order(keys)
-    starts = run_offsets(keys)[:-1]
-    sums = (np.add.reduceat(column[order].astype(np.int64), starts) for column in columns)
-    return [keys[starts], *sums]
+    runs = run_offsets(keys)
+    return [keys.take(runs[:-1]), *(run_sums(column.take(order), runs) for column in columns)]
 
 
 def find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -126,6 +151,34 @@ def find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(keys), pa.array(among)).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def locate(hashes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """As `find`, but quicker, among well-mixed 64-bit hashes that are in order.
+
+    A hash's leading bits tell where to start looking, and few have to look further.
+    """
+    if not len(ordered):
+        return np.full(len(hashes), -1)
+    n_bits = min(4 * len(ordered), max(len(hashes), len(ordered))).bit_length()
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        leading = (keys >> 64 - n_bits).view(np.int64)
+        return leading + (1 << n_bits - 1) if keys.dtype == np.int64 else leading
+
+    padded = np.append(ordered, ordered.dtype.type(np.iinfo(ordered.dtype).max))
+    places = offsets_of(np.bincount(slots(ordered), minlength=1 << n_bits)).take(slots(hashes))
+    met = padded.take(places)
+    rows = np.flatnonzero(met < hashes)
+    while len(rows):
+        places[rows] = further = places.take(rows) + 1
+        met[rows] = there = padded.take(further)
+        rows = rows.compress(there < hashes.take(rows))
+    is_found = (met == hashes) & (places < len(ordered))
+    places += 1
+    places *= is_found
+    places -= 1
+    return places
+
+
 def look_up(keys: np.ndarray, among: np.ndarray, values: np.ndarray, default: float) -> np.ndarray:
     """The value of each key, or `default` where it isn't among the given ones."""
     return np.append(values, values.dtype.type(default))[find(keys, among)]

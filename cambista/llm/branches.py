@@ -10,8 +10,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from cambista.llm.arrays import bucket_of, combine, in_order, numbered, run_offsets
+from cambista.llm.arrays import (
+    bucket_of,
+    combine,
+    in_order,
+    locate,
+    numbered,
+    run_offsets,
+    run_sums,
+)
 from cambista.llm.contexts import Contexts, Smoothing, Tokens
+from cambista.llm.parcels import Records
 
 
 def path_type(max_depth: int, **fields: str) -> np.dtype:
@@ -25,41 +34,47 @@ def leave_trunk(
     tokens: Tokens,
     at: np.ndarray,
     trunk: Contexts,
-    dtype: np.dtype,
+    max_depth: int,
     is_wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per position its token, longest state and whether its context goes on; and the paths that do.
+    """Each position's token and longest state; which of the contexts go on, and their ``older``.
 
     A path goes on as far as it can, or as long as the key of its context `is_wanted`.
     """
     states, names = trunk.longest_states(tokens, at)
-    rows, keys, depths, steps = np.arange(len(at)), states, trunk.depths[states], []
-    (max_depth,), leaves = dtype["older"].shape, np.zeros(len(at), bool)
-    end, own = len(names) - 1, names[tokens.codes[at]]
-    can_go_on = (depths == 0) | (tokens.codes[at - depths] != end)
-    for _ in range(max_depth):
-        goes_on = np.flatnonzero(can_go_on & (depths < max_depth))
-        rows, depths = rows[goes_on], depths[goes_on] + 1
-        codes = tokens.codes[at[rows] - depths]
-        if is_wanted:
-            keys = combine(keys[goes_on], names[codes])
-            wanted = np.flatnonzero(is_wanted(keys))
-            rows, keys, depths, codes = rows[wanted], keys[wanted], depths[wanted], codes[wanted]
-        leaves[rows], can_go_on = True, codes != end
-        steps.append((rows, names[codes]))
-    paths, numbers = np.zeros(leaves.sum(), dtype), np.cumsum(leaves) - 1
-    paths["token"], paths["state"] = own.compress(leaves), states.compress(leaves)
-    for older, (rows, values) in zip(paths["older"].T, steps):
-        older[numbers[rows]] = values
-    return own, states, leaves, paths
-
-
-def context_keys(paths: np.ndarray) -> Iterator[np.ndarray]:
+    depths, own = trunk.depths.take(states), names.take(tokens.codes.take(at))
+    room = tokens.reaches(max_depth).take(at) - depths
+    leaves = np.flatnonzero(room > 0)
+    room, back = room.take(leaves), (at - depths).take(leaves) - 1
+    if not is_wanted:
+        older = np.empty((max_depth, len(leaves)), np.uint64)
+        for step, column in enumerate(older):
+            names.take(tokens.codes.take(back - step, mode="wrap"), out=column, mode="clip")
+            column *= room > step
+        return own, states, leaves, older
+    values = names.take(tokens.codes.take(back))
+    keys = combine(states.take(leaves), values)
+    wanted = np.flatnonzero(is_wanted(keys))
+    leaves, room, back, keys = (each.take(wanted) for each in (leaves, room, back, keys))
+    older, rows = np.zeros((max_depth, len(leaves)), np.uint64), np.arange(len(leaves))
+    older[:1] = values.take(wanted)
+    for step, column in enumerate(older[1:], 1):
+        goes_on = np.flatnonzero(room.take(rows) > step)
+        rows = rows.take(goes_on)
+        values = names.take(tokens.codes.take(back.take(rows) - step))
+        keys = combine(keys.take(goes_on), values)
+        wanted = np.flatnonzero(is_wanted(keys))
+        rows, keys = rows.take(wanted), keys.take(wanted)
+        column[rows] = values.take(wanted)
+    return own, states, leaves, older
+
+
+def context_keys(paths: Records) -> Iterator[np.ndarray]:
     """For each step from the trunk, the distinct keys of the paths' contexts."""
     rows, keys = np.arange(len(paths)), paths["state"]
-    for older in paths["older"].T:
+    for older in paths["older"]:
         rows, keys = _lengthen(rows, keys, older)
-        yield numbered(keys)[0]
+        yield numbered(keys.take(run_offsets(keys)[:-1]))[0]
 
 
 def sieve_bits(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,124 +83,162 @@ def sieve_bits(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return bucket_of(keys, n_words), 1 << (signed & 63) | 1 << (signed >> 6 & 63)
 
 
-def branch_keys(paths: np.ndarray, trunk: Contexts) -> np.ndarray:
+def branch_keys(paths: Records, trunk: Contexts) -> np.ndarray:
     """The key that `Contexts` would give the context at which each path leaves the trunk."""
     return combine(trunk.keys[paths["state"]], trunk.expand(first_older(paths)))
 
 
-def first_older(paths: np.ndarray) -> np.ndarray:
+def first_older(paths: Records) -> np.ndarray:
     """The token with which each path leaves the trunk."""
-    return paths["older"][:, :1].ravel()
+    return paths["older"][:1].ravel()
 
 
-def frequent_paths(paths: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+def frequent_paths(paths: Records, min_count: int) -> tuple[Records, Records]:
     """Single occurrences of paths, as far as their contexts occur `min_count` times.
 
     First come those whose token follows its branch only once, then the others, equal ones summed.
+    The former are in order of branch.
     """
-    lengths = np.zeros(len(paths), np.int32)
-    rows, keys = np.arange(len(paths)), paths["state"]
-    for older in paths["older"].T:
-        rows, keys = _lengthen(rows, keys, older)
-        frequent = np.flatnonzero(_occur(keys, min_count))
-        rows, keys = rows[frequent], keys[frequent]
-        lengths[rows] += 1
-    paths = _shortened(paths, lengths)
-    recurs = _occur(combine(combine(paths["state"], first_older(paths)), paths["token"]), 2)
+    keys, rows = _frequent(combine(paths["state"], first_older(paths)), min_count)
+    tokens, states = paths["token"].take(rows), paths["state"].take(rows)
+    recurs = np.zeros(len(rows), bool)
+    recurs[_frequent(combine(keys, tokens), 2)[1]] = True
+    older, places = np.zeros((len(paths["older"]), len(rows)), np.uint64), np.arange(len(rows))
+    older[:1] = first_older(paths).take(rows)
+    for column, whole in zip(older[1:], paths["older"][1:]):
+        values = whole.take(rows.take(places))
+        goes_on = np.flatnonzero(values != 0)
+        keys, frequent = _frequent(combine(keys, values).take(goes_on), min_count)
+        frequent = goes_on.take(frequent)
+        places = places.take(frequent)
+        column[places] = values.take(frequent)
+    paths = paths.having(token=tokens, older=older, n=np.ones_like(states), state=states)
     return paths.compress(~recurs), _merged(paths.compress(recurs))
 
 
 def divergent_paths(
-    paths: np.ndarray, chances: np.ndarray, min_divergence: float, discount: float
-) -> np.ndarray:
+    paths: Records, chances: np.ndarray, min_divergence: float, discount: float
+) -> Records:
     """The paths as far as their contexts diverge from their parents, or lead on to one that does.
 
-    `chances` are those of each token after its state, as in `Transitions.divergences`. That of a
-    token which follows its branch only once cancels out, so any positive number will do for it.
+    `chances` are those of the first paths' tokens after their states, as in
+    `Transitions.divergences`. Each further token must follow its branch only once, so that its
+    chance cancels out. The paths of a branch come out side by side, where they compress well.
     """
     chances, verdicts = chances.copy(), []
     rows, keys = np.arange(len(paths)), paths["state"]
-    for older in paths["older"].T:
+    for older in paths["older"]:
         rows, keys = _lengthen(rows, keys, older)
-        n, shorter = paths["n"][rows], chances[rows]
-        level = _Level(keys, paths["token"][rows], n, discount)
-        longer = level.smoothing.below_root(level.counts[level.pair_of], level.nodes, shorter, 1)
-        divergences = np.bincount(level.nodes, n * np.log(longer / shorter))
-        verdicts.append((rows, level.nodes, divergences > min_divergence * level.smoothing.totals))
-        chances[rows] = longer
-    lengths = np.zeros(len(paths), np.int32)
+        rated = rows[: np.searchsorted(rows, len(chances))]
+        n, shorter = paths["n"].take(rated), chances.take(rated)
+        level = _Level(keys, paths["token"].take(rated), n, discount)
+        nodes, smoothing = level.nodes[: len(rated)], level.smoothing
+        chances[rated] = longer = smoothing.below_root(level.path_counts(), nodes, shorter, 1)
+        ratios = smoothing.below_root(np.ones(1), np.arange(len(level.contexts)), np.ones(1), 1)
+        divergences = level.n_lone * np.log(np.where(level.n_lone > 0, ratios, 1))
+        divergences += np.bincount(nodes, n * np.log(longer / shorter), len(divergences))
+        verdicts.append((rows, level.nodes, divergences > min_divergence * smoothing.totals))
+    lengths, order = np.zeros(len(paths), np.min_scalar_type(len(verdicts))), np.arange(0)
     for rows, nodes, is_kept in reversed(verdicts):
-        is_kept[nodes[lengths[rows] > 0]] = True
-        lengths[rows] += is_kept[nodes]
-    return _shortened(paths, lengths)
+        own = _at(lengths, rows)
+        is_kept[nodes.compress(own > 0)] = True
+        lengths[rows] = own + is_kept.take(nodes)
+    if verdicts:
+        kept = np.flatnonzero(lengths > 0)
+        order = kept.take(in_order(verdicts[0][1].take(kept))[1])
+    return _shortened(paths, order, lengths.take(order))
 
 
 def predict_in_branches(
-    paths: np.ndarray, asked: np.ndarray, discount: float
+    paths: Records, asked: Records, discount: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each asked token's chance as ``own + weight * p``, where p is that after its state."""
     own, weights = np.zeros(len(asked)), np.ones(len(asked))
     rows, keys = np.arange(len(asked)), asked["state"]
     counted, known = np.arange(len(paths)), paths["state"]
-    for known_older, older in zip(paths["older"].T, asked["older"].T):
+    for known_older, older in zip(paths["older"], asked["older"]):
         counted, known = _lengthen(counted, known, known_older)
         rows, keys = _lengthen(rows, keys, older)
-        level = _Level(
-            np.append(known, keys),
-            np.append(paths["token"][counted], asked["token"][rows]),
-            paths["n"][counted],
-            discount,
-        )
-        nodes, pairs = level.nodes[len(known) :], level.pair_of[len(known) :]
-        own[rows] = level.smoothing.below_root(level.counts[pairs], nodes, own[rows])
+        level = _Level(known, _at(paths["token"], counted), _at(paths["n"], counted), discount)
+        nodes = locate(keys, level.contexts)
+        found = np.flatnonzero(nodes >= 0)
+        rows, keys, nodes = rows.take(found), keys.take(found), nodes.take(found)
+        pairs = locate(combine(keys, asked["token"].take(rows)), level.pairs)
+        own[rows] = level.smoothing.below_root(np.append(level.counts, 0)[pairs], nodes, own[rows])
         weights[rows] = level.smoothing.below_root(np.zeros(1), nodes, weights[rows])
     return own, weights
 
 
 class _Level:
-    """Contexts at one distance from the trunk and the tokens after them; the first count `n`."""
+    """The `contexts` at one distance from the trunk, and their `pairs` with the tokens after them.
+
+    The first keys come with `tokens` and count `n`. Each further one has a token of its own, once.
+    """
 
     def __init__(self, keys: np.ndarray, tokens: np.ndarray, n: np.ndarray, discount: float):
-        contexts, self.nodes = numbered(keys)
-        pairs, self.pair_of = numbered(combine(keys, tokens))
-        self.counts = np.bincount(self.pair_of[: len(n)], n, len(pairs))
-        node_of_pair = np.empty(len(pairs), np.int64)
-        node_of_pair[self.pair_of] = self.nodes
-        totals = np.bincount(node_of_pair, self.counts, len(contexts))
-        n_distinct = np.bincount(node_of_pair, self.counts > 0, len(contexts))
+        # The paths of a context mostly arrive side by side.
+        runs = run_offsets(keys)
+        self.contexts, nodes = numbered(keys.take(runs[:-1]))
+        self.nodes, size = nodes.repeat(np.diff(runs)), len(self.contexts)
+        pairs, self._order = in_order(combine(keys[: len(n)], tokens))
+        self._runs = run_offsets(pairs)
+        starts = self._runs[:-1]
+        self.pairs, self.counts = pairs.take(starts), run_sums(n.take(self._order), self._runs)
+        node_of_pair = self.nodes.take(self._order.take(starts))
+        self.n_lone = np.bincount(self.nodes[len(n) :], minlength=size)
+        totals = np.bincount(node_of_pair, self.counts, size) + self.n_lone
+        n_distinct = np.bincount(node_of_pair, minlength=size) + self.n_lone
         self.smoothing = Smoothing(totals, n_distinct, discount)
 
+    def path_counts(self) -> np.ndarray:
+        """The count of the pair of each of the given tokens."""
+        counts = np.empty(len(self._order), np.int64)
+        counts[self._order] = self.counts.repeat(np.diff(self._runs))
+        return counts
 
-def _lengthen(rows: np.ndarray, keys: np.ndarray, older: np.ndarray) -> tuple[np.ndarray, ...]:
-    older = older[rows]
-    if not older.all():
-        goes_on = np.flatnonzero(older != 0)
-        rows, keys, older = rows[goes_on], keys[goes_on], older[goes_on]
-    return rows, combine(keys, older)
 
-
-def _occur(keys: np.ndarray, times: int) -> np.ndarray:
-    """Whether each key occurs at least so many times."""
-    keys, order = in_order(keys)
-    counts, does = np.diff(run_offsets(keys)), np.empty(len(keys), bool)
-    does[order] = (counts >= times).repeat(counts)
-    return does
+def _at(column: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The values in these rising rows, not copied if they are all."""
+    return column if len(rows) == len(column) else column.take(rows)
 
 
-def _shortened(paths: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The paths with only so many older tokens. Those left with none go."""
-    paths, lengths = paths.compress(lengths > 0), lengths.compress(lengths > 0)
-    for length, older in enumerate(paths["older"].T[1:], 1):
-        older *= lengths > length
-    return paths
+def _lengthen(rows: np.ndarray, keys: np.ndarray, older: np.ndarray) -> tuple[np.ndarray, ...]:
+    older = _at(older, rows)
+    if not (is_token := older != 0).all():
+        goes_on = np.flatnonzero(is_token)
+        rows, keys, older = rows[goes_on], keys[goes_on], older[goes_on]
+    return rows, combine(keys, older)
 
 
-def _merged(paths: np.ndarray) -> np.ndarray:
-    keys = combine(combine(paths["state"], 0), paths["token"])
-    for older in paths["older"].T:
-        keys = combine(keys, older)
+def _frequent(keys: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that occur at least so many times, in order, and the index of each."""
     keys, order = in_order(keys)
-    starts = run_offsets(keys)[:-1]
-    merged = paths.take(order[starts])
-    merged["n"] = np.add.reduceat(paths["n"][order], starts)
-    return merged
+    span = min(max(times - 1, 0), len(keys))
+    # Equal keys that lie `span` apart mark all between them, in steps that double.
+    does, n_marked = np.zeros(len(keys), bool), 1
+    does[span:] = keys[span:] == keys[: len(keys) - span]
+    while step := min(n_marked, span + 1 - n_marked):
+        does[:-step] |= does[step:]
+        n_marked += step
+    kept = np.flatnonzero(does)
+    return keys.take(kept), order.take(kept)
+
+
+def _shortened(paths: Records, rows: np.ndarray, lengths: np.ndarray) -> Records:
+    """The paths in these rows, with only so many older tokens."""
+    older = np.zeros((len(paths["older"]), len(rows)), np.uint64)
+    for length, (column, whole) in enumerate(zip(older, paths["older"])):
+        longer = np.flatnonzero(lengths > length)
+        column[longer] = whole.take(_at(rows, longer))
+    others = {name: paths[name].take(rows) for name in paths.dtype.names if name != "older"}
+    return paths.having(older=older, **others)
+
+
+def _merged(paths: Records) -> Records:
+    longest, rows, keys = np.zeros(len(paths), np.uint64), np.arange(len(paths)), paths["state"]
+    for older in paths["older"]:
+        rows, keys = _lengthen(rows, keys, older)
+        longest[rows] = keys
+    keys, order = in_order(combine(longest, paths["token"]))
+    runs = run_offsets(keys)
+    return paths.take(order.take(runs[:-1])).having(n=np.diff(runs))

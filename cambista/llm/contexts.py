@@ -10,13 +10,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cambista.llm.arrays import combine, find, numbered, run_offsets, sum_by, unmix
-from cambista.llm.parcels import pack, unpack
+from cambista.llm.arrays import (
+    combine,
+    in_order,
+    locate,
+    numbered,
+    owners,
+    ranges,
+    run_offsets,
+    sum_by,
+    unmix,
+)
+from cambista.llm.parcels import pack, records, unpack
 from cambista.llm.words import hash_strings, split_words
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
-_CODE = np.dtype([("code", "i4")])
+_CODE = np.dtype([("code", "i8")])
 
 
 class Tokens:
@@ -33,7 +43,15 @@ class Tokens:
 
     def packed(self) -> tuple[bytes, bytes]:
         """The hashes and the codes, as `StoredTokens` takes them."""
-        return self.hashes.tobytes(), pack(self.codes.astype(np.int32).view(_CODE))
+        return self.hashes.tobytes(), pack(records(_CODE, self.codes))
+
+    def reaches(self, max_depth: int) -> np.ndarray:
+        """How many tokens the longest context of each position has."""
+        reaches = np.full(len(self.codes) + max_depth, max_depth, np.min_scalar_type(max_depth))
+        starts = np.cumsum(self.lengths) - self.lengths
+        for n_words in reversed(range(max_depth - 1)):
+            reaches[starts + n_words] = n_words + 1
+        return reaches[: len(self.codes)]
 
     def frequent_contexts(self, max_depth: int, slack: float) -> list[np.ndarray]:
         """The key, parent's key, depth and count of contexts; a count is short by up to `slack`.
@@ -42,19 +60,27 @@ class Tokens:
         summed over any chunks are still short by at most that share of all. The root's is exact.
         """
         allowance, levels = int(slack * len(self.codes)), [([0], [0], [0], [len(self.codes)])]
-        positions, numbers = np.arange(len(self.codes)), np.roll(self.codes, 1)
-        keys, shorter = combine(np.zeros_like(self.hashes), self.hashes), np.uint64(0)
+        bits, is_word = len(self.hashes).bit_length(), self.codes != len(self.hashes) - 1
+        counts, parents = np.bincount(self.codes), np.zeros_like(self.hashes)
+        # Each position stands for the context that ends with its token.
+        numbers, is_frequent = self.codes.copy(), (counts > allowance).take(self.codes)
+        keys = combine(parents, self.hashes)
         for depth in range(1, max_depth + 1):
-            counts = np.bincount(numbers, minlength=len(keys)) - allowance
-            parents, is_frequent = np.zeros_like(keys), counts > 0
-            parents[numbers] = shorter
-            level = (keys.view(np.int64), parents.view(np.int64), np.full(len(keys), depth), counts)
-            levels.append([column[is_frequent] for column in level])
-            is_start = self.codes[positions - depth] == len(self.hashes) - 1
-            goes_on = np.flatnonzero(is_frequent[numbers] & ~is_start)
-            positions, shorter = positions[goes_on], keys[numbers[goes_on]]
-            older = self.hashes[self.codes[positions - depth - 1]]
-            keys, numbers = numbered(combine(shorter, older))
+            if depth > 1:
+                # A frequent context is also frequent without its oldest token, or its newest.
+                ends = np.flatnonzero(is_frequent & np.roll(is_frequent, 1) & is_word)
+                older = self.codes.take(ends - (depth - 1))
+                pairs, order = in_order(numbers.take(ends) << bits | older)
+                runs = run_offsets(pairs)
+                kept = np.flatnonzero(np.diff(runs) > allowance)
+                starts, counts = runs[kept], runs[kept + 1] - runs[kept]
+                parents = keys[pairs[starts] >> bits]
+                keys = combine(parents, self.hashes[pairs[starts] & (1 << bits) - 1])
+                ends, is_frequent = ends[order[ranges(starts, counts)]], np.zeros_like(is_word)
+                is_frequent[ends], numbers[ends] = True, owners(counts)
+            level = (keys.view(np.int64), parents.view(np.int64), np.full(len(keys), depth))
+            kept = np.flatnonzero(counts > allowance)
+            levels.append([column.take(kept) for column in (*level, counts - allowance)])
         return [np.concatenate(column) for column in zip(*levels)]
 
 
@@ -63,13 +89,13 @@ class StoredTokens(Tokens):
 
     def __init__(self, hashes: bytes, codes: bytes):
         self.hashes = np.frombuffer(hashes, np.uint64)
-        self.codes = unpack(codes, _CODE)["code"].astype(np.int64)
+        self.codes = unpack(codes, _CODE)["code"]
         self.lengths = np.diff(np.flatnonzero(self.codes == len(self.hashes) - 1), prepend=-1)
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """A set of contexts that holds the parent of each, in order of depth."""
+    """A set of contexts that holds the parent of each, in order of depth and signed key."""
 
     keys: np.ndarray
     parents: np.ndarray
@@ -77,13 +103,19 @@ class Contexts:
 
     def after(self, tokens: np.ndarray) -> np.ndarray:
         """The state whose context is just the given token, or else the root."""
-        return find(tokens, unmix(self.keys[self.depths == 1])) + 1
+        return self._find(combine(np.zeros_like(tokens), tokens), 1) + 1
 
     def expand(self, names: np.ndarray) -> np.ndarray:
         """The tokens with these *names*: a token's state if it has one, or else its hash."""
-        known = np.append(unmix(self.keys[self.depths <= 1]), np.uint64(0))
-        places = np.minimum(names, len(known) - 1).view(np.int64)
-        return known.take(places) + names * (places == len(known) - 1)
+        known = unmix(self.keys[self.depths <= 1])
+        # Each change turns a state into its token, and the last one leaves a hash as it is.
+        changes = np.append(known ^ np.arange(len(known), dtype=np.uint64), np.uint64(0))
+        return changes.take(np.minimum(names, len(known)).view(np.int64)) ^ names
+
+    def _find(self, keys: np.ndarray, depth: int) -> np.ndarray:
+        """The place of each key among those of this depth, or -1."""
+        first, end = np.searchsorted(self.depths, [depth, depth + 1])
+        return locate(keys.view(np.int64), self.keys[first:end].view(np.int64))
 
     def newest_tokens(self) -> np.ndarray:
         """For each state but the root, the token that it ends with."""
@@ -95,17 +127,17 @@ class Contexts:
     def longest_states(self, tokens: Tokens, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The longest of these contexts before each position, and each distinct token's name."""
         own = self.after(tokens.hashes)
-        states = own[tokens.codes[at - 1]]
-        rows, is_parent = np.arange(len(at)), np.zeros(len(self.keys), bool)
+        states = own.take(tokens.codes.take(at - 1))
+        is_parent = np.zeros(len(self.keys), bool)
         is_parent[self.parents[self.depths > 1]] = True
+        rows = np.flatnonzero(is_parent.take(states))
         for depth in range(2, self.depths[-1] + 1):
-            rows = rows.compress(is_parent[states[rows]])
-            keys = combine(self.keys[states[rows]], tokens.hashes[tokens.codes[at[rows] - depth]])
-            first, end = np.searchsorted(self.depths, [depth, depth + 1])
-            found = find(keys, self.keys[first:end])
+            older = tokens.hashes.take(tokens.codes.take(at.take(rows) - depth))
+            found = self._find(combine(self.keys.take(states.take(rows)), older), depth)
             hits = np.flatnonzero(found >= 0)
-            rows = rows[hits]
-            states[rows] = first + found[hits]
+            rows, longer = rows.take(hits), found.take(hits) + np.searchsorted(self.depths, depth)
+            states[rows] = longer
+            rows = rows.compress(is_parent.take(longer))
         return states, np.where(own > 0, own.view(np.uint64), tokens.hashes)
 
     def pruned_to(self, passes: np.ndarray) -> np.ndarray:
@@ -175,7 +207,10 @@ class Transitions:
         shorter_pairs, counts = self._levels[0]
         chances, parts = smoothing.at_root(counts, left_out=1), [np.zeros(len(counts))]
         for pairs, counts in self._levels[1:]:
-            shorter = chances[np.searchsorted(shorter_pairs, self._shortened(pairs))]
+            if len(parts) == 1:
+                shorter = chances.take(pairs >> self._bits)
+            else:
+                shorter = chances[np.searchsorted(shorter_pairs, self._shortened(pairs))]
             chances = smoothing.below_root(counts, pairs & self._mask, shorter, left_out=1)
             parts.append(counts * np.log(chances / shorter))
             shorter_pairs = pairs
@@ -185,10 +220,9 @@ class Transitions:
         self, smoothing: Smoothing, tokens: np.ndarray, states: np.ndarray, left_out: int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count in all contexts, and its probability after the given state."""
-        tokens, numbers = numbered(tokens)
-        places, is_known = _located(tokens, self._tokens)
-        known = np.where(is_known, places, len(self._tokens))
-        pairs, numbers = numbered(known[numbers] << self._bits | states)
+        pairs, numbers = numbered((locate(tokens, self._tokens) + 1) << self._bits | states)
+        # Unknown tokens have the number -1, and so the count after the last.
+        pairs -= 1 << self._bits
         overall = np.append(self._levels[0][1], 0)[pairs >> self._bits]
         depths, steps = self._contexts.depths[pairs & self._mask], []
         for depth in range(len(self._levels) - 1, 0, -1):

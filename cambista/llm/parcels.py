@@ -5,8 +5,9 @@ a lane unpacks all that were sent to it.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import pairwise, takewhile
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,92 +22,150 @@ PARCELS = "lane int, parcel binary"
 LABELLED_PARCELS = f"{PARCELS}, label string"
 
 _HASH, _SAME_HASH = 0xFFFE, 0xFFFF
-_HEADER_BYTES = 16
 
 
-def records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
-    """Columns as one array of records."""
-    rows = np.empty(len(columns[0]), dtype)
-    for name, column in zip(dtype.names, columns, strict=True):
-        rows[name] = column
-    return rows
+@dataclass(frozen=True)
+class Records:
+    """Records of a structured type, kept by field so that a pass over one reads no other.
 
+    The last axis of each column runs over the records.
+    """
 
-class _Packing:
-    """Compresses records with the same byte of all of them side by side.
+    dtype: np.dtype
+    columns: dict[str, np.ndarray]
 
-    Leading unsigned 64-bit fields are *names*: small numbers, of which two bytes are compressed, or
-    hashes, which would not shrink and are kept apart, once for each run of equal ones.
-    """
+    def __len__(self) -> int:
+        return self.columns[self.dtype.names[0]].shape[-1]
 
-    def __init__(self, dtype: np.dtype):
-        fields = takewhile(lambda each: each.base == np.uint64, map(dtype.__getitem__, dtype.names))
-        self._n_names = sum(field.itemsize for field in fields) // 8
-        self._n_planes = dtype.itemsize - 6 * self._n_names
-        self._compressor = zstandard.ZstdCompressor(level=1)
-        self._decompressor = zstandard.ZstdDecompressor()
-
-    def pack(self, rows: np.ndarray) -> bytes:
-        n, (names, rest) = self._n_names, self._split(rows)
-        names = np.ascontiguousarray(names)
-        small = np.minimum(names, _HASH).astype(np.uint16)
-        small[:, 1:] += (small[:, 1:] == _HASH) & (names[:, 1:] == names[:, :-1])
-        hashes = names.take(np.flatnonzero(small == _HASH))
-        planes = np.empty((self._n_planes, len(rows)), np.uint8)
-        planes[:n], planes[n : 2 * n], planes[2 * n :] = small, small >> 8, rest
-        header = np.array([len(rows), len(hashes)], np.int64)
-        return b"".join([header, hashes, self._compressor.compress(planes)])
-
-    def unpack(self, parcel: bytes | pa.Buffer, rows: np.ndarray) -> None:
-        n, (names, rest) = self._n_names, self._split(rows)
-        hashes = np.frombuffer(parcel, np.uint64, _header(parcel)[1], _HEADER_BYTES)
-        planes = self._decompressor.decompress(memoryview(parcel)[_HEADER_BYTES + hashes.nbytes :])
-        planes = np.frombuffer(planes, np.uint8).reshape(self._n_planes, len(rows))
-        small = planes[n : 2 * n].astype(np.uint16) << 8 | planes[:n]
-        whole = small.astype(np.uint64)
-        hashed = np.flatnonzero(small >= _HASH)
-        whole.ravel()[hashed] = hashes[np.cumsum(small.take(hashed) == _HASH) - 1]
-        for target, values in zip([*names, *rest], [*whole, *planes[2 * n :]]):
-            target[:] = values
-
-    def _split(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        raw, cut = rows.view(np.uint8).reshape(len(rows), rows.itemsize), 8 * self._n_names
-        return raw[:, :cut].view(np.uint64).T, raw[:, cut:].T
-
-
-def _header(parcel: bytes | pa.Buffer) -> list[int]:
-    """A parcel's numbers of records and of hashes."""
-    return np.frombuffer(parcel, np.int64, 2).tolist()
-
-
-def pack(rows: np.ndarray) -> bytes:
-    """Compress an array of records."""
-    return _Packing(rows.dtype).pack(np.ascontiguousarray(rows))
-
-
-def unpack(parcel: bytes, dtype: np.dtype) -> np.ndarray:
-    """The array that `pack` made these bytes of."""
-    rows = np.empty(_header(parcel)[0], dtype)
-    _Packing(dtype).unpack(parcel, rows)
-    return rows
+    def __getitem__(self, key: str | slice | np.ndarray) -> "np.ndarray | Records":
+        return self.columns[key] if isinstance(key, str) else self.take(np.arange(len(self))[key])
 
+    def take(self, rows: np.ndarray) -> "Records":
+        """The records at these positions."""
+        return records(self.dtype, *(each.take(rows, axis=-1) for each in self.columns.values()))
+
+    def compress(self, is_kept: np.ndarray) -> "Records":
+        """The marked records."""
+        return self.take(np.flatnonzero(is_kept))
+
+    def having(self, **columns: np.ndarray) -> "Records":
+        """The records with other values in these fields."""
+        return records(self.dtype, *(self.columns | columns).values())
+
+    def tolist(self) -> list[tuple]:
+        """Each record as a tuple."""
+        return list(zip(*(each.T.tolist() for each in self.columns.values())))
+
+    def flat_columns(self) -> list[np.ndarray]:
+        """A view with one value per record, for each number that a record holds."""
+        return [flat for each in self.columns.values() for flat in np.atleast_2d(each)]
+
+
+def records(dtype: np.dtype, *columns: np.ndarray) -> Records:
+    """Columns as records; those of the right type are not copied."""
+    named = zip(dtype.names, columns, strict=True)
+    return Records(dtype, {name: each.astype(dtype[name].base, copy=False) for name, each in named})
+
+
+def pack(rows: Records) -> bytes:
+    """Compress records."""
+    return _parcels(rows, np.array([0, len(rows)]))[0]
 
-def unpack_all(parcels: pa.ChunkedArray | pa.Array, dtype: np.dtype) -> np.ndarray:
-    """The records of a column of parcels, in one array."""
-    buffers, packing = [each.as_buffer() for each in parcels], _Packing(dtype)
-    offsets = offsets_of(np.array([_header(each)[0] for each in buffers], np.int64))
-    rows = np.empty(offsets[-1], dtype)
-    for parcel, (start, end) in zip(buffers, pairwise(offsets)):
-        packing.unpack(parcel, rows[start:end])
-    return rows
 
+def unpack(parcel: bytes, dtype: np.dtype) -> Records:
+    """The records that `pack` made these bytes of."""
+    return _unpacked([parcel], dtype)
 
-def deal(rows: np.ndarray, lanes: np.ndarray) -> Columns:
-    """The columns `PARCELS`: one parcel for each lane that gets any of the records."""
-    order, packing = np.argsort(narrowed(lanes), kind="stable"), _Packing(rows.dtype)
+
+def unpack_all(parcels: pa.ChunkedArray | pa.Array, dtype: np.dtype) -> Records:
+    """The records of a column of parcels, one after the other."""
+    return _unpacked([each.as_buffer() for each in parcels], dtype)
+
+
+def deal(rows: Records, lanes: np.ndarray, at: np.ndarray | None = None) -> Columns:
+    """The columns `PARCELS`: one parcel for each lane that gets any of the records.
+
+    With `at`, the lanes are those of the records at these positions, and only they are dealt.
+    """
+    lanes = narrowed(lanes)
+    order = np.argsort(lanes, kind="stable")
     lanes = lanes.take(order)
     runs = run_offsets(lanes)
-    return [lanes[runs[:-1]], [packing.pack(rows.take(order[a:b])) for a, b in pairwise(runs)]]
+    parcels = _parcels(rows, runs, order if at is None else at.take(order))
+    return [lanes[runs[:-1]].astype(np.int64), parcels]
+
+
+def _holds_names(column: np.ndarray) -> bool:
+    return column.dtype in (np.uint64, np.float64)
+
+
+def _parcels(rows: Records, runs: np.ndarray, order: np.ndarray | None = None) -> list[bytes]:
+    """Compress each run of records, with the same byte of all of them side by side as a *plane*.
+
+    Unsigned 64-bit fields and the bits of doubles are *names*: small numbers, of which two bytes
+    are compressed, or hashes, which would not shrink and are kept apart, once for each run of equal
+    ones. A parcel starts with its number of records and each column's numbers of planes and hashes.
+    """
+    planes, hashes, header = [], [], [np.diff(runs)]
+    for column in rows.flat_columns():
+        column, cuts = column if order is None else column.take(order), np.zeros_like(runs)
+        values = column.view(f"u{column.itemsize}")
+        if _holds_names(column):
+            values, apart, cuts = _split_names(values, runs)
+            hashes.append([apart[a:b] for a, b in pairwise(cuts.tolist())])
+        shifts = range(0, int(values.max(initial=0)).bit_length(), 8)
+        planes += [(values >> shift if shift else values).astype(np.uint8) for shift in shifts]
+        header += [np.full(len(runs) - 1, len(shifts)), np.diff(cuts)]
+    planes = np.array(planes, np.uint8).reshape(len(planes), runs[-1])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [
+        b"".join([sizes, *apart, compress(planes[:, a:b].copy().ravel())])
+        for sizes, (a, b), *apart in zip(np.column_stack(header), pairwise(runs), *hashes)
+    ]
+
+
+def _split_names(names: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Two bytes for each name, the hashes that are kept apart, and the runs' offsets in those."""
+    small, hashed = names.astype(np.uint16), np.flatnonzero(names >= _HASH)
+    hashes, cuts = names.take(hashed), np.searchsorted(hashed, runs)
+    is_same = np.zeros(len(hashes) + 1, bool)
+    np.equal(hashes[1:], hashes[:-1], out=is_same[1:-1])
+    is_same[cuts] = False
+    small[hashed] = is_same[:-1] + np.uint16(_HASH)
+    new = np.flatnonzero(~is_same[:-1])
+    return small, hashes.take(new), np.searchsorted(new, cuts)
+
+
+def _unpacked(parcels: Sequence[bytes | pa.Buffer], dtype: np.dtype) -> Records:
+    n_columns = sum(math.prod(dtype[name].shape) for name in dtype.names)
+    header = [np.frombuffer(parcel, np.int64, 1 + 2 * n_columns) for parcel in parcels]
+    header = np.array(header, np.int64).reshape(-1, 1 + 2 * n_columns)
+    widths, offsets = header[:, 1::2].max(axis=0, initial=1), offsets_of(header[:, 0]).tolist()
+    planes = [np.zeros((width, offsets[-1]), np.uint8) for width in widths]
+    hashes = [[np.zeros(1, np.uint64)] for _ in widths]
+    decompress = zstandard.ZstdDecompressor().decompress
+    for parcel, sizes, (a, b) in zip(parcels, header.tolist(), pairwise(offsets)):
+        words = np.frombuffer(parcel, np.uint64, len(sizes) + sum(sizes[2::2]))
+        own = np.frombuffer(decompress(memoryview(parcel)[words.nbytes :]), np.uint8)
+        own, words = own.reshape(sum(sizes[1::2]), b - a), words[len(sizes) :]
+        for target, apart, width, n_hashes in zip(planes, hashes, sizes[1::2], sizes[2::2]):
+            target[:width, a:b] = own[:width]
+            apart.append(words[:n_hashes])
+            own, words = own[width:], words[n_hashes:]
+    fields = map(dtype.__getitem__, dtype.names)
+    rows = records(dtype, *(np.empty((*field.shape, offsets[-1]), field.base) for field in fields))
+    for column, own, apart in zip(rows.flat_columns(), planes, hashes):
+        small = own[-1].astype(np.min_scalar_type((1 << 8 * len(own)) - 1))
+        for plane in own[-2::-1]:
+            small <<= 8
+            small |= plane
+        values = column.view(f"u{column.itemsize}")
+        values[:] = small
+        if len(apart := np.concatenate(apart)) > 1:
+            hashed = np.flatnonzero(small >= _HASH)
+            is_new = small.take(hashed) != _SAME_HASH
+            values[hashed] = apart.take(is_new.astype(np.int64).cumsum())
+    return rows
 
 
 def labelled(**dealt: Columns) -> Columns:
@@ -116,7 +175,7 @@ def labelled(**dealt: Columns) -> Columns:
     return [np.concatenate(lanes), [parcel for own in parcels for parcel in own], labels]
 
 
-def opened(lane: pa.Table, label: str, dtype: np.dtype) -> np.ndarray:
+def opened(lane: pa.Table, label: str, dtype: np.dtype) -> Records:
     """The records of a lane's parcels with this label."""
     return unpack_all(lane["parcel"].filter(pc.equal(lane["label"], label)), dtype)
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cambista.llm.corpus import annotate, map_chunks, one_per_id, training_sample, whole_text
-from cambista.llm.parcels import deal, records, unpack
+from cambista.llm.parcels import deal, pack, records, unpack, unpack_all
 from cambista.llm.words import Words, split_terms, split_words
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -40,6 +40,17 @@ def test_parcels_bring_each_record_to_its_lane_in_order():
     assert [len(column) for column in deal(rows[:0], lanes[:0])] == [0, 0]
 
 
+def test_parcels_of_any_width_unpack_into_a_contiguous_column_per_field():
+    dtype = np.dtype([("names", "u8", (2,)), ("id", "i8"), ("weight", "f8")])
+    names = np.array([0, 7, 0xFFFD, 0xFFFE, 0xFFFF, 2**64 - 1, 2**64 - 1, 2**64 - 1], np.uint64)
+    ids = np.array([0, 0, 255, 256, 2**40, -1, -(2**63), 2**63 - 1])
+    rows = records(dtype, np.stack([names, names[::-1]]), ids, np.arange(8) // 3 / 7)
+    _, parcels = deal(rows, np.arange(8) // 2)
+    found = unpack_all(pa.array([pack(rows[:0]), *parcels]), dtype)
+    assert found.tolist() == rows.tolist()
+    assert all(found[name].flags.c_contiguous for name in dtype.names)
+
+
 def test_one_row_stands_for_each_id(untidy_documents):
     rows = rows_of(one_per_id(untidy_documents, whole_text()))
     assert rows == [(1, "kaki tana kuti naka kita tiku"), (2, "kuku nana"), (3, "")]

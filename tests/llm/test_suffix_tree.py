@@ -7,10 +7,12 @@ import string
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cambista import settings
+from cambista.llm.arrays import combine
 from cambista.llm.contexts import Tokens
 from cambista.llm.queries import suffix_tree_scores
 from cambista.llm.suffix_tree import fit_suffix_tree, measure_lanes, score_documents
@@ -153,6 +155,21 @@ def test_counts_of_contexts_fall_short_by_no_more_than_the_slack(sample_dir):
     assert 0 <= shortfalls.min() and shortfalls.max() <= 1e-3 * len(tokens.codes)
 
 
+def test_the_search_for_frequent_contexts_hashes_no_rare_ones(monkeypatch):
+    n_hashed = []
+
+    def counted(hashes, more):
+        n_hashed.append(len(hashes))
+        return combine(hashes, more)
+
+    # Once a task has been unpickled in this process, methods have globals of their own.
+    monkeypatch.setitem(Tokens.frequent_contexts.__globals__, "combine", counted)
+    tokens = Tokens(pa.array([" ".join(f"of the w{n}" for n in range(1000))]))
+    _, _, depths, counts = tokens.frequent_contexts(4, 0.01)
+    assert (depths.tolist(), counts.tolist()) == ([0, 1, 1, 2], [3001, 970, 970, 970])
+    assert sum(n_hashed) == len(tokens.hashes) + 1
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])
 def test_the_root_scores_as_its_sql_states_and_the_tree_better(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
